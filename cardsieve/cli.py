@@ -1,0 +1,141 @@
+"""The command line: one subcommand per job, and ``query`` for the ready-made queries."""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cardsieve.jobs import alert_upkeep, application, exports, history
+from cardsieve.jobs.reports import Dashboard
+from cardsieve.models.store import ModelRegistry, load_forest
+from cardsieve.plans.catalog import all_queries
+from cardsieve.schema import ALERT_WRITE_SCHEMA
+from cardsieve.session import build_session
+from cardsieve.sources.alert_store import AlertTable
+from cardsieve.sources.tables import load_table, stream_table
+from cardsieve.sources.topics import topic_at
+from cardsieve.streaming.dashboard import REFRESH_INTERVAL, start_live_dashboard
+from cardsieve.streaming.running import run_to_end
+
+_LOCATIONS = {
+    "csv": "folder of CSV exports",
+    "model": "model folder, or for reading also a Parquet node table",
+    "topic": "kafka://host:port/name, or a folder",
+    "alerts": "alert table",
+    "txns": "Parquet table of typed transactions",
+    "writes": "Parquet table to which batches of alerts are appended",
+    "progress": "folder for the stream's checkpoint",
+    "data": "data folder with the Parquet tables",
+    "work": "folder for the model, the topic and the alert table",
+    "output": "folder to publish in",
+}
+
+
+def train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train the forest on CSV exports, save it and report its held-out AUC."""
+    report = exports.train_from_exports(spark, args.csv, args.model)
+    print(f"held-out AUC: {report.auc}; bad lines: {report.bad_lines}; skipped rows: {report.skipped_rows}")
+
+
+def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish every transaction of the CSV exports as a JSON message."""
+    report = exports.publish_exports(spark, args.csv, topic_at(args.topic))
+    print(f"messages: {report.messages}; bad lines: {report.bad_lines}")
+
+
+def score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score the topic's messages and upsert their alerts."""
+    table = AlertTable(spark, args.alerts)
+    totals = application.score_topic(spark, topic_at(args.topic), args.model, table, args.progress, args.every)
+    print(f"messages: {totals['rows']}; skipped: {totals['skipped']}")
+
+
+def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Upsert the alerts of stored transactions in one batch run."""
+    alerts = alert_upkeep.backfill_alerts(
+        spark.read.parquet(args.txns), load_forest(spark, args.model), AlertTable(spark, args.alerts)
+    )
+    print(f"stored alerts: {alerts.count()}")
+
+
+def retrain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Refit the forest on a data folder's history and register it there as the current model."""
+    registry = ModelRegistry(spark, args.data)
+    history.retrain_forest(load_table(spark, args.data, "card_txns"), registry.next_model_id(), args.model)
+    forest = load_forest(spark, args.model)
+    registry.register(forest)
+    print(f"current model: {forest.model_id}")
+
+
+def export_feed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export the predicted alerts as JSON lines, oldest first, and print the folder of the files."""
+    print(application.export_alert_table(spark, args.alerts, args.output, args.by))
+
+
+def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the dashboard's series, table and statistics."""
+    application.build_dashboard(spark, args.alerts, args.output).statistics().show()
+
+
+def live_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Upsert arriving batches of alerts and keep the dashboard current."""
+    writes = stream_table(spark, args.writes, ALERT_WRITE_SCHEMA)
+    table, views = AlertTable(spark, args.alerts), Dashboard(spark, args.output)
+    run_to_end(start_live_dashboard(writes, table, views, args.progress, args.every))
+
+
+def detect(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run all stages, from CSV exports to the table of flagged transactions."""
+    _show_or_save(application.detect_fraud(spark, args.csv, args.work), args.save)
+
+
+def query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query on a data folder."""
+    _show_or_save(all_queries()[args.name](spark, args.data), args.save)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="cardsieve", description="Card-fraud detection on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(job: Callable, *locations: str, every: str | None = None, **options) -> argparse.ArgumentParser:
+        command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, **options)
+        command.set_defaults(job=job)
+        for name in locations:
+            command.add_argument(f"--{name}", required=True, help=_LOCATIONS[name])
+        if every:
+            pace = command.add_mutually_exclusive_group()
+            pace.add_argument("--every", default=every, help="time between micro-batches (default: %(default)s)")
+            pace.add_argument("--catch-up", dest="every", action="store_const", help="stop when nothing is left")
+        return command
+
+    add(train, "csv", "model")
+    add(publish, "csv", "topic")
+    add(score, "topic", "model", "alerts", "progress", every="0 seconds")
+    add(backfill, "txns", "model", "alerts")
+    add(retrain, "data", "model")
+    add(export_feed, "alerts", "output").add_argument("--by", choices=["prediction", "clazz"], default="prediction")
+    add(dashboard, "alerts", "output")
+    add(live_dashboard, "writes", "alerts", "output", "progress", every=REFRESH_INTERVAL)
+    detecting = add(detect, "csv", "work")
+    listing = "\n".join(f"  {name}: {function.__doc__}" for name, function in all_queries().items())
+    querying = add(query, "data", epilog=f"queries:\n{listing}", formatter_class=argparse.RawTextHelpFormatter)
+    querying.add_argument("name", choices=all_queries(), metavar="name")
+    for command in (detecting, querying):
+        command.add_argument("--save", help="write the whole result to this new Parquet folder instead of showing it")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("cardsieve").setLevel(logging.INFO)
+    args.job(build_session(), args)
+
+
+def _show_or_save(rows: DataFrame, path: str | None) -> None:
+    if path:
+        rows.write.parquet(path)
+    else:
+        rows.show(truncate=False)
