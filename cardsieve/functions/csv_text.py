@@ -7,7 +7,7 @@ or a decimal number. That is stricter than Spark's CSV reader, which would load
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardsieve.schema import WIRE_FIELDS
+from cardsieve.schema import TXN_SCHEMA, WIRE_FIELDS
 
 # What ``field_kind`` counts through: each type can hold the values of the ones before it.
 FIELD_KINDS = ["empty", "integer", "double", "string"]
@@ -67,6 +67,5 @@ def line_status(line: Column) -> Column:
 
 
 def line_values(line: Column) -> Column:
-    """The 31 doubles of a good line. Such a line has no comma inside quotes, so a plain split is enough."""
-    fields = F.split(F.replace(line, F.lit('"')), ",")
-    return F.transform(fields, lambda field: F.when(field != "", field.cast("double")))
+    """The transaction in a good line, as a struct."""
+    return F.from_csv(line, TXN_SCHEMA)

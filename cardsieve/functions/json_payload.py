@@ -1,25 +1,28 @@
 """The message format: one transaction as a flat UTF-8 JSON object.
 
-``from_json`` alone is too forgiving for it. It accepts text after the object and spellings such as ``+INF``, keeps
-an earlier value when a repeated member is unreadable, and reports a wrong type just like broken syntax. So
-messages in the publisher's own layout, which are nearly all, are recognised by one pattern and split at their
-commas, and only the others go through the JSON parser, in a form that makes it strict.
+``from_json`` with the 31-field schema reads nearly all messages. It can't be trusted with the rest: it ignores text
+after the object, keeps an earlier value when a repeated member is unreadable, and reports a wrong type just like
+broken syntax. Those few messages are parsed a second time, in a form that makes the parser strict.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardsieve.schema import TXN_COLUMNS, WIRE_FIELDS
+from cardsieve.schema import TXN_COLUMNS, TXN_SCHEMA, WIRE_FIELDS, doubles
 
-_VALUE = r"(?:-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+|null)"
-_USUAL_LAYOUT = r"\A\{" + ", ?+".join(f'"{name}": ?+{_VALUE}' for name in WIRE_FIELDS) + r"\}\z"
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+    "maxNumLen": "1000000",
+    "maxNestingDepth": "1000000",
+}
 
 _STRING_OR_BARE_CONSTANT = r'(?s)"((?:[^"\\]++|\\.)*+)"?+|(NaN|-?Infinity)(?!\s*+:)'
 # A number, a marked constant, or the quoted infinity that the parser makes of a number too large for a double.
 _MARKED_NUMBER = r'\A(?:-?\d.*+|_NaN|_-?Infinity|"-?Infinity")\z'
 _MARKED_FIELDS = ", ".join(f"_{name}: string" for name in WIRE_FIELDS)
 _ENVELOPE = f"body array<struct<{_MARKED_FIELDS}, last: string>>, broken string"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
 def transaction_json() -> Column:
@@ -40,38 +43,38 @@ def payload_text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def payload_values(payload: Column) -> Column:
-    """The 31 values as an array of doubles, or null if the payload is not one complete JSON object.
+def first_reading(text: Column) -> Column:
+    """A struct of the 31 members as doubles, and of ``broken``, which is null unless the parser met a problem."""
+    return F.from_json(text, f"{doubles(WIRE_FIELDS)}, broken string", _OPTIONS)
+
+
+def payload_values(text: Column, reading: Column) -> Column:
+    """The transaction in a text, given its ``first_reading``; null if the text is not one complete JSON object.
 
     A member that is missing or holds anything but a number, NaN or an infinity is null on its own.
     """
-    text = payload.cast("string")
-    members = F.when(text.rlike(_USUAL_LAYOUT), F.split(F.substring_index(text, "}", 1), ",")).otherwise(
-        _parse_members(payload_text(payload))
-    )
-    return F.transform(
-        members, lambda member: F.when(~member.endswith("null"), F.substring_index(member, ":", -1).cast("double"))
-    )
+    ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
+    plain = reading.dropFields("broken").cast(f"struct<{TXN_SCHEMA}>")
+    return F.when(reading["broken"].isNull() & ends_at_first_brace, plain).otherwise(_strict_reading(text))
 
 
-def _parse_members(text: Column) -> Column:
-    """The number text of each of the 31 members of any JSON object.
+def _strict_reading(text: Column) -> Column:
+    """Read the members as text, and convert those that are numbers.
 
     Every string gets a leading underscore, which tells ``"1.5"`` from ``1.5`` when both are read as text. The
     object is then parsed as the first of two array elements. The second has a name without underscore, which no
     payload can imitate, so the parser reaches it only if the payload was exactly one value.
     """
     marked = F.regexp_replace(text, _STRING_OR_BARE_CONSTANT, '"_$1$2"')
-    parsed = F.from_json(F.concat(F.lit('{"body":['), marked, F.lit(',{"last":1}]}')), _ENVELOPE, _STRICT)
+    parsed = F.from_json(F.concat(F.lit('{"body":['), marked, F.lit(',{"last":1}]}')), _ENVELOPE, _OPTIONS)
 
     def numbers(envelope: Column) -> Column:
-        body = envelope["body"]
-        first, second = F.get(body, 0), F.get(body, 1)
+        first, second = F.get(envelope["body"], 0), F.get(envelope["body"], 1)
         whole = envelope["broken"].isNull() & first.isNotNull() & second["last"].isNotNull()
         members = F.array(*(first[f"_{name}"] for name in WIRE_FIELDS))
-        return F.when(whole, F.transform(members, _number_text))
+        return F.when(whole, F.array_join(F.transform(members, _number_text), ",", null_replacement=""))
 
-    return F.transform(F.array(parsed), numbers)[0]
+    return F.from_csv(F.transform(F.array(parsed), numbers)[0], TXN_SCHEMA)
 
 
 def _number_text(member: Column) -> Column:

@@ -55,6 +55,11 @@ def double_sql(value: float) -> str:
     return f"{float(value)!r}D" if math.isfinite(value) else f"double('{float(value)}')"
 
 
+def branch_sql(name: str, threshold: float, at_most: str, above: str) -> str:
+    """SQL that chooses by a column's value. When nested, ``CASE`` parses and runs faster than ``if``."""
+    return f"CASE WHEN `{name}` <= {double_sql(threshold)} THEN {at_most} ELSE {above} END"
+
+
 def edges_below_sql(name: str, edges: Sequence[float], passed: int = 0) -> str:
     """SQL for how many of the ascending ``edges`` lie strictly below the column's value, as a binary search."""
     if not edges:
@@ -62,4 +67,4 @@ def edges_below_sql(name: str, edges: Sequence[float], passed: int = 0) -> str:
     middle = len(edges) // 2
     lower = edges_below_sql(name, edges[:middle], passed)
     upper = edges_below_sql(name, edges[middle + 1 :], passed + middle + 1)
-    return f"if(`{name}` <= {double_sql(edges[middle])}, {lower}, {upper})"
+    return branch_sql(name, edges[middle], lower, upper)

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.values import double_sql
+from cardsieve.functions.values import branch_sql, double_sql
 from cardsieve.schema import FEATURES
 
 MAX_LOADED_NODES = 100_000
@@ -69,7 +69,7 @@ class Forest:
         if node.is_leaf:
             return leaf_sql(node)
         left, right = (self._tree_sql(tree, child, leaf_sql) for child in (node.left_no, node.right_no))
-        return f"if(`{self.features[node.feature_index]}` <= {double_sql(node.threshold)}, {left}, {right})"
+        return branch_sql(self.features[node.feature_index], node.threshold, left, right)
 
 
 def all_forests(nodes: DataFrame, features: Sequence[str] = FEATURES) -> list[Forest]:

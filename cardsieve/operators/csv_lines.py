@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions import csv_text
 from cardsieve.functions.values import name_at
 from cardsieve.operators.features import CSV_FEATURE_PREFIX
-from cardsieve.operators.projection import spread_array, with_costly_columns
-from cardsieve.schema import TXN_COLUMNS
+from cardsieve.operators.projection import with_costly_columns
 
 
 def is_good_line() -> Column:
@@ -22,8 +21,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the ``status`` of each ``line_text`` and the 31 transaction columns, null unless the line is good."""
     text = F.col("line_text")
     checked = with_costly_columns(lines, status=csv_text.line_status(text))
-    typed = with_costly_columns(checked, _values=F.when(is_good_line(), csv_text.line_values(text)))
-    return spread_array(typed, "_values", TXN_COLUMNS)
+    typed = with_costly_columns(checked, _txn=F.when(is_good_line(), csv_text.line_values(text)))
+    return typed.select("*", "_txn.*").drop("_txn")
 
 
 def infer_columns(lines: DataFrame) -> DataFrame:

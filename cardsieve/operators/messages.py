@@ -3,11 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.json_payload import payload_bytes, payload_values, transaction_json
+from cardsieve.functions.json_payload import (
+    first_reading,
+    payload_bytes,
+    payload_text,
+    payload_values,
+    transaction_json,
+)
 from cardsieve.functions.verdicts import has_key
 from cardsieve.operators.features import is_scorable
-from cardsieve.operators.projection import spread_array, with_costly_columns
-from cardsieve.schema import FEATURES, TXN_COLUMNS
+from cardsieve.operators.projection import with_costly_columns
+from cardsieve.schema import FEATURES
 
 
 def encode_messages(txns: DataFrame) -> DataFrame:
@@ -17,8 +23,10 @@ def encode_messages(txns: DataFrame) -> DataFrame:
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add ``well_formed`` and the 31 transaction columns. No payload fails the job; what is unreadable is null."""
-    parsed = with_costly_columns(messages, _values=payload_values(F.col("payload")))
-    return spread_array(parsed.withColumn("well_formed", F.col("_values").isNotNull()), "_values", TXN_COLUMNS)
+    texts = messages.withColumn("_text", payload_text(F.col("payload")))
+    read = texts.withColumn("_reading", first_reading(F.col("_text")))
+    parsed = with_costly_columns(read, _txn=payload_values(F.col("_text"), F.col("_reading")))
+    return parsed.select(*messages.columns, F.col("_txn").isNotNull().alias("well_formed"), "_txn.*")
 
 
 def message_outcome() -> Column:

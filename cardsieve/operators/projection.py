@@ -18,11 +18,6 @@ def with_costly_columns(rows: DataFrame, **expressions: Column) -> DataFrame:
     return unpacked.drop("_packed", "_unfused")
 
 
-def spread_array(rows: DataFrame, array: str, names: list[str]) -> DataFrame:
-    """Replace an array column by one column per element; a null array gives nulls."""
-    return rows.selectExpr("*", *(f"{array}[{position}] AS {name}" for position, name in enumerate(names))).drop(array)
-
-
 def unpivot_values(rows: DataFrame, names: list[str], *kept: str | Column) -> DataFrame:
     """One row (column_no, value) per row and named column. Numbers make cheaper grouping keys than names."""
     return rows.select(*kept, F.expr(f"posexplode(array({', '.join(names)})) AS (column_no, value)"))

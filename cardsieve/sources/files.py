@@ -1,7 +1,6 @@
 """Small file operations on whichever file system Spark is configured for. None of them moves table data."""
 
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 

@@ -1,7 +1,6 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
 import atexit
-import re
 import shutil
 import tempfile
 
@@ -17,7 +16,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="cardsieve-")
         atexit.register(shutil.rmtree, root, ignore_errors=True)

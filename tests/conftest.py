@@ -26,6 +26,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def setting(spark):
+    """A function that changes a setting of the session until the test ends."""
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """A data folder with 10,000 transactions."""
