@@ -9,14 +9,16 @@ import json
 from collections.abc import Collection
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.models.forest import Forest, all_forests, current_forest
 from cardsieve.models.training import Classifier
 from cardsieve.operators.scoring import score
-from cardsieve.schema import FEATURES, MODEL_SCHEMA, NODE_SCHEMA
+from cardsieve.schema import FEATURES, MODEL_SCHEMA, NODE_SCHEMA, TXN_COLUMNS, WIRE_FIELDS
 from cardsieve.sources.files import Files
 from cardsieve.sources.published import PublishedFolder
 from cardsieve.sources.tables import small_table, table_path
@@ -56,10 +58,12 @@ def save_nodes(nodes: DataFrame, folder: str, features: Collection[str] = FEATUR
 
 
 def load_forest(spark: SparkSession, path: str) -> Forest:
-    """The forest in a model folder, or the one with the highest ``model_id`` in a plain node table."""
+    """The forest in a model folder or a saved ``PipelineModel``, or the newest one in a plain node table."""
     folder = PublishedFolder(spark, path)
     if folder.exists():
         return _forest_at(spark, folder.latest().path)
+    if stage_folders := Files(spark, path).names(f"{path}/stages"):
+        return _forest_of_stages(spark, path, stage_folders)
     return current_forest(spark.read.schema(NODE_SCHEMA).parquet(path))
 
 
@@ -155,6 +159,16 @@ def _forest_at(spark: SparkSession, path: str) -> Forest:
     return current_forest(spark.read.schema(NODE_SCHEMA).parquet(f"{path}/nodes"), description["features"])
 
 
+def _forest_of_stages(spark: SparkSession, path: str, stage_folders: list[str]) -> Forest:
+    """Take over a model that was trained with plain Spark ML, on columns named as in the CSV files or the tables."""
+    match PipelineModel.load(path).stages:
+        case [VectorAssembler() as assembler, RandomForestClassificationModel(numClasses=2)]:
+            column_of = dict(zip(WIRE_FIELDS, TXN_COLUMNS))
+            features = [column_of.get(name, name) for name in assembler.getInputCols()]
+            return current_forest(nodes_of_spark_forest(spark, f"{path}/stages/{stage_folders[-1]}", 1), features)
+    raise ValueError(f"The model in {path} is not a VectorAssembler followed by a two-class random forest")
+
+
 def _check_saved_scores(fitted: Classifier, path: str, txns: DataFrame) -> None:
     spark = txns.sparkSession
     scores = _classifier_at(spark, path).score(fitted.score(txns.select(*fitted.features), "fitted"), "reloaded")

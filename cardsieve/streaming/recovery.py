@@ -3,7 +3,7 @@
 import math
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from cardsieve.models.forest import Forest
 from cardsieve.sources.alert_store import AlertTable
@@ -15,8 +15,19 @@ from cardsieve.streaming.scorer import start_scorer
 _DRILL_BATCHES = 4
 
 
-class DrillStop(Exception):
-    """The planned crash of a restart drill."""
+class CrashingAlertTable(AlertTable):
+    """Fails its stream once ``last_batch`` is stored, before Spark can confirm that batch."""
+
+    def __init__(self, spark: SparkSession, path: str, last_batch: int):
+        super().__init__(spark, path)
+        self.last_batch = last_batch
+        self.crashed = False
+
+    def write_batch(self, alerts: DataFrame, batch_id: int, precedence: Column) -> None:
+        super().write_batch(alerts, batch_id, precedence)
+        if batch_id == self.last_batch:
+            self.crashed = True
+            raise InterruptedError(f"Planned stop after writing batch {batch_id}")
 
 
 def restart_drill(messages: DataFrame, forest: Forest, table: AlertTable) -> None:
@@ -33,22 +44,11 @@ def restart_drill(messages: DataFrame, forest: Forest, table: AlertTable) -> Non
         with topic.staged(messages) as files:
             early = min((_DRILL_BATCHES - 1) * topic.files_per_batch, len(files) - 1)
             topic.deliver(spark, files[:early])
-            _run_until_crash(topic.subscribe(spark), forest, table, progress, int(early > topic.files_per_batch))
+            crashing = CrashingAlertTable(spark, table.folder.root, last_batch=int(early > topic.files_per_batch))
+            try:
+                run_to_end(start_scorer(topic.subscribe(spark), forest, crashing, progress))
+            except StreamingQueryException:
+                if not crashing.crashed:
+                    raise
             topic.deliver(spark, files[early:])
         run_to_end(start_scorer(topic.subscribe(spark), forest, table, progress))
-
-
-def _run_until_crash(messages: DataFrame, forest: Forest, table: AlertTable, progress: str, last_batch: int) -> None:
-    planned = False
-
-    def crash(batch_id: int) -> None:
-        nonlocal planned
-        if batch_id == last_batch:
-            planned = True
-            raise DrillStop(f"Planned stop after writing batch {batch_id}")
-
-    try:
-        run_to_end(start_scorer(messages, forest, table, progress, after_write=crash))
-    except StreamingQueryException:
-        if not planned:
-            raise

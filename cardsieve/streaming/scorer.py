@@ -1,7 +1,7 @@
 """The scorer: messages in, alerts out. It keeps no state and shuffles nothing, so it scales with the source."""
 
 import logging
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,25 +28,12 @@ def score_messages(messages: DataFrame, forest: Forest) -> DataFrame:
 
 
 def start_scorer(
-    messages: DataFrame,
-    forest: Forest,
-    table: AlertStore,
-    progress: str,
-    every: str | None = None,
-    after_write: Callable[[int], None] | None = None,
+    messages: DataFrame, forest: Forest, table: AlertStore, progress: str, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert the alerts of a message stream. The last one sent holds a key, however late it arrives.
-
-    ``after_write`` gets each batch id once the batch is stored and before Spark confirms it.
-    """
+    """Upsert the alerts of a message stream. The last one sent holds a key, however late it arrives."""
     table.claim(progress)
-
-    def write(alerts: DataFrame, batch_id: int) -> None:
-        store_alerts(alerts, batch_id, table)
-        if after_write:
-            after_write(batch_id)
-
-    return start_batches(raise_alerts(score_messages(messages, forest), *ARRIVAL), write, progress, every)
+    alerts = raise_alerts(score_messages(messages, forest), *ARRIVAL)
+    return start_batches(alerts, partial(store_alerts, table=table), progress, every)
 
 
 def store_alerts(alerts: DataFrame, batch_id: int, table: AlertStore) -> None:

@@ -6,6 +6,7 @@ import os
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from cardsieve.schema import TABLE_SCHEMAS
@@ -20,6 +21,14 @@ def run_sql(data_dir, statement) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_frame(data_dir, statement) -> pd.DataFrame:
+    return run_sql(data_dir, statement).to_pandas()
+
+
+def as_frame(rows, *order) -> pd.DataFrame:
+    return rows.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
+
+
 def as_tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 

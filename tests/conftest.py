@@ -57,3 +57,13 @@ def empty_dir(tmp_path_factory):
     """A data folder that holds models but no data."""
     tables = {name: rows if name.startswith("forest") else [] for name, rows in made_up.odd_tables().items()}
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), tables, files=1)
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def filled_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)

@@ -4,8 +4,6 @@ import json
 import math
 from pathlib import Path
 
-import pytest
-
 from cardsieve.jobs.exports import PublishReport, ingest_lines, publish_exports
 from cardsieve.operators.csv_lines import infer_columns, parse_lines
 from cardsieve.plans import exports
@@ -112,9 +110,7 @@ def test_publishing_counts_bad_lines_and_sends_the_rest(spark, tmp_path):
     assert sent == [rows[0], rows[1], txn(v1=None, clazz=None)]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
-def test_every_good_line_comes_back_from_the_topic(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_every_good_line_comes_back_from_the_topic(spark, data_dir):
     messages = as_tuples(exports.publish_transactions(spark, data_dir).toArrow())
     for text, *values in messages:
         assert list(json.loads(text).items()) == list(zip(WIRE_FIELDS, values))

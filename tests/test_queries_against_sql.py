@@ -17,8 +17,6 @@ def statement_of(query):
 STATED = {name: query for name, query in all_queries().items() if statement_of(query)}
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_query_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(STATED[name](spark, data_dir), data_dir, statement_of(STATED[name]))
