@@ -14,16 +14,23 @@ FIELD_KINDS = ["empty", "integer", "double", "string"]
 
 
 def _maybe_quoted(pattern: str) -> str:
-    return f'(?:"{pattern}"|{pattern})'
+    return f'(?:{pattern}|"{pattern}")'
 
 
 def _whole(pattern: str) -> str:
     return rf"\A{pattern}\z"
 
 
+def _line_of(value: str) -> str:
+    field = _maybe_quoted(value)
+    return _whole(f"(?:{field},){{{len(WIRE_FIELDS) - 1}}}+{field}")
+
+
 _INTEGER = r" *+[+-]?+\d++ *+"
 _DOUBLE = r"(?: *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+|NaN)"
-_GOOD_LINE = _whole(",".join([_maybe_quoted(f"{_DOUBLE}?+")] * len(WIRE_FIELDS)))
+_GOOD_LINE = _line_of(f"{_DOUBLE}?+")
+# How nearly all good lines are spelled. It matches in half the time.
+_USUAL_LINE = _line_of(r"-?+\d++\.?+\d*+")
 _HEADER_LINE = _whole(",".join(map(_maybe_quoted, WIRE_FIELDS)))
 _COMMA_AND_FIELD = r',((?:[^,"]++|"[^"]*+"?+)*+)'
 
@@ -55,10 +62,15 @@ def field_kind(field: Column) -> Column:
     )
 
 
+def line_shape(line: Column) -> Column:
+    """The line with its plain numbers turned to ``0`` or ``0.``. Every field keeps its ``field_kind``."""
+    return F.regexp_replace(line, r'(?<![^,"])-?+\d++(\.?+)\d*+', "0$1")
+
+
 def line_status(line: Column) -> Column:
     """``good``, ``blank``, ``header``, or why the line can't be read: ``field_count`` or ``bad_value``."""
     return (
-        F.when(line.rlike(_GOOD_LINE), "good")
+        F.when(line.rlike(_USUAL_LINE) | line.rlike(_GOOD_LINE), "good")
         .when(is_blank(line), "blank")
         .when(is_header(line), "header")
         .when(F.size(split_fields(line)) != len(WIRE_FIELDS), "field_count")

@@ -53,7 +53,8 @@ def payload_values(text: Column, reading: Column) -> Column:
 
     A member that is missing or holds anything but a number, NaN or an infinity is null on its own.
     """
-    ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
+    before_last_byte = F.substring(payload_bytes(text), 1, F.octet_length(text) - 1).cast("string")
+    ends_at_first_brace = text.endswith("}") & ~before_last_byte.contains("}")
     plain = reading.dropFields("broken").cast(f"struct<{TXN_SCHEMA}>")
     return F.when(reading["broken"].isNull() & ends_at_first_brace, plain).otherwise(_strict_reading(text))
 

@@ -19,9 +19,12 @@ def is_finite(*names: str) -> Column:
 
 
 def is_number(*names: str) -> Column:
-    """True if none of the columns is null or NaN; infinities pass. Never null."""
-    magnitude = " + ".join(f"abs(`{name}`)" for name in names)
-    return F.expr(f"({magnitude} <= double('inf')) IS TRUE")
+    """True if none of the columns is null or NaN; infinities pass. Never null.
+
+    Each column has a test of its own. From one test of all 28 features, such as of their sum, Spark would derive a
+    constraint for every combination of their aliases, until it runs out of memory.
+    """
+    return F.expr(" AND ".join(f"(abs(`{name}`) <= double('inf')) IS TRUE" for name in names))
 
 
 def sum_where(condition: Column, name: str) -> Column:

@@ -30,8 +30,8 @@ def is_flagged() -> Column:
 
 
 def is_alert() -> Column:
-    """Predicted or labelled as fraud, so that frauds the model missed are kept too."""
-    return is_flagged() | is_fraud()
+    """Predicted as fraud, or a fraud that the model missed. A row that could not be scored is neither."""
+    return is_flagged() | is_outcome("missed")
 
 
 def has_key() -> Column:

@@ -44,7 +44,8 @@ def detect_fraud(spark: SparkSession, csv_dir: str, work_dir: str) -> DataFrame:
 
     The model, the topic, the stream's progress and the alert table are kept in ``work_dir``.
     """
-    model_dir, topic, table = f"{work_dir}/model", FolderTopic(f"{work_dir}/topic"), AlertTable(spark, f"{work_dir}/alerts")
+    model_dir = f"{work_dir}/model"
+    topic, table = FolderTopic(f"{work_dir}/topic"), AlertTable(spark, f"{work_dir}/alerts")
     train_from_exports(spark, csv_dir, model_dir)
     publish_exports(spark, csv_dir, topic)
     score_topic(spark, topic, model_dir, table, f"{work_dir}/progress")

@@ -1,6 +1,7 @@
 """Jobs that start from CSV exports: loading them, training on them and publishing them as messages."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,6 +19,7 @@ from cardsieve.schema import TXN_COLUMNS
 from cardsieve.sources.csv_exports import read_exports, with_line_ids
 from cardsieve.sources.published import PublishedFolder
 from cardsieve.sources.scratch import pin
+from cardsieve.sources.text_files import read_lines
 from cardsieve.sources.topics import Topic
 
 log = logging.getLogger(__name__)
@@ -41,7 +43,7 @@ class PublishReport:
     bad_lines: int
 
 
-def ingest_lines(lines: DataFrame, output: str) -> DataFrame:
+def ingest_lines(lines: DataFrame, output: str, origin: Sequence[str] = tuple(LINE_ID)) -> DataFrame:
     """Load raw lines (file_id, line_no, line_text) in one pass, and give all but blanks and headers as read back.
 
     Good lines become the typed table in ``lines/area=transactions``. Bad ones go to ``lines/area=quarantine`` with
@@ -51,7 +53,7 @@ def ingest_lines(lines: DataFrame, output: str) -> DataFrame:
         parse_lines(lines)
         .where(is_good_line() | is_bad_line())
         .select(
-            *LINE_ID,
+            *origin,
             "status",
             *TXN_COLUMNS,
             F.when(is_bad_line(), F.col("line_text")).alias("line_text"),
@@ -64,6 +66,11 @@ def ingest_lines(lines: DataFrame, output: str) -> DataFrame:
     return folder.read("lines", records.schema).drop("area")
 
 
+def ingest_exports(spark: SparkSession, csv_dir: str, output: str) -> DataFrame:
+    """``ingest_lines`` for a folder of CSV files. Each line also keeps the path of its file."""
+    return ingest_lines(with_line_ids(pin(read_lines(spark, csv_dir))), output, [*LINE_ID, "file_path"])
+
+
 def train_from_exports(spark: SparkSession, csv_dir: str, model_dir: str) -> TrainingReport:
     """Fit the forest on 70% of the usable lines, save it, and measure the saved model on the other 30%."""
     counts = Observation()

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 
 from cardsieve.models.forest import Forest
-from cardsieve.models.store import save_classifier
+from cardsieve.models.registry import ModelRegistry
+from cardsieve.models.store import load_forest, save_classifier
 from cardsieve.models.training import TrainingSet
 from cardsieve.operators.features import (
     TABLE_FEATURE_PREFIX,
@@ -22,7 +23,9 @@ from cardsieve.sources.published import PublishedFolder, publish_table
 log = logging.getLogger(__name__)
 
 
-def assemble_features(txns: DataFrame, prefix: str = TABLE_FEATURE_PREFIX, names: Sequence[str] | None = None) -> DataFrame:
+def assemble_features(
+    txns: DataFrame, prefix: str = TABLE_FEATURE_PREFIX, names: Sequence[str] | None = None
+) -> DataFrame:
     """Pack the features, chosen by prefix or by name, into one array, and report the rows that have to be skipped."""
     features = choose_features(txns, prefix, names)
     log.info("Skipping %d rows with a null or NaN feature", txns.where(~is_scorable(features)).count())
@@ -45,3 +48,11 @@ def retrain_forest(txns: DataFrame, model_id: int, model_dir: str) -> DataFrame:
         spark, training.fit_forest(), model_dir, model_id, check_on=txns, frauds=training.frauds, honest=training.honest
     )
     return PublishedFolder(spark, model_dir).read("nodes", NODE_SCHEMA)
+
+
+def release_forest(txns: DataFrame, registry: ModelRegistry, model_dir: str) -> Forest:
+    """Retrain, and register the saved forest as the next model, which the scoring jobs then use."""
+    retrain_forest(txns, registry.next_model_id(), model_dir)
+    forest = load_forest(txns.sparkSession, model_dir)
+    registry.register(forest)
+    return forest

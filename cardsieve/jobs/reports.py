@@ -4,18 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.operators import report
-from cardsieve.schema import ALERT_COLUMNS, doubles
+from cardsieve.schema import ALERT_COLUMNS, ALERT_FIELDS, doubles
 from cardsieve.sources.published import PublishedFolder
 from cardsieve.sources.scratch import pin
 from cardsieve.sources.text_files import number_lines, read_lines
 
-# The members of a feed record.
-FEED_FIELDS = ["time", "amount", "fraud_probability", "prediction", "clazz"]
-
 
 def export_feed(alerts: DataFrame, output: str, by: str = "prediction") -> str:
     """Publish the feed as JSON lines, oldest first through the files in name order. Gives the folder of the files."""
-    records = report.oldest_first(report.feed_of(alerts, by)).select(*ALERT_COLUMNS).toDF(*FEED_FIELDS)
+    records = report.oldest_first(report.feed_of(alerts, by)).select(*ALERT_COLUMNS).toDF(*ALERT_FIELDS)
     with PublishedFolder(alerts.sparkSession, output).commit() as path:
         records.write.json(f"{path}/feed", ignoreNullFields=False)
     return f"{path}/feed"
@@ -24,7 +21,7 @@ def export_feed(alerts: DataFrame, output: str, by: str = "prediction") -> str:
 def read_feed(spark: SparkSession, output: str) -> DataFrame:
     """The records of the latest export, with each one's position in the files as ``feed_no``."""
     lines = read_lines(spark, f"{PublishedFolder(spark, output).latest().path}/feed")
-    record = F.from_json("line_text", doubles(FEED_FIELDS), {"mode": "FAILFAST"})
+    record = F.from_json("line_text", doubles(ALERT_FIELDS), {"mode": "FAILFAST"})
     numbered = number_lines(pin(lines.withColumn("record", record).drop("line_text")), "feed_no", across_files=True)
     return numbered.select("feed_no", "record.*").toDF("feed_no", *ALERT_COLUMNS)
 
@@ -42,7 +39,9 @@ class Dashboard:
         """``alerts`` is read three times. Files are fixed when a DataFrame is made; pin a source that is not."""
         feed = report.feed_of(alerts)
         self.folder.replace(
-            series=report.probability_points(feed), table=report.risk_table(feed), statistics=report.feed_statistics(feed)
+            series=report.probability_points(feed),
+            table=report.risk_table(feed),
+            statistics=report.feed_statistics(feed),
         )
 
     def series(self) -> DataFrame:

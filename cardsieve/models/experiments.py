@@ -89,9 +89,8 @@ def challenge_with_boosting(txns: DataFrame) -> Trial:
     areas = exact_auc_by(by_model, "model")
     winner = max(models, key=lambda name: areas.get(name) or 0.0)
     evidence = scored.withColumnsRenamed({name: f"{name}_probability" for name in models})
-    return Trial(
-        evidence.withColumn("winner", F.lit(winner)), models[winner], {f"{name}_auc": areas.get(name) for name in models}
-    )
+    measurements = {f"{name}_auc": areas.get(name) for name in models}
+    return Trial(evidence.withColumn("winner", F.lit(winner)), models[winner], measurements)
 
 
 def backtest(txns: DataFrame, blocks: int = 4) -> tuple[DataFrame, dict[int, float | None]]:
@@ -111,7 +110,8 @@ def backtest(txns: DataFrame, blocks: int = 4) -> tuple[DataFrame, dict[int, flo
         except OneClassError as error:
             log.warning("Block %d is not scored: %s", block, error)
             scored = rows.withColumn("fraud_probability", F.lit(None).cast("double"))
-        return scored.selectExpr("txn_id", f"{block} AS block_no", f"{past}L AS train_txns", "clazz", "fraud_probability")
+        placed = scored.withColumns({"block_no": F.lit(block), "train_txns": F.lit(past).cast("bigint")})
+        return placed.select("txn_id", "block_no", "train_txns", "clazz", "fraud_probability")
 
     scored = pin(reduce(DataFrame.union, side_by_side(txns.sparkSession, test, range(1, blocks))))
     areas = exact_auc_by(scored.where(F.col("fraud_probability").isNotNull()), "block_no")

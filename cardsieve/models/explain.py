@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.values import name_at
 from cardsieve.functions.verdicts import is_flagged, is_fraud
-from cardsieve.models.forest import Forest, Node
-from cardsieve.models.store import nodes_of
+from cardsieve.models.forest import Forest, Node, nodes_of
 from cardsieve.operators.features import usable_for_training
 from cardsieve.operators.matrices import sum_over_blocks
 from cardsieve.operators.scoring import score, with_leaves
@@ -37,7 +36,9 @@ def reason_codes(txns: DataFrame, forest: Forest, reasons: int = 3) -> DataFrame
         lambda total, leaf: F.zip_with(total, by_leaf[leaf], lambda so_far, credit: so_far + credit),
     )
     # Negated, so that one ascending sort gives the largest contribution and then the lowest feature first.
-    entries = F.transform(totals, lambda total, at: F.struct((-total / len(forest.trees)).alias("negated"), at.alias("at")))
+    entries = F.transform(
+        totals, lambda total, at: F.struct((-total / len(forest.trees)).alias("negated"), at.alias("at"))
+    )
     strongest = F.slice(F.sort_array(F.filter(entries, lambda entry: entry["negated"] < 0)), 1, reasons)
     return (
         with_leaves(score(txns, forest).where(is_flagged()), forest)
@@ -90,7 +91,7 @@ def shuffle_errors(txns: DataFrame, forest: Forest) -> DataFrame:
     """
     features = list(forest.features)
     rows = usable_for_training(txns, features)
-    splits = [node for tree in forest.trees for node in tree.values() if not node.is_leaf]
+    splits = [node for node in forest.nodes if not node.is_leaf]
     cuts = [np.unique([node.threshold for node in splits if node.feature_index == at]) for at in range(len(features))]
     width = max(map(len, cuts)) + 1
 

@@ -1,21 +1,21 @@
-"""A saved random forest, as read from a node table, and the SQL expressions that evaluate it.
+"""A saved random forest, as read from a node table.
 
-A forest's size follows from its settings, never from the amount of data, so it travels to the executors as part
-of the query plan. Scoring then needs no join, shuffle or Python worker.
+A forest's size follows from its settings, never from the amount of data. It is loaded behind a check of that size,
+and travels to the executors with the query.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.functions.values import branch_sql, double_sql
-from cardsieve.schema import FEATURES
+from cardsieve.schema import FEATURES, NODE_SCHEMA
+from cardsieve.sources.tables import small_table
 
-MAX_LOADED_NODES = 100_000
+MAX_LOADED_NODES = 1_000_000
 
 
 class Node(NamedTuple):
@@ -52,24 +52,14 @@ class Forest:
         """The nodes from the root to each leaf, tree by tree. A leaf is known by its position in this list."""
         return [path for tree in self.trees for path in _paths(tree, [tree[0]])]
 
-    def votes_sql(self) -> str:
-        """The sum of the reached leaves' fraud shares. The fixed order of adding makes equal rows score equally."""
-        return " + ".join(self._tree_sql(tree, 0, lambda leaf: double_sql(leaf.fraud_share)) for tree in self.trees)
-
-    def probability_sql(self) -> str:
-        return f"({self.votes_sql()}) / {len(self.trees)}"
-
-    def leaves_sql(self) -> str:
-        """The array of the reached leaves, as positions in ``paths``."""
-        position = {path[-1]: str(number) for number, path in enumerate(self.paths)}
-        return f"array({', '.join(self._tree_sql(tree, 0, position.get) for tree in self.trees)})"
+    @cached_property
+    def nodes(self) -> list[Node]:
+        return [node for tree in self.trees for node in tree.values()]
 
-    def _tree_sql(self, tree: Tree, node_no: int, leaf_sql: Callable[[Node], str]) -> str:
-        node = tree[node_no]
-        if node.is_leaf:
-            return leaf_sql(node)
-        left, right = (self._tree_sql(tree, child, leaf_sql) for child in (node.left_no, node.right_no))
-        return branch_sql(self.features[node.feature_index], node.threshold, left, right)
+    @property
+    def depth(self) -> int:
+        """The most splits on any path."""
+        return max(map(len, self.paths)) - 1
 
 
 def all_forests(nodes: DataFrame, features: Sequence[str] = FEATURES) -> list[Forest]:
@@ -85,6 +75,11 @@ def current_forest(nodes: DataFrame, features: Sequence[str] = FEATURES) -> Fore
     return _assemble([node for node in newest if node.model_id == newest[0].model_id], features)[0]
 
 
+def nodes_of(spark: SparkSession, forest: Forest) -> DataFrame:
+    """The forest as a node table."""
+    return small_table(spark, forest.nodes, NODE_SCHEMA)
+
+
 def _newest_nodes(nodes: DataFrame) -> list[Node]:
     """One node more than may be loaded, so that ``_assemble`` notices a forest that is too large."""
     newest = nodes.select(*Node._fields).orderBy(F.desc("model_id")).limit(MAX_LOADED_NODES + 1)

@@ -47,11 +47,12 @@ def fit_logistic(
     if not frauds or not honest:
         raise OneClassError(frauds, honest)
 
+    count = frauds + honest
     ridge = np.array([0.0] + [penalty] * len(features))
     weights = np.array([math.log(frauds / honest)] + [0.0] * len(features))
     step, loss = np.zeros_like(weights), math.inf
     for _ in range(max_passes):
-        slope = _slope_at(rows, frauds + honest, weights + step, ridge)
+        slope = _slope_at(rows, count, weights + step, ridge)
         if not slope.loss <= loss + _LOSS_NOISE:
             step = step / 2
             continue
@@ -60,7 +61,7 @@ def fit_logistic(
         if np.abs(step).max() < _FINAL_STEP and abs(step @ slope.gradient) < _LOSS_NOISE:
             terms = zip(["intercept", *features], (weights + step).tolist())
             model = small_table(txns.sparkSession, terms, "term string, coefficient double")
-            return model.withColumns({"odds_ratio": F.exp("coefficient"), "txns": F.lit(frauds + honest).cast("bigint")})
+            return model.withColumns({"odds_ratio": F.exp("coefficient"), "txns": F.lit(count).cast("bigint")})
     raise NotConvergedError(f"The logistic regression did not converge in {max_passes} passes")
 
 

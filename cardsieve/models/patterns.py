@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.values import is_finite
 from cardsieve.functions.verdicts import is_fraud
-from cardsieve.models.training import feature_vector, side_by_side
-from cardsieve.operators.features import SEED
+from cardsieve.models.training import side_by_side
+from cardsieve.operators.features import SEED, feature_vector
 from cardsieve.schema import FEATURES
 from cardsieve.sources.scratch import pin
 from cardsieve.sources.tables import small_table
@@ -30,7 +30,7 @@ def cluster_frauds(txns: DataFrame, patterns: int = 4, restarts: int = 3) -> Pat
     """
     spark = txns.sparkSession
     frauds = pin(txns.where(is_fraud() & is_finite(*FEATURES)).select("txn_id", *FEATURES))
-    vectors = frauds.withColumn("features", feature_vector(FEATURES))
+    vectors = frauds.withColumn("features", feature_vector())
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=patterns, seed=seed, initSteps=patterns, maxIter=300, predictionCol="cluster").fit(vectors)
@@ -51,5 +51,6 @@ def cluster_frauds(txns: DataFrame, patterns: int = 4, restarts: int = 3) -> Pat
     )
     squares = " + ".join(f"pow({name} - centre[{at}], 2)" for at, name in enumerate(FEATURES))
     # One row per pattern.
-    members = assigned.join(F.broadcast(centres), "cluster").selectExpr("txn_id", "pattern_no", f"sqrt({squares}) AS distance")
+    placed = assigned.join(F.broadcast(centres), "cluster")
+    members = placed.selectExpr("txn_id", "pattern_no", f"sqrt({squares}) AS distance")
     return Patterns(members, centres.drop("cluster"))

@@ -60,7 +60,7 @@ def grow_tree(txns: DataFrame, max_depth: int = MAX_DEPTH, bins: int = BIN_COUNT
                     if child < 2**max_depth and 0 < size[1] < size[0]:
                         frontier.append(child)
 
-    rules = {node: (FEATURES[split.feature], edges[split.feature][split.last_left_bin]) for node, split in splits.items()}
+    rules = {node: (FEATURES[cut.feature], edges[cut.feature][cut.last_left_bin]) for node, cut in splits.items()}
     nodes = [(node, *rules.get(node, (None, None)), *sizes[node].tolist()) for node in sorted(sizes)]
     return small_table(txns.sparkSession, nodes, _SCHEMA)
 

@@ -2,12 +2,11 @@
 
 A model folder is a ``PublishedFolder``, so saving replaces the earlier model only once the new one is complete.
 A save holds the Spark ML model, ``model.json`` with its feature list and measurements, and for a forest also the
-node table that the scoring jobs read. A registry is the pair of tables that holds all forests ever put to use.
+node table that the scoring jobs read.
 """
 
 import json
 from collections.abc import Collection
-from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
@@ -15,13 +14,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.models.forest import Forest, all_forests, current_forest
+from cardsieve.models.forest import Forest, current_forest
 from cardsieve.models.training import Classifier
 from cardsieve.operators.scoring import score
-from cardsieve.schema import FEATURES, MODEL_SCHEMA, NODE_SCHEMA, TXN_COLUMNS, WIRE_FIELDS
+from cardsieve.schema import FEATURES, NODE_SCHEMA, TXN_COLUMNS, WIRE_FIELDS
 from cardsieve.sources.files import Files
 from cardsieve.sources.published import PublishedFolder
-from cardsieve.sources.tables import small_table, table_path
+from cardsieve.sources.scratch import scratch_folder
 
 _MODEL_CLASSES = {"forest": RandomForestClassificationModel, "boosted": GBTClassificationModel}
 _SCORE_TOLERANCE = 1e-12
@@ -41,7 +40,7 @@ def save_classifier(
         classifier.model.save(f"{path}/spark_ml")
         _describe(spark, path, kind=kind, features=classifier.features, measurements=measurements)
         if kind == "forest":
-            nodes_of_spark_forest(spark, f"{path}/spark_ml", model_id).write.parquet(f"{path}/nodes")
+            _nodes_at(spark, f"{path}/spark_ml", model_id).write.parquet(f"{path}/nodes")
         if check_on is not None:
             _check_saved_scores(classifier, path, check_on)
 
@@ -72,9 +71,17 @@ def describe_model(spark: SparkSession, folder: str) -> dict:
     return _description_at(spark, PublishedFolder(spark, folder).latest().path)
 
 
-def nodes_of_spark_forest(spark: SparkSession, path: str, model_id: int) -> DataFrame:
+def as_forest(spark: SparkSession, classifier: Classifier, model_id: int) -> Forest:
+    """A newly fitted forest as nodes. Spark ML shows their class shares only in its saved form."""
+    with scratch_folder(spark, "forest") as folder:
+        classifier.model.save(f"{folder}/spark_ml")
+        return current_forest(_nodes_at(spark, f"{folder}/spark_ml", model_id), classifier.features)
+
+
+def _nodes_at(spark: SparkSession, path: str, model_id: int) -> DataFrame:
     """The node table of a two-class forest that Spark ML saved at ``path``, alone or as a stage of a larger model."""
-    return spark.read.parquet(f"{path}/data").selectExpr("treeID", "nodeData.*").selectExpr(
+    saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+    return saved.selectExpr(
         f"{int(model_id)}L AS model_id",
         "bigint(treeID) AS tree_no",
         "bigint(id) AS node_no",
@@ -87,56 +94,6 @@ def nodes_of_spark_forest(spark: SparkSession, path: str, model_id: int) -> Data
     )
 
 
-def nodes_of(spark: SparkSession, forest: Forest) -> DataFrame:
-    return small_table(spark, (node for tree in forest.trees for node in tree.values()), NODE_SCHEMA)
-
-
-@dataclass(frozen=True)
-class ModelRegistry:
-    """The tables ``forest_models`` and ``forest_nodes`` of a data folder. Every call reads them afresh."""
-
-    spark: SparkSession
-    data_dir: str
-
-    def next_model_id(self) -> int:
-        return (self._models().agg(F.max("model_id")).first()[0] or 0) + 1
-
-    def takeovers(self, first_micros: int, last_micros: int) -> list[tuple[int, int]]:
-        """(saved_at in microseconds, model_id) of the models in charge at some moment of a period, oldest first."""
-        saves = self._models().groupBy(F.unix_micros("saved_at").alias("since")).agg(F.max("model_id"))
-        known = sorted(tuple(row) for row in saves.where(F.col("since") <= last_micros).collect())
-        replaced = sum(since <= first_micros for since, _ in known[1:])
-        return known[replaced:]
-
-    def forests(self, model_ids: Collection[int] | None = None) -> list[Forest]:
-        nodes = self._nodes()
-        return all_forests(nodes if model_ids is None else nodes.where(F.col("model_id").isin(list(model_ids))))
-
-    def current(self) -> Forest:
-        return current_forest(self._nodes())
-
-    def register(self, forest: Forest) -> None:
-        """Put a forest in charge from now on. Its nodes go in first, so a listed model is always complete."""
-        if list(forest.features) != FEATURES:
-            raise ValueError("Only forests on v1..v28 can be registered")
-        if not self._nodes().where(F.col("model_id") >= forest.model_id).isEmpty():
-            raise ValueError(f"Model {forest.model_id} is not newer than the registered ones")
-        nodes_of(self.spark, forest).coalesce(1).write.parquet(table_path(self.data_dir, "forest_nodes"), mode="append")
-        entry = self.spark.range(1, numPartitions=1).select(
-            F.lit(forest.model_id).cast("bigint").alias("model_id"),
-            F.current_timestamp().alias("saved_at"),
-            F.lit(len(forest.trees)).alias("tree_count"),
-            F.lit(max(map(len, forest.paths)) - 1).alias("max_depth"),
-        )
-        entry.write.parquet(table_path(self.data_dir, "forest_models"), mode="append")
-
-    def _models(self) -> DataFrame:
-        return self.spark.read.schema(MODEL_SCHEMA).parquet(table_path(self.data_dir, "forest_models"))
-
-    def _nodes(self) -> DataFrame:
-        return self.spark.read.schema(NODE_SCHEMA).parquet(table_path(self.data_dir, "forest_nodes"))
-
-
 def _describe(spark: SparkSession, path: str, **description) -> None:
     Files(spark, path).create(f"{path}/model.json", json.dumps(description, indent=2))
 
@@ -165,7 +122,7 @@ def _forest_of_stages(spark: SparkSession, path: str, stage_folders: list[str])
         case [VectorAssembler() as assembler, RandomForestClassificationModel(numClasses=2)]:
             column_of = dict(zip(WIRE_FIELDS, TXN_COLUMNS))
             features = [column_of.get(name, name) for name in assembler.getInputCols()]
-            return current_forest(nodes_of_spark_forest(spark, f"{path}/stages/{stage_folders[-1]}", 1), features)
+            return current_forest(_nodes_at(spark, f"{path}/stages/{stage_folders[-1]}", 1), features)
     raise ValueError(f"The model in {path} is not a VectorAssembler followed by a two-class random forest")
 
 

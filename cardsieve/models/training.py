@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.verdicts import class_probability, count_labels, is_fraud
-from cardsieve.operators.features import SEED, is_scorable, usable_for_training
+from cardsieve.operators.features import SEED, feature_vector, is_scorable, usable_for_training
 from cardsieve.schema import FEATURES
 from cardsieve.sources.scratch import pin
 
@@ -52,6 +52,10 @@ class Classifier:
         vectors = txns.where(is_scorable(self.features)).withColumn("_vector", feature_vector(self.features))
         return self.model.transform(vectors).select(*txns.columns, class_probability("_probability").alias(name))
 
+    def importances(self) -> dict[str, float]:
+        """Each feature's share in the impurity that the trees' splits removed during the fit."""
+        return dict(zip(self.features, self.model.featureImportances.toArray().tolist()))
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -74,9 +78,10 @@ class TrainingSet:
         rows = rows.select(*features, label)
         if frauds + honest <= _SMALL_TRAINING_ROWS:
             # A small table is often one file. Spreading it uses all cores, and the fixed order repeats the fit.
-            tasks = min(txns.sparkSession.sparkContext.defaultParallelism, math.ceil((frauds + honest) / _ROWS_PER_TASK))
+            cores = txns.sparkSession.sparkContext.defaultParallelism
+            tasks = min(cores, math.ceil((frauds + honest) / _ROWS_PER_TASK))
             rows = pin(rows.repartition(tasks).sortWithinPartitions(F.xxhash64(*rows.columns)))
-        return cls(rows.select(feature_vector(features).alias("_vector"), "clazz"), list(features), frauds, honest)
+        return cls(rows.select(_finite_vector(features).alias("_vector"), "clazz"), list(features), frauds, honest)
 
     def balanced_weight(self) -> Column:
         """The row weight that gives both classes the same total, and all rows together their number."""
@@ -92,7 +97,8 @@ class TrainingSet:
         return self._fit(forest, self.examples)
 
     def fit_boosted(self, max_depth: int = MAX_DEPTH, seed: int = SEED) -> Classifier:
-        return self._fit(GBTClassifier(maxIter=TREE_COUNT, maxDepth=max_depth, maxBins=BIN_COUNT, seed=seed), self.examples)
+        boosting = GBTClassifier(maxIter=TREE_COUNT, maxDepth=max_depth, maxBins=BIN_COUNT, seed=seed)
+        return self._fit(boosting, self.examples)
 
     def _fit(self, estimator: RandomForestClassifier | GBTClassifier, examples: DataFrame) -> Classifier:
         model = estimator.setFeaturesCol("_vector").setLabelCol("clazz").fit(examples)
@@ -101,14 +107,13 @@ class TrainingSet:
         return Classifier(model.copy(), self.features)
 
 
-def feature_vector(features: Sequence[str]) -> Column:
-    """The features of a scorable row as a Spark ML vector."""
-    bounded = (f"greatest(least(double(`{name}`), {_INFINITY_STAND_IN}), -{_INFINITY_STAND_IN})" for name in features)
-    return array_to_vector(F.expr(f"array({', '.join(bounded)})"))
-
-
 def side_by_side(spark: SparkSession, fit: Callable, cases: Iterable, at_once: int = 4) -> list:
     """Run independent fits together. Each is a chain of short stages that would leave most of the cluster idle."""
     with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(fit), case) for case in cases]
         return [future.result() for future in running]
+
+
+def _finite_vector(features: Sequence[str]) -> Column:
+    bounded = (f"greatest(least(double(`{name}`), {_INFINITY_STAND_IN}), -{_INFINITY_STAND_IN})" for name in features)
+    return array_to_vector(F.expr(f"array({', '.join(bounded)})"))

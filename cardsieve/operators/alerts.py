@@ -37,7 +37,8 @@ def merge_writes(stored: DataFrame, writes: DataFrame) -> DataFrame:
     """The table after the writes, with each key's ``merge_result``: inserted, updated or kept."""
     rows = writes.where(has_key()).unionByName(stored, allowMissingColumns=True)
     is_stored_row = F.col("batch_id").isNull()
-    merged = greatest_per_key(rows, ALERT_KEY, ["batch_id", *ALERT_VALUES], F.bool_or(is_stored_row).alias("was_stored"))
+    was_stored = F.bool_or(is_stored_row).alias("was_stored")
+    merged = greatest_per_key(rows, ALERT_KEY, ["batch_id", *ALERT_VALUES], was_stored)
     result = F.when(is_stored_row, "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
     return merged.select(*ALERT_COLUMNS, result.alias("merge_result"))
 

@@ -29,19 +29,22 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     """Per file and header field, the narrowest type that holds the column's values, and how many are empty.
 
     Unreadable lines count too, since they are what would break a load: missing fields are empty and surplus
-    fields are ignored.
+    fields are ignored. Lines are counted by their shape first, so that only a file's few shapes are split.
     """
-    text, field, is_first = F.col("line_text"), F.col("field"), F.col("line_no") == 1
-    fields = lines.where(is_first | ~(csv_text.is_blank(text) | csv_text.is_header(text))).select(
-        "file_id", "line_no", F.posexplode(csv_text.split_fields(text)).alias("position", "field")
+    text, field, is_first = F.col("line_text"), F.col("field"), F.col("is_first")
+    shapes = (
+        lines.withColumn("is_first", F.col("line_no") == 1)
+        .where(is_first | ~(csv_text.is_blank(text) | csv_text.is_header(text)))
+        .groupBy("file_id", "is_first", F.when(is_first, text).otherwise(csv_text.line_shape(text)).alias("shape"))
+        .count()
     )
-    # Grouping by the name, instead of aggregating it, keeps this large aggregation on fixed-width hash buffers.
-    kinds = fields.groupBy(
+    kinds = shapes.select("*", F.posexplode(csv_text.split_fields(F.col("shape"))).alias("position", "field")).select(
         "file_id",
         "position",
+        "count",
         F.when(is_first, csv_text.unquote(field)).alias("name"),
         F.when(~is_first, csv_text.field_kind(field)).alias("kind"),
-    ).count()
+    )
     columns = kinds.groupBy("file_id", "position").agg(
         F.max("name").alias("column_name"),
         F.max("kind").alias("kind"),

@@ -15,6 +15,10 @@ from cardsieve.operators.projection import unpivot_values, with_costly_columns
 from cardsieve.schema import FEATURES
 from cardsieve.sources.tables import small_table
 
+# A sketch of this size misses a rank by less than 0.1% of the rows.
+SKETCH_SIZE = 4096
+SKETCH_GROUPS = 100
+
 
 def profile_columns(txns: DataFrame, columns: list[str]) -> DataFrame:
     """Per label group and column, its null, NaN, infinite and finite values, and statistics of the finite ones."""
@@ -83,19 +87,31 @@ def _gap(frauds: str, honest: str) -> Column:
 
 def _cells_that_may_hold_the_widest_gap(cells: DataFrame) -> DataFrame:
     """Within a cell the gap is widest if one class comes entirely before the other."""
-    possible = F.greatest(_gap("frauds_so_far", "honest_so_far - honest"), _gap("frauds_so_far - frauds", "honest_so_far"))
+    frauds_first = _gap("frauds_so_far", "honest_so_far - honest")
+    honest_first = _gap("frauds_so_far - frauds", "honest_so_far")
     reached = F.max(_gap("frauds_so_far", "honest_so_far")).over(Window.partitionBy("column_no"))
-    return cells.withColumn("reached", reached).where(possible >= F.col("reached"))
+    return cells.withColumn("reached", reached).where(F.greatest(frauds_first, honest_first) >= F.col("reached"))
 
 
 def approximate_edges(txns: DataFrame, bins: int = 32) -> DataFrame:
-    """Edges that cut each feature of the scorable rows into equally filled bins, from one pass of sketches."""
-    edges = F.percentile_approx("value", [number / bins for number in range(1, bins)], 4_000)
+    """Edges that cut each feature of the scorable rows into equally filled bins, from one pass of KLL sketches.
+
+    The tasks' sketches are merged in two steps, so that no single task has to read one from every other.
+    """
+    sketches = F.array(*(F.kll_sketch_agg_double(name, SKETCH_SIZE) for name in FEATURES))
+    edges = F.kll_sketch_get_quantile_double("sketch", F.lit([number / bins for number in range(1, bins)]))
     return (
-        unpivot_values(txns.where(is_scorable()), FEATURES)
+        txns.where(is_scorable())
+        .groupBy(F.spark_partition_id() % SKETCH_GROUPS)
+        .agg(sketches.alias("sketches"))
+        .select(F.posexplode("sketches").alias("column_no", "sketch"))
         .groupBy("column_no")
-        .agg(edges.alias("edges"), F.count("*").alias("txns"))
-        .select(name_at(FEATURES, "column_no").alias("feature"), F.posexplode("edges").alias("edge_no", "edge"), "txns")
+        .agg(F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
+        .select(
+            name_at(FEATURES, "column_no").alias("feature"),
+            F.posexplode(edges).alias("edge_no", "edge"),
+            F.kll_sketch_get_n_double("sketch").alias("txns"),
+        )
         .withColumn("edge_no", F.col("edge_no") + 1)
     )
 
@@ -110,7 +126,8 @@ def population_stability(history: DataFrame, live: DataFrame, bins: int = 10) ->
         own = edges.get(column_no, [])
         up_to = [0, *(edge.rows_so_far for edge in own), own[0].rows_total] if own else [0] * (bins + 1)
         history_bins += [(column_no, name, bin_no, high - low) for bin_no, (low, high) in enumerate(pairwise(up_to))]
-        live_bins.append(f"if(abs({name}) < double('inf'), {edges_below_sql(name, [edge.value for edge in own])}, NULL)")
+        bin_sql = edges_below_sql(name, [edge.value for edge in own])
+        live_bins.append(f"if(abs({name}) < double('inf'), {bin_sql}, NULL)")
 
     live_counts = (
         with_costly_columns(live, bins=F.expr(f"array({', '.join(live_bins)})"))
@@ -118,14 +135,15 @@ def population_stability(history: DataFrame, live: DataFrame, bins: int = 10) ->
         .groupBy("column_no", "bin_no")
         .agg(F.count("*").alias("live"))
     )
+    sides = ("history", "live")
     both = (
         small_table(history.sparkSession, history_bins, "column_no int, feature string, bin_no int, history bigint")
         .join(live_counts, ["column_no", "bin_no"], "left")
         .fillna(0)
-        .withColumns({f"{side}_values": F.sum(side).over(Window.partitionBy("feature")) for side in ("history", "live")})
+        .withColumns({f"{side}_values": F.sum(side).over(Window.partitionBy("feature")) for side in sides})
     )
     # Half a value is added to every bin, so that an empty one has a logarithm.
-    history_share, live_share = ((F.col(side) + 0.5) / (F.col(f"{side}_values") + bins / 2) for side in ("history", "live"))
+    history_share, live_share = ((F.col(side) + 0.5) / (F.col(f"{side}_values") + bins / 2) for side in sides)
     psi = F.sum((live_share - history_share) * F.ln(live_share / history_share))
     return both.groupBy("feature", "history_values", "live_values").agg(
         F.when(F.least("history_values", "live_values") > 0, psi).alias("psi")

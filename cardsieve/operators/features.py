@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -49,6 +50,11 @@ def with_feature_array(txns: DataFrame, features: Sequence[str] = FEATURES) -> D
     return txns.where(is_scorable(features)).withColumn("features", F.array(*features))
 
 
+def feature_vector(features: Sequence[str] = FEATURES) -> Column:
+    """The features of a scorable row as a Spark ML vector."""
+    return array_to_vector(F.array(*features))
+
+
 def is_held_out(identity: Sequence[str], train_share: float = TRAIN_SHARE, seed: int = SEED) -> Column:
     """A random, unstratified test share.
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from cardsieve.functions.values import is_finite
 from cardsieve.functions.verdicts import has_key, is_alert, is_flagged, is_fraud
 from cardsieve.operators.features import is_scorable
-from cardsieve.operators.keys import salted_lookup
+from cardsieve.operators.keys import greatest_per_key, salted_lookup
 from cardsieve.operators.ordering import with_running_totals
-from cardsieve.schema import ALERT_KEY, FEATURES
+from cardsieve.schema import ALERT_KEY, ALERT_VALUES, ARRIVAL, FEATURES, MESSAGE_POSITION
 
 
 def key_collisions(scored: DataFrame) -> DataFrame:
@@ -46,6 +46,24 @@ def fraud_coverage(txns: DataFrame, alerts: DataFrame) -> DataFrame:
     return matched.select("txn_id", *ALERT_KEY, status.alias("status"), "fraud_probability")
 
 
+def reconcile_alerts(scored_messages: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each key that the messages raise an alert for, the message that should hold it and the table's ``status``.
+
+    That is ``missing`` if the key is not stored, ``agrees`` if prediction and label are the stored ones, and else
+    ``differs``. Probabilities are shown but not compared, since they change with every model.
+    """
+    expected = greatest_per_key(scored_messages.where(is_alert() & has_key()), ALERT_KEY, [*ARRIVAL, *ALERT_VALUES])
+    found = stored.select(*ALERT_KEY, F.struct(*ALERT_VALUES).alias("stored"))
+    agrees = F.expr("stored.prediction = prediction AND stored.clazz <=> clazz")
+    return expected.join(found, ALERT_KEY, "left").select(
+        *ALERT_KEY,
+        *MESSAGE_POSITION,
+        *ALERT_VALUES,
+        F.col("stored.fraud_probability").alias("stored_probability"),
+        F.when(F.col("stored").isNull(), "missing").when(agrees, "agrees").otherwise("differs").alias("status"),
+    )
+
+
 def traffic_context(feed: DataFrame, txns: DataFrame, seconds: float = 60.0) -> DataFrame:
     """For each alert, the transactions with its key, and those at most ``seconds`` away from it in time.
 

@@ -17,9 +17,8 @@ MAX_BROADCAST_BLOCKS = 1_000_000
 
 def with_row_number(rows: DataFrame, name: str, *order: str | Column) -> DataFrame:
     """Sort the rows by ``order``, which must not tie, and put their position from 1 in front."""
-    ranges = pin(
-        rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
-    )
+    places = {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    ranges = pin(rows.orderBy(*order).withColumns(places))
     # One row per shuffle partition.
     shifts = F.broadcast(_block_shifts(ranges, ["_range"], []))
     return ranges.join(shifts, "_range").select((F.col("_position") + F.col("_shift")).alias(name), *rows.columns)

@@ -18,6 +18,7 @@ def with_costly_columns(rows: DataFrame, **expressions: Column) -> DataFrame:
     return unpacked.drop("_packed", "_unfused")
 
 
-def unpivot_values(rows: DataFrame, names: list[str], *kept: str | Column) -> DataFrame:
+def unpivot_values(rows: DataFrame, names: list[str], *kept: str) -> DataFrame:
     """One row (column_no, value) per row and named column. Numbers make cheaper grouping keys than names."""
-    return rows.select(*kept, F.expr(f"posexplode(array({', '.join(names)})) AS (column_no, value)"))
+    packed = rows.select(*kept, F.array(*names).alias("_values"))
+    return packed.select(*kept, F.posexplode("_values").alias("column_no", "value"))

@@ -17,6 +17,10 @@ from cardsieve.sources.tables import small_table
 
 AUC_PLACES = 4
 REVIEW_BUDGETS_PER_MILLE = (1, 5, 10, 20, 50, 100)
+REVIEW_COSTS = (1.0, 5.0, 20.0, 50.0, 100.0)
+
+# A normal value lies within this many standard deviations of its mean 95% of the time.
+_Z_95 = 1.959963984540054
 
 
 def score_levels(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
@@ -50,6 +54,34 @@ def exact_auc_by(scored: DataFrame, group: str) -> dict:
     return dict(ranking_metrics(scored, [group]).select(group, "auc").collect())
 
 
+def auc_confidence(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Per group, the exact ``auc`` with DeLong's ``standard_error`` and the 95% interval ``auc_low`` to ``auc_high``.
+
+    A row's placement is the share of the other class that it is ranked correctly against. The area is the mean
+    placement of either class, and its variance follows from theirs. It is null unless each class has two rows.
+    """
+    placements = {
+        "frauds": F.expr("try_divide(honest_total - honest_so_far + honest / 2, honest_total)"),
+        "honest": F.expr("try_divide(frauds_so_far - frauds / 2, frauds_total)"),
+    }
+    variance = sum(
+        F.try_divide(F.try_divide(F.sum(F.col(label) * placement**2), F.sum(label)) - _area() ** 2, F.sum(label) - 1)
+        for label, placement in placements.items()
+    )
+    area, margin = F.col("auc"), _Z_95 * F.col("standard_error")
+    return (
+        score_levels(scored, groups)
+        .groupBy(*groups)
+        .agg(
+            *(F.sum(label).alias(label) for label in placements),
+            _area().alias("auc"),
+            F.sqrt(F.abs(variance)).alias("standard_error"),
+        )
+        .withColumn("auc_low", F.when(area - margin < 0, 0.0).otherwise(area - margin))
+        .withColumn("auc_high", F.when(area + margin > 1, 1.0).otherwise(area + margin))
+    )
+
+
 def binned_auc(scored: DataFrame, group: str, bins: int = 1000) -> DataFrame:
     """Per group, the ROC area of a curve with ``bins`` equal steps along each axis, in one pass.
 
@@ -123,6 +155,29 @@ def budget_capture(scored: DataFrame, budgets: Sequence[int] = REVIEW_BUDGETS_PE
     )
 
 
+def best_savings(scored: DataFrame, review_costs: Sequence[float] = REVIEW_COSTS) -> DataFrame:
+    """Per cost of one review, the score down to which reviewing pays best; of equally good ones, the highest.
+
+    ``net_saving`` is the money in the frauds caught less the cost of all reviews. Every distinct score is tried.
+    """
+    totals = {"reviewed": F.count("*"), "caught": F.count_if(is_fraud()), "money": sum_where(is_fraud(), "amount")}
+    levels = scored.groupBy("fraud_probability").agg(*(total.alias(name) for name, total in totals.items()))
+    choice = F.struct(
+        F.expr("money_so_far - review_cost * reviewed_so_far").alias("net_saving"),
+        F.col("fraud_probability").alias("lowest_probability"),
+        F.col("reviewed_so_far").alias("reviewed"),
+        F.col("caught_so_far").alias("caught"),
+        F.col("money_so_far").alias("caught_amount"),
+    )
+    return (
+        with_running_totals(levels, list(totals), [F.desc("fraud_probability")])
+        .withColumn("review_cost", F.explode(F.lit([float(cost) for cost in review_costs])))
+        .groupBy("review_cost")
+        .agg(F.max(choice).alias("best"))
+        .select("review_cost", "best.*")
+    )
+
+
 def _area() -> Column:
     """Aggregate over score levels. Pair counts pass 64 bits on large tables, so they are kept as decimals."""
     doubled_wins = "sum(CAST(honest AS decimal(19, 0)) * (2 * frauds_so_far - frauds))"

@@ -51,10 +51,13 @@ def tag_high_risk(feed: DataFrame, cutoff: float = HIGH_RISK_CUTOFF) -> DataFram
     return feed.withColumn("high_risk", is_high_risk(cutoff))
 
 
+def round_probability(feed: DataFrame) -> DataFrame:
+    return feed.withColumn("fraud_probability", fixed_decimals(F.col("fraud_probability"), PROBABILITY_PLACES))
+
+
 def risk_table(feed: DataFrame, number: str | None = None) -> DataFrame:
     """The table: newest first, tagged by the unrounded probability and showing the rounded one."""
-    tagged = tag_high_risk(newest_first(feed.select(*ALERT_KEY, "fraud_probability"), number))
-    return tagged.withColumn("fraud_probability", fixed_decimals(F.col("fraud_probability"), PROBABILITY_PLACES))
+    return round_probability(tag_high_risk(newest_first(feed.select(*ALERT_KEY, "fraud_probability"), number)))
 
 
 def feed_statistics(feed: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """Scoring transactions with saved forests. Every step is row by row, so tables and streams share this code."""
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.verdicts import prediction
+from cardsieve.models import voting
 from cardsieve.models.forest import Forest
 from cardsieve.operators.features import is_scorable
 from cardsieve.operators.projection import with_costly_columns
@@ -13,31 +15,32 @@ from cardsieve.operators.projection import with_costly_columns
 
 def score(txns: DataFrame, forest: Forest) -> DataFrame:
     """The scorable rows with ``fraud_votes``, ``fraud_probability`` and ``prediction``."""
-    voted = with_costly_columns(txns.where(is_scorable(forest.features)), fraud_votes=F.expr(forest.votes_sql()))
+    voted = with_costly_columns(txns.where(is_scorable(forest.features)), fraud_votes=voting.votes(forest))
     return _with_verdict(voted, forest)
 
 
 def score_or_null(txns: DataFrame, forest: Forest) -> DataFrame:
     """Like ``score``, but rows that can't be scored stay, with nulls."""
-    votes = F.when(is_scorable(forest.features), F.expr(forest.votes_sql()))
+    votes = F.when(is_scorable(forest.features), voting.votes(forest))
     return _with_verdict(with_costly_columns(txns, fraud_votes=votes), forest)
 
 
 def with_probabilities(txns: DataFrame, forests: Sequence[Forest]) -> DataFrame:
     """The scorable rows with ``probabilities``, a map from each model's id to its score, in a single pass."""
-    entries = ", ".join(f"{forest.model_id}L, {forest.probability_sql()}" for forest in forests)
-    probabilities = F.expr(f"map({entries})").cast("map<bigint, double>")
-    return with_costly_columns(txns.where(is_scorable()), probabilities=probabilities)
+    entries = ((F.lit(model_id), probability) for model_id, probability in voting.probabilities(forests).items())
+    by_model = F.create_map(*chain.from_iterable(entries)).cast("map<bigint, double>")
+    return with_costly_columns(txns.where(is_scorable()), probabilities=by_model)
 
 
 def score_with_each(txns: DataFrame, forests: Sequence[Forest]) -> DataFrame:
     """One row per scorable transaction and model, with ``model_id`` and ``fraud_probability``."""
-    return with_probabilities(txns, forests).select("*", F.explode("probabilities").alias("model_id", "fraud_probability"))
+    by_model = F.explode("probabilities").alias("model_id", "fraud_probability")
+    return with_probabilities(txns, forests).select("*", by_model)
 
 
 def with_leaves(txns: DataFrame, forest: Forest) -> DataFrame:
     """Add ``leaves`` to scorable rows: the leaf reached in each tree, as a position in ``forest.paths``."""
-    return with_costly_columns(txns, leaves=F.expr(forest.leaves_sql()))
+    return with_costly_columns(txns, leaves=voting.reached_leaves(forest))
 
 
 def _with_verdict(voted: DataFrame, forest: Forest) -> DataFrame:

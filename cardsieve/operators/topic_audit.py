@@ -30,12 +30,11 @@ def offset_gaps(messages: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     in_block = Window.partitionBy("shard_id", "block").orderBy("msg_offset")
     blocks = _with_block(messages, block_bits)
     inside = blocks.select("shard_id", F.lag(message).over(in_block).alias("lower"), message.alias("upper"))
+    first = F.struct(F.min("msg_offset").alias("msg_offset"), F.min_by("sent_at", "msg_offset").alias("sent_at"))
+    last = F.struct(F.max("msg_offset").alias("msg_offset"), F.max_by("sent_at", "msg_offset").alias("sent_at"))
     between = (
         blocks.groupBy("shard_id", "block")
-        .agg(
-            F.struct(F.min("msg_offset").alias("msg_offset"), F.min_by("sent_at", "msg_offset").alias("sent_at")).alias("first"),
-            F.struct(F.max("msg_offset").alias("msg_offset"), F.max_by("sent_at", "msg_offset").alias("sent_at")).alias("last"),
-        )
+        .agg(first.alias("first"), last.alias("last"))
         .select("shard_id", F.lag("last").over(Window.partitionBy("shard_id").orderBy("block")), "first")
     )
     return (

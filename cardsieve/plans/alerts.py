@@ -4,29 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.jobs.alert_upkeep import AlertLog, backfill_alerts, rescore_alerts, upsert_alerts
 from cardsieve.operators.alerts import alert_versions, estimate_key_growth, feed_changes, preview_batches
-from cardsieve.operators.investigation import fraud_coverage, key_collisions, traffic_context
+from cardsieve.operators.investigation import fraud_coverage, key_collisions, reconcile_alerts, traffic_context
+from cardsieve.operators.scoring import score
 from cardsieve.plans import inputs
-from cardsieve.sources.alert_store import AlertTable
 from cardsieve.sources.published import publish_table
 from cardsieve.sources.scratch import result_folder
-from cardsieve.sources.tables import load_table, table_path
+from cardsieve.sources.tables import table_path
 
 
 def alert_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new alert table with the alerts of all stored history."""
-    return backfill_alerts(inputs.history(spark, data_dir), inputs.current_model(spark, data_dir), _new_table(spark))
+    txns, forest = inputs.history(spark, data_dir), inputs.current_model(spark, data_dir)
+    return backfill_alerts(txns, forest, inputs.new_alert_table(spark))
 
 
 def alert_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert table after all pending writes, with what happened to each key."""
-    stored, writes = (load_table(spark, data_dir, name) for name in ("stored_alerts", "alert_writes"))
-    return upsert_alerts(stored, writes, _new_table(spark))
+    stored, writes = inputs.stored_alerts(spark, data_dir), inputs.alert_writes(spark, data_dir)
+    return upsert_alerts(stored, writes, inputs.new_alert_table(spark))
 
 
 def alert_rescore_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert table brought in line with the current model, with what happened to each key."""
-    stored = load_table(spark, data_dir, "stored_alerts")
-    return rescore_alerts(stored, inputs.history(spark, data_dir), inputs.current_model(spark, data_dir), _new_table(spark))
+    txns, forest = inputs.history(spark, data_dir), inputs.current_model(spark, data_dir)
+    return rescore_alerts(inputs.stored_alerts(spark, data_dir), txns, forest, inputs.new_alert_table(spark))
 
 
 def alert_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,22 +37,22 @@ def alert_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit trail of each alert's versions and the batches in which they held."""
-    return publish_table(alert_versions(load_table(spark, data_dir, "alert_writes")), result_folder(spark, "alert-history"))
+    return publish_table(alert_versions(inputs.alert_writes(spark, data_dir)), result_folder(spark, "alert-history"))
 
 
 def feed_changes_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each batch of writes changed the dashboard's feed."""
-    return feed_changes(load_table(spark, data_dir, "stored_alerts"), load_table(spark, data_dir, "alert_writes"))
+    return feed_changes(inputs.stored_alerts(spark, data_dir), inputs.alert_writes(spark, data_dir))
 
 
 def batch_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 20 alerts of every batch, for an operator to glance at."""
-    return preview_batches(load_table(spark, data_dir, "alert_writes"))
+    return preview_batches(inputs.alert_writes(spark, data_dir))
 
 
 def distinct_alert_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated growth of distinct alert keys, batch by batch."""
-    return estimate_key_growth(load_table(spark, data_dir, "alert_writes"))
+    return estimate_key_growth(inputs.alert_writes(spark, data_dir))
 
 
 def alert_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,13 +62,15 @@ def alert_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_alert_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every known fraud, and whether it was reported, hidden or lost."""
-    return fraud_coverage(inputs.history(spark, data_dir), load_table(spark, data_dir, "stored_alerts"))
+    return fraud_coverage(inputs.history(spark, data_dir), inputs.stored_alerts(spark, data_dir))
+
+
+def topic_alert_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every alert that the topic's messages should have left in the table, and whether it is there."""
+    scored = score(inputs.decoded_messages(spark, data_dir), inputs.current_model(spark, data_dir))
+    return reconcile_alerts(scored, inputs.stored_alerts(spark, data_dir))
 
 
 def alert_traffic_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every predicted alert with the transactions behind its key and within a minute of it."""
     return traffic_context(inputs.feed(spark, data_dir), inputs.history(spark, data_dir))
-
-
-def _new_table(spark: SparkSession) -> AlertTable:
-    return AlertTable(spark, result_folder(spark, "alerts"))

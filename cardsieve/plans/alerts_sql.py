@@ -10,6 +10,7 @@ from cardsieve.plans.inputs_sql import (
     KEYED,
     SCORABLE,
     SCORED_HISTORY,
+    SCORED_MESSAGES,
     count_where,
 )
 
@@ -89,6 +90,17 @@ SELECT txn_id, txn_time, amount,
 FROM card_txns LEFT JOIN stored_alerts USING (txn_time, amount) WHERE card_txns.clazz = 1
 """
 
+TOPIC_ALERT_RECONCILIATION = f"""
+SELECT txn_time, amount, shard_id, msg_offset, sent.fraud_probability, sent.prediction, sent.clazz,
+       kept.fraud_probability AS stored_probability,
+       CASE WHEN kept.prediction IS NULL THEN 'missing'
+            WHEN kept.prediction <> sent.prediction OR kept.clazz IS DISTINCT FROM sent.clazz THEN 'differs'
+            ELSE 'agrees' END AS status
+FROM (SELECT * FROM {SCORED_MESSAGES} WHERE {IS_ALERT} AND {KEYED}) sent
+LEFT JOIN stored_alerts kept USING (txn_time, amount)
+QUALIFY row_number() OVER (PARTITION BY txn_time, amount ORDER BY sent_at DESC, shard_id DESC, msg_offset DESC) = 1
+"""
+
 ALERT_TRAFFIC_CONTEXT = f"""
 SELECT feed.txn_time, feed.amount, feed.fraud_probability,
        {count_where("near.txn_time = feed.txn_time AND near.amount = feed.amount")} AS same_key_txns,

@@ -1,5 +1,7 @@
 """Queries that score history with the saved forests, and measure and explain them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,8 @@ from cardsieve.functions.values import is_finite, period_no
 from cardsieve.functions.verdicts import has_key, is_labelled
 from cardsieve.jobs.history import score_table
 from cardsieve.models import explain
-from cardsieve.models.store import ModelRegistry, save_nodes
+from cardsieve.models.registry import ModelRegistry
+from cardsieve.models.store import save_nodes
 from cardsieve.operators import ranking_quality, verdict_quality
 from cardsieve.operators.scoring import score_with_each
 from cardsieve.plans import inputs
@@ -18,17 +21,24 @@ from cardsieve.sources.tables import small_table
 
 def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All scorable history with the current model's verdicts, as published."""
-    return score_table(inputs.history(spark, data_dir), inputs.current_model(spark, data_dir), result_folder(spark, "scored"))
+    txns, forest = inputs.history(spark, data_dir), inputs.current_model(spark, data_dir)
+    return score_table(txns, forest, result_folder(spark, "scored"))
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved model's exact area under the ROC curve."""
-    return _metrics_by_model(spark, data_dir).select("model_id", "frauds", "honest", "auc")
+    return _by_model(spark, data_dir, ranking_quality.ranking_metrics).select("model_id", "frauds", "honest", "auc")
+
+
+def roc_auc_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved model's ROC area with its 95% confidence interval, to tell a better model from a lucky one."""
+    return _by_model(spark, data_dir, ranking_quality.auc_confidence)
 
 
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved model's average precision, which says more than the ROC area when frauds are rare."""
-    return _metrics_by_model(spark, data_dir).selectExpr("model_id", "frauds + honest AS scored", "frauds", "average_precision")
+    metrics = _by_model(spark, data_dir, ranking_quality.ranking_metrics)
+    return metrics.selectExpr("model_id", "frauds + honest AS scored", "frauds", "average_precision")
 
 
 def roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +67,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdict_quality.sweep_thresholds(inputs.scored_labelled(spark, data_dir))
 
 
+def cheapest_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For several prices of a manual review, the alert threshold that would have saved the most money."""
+    return ranking_quality.best_savings(inputs.scored_labelled(spark, data_dir))
+
+
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the current model's probabilities match real fraud rates."""
     return verdict_quality.calibration(inputs.scored_labelled(spark, data_dir))
@@ -90,9 +105,9 @@ def forest_node_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return nodes.select("tree_no", "node_no", "txns", "frauds", F.col("fraud_share").alias("old_share"), "new_share")
 
 
-def _metrics_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def _by_model(spark: SparkSession, data_dir: str, measure: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
     forests = ModelRegistry(spark, data_dir).forests()
     scored = score_with_each(inputs.history(spark, data_dir).where(is_labelled()), forests)
-    metrics = ranking_quality.ranking_metrics(scored, ["model_id"])
+    metrics = measure(scored, ["model_id"])
     models = small_table(spark, [(forest.model_id,) for forest in forests], "model_id bigint")
     return models.join(metrics, "model_id", "left").fillna(0, ["frauds", "honest"])

@@ -39,6 +39,27 @@ SELECT model_id, {FRAUDS} AS frauds, {HONEST} AS honest,
 FROM forest_models LEFT JOIN ranked USING (model_id) GROUP BY model_id
 """
 
+ROC_AUC_CONFIDENCE = f"""
+WITH placed AS (
+    SELECT model_id, clazz,
+           CASE WHEN clazz = 1 THEN sum(1 - clazz) OVER upwards - sum(1 - clazz) OVER tied / 2
+                ELSE sum(clazz) OVER downwards - sum(clazz) OVER tied / 2 END
+               / nullif(count(*) OVER model - count(*) OVER (PARTITION BY model_id, clazz), 0) AS placement
+    FROM {scored(LABELLED, models=ALL_MODELS)}
+    WINDOW model AS (PARTITION BY model_id), tied AS (PARTITION BY model_id, fraud_probability),
+           upwards AS (PARTITION BY model_id ORDER BY fraud_probability),
+           downwards AS (PARTITION BY model_id ORDER BY fraud_probability DESC)
+), areas AS (
+    SELECT model_id, {FRAUDS} AS frauds, {HONEST} AS honest, avg(placement) FILTER (clazz = 1) AS auc,
+           sqrt(var_samp(placement) FILTER (clazz = 1) / frauds + var_samp(placement) FILTER (clazz = 0) / honest)
+               AS standard_error
+    FROM forest_models LEFT JOIN placed USING (model_id) GROUP BY model_id
+)
+SELECT *, CASE WHEN standard_error >= 0 THEN greatest(auc - 1.959963984540054 * standard_error, 0) END AS auc_low,
+       CASE WHEN standard_error >= 0 THEN least(auc + 1.959963984540054 * standard_error, 1) END AS auc_high
+FROM areas
+"""
+
 AVERAGE_PRECISION = f"""
 WITH shares AS (
     SELECT model_id, clazz, avg(clazz) OVER (PARTITION BY model_id ORDER BY fraud_probability DESC) AS fraud_share
@@ -72,6 +93,18 @@ LEFT JOIN ranked ON place <= ceil(n * budget_per_mille / 1000)
 GROUP BY budget_per_mille
 """
 
+CHEAPEST_THRESHOLD = f"""
+WITH cutoffs AS (
+    SELECT fraud_probability AS lowest_probability, count(*) OVER downwards AS reviewed,
+           (sum(clazz) OVER downwards)::BIGINT AS caught,
+           sum(CASE WHEN clazz = 1 AND isfinite(amount) THEN amount ELSE 0 END) OVER downwards AS caught_amount
+    FROM {SCORED_LABELLED} WINDOW downwards AS (ORDER BY fraud_probability DESC)
+)
+SELECT review_cost, caught_amount - review_cost * reviewed AS net_saving, * EXCLUDE (review_cost)
+FROM (SELECT *, unnest([1, 5, 20, 50, 100])::DOUBLE AS review_cost FROM cutoffs)
+QUALIFY row_number() OVER (PARTITION BY review_cost ORDER BY net_saving DESC, lowest_probability DESC) = 1
+"""
+
 CONFUSION_BY_DAY = f"""
 SELECT {DAY_NO} AS day_no, {CAUGHT} AS caught, {FALSE_ALARMS} AS false_alarms, {MISSED} AS missed,
        {count_where("prediction = 0 AND clazz = 0")} AS cleared,

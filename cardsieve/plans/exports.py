@@ -11,18 +11,17 @@ from cardsieve.operators.messages import decode_messages
 from cardsieve.plans import inputs
 from cardsieve.schema import TXN_COLUMNS
 from cardsieve.sources.scratch import result_folder
-from cardsieve.sources.tables import load_table
 from cardsieve.sources.topics import FolderTopic
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line with its status and typed values; bad lines are also quarantined."""
-    return ingest_lines(load_table(spark, data_dir, "csv_lines"), result_folder(spark, "ingest")).drop("line_text")
+    return ingest_lines(inputs.csv_lines(spark, data_dir), result_folder(spark, "ingest")).drop("line_text")
 
 
 def csv_schema_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's column types and feature columns, to spot exports that would break training."""
-    return infer_columns(load_table(spark, data_dir, "csv_lines"))
+    return infer_columns(inputs.csv_lines(spark, data_dir))
 
 
 def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:

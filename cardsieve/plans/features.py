@@ -45,4 +45,5 @@ def feature_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature in the live messages has drifted from history."""
-    return feature_statistics.population_stability(inputs.history(spark, data_dir), inputs.decoded_messages(spark, data_dir))
+    history, live = inputs.history(spark, data_dir), inputs.decoded_messages(spark, data_dir)
+    return feature_statistics.population_stability(history, live)

@@ -1,4 +1,4 @@
-"""The inputs that many queries start from."""
+"""The inputs that the ready-made queries start from. Opening one also tunes the session for wide rows."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from cardsieve.functions.verdicts import is_labelled
 from cardsieve.models.forest import Forest
-from cardsieve.models.store import ModelRegistry
+from cardsieve.models.registry import ModelRegistry
 from cardsieve.operators.messages import decode_messages
 from cardsieve.operators.report import feed_of
 from cardsieve.operators.scoring import score
+from cardsieve.session import tune_for_wide_rows
 from cardsieve.sources.alert_store import AlertTable
 from cardsieve.sources.csv_exports import restore_exports
 from cardsieve.sources.scratch import result_folder, scratch_folder
@@ -20,7 +21,23 @@ from cardsieve.streaming.scorer import score_messages
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "card_txns")
+    return _table(spark, data_dir, "card_txns")
+
+
+def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _table(spark, data_dir, "csv_lines")
+
+
+def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _table(spark, data_dir, "txn_messages")
+
+
+def stored_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _table(spark, data_dir, "stored_alerts")
+
+
+def alert_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _table(spark, data_dir, "alert_writes")
 
 
 def current_model(spark: SparkSession, data_dir: str) -> Forest:
@@ -36,18 +53,23 @@ def scored_labelled(spark: SparkSession, data_dir: str, condition: Column | bool
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_of(load_table(spark, data_dir, "stored_alerts"))
+    return feed_of(stored_alerts(spark, data_dir))
+
+
+def new_alert_table(spark: SparkSession) -> AlertTable:
+    """An alert table in the shared space that does not exist yet."""
+    return AlertTable(spark, f"{result_folder(spark, 'alerts')}/table")
 
 
 def alert_table_copy(spark: SparkSession, data_dir: str) -> AlertTable:
     """A new alert table that starts with the stored alerts."""
-    table = AlertTable(spark, result_folder(spark, "alerts"))
-    table.replace(load_table(spark, data_dir, "stored_alerts"))
+    table = new_alert_table(spark)
+    table.replace(stored_alerts(spark, data_dir))
     return table
 
 
 def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_messages(load_table(spark, data_dir, "txn_messages"))
+    return decode_messages(messages(spark, data_dir))
 
 
 def topic(data_dir: str) -> FolderTopic:
@@ -55,13 +77,21 @@ def topic(data_dir: str) -> FolderTopic:
     return FolderTopic(table_path(data_dir, "txn_messages"))
 
 
+def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topic(data_dir).subscribe(tune_for_wide_rows(spark))
+
+
 def scored_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return score_messages(topic(data_dir).subscribe(spark), current_model(spark, data_dir))
+    return score_messages(message_stream(spark, data_dir), current_model(spark, data_dir))
 
 
 @contextmanager
 def csv_files(spark: SparkSession, data_dir: str) -> Iterator[str]:
     """The archived exports as CSV files, for the duration of a ``with`` block."""
     with scratch_folder(spark, "exports") as folder:
-        restore_exports(load_table(spark, data_dir, "csv_lines"), f"{folder}/csv")
+        restore_exports(csv_lines(spark, data_dir), f"{folder}/csv")
         yield f"{folder}/csv"
+
+
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return load_table(tune_for_wide_rows(spark), data_dir, name)

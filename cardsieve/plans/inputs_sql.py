@@ -74,7 +74,7 @@ CURRENT_MODEL = "model_id = (SELECT max(model_id) FROM forest_nodes)"
 
 
 def visited_nodes(rows: str, key: str, models: str = CURRENT_MODEL) -> str:
-    """Every node that each scorable row passes in each tree, with the feature and the change of share that led there."""
+    """Every node that a scorable row passes, with the feature and the change of share that led there."""
     return f"""(
         WITH RECURSIVE walk AS (
             SELECT {key}, [{FEATURE_LIST}] AS x, root.*, NULL::INTEGER AS via_feature, 0::DOUBLE AS credit

@@ -8,22 +8,22 @@ from cardsieve.operators.topic_audit import lateness, offset_gaps
 from cardsieve.plans import inputs
 from cardsieve.schema import MESSAGE_POSITION, TXN_COLUMNS
 from cardsieve.sources.scratch import result_folder
-from cardsieve.sources.tables import load_table
 
 
 def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as a flat, typed transaction, and whether it can be scored."""
-    return inputs.decoded_messages(spark, data_dir).select(*MESSAGE_POSITION, *TXN_COLUMNS, is_scorable().alias("scorable"))
+    decoded = inputs.decoded_messages(spark, data_dir)
+    return decoded.select(*MESSAGE_POSITION, *TXN_COLUMNS, is_scorable().alias("scorable"))
 
 
 def message_reject_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shard, the messages the scorer can and can't use, by reason; the unusable ones are quarantined."""
-    return audit_messages(load_table(spark, data_dir, "txn_messages"), result_folder(spark, "quarantine"))
+    return audit_messages(inputs.messages(spark, data_dir), result_folder(spark, "quarantine"))
 
 
 def topic_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of offsets that never arrived."""
-    return offset_gaps(load_table(spark, data_dir, "txn_messages"))
+    return offset_gaps(inputs.messages(spark, data_dir))
 
 
 def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,15 +5,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.jobs.history import retrain_forest
-from cardsieve.models import experiments, novelty
+from cardsieve.models import calibration, experiments, novelty
 from cardsieve.models.logistic import fit_logistic
 from cardsieve.models.patterns import cluster_frauds
 from cardsieve.models.rule_tree import grow_tree
-from cardsieve.models.store import ModelRegistry, save_classifier
+from cardsieve.models.registry import ModelRegistry
+from cardsieve.models.store import save_classifier
+from cardsieve.operators.features import is_held_out
 from cardsieve.plans import inputs
 from cardsieve.schema import MESSAGE_POSITION
 from cardsieve.sources.published import publish_table
-from cardsieve.sources.scratch import result_folder
+from cardsieve.sources.scratch import pin, result_folder
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +53,15 @@ def decision_tree_grow(spark: SparkSession, data_dir: str) -> DataFrame:
     return grow_tree(inputs.history(spark, data_dir))
 
 
+def score_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled history with the current model's scores corrected to real fraud rates; the correction is saved."""
+    scored = inputs.scored_labelled(spark, data_dir).withColumn("held_out", is_held_out(["txn_id"]))
+    rows = pin(scored.select("txn_id", "clazz", "held_out", "fraud_probability"))
+    folder = result_folder(spark, "calibration")
+    calibration.save_calibration(spark, calibration.fit_calibration(rows.where("NOT held_out")), folder)
+    return calibration.calibrate(rows, calibration.load_calibration(spark, folder))
+
+
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The odds ratios of a logistic regression; the model is saved."""
     model = publish_table(fit_logistic(inputs.history(spark, data_dir)), result_folder(spark, "logistic"))

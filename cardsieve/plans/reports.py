@@ -9,7 +9,7 @@ from cardsieve.operators import report
 from cardsieve.plans import inputs
 from cardsieve.sources.published import publish_table
 from cardsieve.sources.scratch import result_folder
-from cardsieve.sources.tables import load_table, table_path
+from cardsieve.sources.tables import table_path
 
 
 def alert_feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,13 +41,13 @@ def recent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_fraud_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed by true label, in which the frauds that the model missed show up."""
-    frauds = report.feed_of(load_table(spark, data_dir, "stored_alerts"), by="clazz")
+    frauds = report.feed_of(inputs.stored_alerts(spark, data_dir), by="clazz")
     return report.oldest_first(frauds, "feed_no").withColumn("missed", ~is_flagged())
 
 
 def alert_outcomes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the caught frauds, false alarms and missed frauds among the stored alerts."""
-    return report.outcomes_by_day(load_table(spark, data_dir, "stored_alerts"))
+    return report.outcomes_by_day(inputs.stored_alerts(spark, data_dir))
 
 
 def alert_time_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

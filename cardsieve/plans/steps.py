@@ -1,34 +1,28 @@
 """The application's steps one at a time, for looking at what a stage hands to the next or polling one figure."""
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.json_payload import payload_text, transaction_json
 from cardsieve.functions.verdicts import is_alert, prediction
+from cardsieve.jobs.reports import export_feed
 from cardsieve.models.store import load_classifier, save_classifier
-from cardsieve.models.training import TrainingSet
+from cardsieve.models.training import Classifier, TrainingSet
 from cardsieve.operators import report
 from cardsieve.operators.alerts import latest_alerts, raise_alerts
-from cardsieve.operators.features import choose_features, is_scorable
+from cardsieve.operators.features import choose_features, feature_vector, is_held_out, is_scorable
 from cardsieve.operators.messages import decode_messages, encode_messages
 from cardsieve.plans import inputs
 from cardsieve.schema import ALERT_COLUMNS, MESSAGE_POSITION, TXN_COLUMNS
 from cardsieve.sources.alert_store import read_alerts
-from cardsieve.sources.csv_exports import scan_csv, write_export
 from cardsieve.sources.scratch import result_folder
-from cardsieve.sources.tables import load_table, table_path
+from cardsieve.sources.tables import small_table, table_path
 from cardsieve.sources.topics import FolderTopic
 from cardsieve.streaming.records import start_parquet
 from cardsieve.streaming.running import run_once
 
 
-def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History exported as CSV files and read back by header, with inferred types."""
-    path = f"{result_folder(spark, 'export')}/csv"
-    write_export(inputs.history(spark, data_dir), path)
-    return scan_csv(spark, path)
-
-
 def feature_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of history that the model reads."""
     txns = inputs.history(spark, data_dir)
@@ -40,6 +34,25 @@ def invalid_row_skip(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.history(spark, data_dir).where(is_scorable())
 
 
+def feature_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of the Spark ML vector that a model gets for each scorable transaction."""
+    txns = inputs.history(spark, data_dir).where(is_scorable())
+    return txns.select("txn_id", vector_to_array(feature_vector(choose_features(txns))).alias("features"))
+
+
+def forest_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A forest fitted on the training share of history: each feature's share in the impurity that it removes."""
+    forest = _fit_on_training_share(inputs.history(spark, data_dir))
+    return small_table(spark, forest.importances().items(), "feature string, importance double")
+
+
+def class_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of the fraud class that this forest gives each transaction it has not seen."""
+    txns = inputs.history(spark, data_dir)
+    scored = _fit_on_training_share(txns).score(txns.where(is_held_out(["txn_id"])))
+    return scored.select("txn_id", "clazz", "fraud_probability")
+
+
 def model_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """History scored through Spark ML by a newly fitted forest, after saving and loading it."""
     txns, folder = inputs.history(spark, data_dir), result_folder(spark, "model")
@@ -62,16 +75,26 @@ def message_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a subscriber receives from the earliest message on: each one's position, send time and size."""
-    messages = inputs.topic(data_dir).subscribe(spark)
+    messages = inputs.message_stream(spark, data_dir)
     return _drain(spark, messages.select(*MESSAGE_POSITION, "sent_at", F.length("payload").alias("payload_bytes")))
 
 
 def payload_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's payload as text; null where it is not UTF-8."""
-    messages = load_table(spark, data_dir, "txn_messages")
+    messages = inputs.messages(spark, data_dir)
     return messages.select(*MESSAGE_POSITION, payload_text(F.col("payload")).alias("payload_text"))
 
 
+def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message's 31 values, and whether its payload was a JSON object at all."""
+    return inputs.decoded_messages(spark, data_dir).select(*MESSAGE_POSITION, "well_formed", *TXN_COLUMNS)
+
+
+def struct_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic as a plain table of transactions, without anything that tells of the messages."""
+    return inputs.decoded_messages(spark, data_dir).select(*TXN_COLUMNS)
+
+
 def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored stream, before alerts are picked from it."""
     return _drain(spark, inputs.scored_stream(spark, data_dir).select(*MESSAGE_POSITION, *ALERT_COLUMNS))
@@ -89,7 +112,7 @@ def alert_project(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that a reader of the log of writes takes as current."""
-    return latest_alerts(load_table(spark, data_dir, "alert_writes"), "batch_id")
+    return latest_alerts(inputs.alert_writes(spark, data_dir), "batch_id")
 
 
 def alert_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +130,17 @@ def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.oldest_first(inputs.feed(spark, data_dir), "feed_no")
 
 
+def alert_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of each record in the exported JSON feed."""
+    files = export_feed(inputs.stored_alerts(spark, data_dir), result_folder(spark, "feed"))
+    return spark.read.text(files).toDF("record")
+
+
+def fixed_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted alerts with their probability rounded as on the dashboard."""
+    return report.round_probability(inputs.feed(spark, data_dir))
+
+
 def high_risk_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted alerts with their unrounded probability and their risk tag."""
     return report.tag_high_risk(inputs.feed(spark, data_dir))
@@ -137,6 +171,10 @@ def latest_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return _figure(spark, data_dir, "latest_time")
 
 
+def _fit_on_training_share(txns: DataFrame) -> Classifier:
+    return TrainingSet.of(txns.where(~is_held_out(["txn_id"]))).fit_forest()
+
+
 def _figure(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return report.feed_statistics(inputs.feed(spark, data_dir)).select(name)
 

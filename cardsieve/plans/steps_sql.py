@@ -3,6 +3,7 @@
 from cardsieve.plans.alerts_sql import ALERT_LOG_COMPACTION
 from cardsieve.plans.inputs_sql import (
     ALERT,
+    DECODED,
     FEATURE_LIST,
     FEED,
     FINITE_TXN,
@@ -14,9 +15,9 @@ from cardsieve.plans.inputs_sql import (
 )
 from cardsieve.plans.reports_sql import ALERT_FEED_EXPORT
 
-CSV_SCAN = f"SELECT {TXN} FROM card_txns"
 FEATURE_SELECT = f"SELECT txn_id, {FEATURE_LIST} FROM card_txns"
 INVALID_ROW_SKIP = f"SELECT txn_id, {TXN} FROM card_txns WHERE {SCORABLE}"
+FEATURE_ASSEMBLE = f"SELECT txn_id, [{FEATURE_LIST}] AS features FROM card_txns WHERE {SCORABLE}"
 
 MESSAGE_PUBLISH = f"SELECT {FINITE_TXN} FROM card_txns"
 MESSAGE_SUBSCRIBE = """
@@ -25,6 +26,8 @@ SELECT shard_id, msg_offset, make_timestamp(epoch_us(sent_at)) AS sent_at,
 FROM txn_messages
 """
 PAYLOAD_CAST = "SELECT shard_id, msg_offset, try(decode(payload)) AS payload_text FROM txn_messages"
+JSON_DECODE = f"SELECT shard_id, msg_offset, well_formed, {TXN} FROM {DECODED}"
+STRUCT_FLATTEN = f"SELECT {TXN} FROM {DECODED}"
 STREAM_SCORE = f"SELECT shard_id, msg_offset, {ALERT} FROM {SCORED_MESSAGES}"
 
 ALERT_FILTER = f"SELECT txn_id, {TXN}, fraud_probability, prediction FROM {SCORED_HISTORY} WHERE {IS_ALERT}"
@@ -34,6 +37,7 @@ LATEST_PER_KEY = f"SELECT {ALERT} FROM ({ALERT_LOG_COMPACTION})"
 ALERT_SCAN = f"SELECT {ALERT} FROM stored_alerts"
 PREDICTED_FILTER = f"SELECT {ALERT} FROM {FEED}"
 ALERT_FEED = ALERT_FEED_EXPORT
+FIXED_DECIMALS = f"SELECT * REPLACE (floor(1000 * fraud_probability + 0.5) / 1000 AS fraud_probability) FROM {FEED}"
 HIGH_RISK_TAG = f"SELECT {ALERT}, fraud_probability > 0.8 AS high_risk FROM {FEED}"
 
 ALERT_COUNT = f"SELECT count(*) AS alert_count FROM {FEED}"

@@ -1,24 +1,24 @@
 """Queries that run a stream over everything a table holds, and give what it stored."""
 
-import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.jobs.application import score_topic
 from cardsieve.jobs.reports import Dashboard
-from cardsieve.models.store import ModelRegistry
+from cardsieve.models.registry import ModelRegistry
 from cardsieve.plans import inputs
 from cardsieve.schema import ALERT_COLUMNS, ALERT_WRITE_SCHEMA, MESSAGE_POSITION
-from cardsieve.sources.alert_store import AlertTable
 from cardsieve.sources.published import PublishedFolder
 from cardsieve.sources.scratch import result_folder, scratch_folder
-from cardsieve.sources.tables import load_table, stream_table, table_path
+from cardsieve.sources.tables import stream_table, table_path
+from cardsieve.sources.topics import FolderTopic
 from cardsieve.streaming import bursts, lag, monitors, records, replay, rollover
 from cardsieve.streaming.dashboard import start_live_dashboard
 from cardsieve.streaming.recovery import restart_drill
-from cardsieve.streaming.retraining import LearningScorer, PromotionRules
+from cardsieve.streaming.retraining import PromotionRules, Trainer, rehearse_learning
 from cardsieve.streaming.running import run_once
-from cardsieve.streaming.scorer import alert_ledger
+from cardsieve.streaming.scorer import alert_ledger, start_scorer
 
 
 def score_stream_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,35 +29,44 @@ def score_stream_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert table that the scorer builds from nothing, as on its very first start."""
+    messages, forest = inputs.message_stream(spark, data_dir), inputs.current_model(spark, data_dir)
+    table = inputs.new_alert_table(spark)
+    run_once(spark, lambda progress: start_scorer(messages, forest, table, progress))
+    return table.read()
+
+
 def score_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alert written by a scorer that crashed and was restarted: none lost and none doubled."""
-    table = AlertTable(spark, f"{result_folder(spark, 'drill')}/alerts")
-    restart_drill(load_table(spark, data_dir, "txn_messages"), inputs.current_model(spark, data_dir), table)
+    table = inputs.new_alert_table(spark)
+    restart_drill(inputs.messages(spark, data_dir), inputs.current_model(spark, data_dir), table)
     return alert_ledger(table)
 
 
 def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last statistics that the dashboard published while the pending writes streamed into the alert table."""
-    table, dashboard = inputs.alert_table_copy(spark, data_dir), Dashboard(spark, result_folder(spark, "dashboard"))
-    writes = stream_table(spark, table_path(data_dir, "alert_writes"), ALERT_WRITE_SCHEMA)
-    run_once(spark, lambda progress: start_live_dashboard(writes, table, dashboard, progress, every=None))
-    if not dashboard.folder.exists():
-        dashboard.publish(table.read())
-    return dashboard.statistics(rounded=False)
+    return _run_dashboard(spark, data_dir).statistics(rounded=False)
+
+
+def live_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last risk-tagged table that this live dashboard published."""
+    return _run_dashboard(spark, data_dir).table()
 
 
 def stream_replay_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """All history as a consumer received it: in order, and at most a quarter of it per batch."""
-    txns, output = inputs.history(spark, data_dir), result_folder(spark, "recorded")
-    with scratch_folder(spark, "topic") as folder:
-        topic = replay.replay_history(txns, folder, _batch_size(txns, batches=4))
-        run_once(spark, lambda progress: replay.start_recorder(topic.subscribe(spark), output, progress))
-    return replay.read_recorded(spark, output)
+    return _record_replay(inputs.history(spark, data_dir), replay.replay_history)
+
+
+def stream_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored messages as a consumer received them again: in the order sent, and at most a quarter per batch."""
+    return _record_replay(inputs.messages(spark, data_dir), replay.replay_messages)
 
 
 def stream_score_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every streamed message, from the dated archive of scores or from the quarantine."""
-    messages, forest = inputs.topic(data_dir).subscribe(spark), inputs.current_model(spark, data_dir)
+    messages, forest = inputs.message_stream(spark, data_dir), inputs.current_model(spark, data_dir)
     output = result_folder(spark, "archive")
     run_once(spark, lambda progress: records.start_archive(messages, forest, output, progress))
     return records.read_archive(spark, output).select(*MESSAGE_POSITION, "sent_date", *ALERT_COLUMNS, "quarantined")
@@ -65,8 +74,8 @@ def stream_score_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_resend_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
     """One notification per alerting transaction, however often its message was sent."""
-    output = result_folder(spark, "notifications")
-    run_once(spark, lambda progress: records.start_notifications(inputs.scored_stream(spark, data_dir), output, progress))
+    scored, output = inputs.scored_stream(spark, data_dir), result_folder(spark, "notifications")
+    run_once(spark, lambda progress: records.start_notifications(scored, output, progress))
     return records.read_notifications(spark, output)
 
 
@@ -95,42 +104,54 @@ def stream_alert_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scorable message, scored by the model that was in charge when it was sent."""
-    messages, output = inputs.topic(data_dir).subscribe(spark), result_folder(spark, "scores")
-    run_once(spark, lambda progress: rollover.start_rollover(messages, ModelRegistry(spark, data_dir), output, progress))
+    messages, registry = inputs.message_stream(spark, data_dir), ModelRegistry(spark, data_dir)
+    output = result_folder(spark, "scores")
+    run_once(spark, lambda progress: rollover.start_rollover(messages, registry, output, progress))
     return rollover.read_scores(spark, output)
 
 
 def stream_lag_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Throughput, backlog and alert delay per batch and shard, while the scorer works off a replay of the topic."""
-    messages, forest = load_table(spark, data_dir, "txn_messages"), inputs.current_model(spark, data_dir)
-    table, output = AlertTable(spark, result_folder(spark, "alerts")), result_folder(spark, "lag")
+    messages, forest = inputs.messages(spark, data_dir), inputs.current_model(spark, data_dir)
+    table, output = inputs.new_alert_table(spark), result_folder(spark, "lag")
     with scratch_folder(spark, "topic") as folder:
-        topic = replay.replay_messages(messages, folder, _batch_size(messages, batches=3))
+        topic = FolderTopic.for_replay(messages, folder, batches=3)
+        replay.replay_messages(messages, topic)
         run_once(spark, lambda progress: lag.start_monitored_scorer(spark, topic, forest, table, output, progress))
     return lag.read_lag(spark, output)
 
 
 def stream_retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The journal of a scorer that retrains after each half of a replay of the topic and promotes a better model."""
-    messages = load_table(spark, data_dir, "txn_messages")
-    scorer = LearningScorer(
+    """For each half of the topic, the model that scored it and whether a forest retrained on it took over."""
+    trainer = Trainer(
         inputs.history(spark, data_dir),
-        inputs.current_model(spark, data_dir),
-        AlertTable(spark, result_folder(spark, "alerts")),
+        ModelRegistry(spark, data_dir).copy_to(result_folder(spark, "registry")),
         PublishedFolder(spark, result_folder(spark, "learning")),
         PromotionRules(new_frauds=1),
     )
-    with scratch_folder(spark, "topic") as folder:
-        topic = replay.replay_messages(messages, folder, _batch_size(messages, batches=2))
-        run_once(spark, lambda progress: scorer.start(topic.subscribe(spark), progress))
-    return scorer.journal()
+    return rehearse_learning(inputs.messages(spark, data_dir), trainer, inputs.new_alert_table(spark))
 
 
-def _summarise(spark: SparkSession, summary: DataFrame) -> DataFrame:
-    table = monitors.summary_table(summary, result_folder(spark, "summary"))
-    run_once(spark, lambda progress: monitors.start_summary(summary, table, progress))
-    return table.read()
+def _run_dashboard(spark: SparkSession, data_dir: str) -> Dashboard:
+    table, dashboard = inputs.alert_table_copy(spark, data_dir), Dashboard(spark, result_folder(spark, "dashboard"))
+    writes = stream_table(spark, table_path(data_dir, "alert_writes"), ALERT_WRITE_SCHEMA)
+    run_once(spark, lambda progress: start_live_dashboard(writes, table, dashboard, progress, every=None))
+    if not dashboard.folder.exists():
+        dashboard.publish(table.read())
+    return dashboard
 
 
-def _batch_size(rows: DataFrame, batches: int) -> int:
-    return max(1, math.ceil(rows.count() / batches))
+def _record_replay(rows: DataFrame, play: Callable[[DataFrame, FolderTopic], None]) -> DataFrame:
+    spark = rows.sparkSession
+    output = result_folder(spark, "recorded")
+    with scratch_folder(spark, "topic") as folder:
+        topic = FolderTopic.for_replay(rows, folder, batches=4)
+        play(rows, topic)
+        run_once(spark, lambda progress: replay.start_recorder(topic.subscribe(spark), output, progress))
+    return replay.read_recorded(spark, output)
+
+
+def _summarise(spark: SparkSession, summary: DataFrame) -> DataFrame:
+    output = result_folder(spark, "summary")
+    run_once(spark, lambda progress: monitors.start_summary(summary, output, progress))
+    return monitors.read_summary(spark, output)

@@ -22,10 +22,14 @@ from cardsieve.plans.inputs_sql import (
     scored,
 )
 
-_LAST_SENT = "row_number() OVER (PARTITION BY txn_time, amount ORDER BY sent_at DESC, shard_id DESC, msg_offset DESC) = 1"
+_NEWEST_FIRST = "sent_at DESC, shard_id DESC, msg_offset DESC"
+_LAST_SENT = f"row_number() OVER (PARTITION BY txn_time, amount ORDER BY {_NEWEST_FIRST}) = 1"
+_TENTH = "least(floor(10 * fraud_probability), 9)"
+
+STREAM_ALERTS = f"SELECT {ALERT} FROM {SCORED_MESSAGES} WHERE {IS_ALERT} AND {KEYED} QUALIFY {_LAST_SENT}"
 
 SCORE_STREAM_TO_ALERTS = f"""
-WITH winners AS (SELECT {ALERT} FROM {SCORED_MESSAGES} WHERE {IS_ALERT} AND {KEYED} QUALIFY {_LAST_SENT})
+WITH winners AS ({STREAM_ALERTS})
 SELECT * FROM winners UNION ALL SELECT {ALERT} FROM stored_alerts ANTI JOIN winners USING (txn_time, amount)
 """
 
@@ -37,6 +41,12 @@ FROM {SCORED_MESSAGES} WHERE {IS_ALERT}
 
 LIVE_DASHBOARD = f"SELECT {STATISTICS} FROM ({ALERT_UPSERT}) WHERE prediction = 1"
 
+LIVE_REPORT = f"""
+SELECT txn_time, amount, floor(1000 * merged.fraud_probability + 0.5) / 1000 AS fraud_probability,
+       merged.fraud_probability > 0.8 AS high_risk
+FROM ({ALERT_UPSERT}) merged WHERE prediction = 1
+"""
+
 STREAM_SCORE_ARCHIVE = f"""
 SELECT shard_id, msg_offset, {SENT_DATE} AS sent_date, {ALERT}, prediction IS NULL AS quarantined
 FROM {DECODED}
@@ -62,8 +72,8 @@ GROUP BY window_start
 """
 
 STREAM_SCORE_DRIFT = f"""
-WITH live AS (SELECT {SENT_DATE} AS sent_date, least(floor(10 * fraud_probability), 9) AS tenth FROM {SCORED_MESSAGES}),
-     baseline AS (SELECT least(floor(10 * fraud_probability), 9) AS tenth, count(*) AS b FROM {SCORED_HISTORY} GROUP BY 1),
+WITH live AS (SELECT {SENT_DATE} AS sent_date, {_TENTH} AS tenth FROM {SCORED_MESSAGES}),
+     baseline AS (SELECT {_TENTH} AS tenth, count(*) AS b FROM {SCORED_HISTORY} GROUP BY 1),
      counts AS (
          SELECT sent_date, coalesce(d, 0) AS d, coalesce(b, 0) AS b
          FROM (SELECT sent_date, unnest(range(10)) AS tenth FROM (SELECT DISTINCT sent_date FROM live))

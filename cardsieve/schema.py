@@ -8,8 +8,13 @@ WIRE_FIELDS = ["Time", *(name.upper() for name in FEATURES), "Amount", "Class"]
 
 ALERT_KEY = ["txn_time", "amount"]
 ALERT_VALUES = ["fraud_probability", "prediction", "clazz"]
+# The five values of an alert, as tables name them and as the JSON feed and a database name them.
 ALERT_COLUMNS = [*ALERT_KEY, *ALERT_VALUES]
+ALERT_FIELDS = ["time", "amount", "fraud_probability", "prediction", "clazz"]
+
+# What identifies a message, and the order in which messages overwrite each other's alerts.
 MESSAGE_POSITION = ["shard_id", "msg_offset"]
+ARRIVAL = ["sent_at", *MESSAGE_POSITION]
 
 # A transaction is predicted as fraud, or tagged as high risk, strictly above these probabilities.
 FRAUD_CUTOFF = 0.5

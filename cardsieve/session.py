@@ -1,4 +1,4 @@
-"""The Spark session of the command line. Library functions use whichever session they are given."""
+"""Spark settings that suit these jobs. None of them changes a result, so the library works in any session."""
 
 from collections.abc import Mapping
 
@@ -13,7 +13,22 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+FUSED_FIELDS_SETTING = "spark.sql.codegen.maxFields"
+MAX_FUSED_FIELDS = 24
+
 
 def build_session(name: str = "cardsieve", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and ``spark.checkpoint.dir`` normally come from ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    return tune_for_wide_rows(builder.getOrCreate())
+
+
+def tune_for_wide_rows(spark: SparkSession) -> SparkSession:
+    """Keep steps on whole transactions out of whole-stage code generation, unless the session has its own limit.
+
+    Fused over 30 columns, they become one method so long that the JVM runs it unoptimised for seconds. Left apart
+    they reach the same speed much sooner. Narrower steps, such as the aggregations after scoring, are still fused.
+    """
+    if spark.conf.get(FUSED_FIELDS_SETTING, None) is None:
+        spark.conf.set(FUSED_FIELDS_SETTING, MAX_FUSED_FIELDS)
+    return spark

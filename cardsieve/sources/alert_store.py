@@ -2,15 +2,16 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardsieve.functions.verdicts import has_key
-from cardsieve.operators.keys import greatest_per_key
-from cardsieve.schema import ALERT_COLUMNS, ALERT_KEY, ALERT_SCHEMA, ALERT_VALUES
+from cardsieve.operators.alerts import latest_alerts
+from cardsieve.schema import ALERT_COLUMNS, ALERT_FIELDS, ALERT_KEY, ALERT_SCHEMA
 from cardsieve.sources.keyed_table import KeyedTable
 from cardsieve.sources.published import PublishedFolder
+from cardsieve.sources.scratch import pin
 
 
 class AlertTable(KeyedTable):
@@ -32,40 +33,69 @@ class AlertTable(KeyedTable):
 
 
 @dataclass(frozen=True)
-class ConnectorAlertTable:
-    """Alerts in a database, such as Cassandra, where appending a row overwrites its primary key (time, amount).
+class Connector:
+    """A database table with the columns ``ALERT_FIELDS``, as a Spark data source and its options."""
 
-    The database keeps the last write, so precedence decides only within a micro-batch.
-    """
-
-    spark: SparkSession
     source_format: str
     options: Mapping[str, str]
-    set_aside_path: str
+
+    def append(self, alerts: DataFrame) -> None:
+        records = alerts.select(*ALERT_COLUMNS).toDF(*ALERT_FIELDS)
+        records.write.format(self.source_format).options(**self.options).mode("append").save()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        records = spark.read.format(self.source_format).options(**self.options).load()
+        return records.select(*ALERT_FIELDS).toDF(*ALERT_COLUMNS)
+
+
+@dataclass(frozen=True)
+class DatabaseAlertTable:
+    """Alerts in a database where appending a row overwrites its primary key (time, amount).
+
+    The database keeps the last write, so precedence decides only within a micro-batch. It would refuse alerts
+    without a key; they go to the folder ``keyless``.
+    """
+
+    connector: Connector
+    keyless: PublishedFolder
 
     def claim(self, progress: str) -> None:
-        PublishedFolder(self.spark, self.set_aside_path).claim(progress)
+        self.keyless.claim(progress)
 
     def write_batch(self, alerts: DataFrame, batch_id: int, precedence: Column) -> None:
-        keyed = alerts.where(has_key()).withColumn("precedence", precedence)
-        winners = greatest_per_key(keyed, ALERT_KEY, ["precedence", *ALERT_VALUES])
-        records = winners.select(F.col("txn_time").alias("time"), "amount", *ALERT_VALUES)
-        records.write.format(self.source_format).options(**self.options).mode("append").save()
-        PublishedFolder(self.spark, self.set_aside_path).add_batch(batch_id, set_aside=alerts.where(~has_key()))
+        self.connector.append(latest_alerts(alerts.withColumn("precedence", precedence), "precedence"))
+        self.keyless.add_batch(batch_id, set_aside=alerts.where(~has_key()))
+
+
+AlertStore = AlertTable | DatabaseAlertTable
+
 
-    def read(self) -> DataFrame:
-        records = self.spark.read.format(self.source_format).options(**self.options).load()
-        return records.withColumnRenamed("time", "txn_time").select(*ALERT_COLUMNS)
+def connector_at(address: str) -> Connector | None:
+    """The connector for ``cassandra://host:port/keyspace/table?option=value``; None for any other address."""
+    parts = urlsplit(address)
+    if parts.scheme != "cassandra":
+        return None
+    keyspace, _, table = parts.path.strip("/").partition("/")
+    if not (parts.netloc and keyspace and table):
+        raise ValueError("Expected an address of the form cassandra://host/keyspace/table")
+    options = {"spark.cassandra.connection.host": parts.netloc, "keyspace": keyspace, "table": table}
+    return Connector("org.apache.spark.sql.cassandra", {**options, **dict(parse_qsl(parts.query))})
 
 
-AlertStore = AlertTable | ConnectorAlertTable
+def alert_store_at(spark: SparkSession, address: str, keyless_path: str) -> AlertStore:
+    """The store to write to at a database address or in a folder. Only a database uses ``keyless_path``."""
+    if connector := connector_at(address):
+        return DatabaseAlertTable(connector, PublishedFolder(spark, keyless_path))
+    return AlertTable(spark, address)
 
 
-def read_alerts(spark: SparkSession, path: str) -> DataFrame:
-    """The current alerts of an ``AlertTable`` or of a plain Parquet table.
+def read_alerts(spark: SparkSession, address: str) -> DataFrame:
+    """The alerts in a database, an ``AlertTable`` or a plain Parquet table. Later writes don't change the result.
 
     A table that is missing, unreadable or lacks an alert column is an error: an outage must not pass for a day
     without fraud.
     """
-    table = AlertTable(spark, path)
-    return table.read() if table.folder.exists() else spark.read.parquet(path).select(*ALERT_COLUMNS)
+    if connector := connector_at(address):
+        return pin(connector.read(spark))
+    table = AlertTable(spark, address)
+    return table.read() if table.folder.exists() else spark.read.parquet(address).select(*ALERT_COLUMNS)

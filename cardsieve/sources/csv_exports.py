@@ -49,11 +49,6 @@ def restore_exports(lines: DataFrame, path: str, piece_lines: int = PIECE_LINES)
     )
 
 
-def write_export(txns: DataFrame, path: str) -> None:
-    """Write typed transactions as a new folder of CSV files."""
-    txns.select(*TXN_COLUMNS).toDF(*WIRE_FIELDS).write.csv(path, header=True)
-
-
 def scan_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Transactions from CSV files whose header names the 31 fields in any order, perhaps among others.
 
@@ -61,4 +56,4 @@ def scan_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     come back as doubles, and null where a field is no number.
     """
     rows = spark.read.csv(path, header=True, schema=schema, inferSchema=schema is None, enforceSchema=False)
-    return rows.selectExpr(*(f"try_cast(`{field}` AS double) AS {name}" for field, name in zip(WIRE_FIELDS, TXN_COLUMNS)))
+    return rows.select(*(F.col(field).try_cast("double") for field in WIRE_FIELDS)).toDF(*TXN_COLUMNS)

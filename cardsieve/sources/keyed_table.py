@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from cardsieve.operators.keys import greatest_per_key
 from cardsieve.sources.published import Commit, PublishedFolder
 
-COMPACT_AFTER_BATCHES = 64
+COMPACTION_CHECK_BATCHES = 64
+MAX_UNCOMPACTED_BATCHES = 2048
 
 
 class KeyedTable:
@@ -29,13 +30,15 @@ class KeyedTable:
         """Make ``rows``, which hold each key once, the whole content of the table."""
         self.folder.replace(rows=rows, **side_tables)
 
-    def upsert(self, rows: DataFrame, batch_id: int, precedence: Column | None = None, **side_tables: DataFrame) -> None:
+    def upsert(
+        self, rows: DataFrame, batch_id: int, precedence: Column | None = None, **side_tables: DataFrame
+    ) -> None:
         """Write one micro-batch, at a cost that depends on the batch alone. By default later batches win."""
         if precedence is None:
             precedence = F.array(F.lit(batch_id))
         ranked = rows.withColumn("precedence", precedence.cast("array<bigint>"))
         self.folder.add_batch(batch_id, rows=ranked, **side_tables)
-        if len(self._live_commits()) > COMPACT_AFTER_BATCHES:
+        if (batch_id + 1) % COMPACTION_CHECK_BATCHES == 0 and self._is_worth_compacting():
             self.compact()
 
     def compact(self) -> None:
@@ -46,6 +49,14 @@ class KeyedTable:
         """The table as of now; later writes don't change the returned rows."""
         return self._resolved().drop("precedence")
 
+    def _is_worth_compacting(self) -> bool:
+        """A large table is not rewritten for a few small batches, only once they are a fifth of it or very many."""
+        commits = self._live_commits()
+        batches = [commit for commit in commits if commit.batch_id is not None]
+        if len(batches) >= MAX_UNCOMPACTED_BATCHES:
+            return True
+        return 4 * self.folder.size(batches) >= self.folder.size(commits[len(batches) :])
+
     def _live_commits(self) -> list[Commit]:
         live = []
         for commit in self.folder.commits():

@@ -58,6 +58,10 @@ class PublishedFolder:
             return commit
         raise FileNotFoundError(f"Nothing has been published in {self.root}")
 
+    def size(self, commits: Iterable[Commit]) -> int:
+        """The bytes that these commits hold."""
+        return sum(self._files.size(commit.path) for commit in commits)
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether this micro-batch is already stored. Batch ids only rise, so the newest one decides."""
         newest = next((commit.batch_id for commit in self.commits() if commit.batch_id is not None), None)

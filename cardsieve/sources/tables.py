@@ -39,7 +39,8 @@ def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: i
 
 
 def small_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
-    """Model parameters or other values of fixed size as a DataFrame."""
+    """Model parameters or other values of fixed size as a DataFrame, which is written as a single file."""
     struct = StructType.fromDDL(schema)
     columns = list(zip(*records)) or [()] * len(struct)
-    return spark.createDataFrame(pa.table([pa.array(values) for values in columns], names=struct.names), struct)
+    table = pa.table([pa.array(values) for values in columns], names=struct.names)
+    return spark.createDataFrame(table, struct).coalesce(1)

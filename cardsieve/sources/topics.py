@@ -5,10 +5,10 @@ Both are read as (shard_id, msg_offset, sent_at, payload), and both publish the
 
 import math
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from urllib.parse import urlsplit
+from dataclasses import dataclass, field
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,34 +17,38 @@ from cardsieve.schema import MESSAGE_SCHEMA
 from cardsieve.sources.files import Files
 from cardsieve.sources.tables import stream_table
 
+BATCH_MESSAGES_PER_CORE = 1_000_000
 MIN_FILE_MESSAGES = 2_000
 MAX_FILE_MESSAGES = 1_000_000
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """Needs Spark's Kafka connector on the class path."""
+    """Needs Spark's Kafka connector on the class path. ``options`` go to it, and override the defaults here."""
 
     servers: str
     name: str
-    batch_size: int | None = None
-    starting_offsets: str = "earliest"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def publish(self, messages: DataFrame) -> None:
         """Send from all executors; returns once the brokers have acknowledged every message."""
-        options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", "topic": self.name}
+        options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", "topic": self.name, **self.options}
         messages.select(F.col("payload").alias("value")).write.format("kafka").options(**options).save()
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        return self.as_messages(spark.readStream.format("kafka").options(**self.read_options()).load())
+        options = self.read_options(spark.sparkContext.defaultParallelism)
+        return self.as_messages(spark.readStream.format("kafka").options(**options).load())
 
-    def read_options(self) -> dict[str, str]:
-        options = {
+    def read_options(self, cores: int) -> dict[str, str]:
+        """Read from the start in bounded batches, and cut a busy shard's offsets into ranges for all cores."""
+        return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
-            "startingOffsets": self.starting_offsets,
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": str(BATCH_MESSAGES_PER_CORE * cores),
+            "minPartitions": str(cores),
+            **self.options,
         }
-        return {**options, "maxOffsetsPerTrigger": str(self.batch_size)} if self.batch_size else options
 
     @staticmethod
     def as_messages(records: DataFrame) -> DataFrame:
@@ -61,6 +65,16 @@ class FolderTopic:
     files_per_batch: int | None = None
     file_messages: int = MAX_FILE_MESSAGES
 
+    @classmethod
+    def at(cls, address: str) -> "FolderTopic":
+        """The topic in a folder. ``?files_per_batch=8`` after its path bounds the micro-batches."""
+        path, _, files = address.partition("?files_per_batch=")
+        return cls(path, int(files) if files else None)
+
+    @property
+    def address(self) -> str:
+        return f"{self.path}?files_per_batch={self.files_per_batch}" if self.files_per_batch else self.path
+
     @classmethod
     def with_batch_size(cls, spark: SparkSession, path: str, batch_size: int) -> "FolderTopic":
         """A topic whose micro-batches hold at most ``batch_size`` of the messages published through it."""
@@ -70,6 +84,11 @@ class FolderTopic:
         files = max(for_all_cores, math.ceil(batch_size / MAX_FILE_MESSAGES))
         return cls(path, files, batch_size // files)
 
+    @classmethod
+    def for_replay(cls, rows: DataFrame, path: str, batches: int) -> "FolderTopic":
+        """A topic that plays these rows in at least so many micro-batches, if there are enough of them."""
+        return cls.with_batch_size(rows.sparkSession, path, max(1, math.ceil(rows.count() / batches)))
+
     def publish(self, messages: DataFrame) -> None:
         """Append the payloads, in the order of ``messages``. Each writing task opens a shard of its own."""
         spark = messages.sparkSession
@@ -98,7 +117,7 @@ class FolderTopic:
             yield [f"{folder}/files/{name}" for name in sorted(names, key=_task_and_file_number)]
 
     def deliver(self, spark: SparkSession, staged: Sequence[str]) -> None:
-        """Show staged files to subscribers, who take files by modification time: each is stamped later than the last."""
+        """Show staged files to subscribers. They take files by modification time, so each gets a later one."""
         files = Files(spark, self.path)
         stamp = 0
         for path in staged:
@@ -120,9 +139,11 @@ Topic = KafkaTopic | FolderTopic
 
 
 def topic_at(address: str) -> Topic:
-    """The topic ``kafka://host:port/name``, or the folder at any other address."""
+    """The topic ``kafka://host:port/name?option=value``, or the folder at any other address."""
     parts = urlsplit(address)
-    return KafkaTopic(parts.netloc, parts.path.strip("/")) if parts.scheme == "kafka" else FolderTopic(address)
+    if parts.scheme == "kafka":
+        return KafkaTopic(parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)))
+    return FolderTopic.at(address)
 
 
 def _task_and_file_number(name: str) -> tuple[int, int]:

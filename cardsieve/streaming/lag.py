@@ -15,14 +15,14 @@ from cardsieve.models.forest import Forest
 from cardsieve.operators.alerts import raise_alerts
 from cardsieve.operators.messages import decode_messages
 from cardsieve.operators.scoring import score_or_null
-from cardsieve.schema import ALERT_COLUMNS, MESSAGE_SCHEMA
+from cardsieve.schema import ALERT_COLUMNS, ARRIVAL, MESSAGE_SCHEMA
 from cardsieve.sources.alert_store import AlertStore
 from cardsieve.sources.published import PublishedFolder
 from cardsieve.sources.scratch import pin
 from cardsieve.sources.tables import small_table
 from cardsieve.sources.topics import FolderTopic
 from cardsieve.streaming.running import start_batches
-from cardsieve.streaming.scorer import ARRIVAL, store_alerts
+from cardsieve.streaming.scorer import store_alerts
 
 _SCHEMA = (
     "batch_no bigint, shard_id bigint, messages bigint, skipped bigint, stored_alerts bigint, consumed bigint, "
@@ -66,6 +66,7 @@ def start_monitored_scorer(
             F.avg(delay).alias("avg_alert_delay"),
             F.max(delay).alias("max_alert_delay"),
         )
+        longest_wait = F.least("max_alert_delay", F.lit(stored - started))
         last_reading = readings.read("readings", _SCHEMA, islice(readings.commits(), 1))
         reading = (
             arrivals.by_shard()
@@ -79,7 +80,7 @@ def start_monitored_scorer(
                     "backlog": F.col("arrived") - F.col("consumed"),
                     "batch_seconds": F.lit(stored - began),
                     "messages_per_second": F.col("messages") / (stored - began),
-                    "max_alert_wait": F.when(F.col("stored_alerts") > 0, F.least("max_alert_delay", F.lit(stored - started))),
+                    "max_alert_wait": F.when(F.col("stored_alerts") > 0, longest_wait),
                 }
             )
         )

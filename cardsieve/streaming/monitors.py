@@ -7,7 +7,7 @@ so it grows with the calendar and not with the traffic.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,6 +15,7 @@ from cardsieve.functions.values import is_finite, period_no, sum_where, utc_date
 from cardsieve.functions.verdicts import PROBABILITY_BINS, count_outcomes, is_flagged, is_high_risk, probability_bin
 from cardsieve.schema import HOUR, MINUTE
 from cardsieve.sources.keyed_table import KeyedTable
+from cardsieve.sources.published import PublishedFolder
 from cardsieve.streaming.running import start
 
 
@@ -61,14 +62,30 @@ def score_drift(scored: DataFrame, baseline: Sequence[float] | None) -> DataFram
     if baseline:
         shares = [F.count_if(probability_bin() == bin_no) / F.count("*") for bin_no in range(PROBABILITY_BINS)]
         distance = sum(F.abs(share - expected) for share, expected in zip(shares, baseline)) / 2
-    return scored.groupBy(utc_date("sent_at").alias("sent_date")).agg(F.count("*").alias("scored"), distance.alias("distance"))
+    days = scored.groupBy(utc_date("sent_at").alias("sent_date"))
+    return days.agg(F.count("*").alias("scored"), distance.alias("distance"))
 
 
-def summary_table(summary: DataFrame, path: str) -> KeyedTable:
-    """The table that stores one of the summaries above, keyed by its first column."""
-    return KeyedTable(summary.sparkSession, path, summary.schema.toNullable().toDDL(), summary.columns[:1])
+def start_summary(summary: DataFrame, output: str, progress: str, every: str | None = None) -> StreamingQuery:
+    """Keep one of the summaries above up to date in ``output``."""
+    table = _summary_table(summary, output)
+    table.claim(progress)
 
+    def store(changed: DataFrame, batch_id: int) -> None:
+        if table.folder.has_batch(batch_id):
+            # The batch was stored just before a crash. Spark saves its state only if it is computed once more.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changed, batch_id)
 
-def start_summary(summary: DataFrame, table: KeyedTable, progress: str, every: str | None = None) -> StreamingQuery:
-    table.claim(progress)
-    return start(summary.writeStream.outputMode("update").foreachBatch(table.upsert), progress, every)
+    return start(summary.writeStream.outputMode("update").foreachBatch(store), progress, every)
+
+
+def read_summary(spark: SparkSession, output: str) -> DataFrame:
+    """The stored summary as of now. It is an error if no micro-batch has been stored yet."""
+    return _summary_table(PublishedFolder(spark, output).read("rows").drop("precedence"), output).read()
+
+
+def _summary_table(like: DataFrame, path: str) -> KeyedTable:
+    """A summary is keyed by its first column."""
+    return KeyedTable(like.sparkSession, path, like.schema.toNullable().toDDL(), like.columns[:1])

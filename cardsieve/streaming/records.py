@@ -1,5 +1,7 @@
 """Append-only outputs of the message stream. Spark's file sink writes each row exactly once, across restarts too."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +16,9 @@ from cardsieve.schema import ALERT_SCHEMA, MESSAGE_POSITION, MESSAGE_SCHEMA, TXN
 from cardsieve.streaming.running import start
 
 
-def start_parquet(rows: DataFrame, output: str, progress: str, every: str | None = None, *folders: str) -> StreamingQuery:
+def start_parquet(
+    rows: DataFrame, output: str, progress: str, every: str | None = None, folders: Sequence[str] = ()
+) -> StreamingQuery:
     """Append a stream to a Parquet table, partitioned by the ``folders`` columns."""
     writer = rows.writeStream.format("parquet").option("path", output)
     return start(writer.partitionBy(*folders) if folders else writer, progress, every)
@@ -38,13 +42,14 @@ def start_archive(
         F.when(unscored, "quarantine").otherwise("archive").alias("area"),
         utc_date("sent_at").alias("sent_date"),
     )
-    return start_parquet(records, output, progress, every, "area", "sent_date")
+    return start_parquet(records, output, progress, every, folders=["area", "sent_date"])
 
 
 def read_archive(spark: SparkSession, output: str) -> DataFrame:
     """Both areas, told apart by ``quarantined``."""
     schema = f"{MESSAGE_SCHEMA}, {TXN_SCHEMA}, fraud_probability double, prediction double, area string, sent_date date"
-    return spark.read.schema(schema).parquet(output).withColumn("quarantined", F.col("area") == "quarantine").drop("area")
+    records = spark.read.schema(schema).parquet(output)
+    return records.withColumn("quarantined", F.col("area") == "quarantine").drop("area")
 
 
 def start_notifications(scored: DataFrame, output: str, progress: str, every: str | None = None) -> StreamingQuery:

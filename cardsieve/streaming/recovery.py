@@ -1,7 +1,5 @@
 """A drill that proves, on a cluster's real storage, that the scorer survives a crash at the worst moment."""
 
-import math
-
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -38,8 +36,7 @@ def restart_drill(messages: DataFrame, forest: Forest, table: AlertTable) -> Non
     """
     spark = messages.sparkSession
     with scratch_folder(spark, "restart-drill") as folder:
-        batch_size = max(1, math.ceil(messages.count() / _DRILL_BATCHES))
-        topic = FolderTopic.with_batch_size(spark, f"{folder}/topic", batch_size)
+        topic = FolderTopic.for_replay(messages, f"{folder}/topic", _DRILL_BATCHES)
         progress = f"{folder}/progress"
         with topic.staged(messages) as files:
             early = min((_DRILL_BATCHES - 1) * topic.files_per_batch, len(files) - 1)

@@ -5,27 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.operators.messages import decode_messages, encode_messages
-from cardsieve.schema import TXN_COLUMNS, TXN_SCHEMA
+from cardsieve.schema import ARRIVAL, TXN_COLUMNS, TXN_SCHEMA
 from cardsieve.sources.published import PublishedFolder
 from cardsieve.sources.topics import FolderTopic
 from cardsieve.streaming.running import start
 
 
-def replay_history(txns: DataFrame, folder: str, batch_size: int) -> FolderTopic:
-    """Publish the transactions by ``txn_id``, in one parallel write.
-
-    Subscribers of the returned topic get them in that order, at most ``batch_size`` per micro-batch.
-    """
-    topic = FolderTopic.with_batch_size(txns.sparkSession, folder, batch_size)
+def replay_history(txns: DataFrame, topic: FolderTopic) -> None:
+    """Publish the transactions in one parallel write. Subscribers get them by ``txn_id``, at the topic's batch size."""
     topic.publish(encode_messages(txns.orderBy("txn_id")))
-    return topic
 
 
-def replay_messages(messages: DataFrame, folder: str, batch_size: int) -> FolderTopic:
+def replay_messages(messages: DataFrame, topic: FolderTopic) -> None:
     """Like ``replay_history`` for stored topic records, which stay unchanged and play in the order they were sent."""
-    topic = FolderTopic.with_batch_size(messages.sparkSession, folder, batch_size)
-    topic.append(messages.orderBy("sent_at", "shard_id", "msg_offset"))
-    return topic
+    topic.append(messages.orderBy(*ARRIVAL))
 
 
 def start_recorder(messages: DataFrame, output: str, progress: str, every: str | None = None) -> StreamingQuery:

@@ -4,12 +4,15 @@ A message is judged by the model that was the newest when it was sent. So its sc
 at once, late, or again in a replay.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.functions.verdicts import prediction
-from cardsieve.models.store import ModelRegistry
+from cardsieve.models import voting
+from cardsieve.models.registry import ModelRegistry
 from cardsieve.operators.features import is_scorable
 from cardsieve.operators.messages import decode_messages
 from cardsieve.operators.projection import with_costly_columns
@@ -17,6 +20,8 @@ from cardsieve.schema import MESSAGE_POSITION
 from cardsieve.sources.published import PublishedFolder
 from cardsieve.streaming.running import start
 
+log = logging.getLogger(__name__)
+
 _SCHEMA = "shard_id bigint, msg_offset bigint, model_id bigint, fraud_probability double, prediction double"
 
 
@@ -24,6 +29,7 @@ def start_rollover(
     messages: DataFrame, registry: ModelRegistry, output: str, progress: str, every: str | None = None
 ) -> StreamingQuery:
     """Store each scorable message's score with its ``model_id``. Every micro-batch looks at the registry anew."""
+    log.info("Starting with models up to %d", registry.current().model_id)
     folder = PublishedFolder(messages.sparkSession, output)
     folder.claim(progress)
 
@@ -49,8 +55,9 @@ def score_as_of_sending(messages: DataFrame, registry: ModelRegistry) -> DataFra
     model_id, probability = F.lit(None).cast("bigint"), F.lit(None).cast("double")
     for since, newer_id in takeovers:
         model_id = F.when(sent >= since, newer_id).otherwise(model_id)
-    for forest in registry.forests([newer_id for _, newer_id in takeovers]):
-        probability = F.when(F.col("model_id") == forest.model_id, F.expr(forest.probability_sql())).otherwise(probability)
+    forests = registry.forests([newer_id for _, newer_id in takeovers])
+    for forest_id, its_probability in voting.probabilities(forests).items():
+        probability = F.when(F.col("model_id") == forest_id, its_probability).otherwise(probability)
 
     assigned = decode_messages(messages).where(is_scorable()).withColumn("model_id", model_id)
     scored = with_costly_columns(assigned, fraud_probability=probability)

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cardsieve.sources.scratch import scratch_folder
+from cardsieve.sources.scratch import cached, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -29,14 +29,11 @@ def start_batches(
 ) -> StreamingQuery:
     """Hand each micro-batch to a function that may use it several times; it is still computed only once."""
 
-    def cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+    def handle_cached(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
             handle(batch, batch_id)
-        finally:
-            batch.unpersist()
 
-    return start(rows.writeStream.foreachBatch(cached), progress, every)
+    return start(rows.writeStream.foreachBatch(handle_cached), progress, every)
 
 
 def run_to_end(query: StreamingQuery) -> Counter:

@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.models.forest import Forest
+from cardsieve.models.registry import ModelRegistry
 from cardsieve.operators.alerts import PREVIEW_ROWS, raise_alerts
 from cardsieve.operators.features import count_skipped
 from cardsieve.operators.keys import greatest_per_key
 from cardsieve.operators.messages import decode_messages
 from cardsieve.operators.scoring import score
-from cardsieve.schema import ALERT_COLUMNS, ALERT_KEY, ALERT_SCHEMA, MESSAGE_POSITION
+from cardsieve.schema import ALERT_COLUMNS, ALERT_KEY, ALERT_SCHEMA, ARRIVAL, MESSAGE_POSITION, TXN_COLUMNS
 from cardsieve.sources.alert_store import AlertStore, AlertTable
-from cardsieve.streaming.running import start_batches
+from cardsieve.sources.scratch import cached
+from cardsieve.streaming.running import start, start_batches
 
 log = logging.getLogger(__name__)
 
-ARRIVAL = ["sent_at", *MESSAGE_POSITION]
-
 
 def score_messages(messages: DataFrame, forest: Forest) -> DataFrame:
     """The decoded, scored messages. Those that can't be scored are dropped and counted in the stream's progress."""
@@ -36,6 +36,22 @@ def start_scorer(
     return start_batches(alerts, partial(store_alerts, table=table), progress, every)
 
 
+def start_registry_scorer(
+    messages: DataFrame, registry: ModelRegistry, table: AlertStore, progress: str, every: str | None = None
+) -> StreamingQuery:
+    """Like ``start_scorer``, but each micro-batch takes the registry's current model and stores its id."""
+    table.claim(progress)
+
+    def score_batch(txns: DataFrame, batch_id: int) -> None:
+        forest = registry.current()
+        origin = {"batch_no": F.lit(batch_id).cast("bigint"), "model_id": F.lit(forest.model_id).cast("bigint")}
+        with cached(raise_alerts(score(txns, forest), *ARRIVAL)) as alerts:
+            store_alerts(alerts.withColumns(origin), batch_id, table)
+
+    txns = count_skipped(decode_messages(messages), "messages").select(*ARRIVAL, *TXN_COLUMNS)
+    return start(txns.writeStream.foreachBatch(score_batch), progress, every)
+
+
 def store_alerts(alerts: DataFrame, batch_id: int, table: AlertStore) -> None:
     """Write a micro-batch of alerts that carry their ``ARRIVAL``, and show the operator a few of them."""
     table.write_batch(alerts, batch_id, _send_order())

@@ -1,8 +1,11 @@
 import os
+from contextlib import contextmanager
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from cardsieve.session import build_session
+from cardsieve.sources.published import PublishedFolder
 from tests import made_up
 
 
@@ -40,6 +43,24 @@ def setting(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def crash_after_storing(monkeypatch):
+    """A block in which a stream must die at the worst moment: its batch is stored, but not yet confirmed."""
+    add_batch = PublishedFolder.add_batch
+
+    def store_and_die(folder, batch_id, **tables):
+        add_batch(folder, batch_id, **tables)
+        raise InterruptedError("planned crash")
+
+    @contextmanager
+    def crashing():
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="planned crash"):
+            patch.setattr(PublishedFolder, "add_batch", store_and_die)
+            yield
+
+    return crashing
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """A data folder with 10,000 transactions."""

@@ -92,7 +92,8 @@ def random_nodes(draw: random.Random, model_id, trees, depth) -> list[Node]:
             nodes.append(Node(model_id, tree_no, node_no, -1, 0.0, -1, -1, 1, share))
             return
         left, right = 2 * node_no + 2, 2 * node_no + 1
-        nodes.append(Node(model_id, tree_no, node_no, draw.randrange(6), draw.randint(-4, 4) / 4, left, right, 2, share))
+        feature, threshold = draw.randrange(6), draw.randint(-4, 4) / 4
+        nodes.append(Node(model_id, tree_no, node_no, feature, threshold, left, right, 2, share))
         grow(tree_no, left, levels - 1)
         grow(tree_no, right, levels - 1)
 
@@ -143,16 +144,19 @@ def odd_tables(seed=7) -> dict[str, list[tuple]]:
         messages.append((shard, offsets[shard], START + timedelta(hours=6 * draw.randint(-1, 12)), body))
 
     lines = [(9, 1, HEADER)]
-    flaws = ["", "  ", HEADER, "1,2,3", csv_line(txn()) + ",1", csv_line(txn(v4="1,5")), csv_line(txn(v4='"1,5"')), "né"]
+    flaws = ["", "  ", HEADER, "1,2,3", csv_line(txn()) + ",1"]
+    flaws += [csv_line(txn(v4="1,5")), csv_line(txn(v4='"1,5"')), "né"]
     for file_id, size in ((2**35, 200), (3, 60)):
         texts = [csv_line(odd_txn(draw)) for _ in range(size)] + (flaws if file_id == 3 else [])
         draw.shuffle(texts)
         lines += [(file_id, line_no, text) for line_no, text in enumerate([HEADER, *texts], 1)]
 
     def verdict():
-        return draw.choice([0.0, 0.5, 0.8, 0.8004, 0.8125, 1.0]), draw.choice([0.0, 1.0, 1.0]), draw.choice([0.0, 1.0, None])
+        probability = draw.choice([0.0, 0.5, 0.8, 0.8004, 0.8125, 1.0])
+        return probability, draw.choice([0.0, 1.0, 1.0]), draw.choice([0.0, 1.0, None])
 
-    keys = sorted({(row[0], row[-2]) for row in txns if all(v is not None and math.isfinite(v) for v in (row[0], row[-2]))})
+    pairs = {(row[0], row[-2]) for row in txns}
+    keys = sorted(pair for pair in pairs if all(value is not None and math.isfinite(value) for value in pair))
     write_keys = [*keys[::3], *[(100.0, 5.0)] * 30, (None, 1.0), (1.0, None)]
     writes = [(draw.choice([-2, 0, 1, 5, 6, 2**34]), *draw.choice(write_keys), *verdict()) for _ in range(400)]
     tables = {

@@ -60,6 +60,15 @@ def test_bad_lines_count_when_types_are_inferred(spark):
     ]
 
 
+def test_a_field_keeps_its_type_when_its_digits_are_dropped(spark):
+    types = {"integer": ["-12", "+7", '"-3"', " -4 "], "double": ["-1.", "-.5", "12.50", '"-2e-3"', "1.5E7"]}
+    types["string"] = ["--1", "1.2.3", "1..2", "-", "1-2", '"1,-2"', '1"2"', "12a", "1.e"]
+    cases = [(field, kind) for kind, fields in types.items() for field in fields]
+    texts = [",".join(f"C{at}" for at in range(len(cases))), ",".join(field for field, _ in cases)]
+    inferred = infer_columns(lines_of(spark, texts)).orderBy("column_no").collect()
+    assert [column.inferred_type for column in inferred] == [kind for _, kind in cases]
+
+
 def test_ingest_separates_transactions_from_the_quarantine(spark, tmp_path):
     ingest_lines(lines_of(spark, [HEADER, csv_line(txn(v1=2.0)), "", "1,2"], file_id=8), str(tmp_path))
     lines = f"{PublishedFolder(spark, str(tmp_path)).latest().path}/lines"

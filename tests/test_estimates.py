@@ -55,7 +55,8 @@ def test_daily_auc(spark, data_dir):
     for day, (day_no, rows) in zip(found, scored.groupby("day_no"), strict=True):
         assert day[:3] == (day_no, (rows.clazz == 1).sum(), (rows.clazz == 0).sum())
         if day.frauds and day.honest:
-            assert round(day.auc, 4) == day.auc == pytest.approx(pairwise_auc(rows.clazz, rows.fraud_probability), abs=0.005)
+            exact = pairwise_auc(rows.clazz, rows.fraud_probability)
+            assert round(day.auc, 4) == day.auc == pytest.approx(exact, abs=0.005)
         else:
             assert day.auc is None
 

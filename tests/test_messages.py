@@ -85,7 +85,8 @@ def test_anything_but_one_complete_object_gives_nulls(spark):
 
 def test_randomly_damaged_payloads(spark):
     draw = random.Random(3)
-    splinters = [b"", b"NaN", b"-Infinity", b"null", b'"V2":', b"\xc3", *(bytes([byte]) for byte in b'{}[]",:\\ \n-.e01_')]
+    splinters = [b"", b"NaN", b"-Infinity", b"null", b'"V2":', b"\xc3"]
+    splinters += [bytes([byte]) for byte in b'{}[]",:\\ \n-.e01_']
     bodies = []
     for _ in range(4000):
         body = payload(odd_txn(draw))

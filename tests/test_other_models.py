@@ -1,4 +1,4 @@
-"""The rule tree, the baseline, the clusters, novelty and importance, each against a brute-force version."""
+"""The rule tree, baseline, clusters, novelty, importance and calibration, by brute force or on held-out rows."""
 
 from fractions import Fraction
 
@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from cardsieve.models import novelty
+from cardsieve.models.calibration import calibrate, fit_calibration
 from cardsieve.models.explain import shuffle_errors
 from cardsieve.models.logistic import NotConvergedError, fit_logistic
 from cardsieve.models.patterns import cluster_frauds
@@ -13,6 +14,7 @@ from cardsieve.models.training import OneClassError
 from cardsieve.plans import evaluation, inputs, modelling
 from cardsieve.plans.inputs_sql import DECODED, LABELLED, SCORABLE
 from cardsieve.schema import FEATURES
+from cardsieve.sources.tables import small_table
 from tests.comparing import as_frame, assert_same_rows, sql_frame
 from tests.made_up import frame, txn, walk
 
@@ -145,3 +147,22 @@ def test_importance_is_the_mean_over_all_possible_draws(spark, odd_dir):
 def test_importance_is_null_without_rows(spark, empty_dir):
     errors = shuffle_errors(inputs.history(spark, empty_dir), inputs.current_model(spark, empty_dir))
     assert errors.collect() == [(name, None, None) for name in FEATURES]
+
+
+def test_calibration_pools_scores_whose_rates_run_the_wrong_way(spark):
+    labels = {0.1: [0, 0, 0, 0], 0.4: [1, 1, 1, 0], 0.6: [1, 0, 0, 0], 0.9: [1, 1, None]}
+    rows = [(probability, label) for probability, group in labels.items() for label in group]
+    scored = small_table(spark, rows, "fraud_probability double, clazz double")
+    calibrated = calibrate(scored, fit_calibration(scored)).drop("clazz")
+    assert dict(calibrated.collect()) == pytest.approx({0.1: 0.0, 0.4: 0.5, 0.6: 0.5, 0.9: 1.0})
+    with pytest.raises(ValueError, match="labelled rows"):
+        fit_calibration(scored.where("clazz IS NULL"))
+
+
+def test_calibration_keeps_the_order_and_lowers_the_held_out_error(spark, filled_dir):
+    rows = as_frame(modelling.score_recalibration(spark, filled_dir), "fraud_probability")
+    assert len(rows) == len(sql_frame(filled_dir, f"FROM {LABELLED} WHERE {SCORABLE}"))
+    assert rows.calibrated_probability.is_monotonic_increasing and rows.calibrated_probability.between(0, 1).all()
+    unseen = rows[rows.held_out]
+    errors = unseen[["fraud_probability", "calibrated_probability"]].sub(unseen.clazz, axis=0).pow(2).mean()
+    assert errors.calibrated_probability < errors.fraud_probability

@@ -15,7 +15,8 @@ from cardsieve.jobs.exports import train_from_exports
 from cardsieve.jobs.history import retrain_forest
 from cardsieve.models import experiments, forest
 from cardsieve.models.forest import Node
-from cardsieve.models.store import ModelRegistry, describe_model, load_classifier, load_forest, save_classifier
+from cardsieve.models.registry import ModelRegistry
+from cardsieve.models.store import describe_model, load_classifier, load_forest, save_classifier
 from cardsieve.models.training import OneClassError, TrainingSet
 from cardsieve.operators.features import choose_features, is_held_out
 from cardsieve.operators.scoring import score
@@ -99,6 +100,19 @@ def test_a_fit_repeats_and_survives_saving(spark, odd_dir):
     assert reloaded.fraud_probability.equals(fitted.fraud_probability)
 
 
+def test_a_forest_learns_from_the_features_that_tell_and_ranks_unseen_rows(spark, odd_dir):
+    importances = dict(steps.forest_train(spark, odd_dir).collect())
+    assert list(importances) == FEATURES and sum(importances.values()) == pytest.approx(1)
+    noise = ["v7", "v8", "v9"]
+    assert sum(importances[name] for name in noise) < len(noise) / len(FEATURES) / 2
+
+    unseen = as_frame(steps.class_probability(spark, odd_dir), "txn_id")
+    split = as_frame(features.train_test_split(spark, odd_dir), "txn_id")
+    scorable = sql_frame(odd_dir, f"SELECT txn_id FROM card_txns WHERE {SCORABLE}")
+    assert list(unseen.txn_id) == list(split[split.subset == "test"].merge(scorable).txn_id)
+    assert pairwise_auc(unseen.clazz, unseen.fraud_probability) > 0.9
+
+
 def test_a_model_from_plain_spark_ml_scores_the_same_here(spark, odd_dir, tmp_path):
     txns = inputs.history(spark, odd_dir).where("clazz IN (0, 1)")
     as_in_csv = txns.select("txn_id", *TXN_COLUMNS).toDF("txn_id", *WIRE_FIELDS)
@@ -147,6 +161,16 @@ def test_a_registered_forest_becomes_the_current_one(spark, tmp_path):
         registry.register(forest_of(step_nodes(3)))
 
 
+def test_a_registration_that_broke_off_can_be_repeated(spark, tmp_path):
+    add_file(tmp_path, "forest_nodes", step_nodes(1))
+    registry = ModelRegistry(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="not newer"):
+        registry.register(forest_of(step_nodes(1, shares=[0.5] * 3)))
+    registry.register(forest_of(step_nodes(1)))
+    assert registry.next_model_id() == 2
+    assert spark.read.parquet(f"{tmp_path}/forest_nodes.parquet").count() == len(step_nodes())
+
+
 def test_features_are_chosen_in_column_order_and_by_case(spark):
     rows = spark.range(1).selectExpr("1 AS Time", "1 AS V2", "1 AS value", "1 AS V10")
     assert choose_features(rows, "V") == ["V2", "V10"]
