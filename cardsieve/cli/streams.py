@@ -1,4 +1,7 @@
-"""The commands that run a stream. Each resumes from its ``progress`` folder."""
+"""The commands that keep running. A stream resumes from its ``progress`` folder."""
+
+from contextlib import suppress
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +16,7 @@ from cardsieve.sources.published import PublishedFolder
 from cardsieve.sources.tables import stream_table
 from cardsieve.sources.topics import FolderTopic, topic_at
 from cardsieve.streaming import bursts, lag, monitors, records, rollover, scorer
-from cardsieve.streaming.dashboard import REFRESH_INTERVAL, start_live_dashboard
+from cardsieve.streaming.dashboard import REFRESH_INTERVAL, REFRESH_SECONDS, follow_alerts, start_live_dashboard
 from cardsieve.streaming.retraining import PromotionRules, Trainer
 from cardsieve.streaming.running import run_to_end
 
@@ -60,6 +63,12 @@ def learn(
     run_to_end(trainer.start(topic_at(topic).subscribe(spark), progress, every))
 
 
+def follow(spark: SparkSession, alerts: str, output: str, seconds: float = REFRESH_SECONDS) -> None:
+    """Keep the dashboard current while a scorer writes the alert table. Runs until interrupted."""
+    with suppress(KeyboardInterrupt):
+        follow_alerts(alerts, Dashboard(spark, output), Event(), seconds)
+
+
 def live_dashboard(
     spark: SparkSession,
     writes: str,

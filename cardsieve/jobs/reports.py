@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.operators import report
-from cardsieve.schema import ALERT_COLUMNS, ALERT_FIELDS, doubles
+from cardsieve.schema import ALERT_COLUMNS, ALERT_FIELDS, ALERT_KEY, doubles
 from cardsieve.sources.published import PublishedFolder
-from cardsieve.sources.scratch import pin
+from cardsieve.sources.scratch import cached, pin
 from cardsieve.sources.text_files import number_lines, read_lines
 
 
@@ -36,13 +36,13 @@ class Dashboard:
         self.folder = PublishedFolder(spark, path)
 
     def publish(self, alerts: DataFrame) -> None:
-        """``alerts`` is read three times. Files are fixed when a DataFrame is made; pin a source that is not."""
-        feed = report.feed_of(alerts)
-        self.folder.replace(
-            series=report.probability_points(feed),
-            table=report.risk_table(feed),
-            statistics=report.feed_statistics(feed),
-        )
+        """Publish the views of alerts that don't change meanwhile, as ``read_alerts`` gives them."""
+        with cached(report.feed_of(alerts).select(*ALERT_KEY, "fraud_probability")) as feed:
+            self.folder.replace(
+                statistics=report.feed_statistics(feed),
+                series=report.probability_points(feed),
+                table=report.risk_table(feed),
+            )
 
     def series(self) -> DataFrame:
         return self.folder.read("series")

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.values import is_finite
 from cardsieve.functions.verdicts import count_outcomes, precision_and_recall, prediction
+from cardsieve.models.store import as_forest
 from cardsieve.models.training import Classifier, OneClassError, TrainingSet, side_by_side
 from cardsieve.operators.features import is_held_out, usable_for_training
 from cardsieve.operators.ordering import with_row_number
 from cardsieve.operators.ranking_quality import exact_auc, exact_auc_by, ranking_metrics
+from cardsieve.operators.scoring import score_with_each
 from cardsieve.sources.scratch import pin
 from cardsieve.sources.tables import small_table
 
@@ -31,20 +33,21 @@ class Trial:
 
 
 def tune_depth(txns: DataFrame, depths: tuple[int, ...] = (3, 5, 8), folds: int = 3) -> Trial:
-    """Cross-validate each depth, and refit the best on all rows. Ties go to the shallower forest."""
+    """Cross-validate each depth, and refit the best on all rows. Ties go to the shallower forest.
+
+    Each fold needs only one fit, at the greatest depth. The shallower forests are cut from that one.
+    """
     spark = txns.sparkSession
-    rows = usable_for_training(txns)
-    fold_no = F.pmod("txn_id", F.lit(folds))
-    training = side_by_side(spark, lambda fold: TrainingSet.of(rows.where(fold_no != fold)), range(folds))
-    cases = list(product(sorted(depths), range(folds)))
-
-    def test(case: tuple[int, int]) -> DataFrame:
-        depth, fold = case
-        scored = training[fold].fit_forest(depth).score(rows.where(fold_no == fold))
-        return scored.select(F.lit(depth).alias("depth"), F.lit(fold).alias("fold"), "clazz", "fraud_probability")
-
-    metrics = ranking_metrics(reduce(DataFrame.union, side_by_side(spark, test, cases)), ["depth", "fold"])
-    results = dict.fromkeys(cases, (0, 0, None))
+    rows = usable_for_training(txns).withColumn("fold", F.pmod("txn_id", F.lit(folds)))
+
+    def test(fold: int) -> DataFrame:
+        in_fold = F.col("fold") == fold
+        deepest = as_forest(spark, TrainingSet.of(rows.where(~in_fold)).fit_forest(max(depths)))
+        scored = score_with_each(rows.where(in_fold), [deepest.cut_at(depth, model_id=depth) for depth in depths])
+        return scored.select(F.col("model_id").alias("depth"), "fold", "clazz", "fraud_probability")
+
+    metrics = ranking_metrics(reduce(DataFrame.union, side_by_side(spark, test, range(folds))), ["depth", "fold"])
+    results = dict.fromkeys(product(sorted(depths), range(folds)), (0, 0, None))
     results.update({(row.depth, row.fold): (row.frauds + row.honest, row.frauds, row.auc) for row in metrics.collect()})
 
     def mean_auc(depth: int) -> float | None:

@@ -12,7 +12,7 @@ from cardsieve.functions.values import name_at
 from cardsieve.functions.verdicts import is_flagged, is_fraud
 from cardsieve.models.forest import Forest, Node, nodes_of
 from cardsieve.operators.features import usable_for_training
-from cardsieve.operators.matrices import sum_over_blocks
+from cardsieve.operators.matrices import Blocks
 from cardsieve.operators.scoring import score, with_leaves
 from cardsieve.sources.tables import small_table
 
@@ -98,9 +98,10 @@ def shuffle_errors(txns: DataFrame, forest: Forest) -> DataFrame:
     def intervals(block: np.ndarray) -> np.ndarray:
         return np.array([np.searchsorted(edges, block[:, at]) for at, edges in enumerate(cuts)])
 
-    sizes = sum_over_blocks(
-        rows, features, lambda block: np.array([np.bincount(row, minlength=width) for row in intervals(block)])
-    )
+    def interval_sizes(block: np.ndarray) -> np.ndarray:
+        return np.array([np.bincount(row, minlength=width) for row in intervals(block)])
+
+    sizes = Blocks.of(rows, features).sum(interval_sizes)
     count = sizes[0].sum()
     chances = sizes / max(count, 1)
     leaf_count, conditions = len(forest.paths), _leaf_conditions(forest, cuts)
@@ -120,7 +121,7 @@ def shuffle_errors(txns: DataFrame, forest: Forest) -> DataFrame:
             totals[at] = chances[at, : len(change)] @ (np.einsum("ij,ij->i", change, change) + 2 * change @ residual)
         return totals
 
-    sums = sum_over_blocks(score(rows, forest), [*features, "fraud_probability", "clazz"], errors)
+    sums = Blocks.of(score(rows, forest), [*features, "fraud_probability", "clazz"]).sum(errors)
     *increases, base = (float(total / count) if count else None for total in sums)
     records = [(name, base, increase) for name, increase in zip(features, increases)]
     return small_table(txns.sparkSession, records, "feature string, base_error double, error_increase double")

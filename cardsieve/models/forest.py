@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.schema import FEATURES, NODE_SCHEMA
+from cardsieve.schema import FEATURES, FRAUD_CUTOFF, NODE_SCHEMA
 from cardsieve.sources.tables import small_table
 
 MAX_LOADED_NODES = 1_000_000
@@ -61,6 +61,12 @@ class Forest:
         """The most splits on any path."""
         return max(map(len, self.paths)) - 1
 
+    def cut_at(self, depth: int, model_id: int) -> "Forest":
+        """The forest that the same fit gives with a lower depth limit. Trees grow from the top, so it is their top."""
+        tops = (_top(tree, tree[0], depth) for tree in self.trees)
+        trees = [{node.node_no: node._replace(model_id=model_id) for node in nodes} for nodes in tops]
+        return Forest(model_id, trees, self.features)
+
 
 def all_forests(nodes: DataFrame, features: Sequence[str] = FEATURES) -> list[Forest]:
     """Every forest of a node table, oldest first."""
@@ -102,3 +108,12 @@ def _paths(tree: Tree, path: list[Node]) -> Iterator[list[Node]]:
     else:
         yield from _paths(tree, [*path, tree[node.left_no]])
         yield from _paths(tree, [*path, tree[node.right_no]])
+
+
+def _top(tree: Tree, node: Node, levels: int) -> list[Node]:
+    """The nodes down to so many levels below this one. As in Spark ML, two leaves with one verdict become one."""
+    if levels and not node.is_leaf:
+        below = [*_top(tree, tree[node.left_no], levels - 1), *_top(tree, tree[node.right_no], levels - 1)]
+        if len({leaf.fraud_share > FRAUD_CUTOFF for leaf in below if leaf.is_leaf}) > 1:
+            return [node, *below]
+    return [node._replace(feature_index=-1, threshold=0.0, left_no=-1, right_no=-1)]

@@ -6,7 +6,8 @@ fraction of what Spark ML's L-BFGS takes for fewer digits.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -14,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.values import is_finite
-from cardsieve.functions.verdicts import count_labels, is_labelled
+from cardsieve.functions.verdicts import is_labelled
 from cardsieve.models.training import OneClassError
-from cardsieve.operators.matrices import sum_over_blocks
+from cardsieve.operators.matrices import Blocks
 from cardsieve.schema import FEATURES
 from cardsieve.sources.tables import small_table
 
@@ -42,39 +43,44 @@ def fit_logistic(
 
     Uses the labelled rows with finite features, unscaled. Gives (term, coefficient, odds_ratio, txns).
     """
-    rows = txns.where(is_labelled() & is_finite(*features)).select(*features, "clazz")
-    frauds, honest = rows.agg(*count_labels()).first()
-    if not frauds or not honest:
-        raise OneClassError(frauds, honest)
-
-    count = frauds + honest
-    ridge = np.array([0.0] + [penalty] * len(features))
-    weights = np.array([math.log(frauds / honest)] + [0.0] * len(features))
+    rows = txns.where(is_labelled() & is_finite(*features)).withColumn("intercept", F.lit(1.0))
+    terms = ["intercept", *features]
+    with Blocks.of(rows, [*terms, "clazz"]).kept() as blocks:
+        honest, frauds = map(int, blocks.sum(lambda block: np.bincount(block[:, -1] == 1, minlength=2)))
+        if not frauds or not honest:
+            raise OneClassError(frauds, honest)
+        ridge = np.array([0.0] + [penalty] * len(features))
+        start = np.array([math.log(frauds / honest)] + [0.0] * len(features))
+        weights = _minimise(partial(_slope_at, blocks, frauds + honest, ridge), start, max_passes)
+    model = small_table(txns.sparkSession, zip(terms, weights.tolist()), "term string, coefficient double")
+    return model.withColumns({"odds_ratio": F.exp("coefficient"), "txns": F.lit(frauds + honest).cast("bigint")})
+
+
+def _minimise(slope_at: Callable[[np.ndarray], _Slope], weights: np.ndarray, max_passes: int) -> np.ndarray:
+    """Newton's method. A step that does not lower the loss is halved."""
     step, loss = np.zeros_like(weights), math.inf
     for _ in range(max_passes):
-        slope = _slope_at(rows, count, weights + step, ridge)
+        slope = slope_at(weights + step)
         if not slope.loss <= loss + _LOSS_NOISE:
             step = step / 2
             continue
         weights, loss = weights + step, slope.loss
         step = -np.linalg.solve(slope.hessian, slope.gradient)
         if np.abs(step).max() < _FINAL_STEP and abs(step @ slope.gradient) < _LOSS_NOISE:
-            terms = zip(["intercept", *features], (weights + step).tolist())
-            model = small_table(txns.sparkSession, terms, "term string, coefficient double")
-            return model.withColumns({"odds_ratio": F.exp("coefficient"), "txns": F.lit(count).cast("bigint")})
+            return weights + step
     raise NotConvergedError(f"The logistic regression did not converge in {max_passes} passes")
 
 
-def _slope_at(rows: DataFrame, count: int, weights: np.ndarray, ridge: np.ndarray) -> _Slope:
+def _slope_at(blocks: Blocks, count: int, ridge: np.ndarray, weights: np.ndarray) -> _Slope:
     def sums(block: np.ndarray) -> np.ndarray:
-        design, labels = np.column_stack([np.ones(len(block)), block[:, :-1]]), block[:, -1]
+        design, labels = block[:, :-1], block[:, -1]
         log_odds = design @ weights
         softplus = np.logaddexp(0, log_odds)
         chance = np.exp(log_odds - softplus)
         hessian = (design.T * (chance * np.exp(-softplus))) @ design
         return np.concatenate([[(softplus - labels * log_odds).sum()], (chance - labels) @ design, hessian.ravel()])
 
-    loss, gradient, hessian = np.split(sum_over_blocks(rows, rows.columns, sums) / count, [1, 1 + len(weights)])
+    loss, gradient, hessian = np.split(blocks.sum(sums) / count, [1, 1 + len(weights)])
     return _Slope(
         loss[0] + ridge @ weights**2,
         gradient + 2 * ridge * weights,

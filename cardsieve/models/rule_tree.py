@@ -9,16 +9,13 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cardsieve.functions.values import edges_below_sql
-from cardsieve.functions.verdicts import is_fraud
 from cardsieve.models.training import BIN_COUNT, MAX_DEPTH
 from cardsieve.operators.distributions import exact_edges
 from cardsieve.operators.features import usable_for_training
-from cardsieve.operators.projection import unpivot_values, with_costly_columns
+from cardsieve.operators.matrices import Blocks
+from cardsieve.operators.projection import unpivot_values
 from cardsieve.schema import FEATURES
-from cardsieve.sources.scratch import pin
 from cardsieve.sources.tables import small_table
 
 # Gains closer together than this tie, and a smaller gain is none.
@@ -41,13 +38,22 @@ def grow_tree(txns: DataFrame, max_depth: int = MAX_DEPTH, bins: int = BIN_COUNT
     found = sorted(exact_edges(unpivot_values(rows, FEATURES), bins).collect())
     if not found:
         return small_table(txns.sparkSession, [(1, None, None, 0, 0)], _SCHEMA)
-    edges = np.array([edge.value for edge in found]).reshape(len(FEATURES), bins - 1).tolist()
-    bin_array = F.expr(f"array({', '.join(map(edges_below_sql, FEATURES, edges))})").cast("array<smallint>")
-    binned = pin(with_costly_columns(rows, bins=bin_array).select("bins", "clazz"))
+    edges = np.array([edge.value for edge in found]).reshape(len(FEATURES), bins - 1)
 
-    splits: dict[int, _Split] = {}
-    sizes: dict[int, np.ndarray] = {}
-    frontier = [1]
+    def to_bins(block: np.ndarray) -> np.ndarray:
+        numbers = [np.searchsorted(own, block[:, at]) for at, own in enumerate(edges)]
+        return np.array([*numbers, block[:, -1]], np.min_scalar_type(bins)).T
+
+    with Blocks.of(rows, [*FEATURES, "clazz"]).kept(to_bins) as binned:
+        splits, sizes = _grow(binned, max_depth, bins)
+    rules = {node: (FEATURES[cut.feature], edges[cut.feature, cut.last_left_bin]) for node, cut in splits.items()}
+    nodes = [(node, *rules.get(node, (None, None)), *sizes[node].tolist()) for node in sorted(sizes)]
+    return small_table(txns.sparkSession, nodes, _SCHEMA)
+
+
+def _grow(binned: Blocks, max_depth: int, bins: int) -> tuple[dict[int, _Split], dict[int, np.ndarray]]:
+    """The split of each inner node, and the (txns, frauds) of every node."""
+    splits, sizes, frontier = {}, {}, [1]
     while frontier:
         histograms, frontier = _count_level(binned, splits, frontier, bins), []
         for node, histogram in histograms.items():
@@ -59,32 +65,24 @@ def grow_tree(txns: DataFrame, max_depth: int = MAX_DEPTH, bins: int = BIN_COUNT
                     sizes[child] = size
                     if child < 2**max_depth and 0 < size[1] < size[0]:
                         frontier.append(child)
-
-    rules = {node: (FEATURES[cut.feature], edges[cut.feature][cut.last_left_bin]) for node, cut in splits.items()}
-    nodes = [(node, *rules.get(node, (None, None)), *sizes[node].tolist()) for node in sorted(sizes)]
-    return small_table(txns.sparkSession, nodes, _SCHEMA)
+    return splits, sizes
 
 
-def _count_level(binned: DataFrame, splits: dict[int, _Split], frontier: list[int], bins: int) -> dict[int, np.ndarray]:
+def _count_level(binned: Blocks, splits: dict[int, _Split], frontier: list[int], bins: int) -> dict[int, np.ndarray]:
     """For each frontier node, its (txns, frauds) by feature and bin."""
-    counts = (
-        binned.withColumn("node", F.expr(_node_sql(splits, 1)))
-        .where(F.col("node").isin(frontier))
-        .select("node", "clazz", F.posexplode("bins").alias("feature", "bin"))
-        .groupBy("node", "feature", "bin")
-        .agg(F.count("*"), F.count_if(is_fraud()))
-    )
-    histograms = {node: np.zeros((len(FEATURES), bins, 2), np.int64) for node in frontier}
-    for node, feature, bin_no, *size in counts.collect():
-        histograms[node][feature, bin_no] = size
-    return histograms
-
-
-def _node_sql(splits: dict[int, _Split], node: int) -> str:
-    if node not in splits:
-        return str(node)
-    goes_left = f"bins[{splits[node].feature}] <= {splits[node].last_left_bin}"
-    return f"if({goes_left}, {_node_sql(splits, 2 * node)}, {_node_sql(splits, 2 * node + 1)})"
+    steps = [(node, split.feature, split.last_left_bin) for node, split in sorted(splits.items())]
+    cells = 2 * max(frontier) * bins * 2
+
+    def by_label(block: np.ndarray) -> np.ndarray:
+        reached = np.ones(len(block), int)
+        for node, feature, last_left_bin in steps:
+            reached += (reached == node) * (node + (block[:, feature] > last_left_bin))
+        first_cell = reached * bins * 2 + block[:, -1]
+        counts = [np.bincount(first_cell + 2 * column.astype(int), minlength=cells) for column in block.T[:-1]]
+        return np.reshape(counts, (len(counts), -1, bins, 2))[:, frontier]
+
+    counts = binned.sum(by_label).astype(np.int64).swapaxes(0, 1)
+    return dict(zip(frontier, np.stack([counts.sum(axis=-1), counts[..., 1]], axis=-1)))
 
 
 def _best_split(histogram: np.ndarray) -> _Split | None:

@@ -71,7 +71,7 @@ def describe_model(spark: SparkSession, folder: str) -> dict:
     return _description_at(spark, PublishedFolder(spark, folder).latest().path)
 
 
-def as_forest(spark: SparkSession, classifier: Classifier, model_id: int) -> Forest:
+def as_forest(spark: SparkSession, classifier: Classifier, model_id: int = 1) -> Forest:
     """A newly fitted forest as nodes. Spark ML shows their class shares only in its saved form."""
     with scratch_folder(spark, "forest") as folder:
         classifier.model.save(f"{folder}/spark_ml")

@@ -102,7 +102,7 @@ class TrainingSet:
 
     def _fit(self, estimator: RandomForestClassifier | GBTClassifier, examples: DataFrame) -> Classifier:
         model = estimator.setFeaturesCol("_vector").setLabelCol("clazz").fit(examples)
-        model.setProbabilityCol("_probability").setRawPredictionCol("_votes").setPredictionCol("_prediction")
+        model.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
         # A copy lacks the training summary, which holds the session and can't always be sent to the executors.
         return Classifier(model.copy(), self.features)
 

@@ -1,6 +1,13 @@
-"""Sums that are matrix products, which NumPy computes far faster than hundreds of separate SQL aggregates."""
+"""Sums that are matrix products or histograms, which NumPy computes far faster than hundreds of SQL aggregates.
+
+A block is a matrix of some thousand rows without nulls. A term turns a block into an array of fixed shape; it must be
+additive and give zeros for an empty block. Each task adds up the terms of its own blocks, and a shuffle adds up the
+tasks, so just that one array is collected. Executors need not have this package installed as long as a term is a
+local function that uses only NumPy and its captured values.
+"""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,25 +15,59 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.sources.scratch import cached
 
-def sum_over_blocks(rows: DataFrame, columns: Sequence[str], term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Add up ``term(block)`` over all blocks of rows, where a block is a matrix of non-null ``columns``.
+BlockFunction = Callable[[np.ndarray], np.ndarray]
 
-    ``term`` must be additive and give an array of fixed shape, zeros for an empty block. Each task adds up its own
-    blocks, and a shuffle adds up the tasks, so just that one array is collected. Executors need not have this
-    package installed as long as ``term`` is a local function that uses only NumPy and its captured values.
-    """
 
-    def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (np.array([column.to_numpy() for column in batch.columns]).T for batch in batches)
-        flat = np.ravel(sum(map(term, blocks), 0.0))
-        yield pa.record_batch({"slot": np.arange(flat.size), "part": flat})
+@dataclass(frozen=True)
+class Blocks:
+    """A DataFrame, how to ``read`` blocks from its Arrow batches, and an ``empty`` block of their shape."""
+
+    rows: DataFrame
+    read: Callable[[pa.RecordBatch], Iterator[np.ndarray]]
+    empty: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame, columns: Sequence[str]) -> "Blocks":
+        def read(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+            yield np.array([column.to_numpy() for column in batch.columns]).T
+
+        return cls(rows.select(*columns), read, np.empty((0, len(columns))))
+
+    def sum(self, term: BlockFunction) -> np.ndarray:
+        """Add up a term over all blocks, in one pass."""
+        read = self.read
+
+        def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            flat = np.ravel(sum((term(block) for batch in batches for block in read(batch)), 0.0))
+            slots = np.flatnonzero(flat)
+            yield pa.record_batch({"slot": slots, "part": flat[slots]})
+
+        total = term(self.empty).astype(float)
+        parts = self.rows.mapInArrow(task_total, "slot bigint, part double")
+        for slot, value in parts.groupBy("slot").agg(F.sum("part")).collect():
+            total.flat[slot] = value
+        return total
+
+    @contextmanager
+    def kept(self, prepare: BlockFunction = np.asarray) -> Iterator["Blocks"]:
+        """The prepared blocks, cached as raw bytes for a fit that passes over them many times.
+
+        A later pass then skips decoding the table and converting it row by row, which is most of its cost.
+        """
+        read, empty = self.read, prepare(self.empty)
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.record_batch({"block": [prepare(block).tobytes("F") for block in read(batch)]})
+
+        def unpack(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+            for cell in batch["block"]:
+                yield np.frombuffer(cell.as_buffer(), empty.dtype).reshape(-1, empty.shape[1], order="F")
 
-    total = term(np.empty((0, len(columns)))).astype(float)
-    parts = rows.select(*columns).mapInArrow(task_total, "slot bigint, part double")
-    for slot, value in parts.groupBy("slot").agg(F.sum("part")).collect():
-        total.flat[slot] = value
-    return total
+        with cached(self.rows.mapInArrow(pack, "block binary")) as packed:
+            yield Blocks(packed, unpack, empty)
 
 
 @dataclass(frozen=True)
@@ -51,7 +92,7 @@ def moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
         design = np.column_stack([np.ones(len(block)), block - origin])
         return design.T @ design
 
-    sums = sum_over_blocks(rows, columns, products)
+    sums = Blocks.of(rows, columns).sum(products)
     count = round(sums[0, 0])
     offset = sums[0, 1:] / max(count, 1)
     return Moments(count, origin + offset, (sums[1:, 1:] - count * np.outer(offset, offset)) / max(count - 1, 1))

@@ -159,6 +159,7 @@ def best_savings(scored: DataFrame, review_costs: Sequence[float] = REVIEW_COSTS
     """Per cost of one review, the score down to which reviewing pays best; of equally good ones, the highest.
 
     ``net_saving`` is the money in the frauds caught less the cost of all reviews. Every distinct score is tried.
+    If none saves anything, nothing is reviewed and the score is null.
     """
     totals = {"reviewed": F.count("*"), "caught": F.count_if(is_fraud()), "money": sum_where(is_fraud(), "amount")}
     levels = scored.groupBy("fraud_probability").agg(*(total.alias(name) for name, total in totals.items()))
@@ -173,8 +174,9 @@ def best_savings(scored: DataFrame, review_costs: Sequence[float] = REVIEW_COSTS
         with_running_totals(levels, list(totals), [F.desc("fraud_probability")])
         .withColumn("review_cost", F.explode(F.lit([float(cost) for cost in review_costs])))
         .groupBy("review_cost")
-        .agg(F.max(choice).alias("best"))
+        .agg(F.max(F.when(choice["net_saving"] > 0, choice)).alias("best"))
         .select("review_cost", "best.*")
+        .fillna(0, ["net_saving", "reviewed", "caught", "caught_amount"])
     )
 
 

@@ -95,13 +95,14 @@ GROUP BY budget_per_mille
 
 CHEAPEST_THRESHOLD = f"""
 WITH cutoffs AS (
-    SELECT fraud_probability AS lowest_probability, count(*) OVER downwards AS reviewed,
-           (sum(clazz) OVER downwards)::BIGINT AS caught,
-           sum(CASE WHEN clazz = 1 AND isfinite(amount) THEN amount ELSE 0 END) OVER downwards AS caught_amount
+    SELECT fraud_probability AS lowest_probability, count(*) OVER downwards AS n,
+           (sum(clazz) OVER downwards)::BIGINT AS frauds,
+           sum(CASE WHEN clazz = 1 AND isfinite(amount) THEN amount ELSE 0 END) OVER downwards AS money
     FROM {SCORED_LABELLED} WINDOW downwards AS (ORDER BY fraud_probability DESC)
 )
-SELECT review_cost, caught_amount - review_cost * reviewed AS net_saving, * EXCLUDE (review_cost)
-FROM (SELECT *, unnest([1, 5, 20, 50, 100])::DOUBLE AS review_cost FROM cutoffs)
+SELECT review_cost, coalesce(money - review_cost * n, 0) AS net_saving, lowest_probability, coalesce(n, 0) AS reviewed,
+       coalesce(frauds, 0) AS caught, coalesce(money, 0) AS caught_amount
+FROM unnest([1, 5, 20, 50, 100]::DOUBLE[]) costs(review_cost) LEFT JOIN cutoffs ON money > review_cost * n
 QUALIFY row_number() OVER (PARTITION BY review_cost ORDER BY net_saving DESC, lowest_probability DESC) = 1
 """
 

@@ -1,4 +1,4 @@
-"""The inputs that the ready-made queries start from. Opening one also tunes the session for wide rows."""
+"""The inputs that the ready-made queries start from. Opening one also applies ``session.TUNING``."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,7 +11,7 @@ from cardsieve.models.registry import ModelRegistry
 from cardsieve.operators.messages import decode_messages
 from cardsieve.operators.report import feed_of
 from cardsieve.operators.scoring import score
-from cardsieve.session import tune_for_wide_rows
+from cardsieve.session import tuned
 from cardsieve.sources.alert_store import AlertTable
 from cardsieve.sources.csv_exports import restore_exports
 from cardsieve.sources.scratch import result_folder, scratch_folder
@@ -78,7 +78,7 @@ def topic(data_dir: str) -> FolderTopic:
 
 
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topic(data_dir).subscribe(tune_for_wide_rows(spark))
+    return topic(data_dir).subscribe(tuned(spark))
 
 
 def scored_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,4 +94,4 @@ def csv_files(spark: SparkSession, data_dir: str) -> Iterator[str]:
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return load_table(tune_for_wide_rows(spark), data_dir, name)
+    return load_table(tuned(spark), data_dir, name)

@@ -1,11 +1,12 @@
 """Spark settings that suit these jobs. None of them changes a result, so the library works in any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+# These are fixed once a session has started.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Spark removes a checkpoint once no DataFrame uses it, so a long-running stream does not fill the shared space.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -13,22 +14,43 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-FUSED_FIELDS_SETTING = "spark.sql.codegen.maxFields"
-MAX_FUSED_FIELDS = 24
+# Streams keep their state on disk instead of in the heap, and save only what changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+TUNING = {
+    # Fused over a transaction's 30 columns, steps become one method so long that the JVM runs it unoptimised for
+    # seconds. Left apart, they reach the same speed much sooner. Narrower steps, such as aggregations, stay fused.
+    "spark.sql.codegen.maxFields": "24",
+    # Parsing a megabyte of compressed messages takes far longer than opening a file, so it is worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
+}
 
 
 def build_session(name: str = "cardsieve", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and ``spark.checkpoint.dir`` normally come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return tune_for_wide_rows(builder.getOrCreate())
+    spark = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    return tuned(spark, {**STATE_SETTINGS, **TUNING})
 
 
-def tune_for_wide_rows(spark: SparkSession) -> SparkSession:
-    """Keep steps on whole transactions out of whole-stage code generation, unless the session has its own limit.
-
-    Fused over 30 columns, they become one method so long that the JVM runs it unoptimised for seconds. Left apart
-    they reach the same speed much sooner. Narrower steps, such as the aggregations after scoring, are still fused.
-    """
-    if spark.conf.get(FUSED_FIELDS_SETTING, None) is None:
-        spark.conf.set(FUSED_FIELDS_SETTING, MAX_FUSED_FIELDS)
+def tuned(spark: SparkSession, defaults: Mapping[str, str] = TUNING) -> SparkSession:
+    """Apply those of the settings for which the session has made no choice of its own."""
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
+
+
+@contextmanager
+def changed_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a setting during a ``with`` block. A stream that is started in the block keeps it."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -9,9 +9,13 @@ from cardsieve.sources.published import Commit, PublishedFolder
 COMPACTION_CHECK_BATCHES = 64
 MAX_UNCOMPACTED_BATCHES = 2048
 
+# A snapshot from this size on is not shuffled for the sake of up to this many writes.
+LARGE_SNAPSHOT_BYTES = 16 * 2**20
+MAX_BROADCAST_WRITES = 2_000_000
+
 
 class KeyedTable:
-    """One row per key: the last snapshot, overlaid with the micro-batches written since.
+    """One row per key: the last snapshot, overlaid with the micro-batches written since. Keys are never null.
 
     Every write carries a ``precedence``, an array of numbers. The greatest one wins its key, in whichever batch it
     came, and ties go to the greatest values in column order. Rows put in by ``replace`` lose to any write.
@@ -51,23 +55,28 @@ class KeyedTable:
 
     def _is_worth_compacting(self) -> bool:
         """A large table is not rewritten for a few small batches, only once they are a fifth of it or very many."""
-        commits = self._live_commits()
-        batches = [commit for commit in commits if commit.batch_id is not None]
-        if len(batches) >= MAX_UNCOMPACTED_BATCHES:
-            return True
-        return 4 * self.folder.size(batches) >= self.folder.size(commits[len(batches) :])
-
-    def _live_commits(self) -> list[Commit]:
-        live = []
+        snapshot, batches = self._live_commits()
+        return len(batches) >= MAX_UNCOMPACTED_BATCHES or 4 * self.folder.size(batches) >= self.folder.size(snapshot)
+
+    def _live_commits(self) -> tuple[list[Commit], list[Commit]]:
+        """The newest snapshot, if there is one, and the batches after it."""
+        batches = []
         for commit in self.folder.commits():
-            live.append(commit)
             if commit.batch_id is None:
-                break
-        return live
+                return [commit], batches
+            batches.append(commit)
+        return [], batches
 
     def _resolved(self) -> DataFrame:
-        commits = self._live_commits()
-        rows = self.folder.read("rows", self._stored_schema, commits)
-        if all(commit.batch_id is None for commit in commits):
-            return rows
+        snapshot, batches = self._live_commits()
+        stored, written = (self.folder.read("rows", self._stored_schema, commits) for commits in (snapshot, batches))
+        if not batches:
+            return stored
+        if self.folder.size(snapshot) < LARGE_SNAPSHOT_BYTES or written.count() > MAX_BROADCAST_WRITES:
+            return self._winners(stored.unionByName(written))
+        keys = F.broadcast(written.select(*self.key).distinct())
+        contested, untouched = (stored.join(keys, self.key, how) for how in ("left_semi", "left_anti"))
+        return self._winners(contested.unionByName(written)).unionByName(untouched)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
         return greatest_per_key(rows, self.key, [name for name in rows.columns if name not in self.key])

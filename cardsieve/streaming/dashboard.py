@@ -1,30 +1,47 @@
-"""Keeping the dashboard current while batches of alerts arrive."""
+"""Keeping the dashboard current while alerts arrive.
+
+A streaming aggregate could not take an overwritten alert back out of a maximum, and the series and the table list
+every alert anyway. So the views are rebuilt from the alert table whenever it has changed.
+"""
+
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.jobs.reports import Dashboard
-from cardsieve.sources.alert_store import AlertTable
+from cardsieve.sources.alert_store import AlertTable, read_alerts
 from cardsieve.streaming.running import start_batches
 
-REFRESH_INTERVAL = "3 seconds"
+REFRESH_SECONDS = 3
+REFRESH_INTERVAL = f"{REFRESH_SECONDS} seconds"
 
 
 def start_live_dashboard(
     writes: DataFrame, table: AlertTable, dashboard: Dashboard, progress: str, every: str | None = REFRESH_INTERVAL
 ) -> StreamingQuery:
-    """Upsert a stream of alert writes, ranked by their own ``batch_id``, and republish the dashboard after each batch.
-
-    A streaming aggregate could not take an overwritten alert back out of a maximum, and the series and the table
-    list every alert anyway, so the views are rebuilt from the table. Its keys are resolved once for all three.
-    """
+    """Upsert a stream of alert writes, ranked by their own ``batch_id``, and publish the dashboard after each batch."""
     table.claim(progress)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
             table.write_batch(batch, batch_id, F.array("batch_id"))
-            table.compact()
             dashboard.publish(table.read())
 
     return start_batches(writes, refresh, progress, every)
+
+
+def follow_alerts(address: str, dashboard: Dashboard, stop: Event, seconds: float = REFRESH_SECONDS) -> None:
+    """Keep the dashboard of an alert table that another job writes, such as the scorer, until ``stop`` is set.
+
+    A table in files is published again when its files have changed, and a database every time.
+    """
+    shown: set[str] = set()
+    while not stop.is_set():
+        alerts = read_alerts(dashboard.folder.spark, address)
+        files = set(alerts.inputFiles())
+        if not files or files != shown:
+            dashboard.publish(alerts)
+            shown = files
+        stop.wait(seconds)

@@ -14,10 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 from cardsieve.functions.values import is_finite, period_no, sum_where, utc_date
 from cardsieve.functions.verdicts import PROBABILITY_BINS, count_outcomes, is_flagged, is_high_risk, probability_bin
 from cardsieve.schema import HOUR, MINUTE
+from cardsieve.session import changed_setting
 from cardsieve.sources.keyed_table import KeyedTable
 from cardsieve.sources.published import PublishedFolder
 from cardsieve.streaming.running import start
 
+# Every state partition writes files in every micro-batch. A few thousand periods don't need a cluster's worth.
+STATE_PARTITIONS = 4
+
 
 def hourly_quality(scored: DataFrame) -> DataFrame:
     """Traffic, hits and misses per hour of transaction time."""
@@ -34,10 +38,13 @@ def hourly_quality(scored: DataFrame) -> DataFrame:
 
 
 def sliding_alert_rate(scored: DataFrame, step: int = 10 * MINUTE, steps_per_window: int = 6) -> DataFrame:
-    """The flagged share and the money at risk in windows of transaction time that start every ``step`` seconds."""
+    """The flagged share and the money at risk in windows of transaction time that start every ``step`` seconds.
+
+    A time too large for a 64-bit window start counts as infinite and is left out, so that it can't fail the stream.
+    """
     starts = F.array(*((period_no(step) - back) * step for back in range(steps_per_window)))
     return (
-        scored.where(is_finite("txn_time"))
+        scored.where(F.abs("txn_time") < 2.0**63 - 2 * step * steps_per_window)
         .withColumn("window_start", F.explode(starts))
         .groupBy("window_start")
         .agg(
@@ -78,7 +85,8 @@ def start_summary(summary: DataFrame, output: str, progress: str, every: str | N
         else:
             table.upsert(changed, batch_id)
 
-    return start(summary.writeStream.outputMode("update").foreachBatch(store), progress, every)
+    with changed_setting(summary.sparkSession, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
+        return start(summary.writeStream.outputMode("update").foreachBatch(store), progress, every)
 
 
 def read_summary(spark: SparkSession, output: str) -> DataFrame:

@@ -1,10 +1,10 @@
 import os
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cardsieve.session import build_session
+from cardsieve.session import build_session, changed_setting
 from cardsieve.sources.published import PublishedFolder
 from tests import made_up
 
@@ -14,7 +14,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "cardsieve-tests",
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as on a cluster.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             # Small inputs must stay spread over several partitions, or the tests would miss errors at their borders.
@@ -32,15 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def setting(spark):
     """A function that changes a setting of the session until the test ends."""
-    before = {}
-
-    def change(name, value):
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(changed_setting(spark, name, value))
 
 
 @pytest.fixture

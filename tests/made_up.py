@@ -160,7 +160,7 @@ def odd_tables(seed=7) -> dict[str, list[tuple]]:
     write_keys = [*keys[::3], *[(100.0, 5.0)] * 30, (None, 1.0), (1.0, None)]
     writes = [(draw.choice([-2, 0, 1, 5, 6, 2**34]), *draw.choice(write_keys), *verdict()) for _ in range(400)]
     tables = {
-        "card_txns": [(3 * number - 200, *values) for number, values in enumerate(txns)],
+        "card_txns": [(5 * number - 200, *values) for number, values in enumerate(txns)],
         "csv_lines": lines,
         "txn_messages": messages,
         "stored_alerts": [(*key, *verdict()) for key in sorted({*keys[::2], (100.0, 5.0), (7.5, 7.5)})],

@@ -1,23 +1,28 @@
-"""What lets the jobs grow: the shape of their plans, their handling of hot keys, and of large models."""
+"""What lets the jobs grow: the shape of their plans, and their handling of hot keys, large models and lost tasks."""
 
 import random
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from cardsieve.models import voting
+from cardsieve.models.logistic import fit_logistic
 from cardsieve.operators import ordering
 from cardsieve.operators.features import is_scorable
 from cardsieve.operators.investigation import traffic_context
 from cardsieve.operators.keys import salt
+from cardsieve.operators.matrices import Blocks
+from cardsieve.operators.messages import encode_messages
 from cardsieve.operators.scoring import score, score_or_null, with_leaves
 from cardsieve.operators.topic_audit import lateness, offset_gaps
 from cardsieve.plans import inputs, messages_sql, reports, reports_sql
 from cardsieve.plans.catalog import all_queries
 from cardsieve.schema import FEATURES, TXN_COLUMNS, WIRE_FIELDS
 from cardsieve.sources.scratch import pin
-from tests.comparing import assert_matches_sql
+from cardsieve.sources.topics import FolderTopic
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.made_up import forest_of, random_nodes, walk
 
 
@@ -109,3 +114,34 @@ def test_walking_and_compiling_agree_to_the_last_bit(spark, filled_dir, monkeypa
     compiled = verdicts()
     monkeypatch.setattr(voting, "MAX_COMPILED_NODES", 0)
     assert verdicts() == compiled
+
+
+def with_dying_tasks(rows):
+    """The same rows, from tasks whose first attempt dies after it has handed them all on."""
+
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError("planned loss of a task")
+
+    return rows.mapInArrow(die_once, rows.schema)
+
+
+def test_retried_tasks_lose_and_double_nothing(spark, odd_dir, tmp_path):
+    def results(txns, name):
+        topic = FolderTopic(f"{tmp_path}/{name}", file_messages=50)
+        topic.publish(encode_messages(txns))
+        numbered = ordering.with_row_number(txns.select("txn_id"), "row_no", "txn_id")
+        tables = topic.read(spark).drop("sent_at"), numbered, fit_logistic(txns, features=["v4"])
+        return [table.collect() for table in tables]
+
+    history = inputs.history(spark, odd_dir)
+    for retried, unbroken in zip(results(with_dying_tasks(history), "retried"), results(history, "unbroken")):
+        assert_same_rows(retried, unbroken)
+
+
+def test_lost_cached_blocks_are_computed_again(spark):
+    with Blocks.of(spark.range(1000).selectExpr("double(id) AS value"), ["value"]).kept() as blocks:
+        before = blocks.sum(lambda block: block.sum(axis=0))
+        spark.catalog.clearCache()
+        assert before == blocks.sum(lambda block: block.sum(axis=0)) == 499_500

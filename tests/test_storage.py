@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.jobs.alert_upkeep import AlertLog, backfill_alerts, rescore_alerts, upsert_alerts
 from cardsieve.schema import MESSAGE_SCHEMA
-from cardsieve.session import FUSED_FIELDS_SETTING, tune_for_wide_rows
+from cardsieve.session import tuned
 from cardsieve.sources import keyed_table, published
 from cardsieve.sources.alert_store import AlertTable, Connector, DatabaseAlertTable, alert_store_at, read_alerts
 from cardsieve.sources.keyed_table import KeyedTable
@@ -51,19 +51,24 @@ def test_a_writer_removes_only_its_own_old_snapshots(spark, tmp_path):
     assert list(filter(os.path.exists, own)) == own[-published.KEPT_SNAPSHOTS :]
 
 
-def test_precedence_outlasts_compaction_and_a_repeated_batch_changes_nothing(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_writes", [0, 100])
+def test_precedence_outlasts_compaction_and_repeats_change_nothing(spark, tmp_path, monkeypatch, broadcast_writes):
+    monkeypatch.setattr(keyed_table, "LARGE_SNAPSHOT_BYTES", 1)
+    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_WRITES", broadcast_writes)
     table = KeyedTable(spark, str(tmp_path), "id bigint, version bigint", ["id"])
 
     def write(batch_id, version, keys):
-        table.upsert(spark.range(keys).withColumn("version", F.lit(version)), batch_id, F.array("version"))
+        table.upsert(spark.range(*keys).withColumn("version", F.lit(version)), batch_id, F.array("version"))
 
-    write(0, version=5, keys=1)
+    write(0, version=5, keys=(0, 2))
     seen_before = table.read()
     table.compact()
-    write(0, version=9, keys=3)
-    write(1, version=4, keys=2)
-    assert sorted(table.read().collect()) == [(0, 5), (1, 4)]
-    assert seen_before.collect() == [(0, 5)]
+    write(0, version=9, keys=(0, 4))
+    write(1, version=4, keys=(1, 3))
+    assert sorted(table.read().collect()) == [(0, 5), (1, 5), (2, 4)]
+    write(2, version=6, keys=(0, 1))
+    assert sorted(table.read().collect()) == [(0, 6), (1, 5), (2, 4)]
+    assert sorted(seen_before.collect()) == [(0, 5), (1, 5)]
 
 
 @pytest.mark.parametrize("stored_rows, compacted", [(10, True), (200_000, False)])
@@ -181,5 +186,5 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_tuning_respects_the_choice_of_the_session(spark, setting):
-    setting(FUSED_FIELDS_SETTING, "77")
-    assert tune_for_wide_rows(spark).conf.get(FUSED_FIELDS_SETTING) == "77"
+    setting("spark.sql.codegen.maxFields", "77")
+    assert tuned(spark).conf.get("spark.sql.codegen.maxFields") == "77"

@@ -5,6 +5,7 @@ import math
 import time
 from collections import Counter
 from datetime import timedelta
+from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,7 +20,7 @@ from cardsieve.sources.alert_store import AlertTable
 from cardsieve.sources.published import ForeignProgressError
 from cardsieve.sources.topics import FolderTopic
 from cardsieve.streaming import bursts, lag, monitors, records, rollover
-from cardsieve.streaming.dashboard import start_live_dashboard
+from cardsieve.streaming.dashboard import follow_alerts, start_live_dashboard
 from cardsieve.streaming.running import run_to_end
 from cardsieve.streaming.scorer import score_messages, start_scorer
 from tests.comparing import as_frame, as_tuples, assert_matches_sql, assert_same_rows, run_sql, sql_frame
@@ -203,6 +204,28 @@ def test_the_live_dashboard_recovers_and_takes_back_overwritten_alerts(spark, ri
     assert table.set_aside().count() == 1
 
 
+def test_a_dashboard_follows_the_table_of_a_scorer_and_rests_while_it_is_unchanged(spark, rig, tmp_path):
+    dashboard, stop = Dashboard(spark, f"{tmp_path}/dashboard"), Event()
+
+    def raise_alert(amount):
+        rig.send(message(amount, v1=1, amount=amount))
+        run_to_end(start_scorer(rig.messages(), FOREST, AlertTable(spark, rig.output), rig.progress))
+
+    raise_alert(1)
+    during_pauses = iter([lambda: None, lambda: raise_alert(3), stop.set])
+    stop.wait = lambda _seconds: next(during_pauses)()
+    follow_alerts(rig.output, dashboard, stop)
+    assert len(list(dashboard.folder.commits())) == 2
+    assert dashboard.statistics().collect() == [(2, 0.63, 2.0, 3.0, 100.0)]
+
+
+def test_an_absurd_time_does_not_fail_the_moving_hour(spark, rig):
+    rig.send(message(0, txn_time=1e300), message(1, txn_time=-1e19), message(2, txn_time=-0.5))
+    run_to_end(monitors.start_summary(monitors.sliding_alert_rate(rig.scored()), rig.output, rig.progress))
+    starts = sorted(row.window_start for row in monitors.read_summary(spark, rig.output).collect())
+    assert starts == list(range(-3600, 0, 600))
+
+
 @pytest.mark.parametrize(
     "query, in_order",
     [

@@ -16,7 +16,7 @@ from cardsieve.jobs.history import retrain_forest
 from cardsieve.models import experiments, forest
 from cardsieve.models.forest import Node
 from cardsieve.models.registry import ModelRegistry
-from cardsieve.models.store import describe_model, load_classifier, load_forest, save_classifier
+from cardsieve.models.store import as_forest, describe_model, load_classifier, load_forest, save_classifier
 from cardsieve.models.training import OneClassError, TrainingSet
 from cardsieve.operators.features import choose_features, is_held_out
 from cardsieve.operators.scoring import score
@@ -193,6 +193,16 @@ def test_the_split_is_fair_and_independent_of_partitioning(spark, filled_dir):
     assert (again.same == is_test).all() and not (again.other == is_test).all()
 
 
+def test_a_deep_forest_cut_short_is_the_shallow_forest(spark, sample_dir):
+    def rules(trees):
+        return [[(node.feature_index, node.threshold, node.fraud_share) for node in path] for path in trees.paths]
+
+    training = TrainingSet.of(inputs.history(spark, sample_dir))
+    deep = as_forest(spark, training.fit_forest(8))
+    for depth in (3, 5):
+        assert rules(deep.cut_at(depth, model_id=1)) == rules(as_forest(spark, training.fit_forest(depth)))
+
+
 def test_depth_tuning(spark, filled_dir):
     results = as_frame(modelling.forest_depth_tuning(spark, filled_dir), "max_depth", "fold_no")
     usable = sql_frame(filled_dir, USABLE)
