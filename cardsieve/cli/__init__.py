@@ -26,6 +26,7 @@ COMMANDS = [
     batch.compact_log,
     batch.audit,
     batch.replay,
+    batch.trial,
     batch.retrain,
     streams.learn,
     streams.score_latest,
@@ -57,6 +58,7 @@ _OPTIONS = {
     "output": {"help": "folder to publish in"},
     "save": {"help": "write the whole result to this new Parquet folder instead of showing its start"},
     "by": {"help": "the column that must be 1 (default: %(default)s)", "choices": ["prediction", "clazz"]},
+    "vary": {"help": "what to try", "choices": batch.TRIALS},
     "seconds": {"help": "pause between two looks at the table (default: %(default)s)", "type": float},
     "batch_size": {"help": "most messages in one micro-batch", "type": int},
     "new_frauds": {"help": "labelled frauds to wait for between two fits (default: %(default)s)", "type": int},

@@ -1,17 +1,22 @@
 """The commands that do their work and end."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.jobs import alert_upkeep, application, exports, history
 from cardsieve.jobs.quarantine import audit_messages
+from cardsieve.models.experiments import balance_classes, challenge_with_boosting, tune_depth
 from cardsieve.models.registry import ModelRegistry
-from cardsieve.models.store import load_forest
+from cardsieve.models.store import load_model
 from cardsieve.plans.catalog import all_queries
 from cardsieve.sources.alert_store import AlertTable, read_alerts
 from cardsieve.sources.published import PublishedFolder
 from cardsieve.sources.topics import FolderTopic, topic_at
 from cardsieve.streaming.replay import replay_history
 
+TRIALS = {"depth": tune_depth, "weights": balance_classes, "boosting": challenge_with_boosting}
+
 
 def detect(spark: SparkSession, csv: str, work: str, save: str | None = None) -> None:
     """Run all stages, from CSV exports to the table of flagged transactions."""
@@ -47,14 +52,14 @@ def ingest(spark: SparkSession, csv: str, output: str) -> None:
 
 def score_table(spark: SparkSession, txns: str, model: str, output: str) -> None:
     """Publish the model's verdict on every stored transaction."""
-    scored = history.score_table(spark.read.parquet(txns), load_forest(spark, model), output)
+    scored = history.score_table(spark.read.parquet(txns), load_model(spark, model), output)
     print(f"scored: {scored.count()}")
 
 
 def backfill(spark: SparkSession, txns: str, model: str, alert_folder: str) -> None:
     """Upsert the alerts of stored transactions in one batch run."""
     table = AlertTable(spark, alert_folder)
-    stored = alert_upkeep.backfill_alerts(spark.read.parquet(txns), load_forest(spark, model), table)
+    stored = alert_upkeep.backfill_alerts(spark.read.parquet(txns), load_model(spark, model), table)
     print(f"stored alerts: {stored.count()}")
 
 
@@ -67,7 +72,7 @@ def upsert(spark: SparkSession, alerts: str, writes: str, output: str) -> None:
 def rescore(spark: SparkSession, alerts: str, txns: str, model: str, output: str) -> None:
     """Publish the alert table as a new model sees the stored transactions."""
     stored, table = read_alerts(spark, alerts), AlertTable(spark, output)
-    merged = alert_upkeep.rescore_alerts(stored, spark.read.parquet(txns), load_forest(spark, model), table)
+    merged = alert_upkeep.rescore_alerts(stored, spark.read.parquet(txns), load_model(spark, model), table)
     merged.groupBy("merge_result").count().show()
 
 
@@ -94,6 +99,13 @@ def retrain(spark: SparkSession, txns: str, registry: str, model: str) -> None:
     print(f"current model: {forest.model_id}")
 
 
+def trial(spark: SparkSession, vary: str, txns: str, model: str) -> None:
+    """Try another depth, class weights or boosting on stored transactions, and save the model that comes out."""
+    outcome = TRIALS[vary](spark.read.parquet(txns))
+    outcome.save(model)
+    print(json.dumps(outcome.measurements))
+
+
 def locate(spark: SparkSession, output: str) -> None:
     """Print the folder that holds the files last published in an output folder."""
     print(PublishedFolder(spark, output).latest().path)

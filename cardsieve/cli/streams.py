@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsieve.jobs.application import score_topic
 from cardsieve.jobs.reports import Dashboard
 from cardsieve.models.registry import ModelRegistry
-from cardsieve.models.store import load_forest
+from cardsieve.models.store import load_model
 from cardsieve.operators import scoring
 from cardsieve.schema import ALERT_WRITE_SCHEMA
 from cardsieve.sources.alert_store import AlertStore, AlertTable, alert_store_at
@@ -87,7 +87,7 @@ def archive(
 ) -> None:
     """Keep every message's score in a dated archive, and quarantine what can't be scored."""
     messages = topic_at(topic).subscribe(spark)
-    run_to_end(records.start_archive(messages, load_forest(spark, model), output, progress, every))
+    run_to_end(records.start_archive(messages, load_model(spark, model), output, progress, every))
 
 
 def notify(
@@ -122,9 +122,9 @@ def watch_drift(
     spark: SparkSession, topic: str, model: str, txns: str, output: str, progress: str, every: str | None = EACH_MINUTE
 ) -> None:
     """Keep a table of how far each day's scores are from those of the stored transactions."""
-    forest = load_forest(spark, model)
-    baseline = monitors.score_shares(scoring.score(spark.read.parquet(txns), forest))
-    scored = scorer.score_messages(topic_at(topic).subscribe(spark), forest)
+    saved = load_model(spark, model)
+    baseline = monitors.score_shares(scoring.score(spark.read.parquet(txns), saved))
+    scored = scorer.score_messages(topic_at(topic).subscribe(spark), saved)
     _watch(monitors.score_drift(scored, baseline), output, progress, every)
 
 
@@ -138,8 +138,8 @@ def watch_lag(
     every: str | None = AT_ONCE,
 ) -> None:
     """Like score, and record throughput, backlog and alert delay for each batch and shard."""
-    topic, forest, table = FolderTopic.at(topic_folder), load_forest(spark, model), _store(spark, alerts, progress)
-    run_to_end(lag.start_monitored_scorer(spark, topic, forest, table, output, progress, every))
+    topic, saved, table = FolderTopic.at(topic_folder), load_model(spark, model), _store(spark, alerts, progress)
+    run_to_end(lag.start_monitored_scorer(spark, topic, saved, table, output, progress, every))
 
 
 def _store(spark: SparkSession, alerts: str, progress: str) -> AlertStore:
@@ -147,7 +147,7 @@ def _store(spark: SparkSession, alerts: str, progress: str) -> AlertStore:
 
 
 def _scored(spark: SparkSession, topic: str, model: str) -> DataFrame:
-    return scorer.score_messages(topic_at(topic).subscribe(spark), load_forest(spark, model))
+    return scorer.score_messages(topic_at(topic).subscribe(spark), load_model(spark, model))
 
 
 def _watch(summary: DataFrame, output: str, progress: str, every: str | None) -> None:

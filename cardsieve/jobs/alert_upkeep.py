@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.verdicts import has_key
-from cardsieve.models.forest import Forest
 from cardsieve.operators.alerts import compact_writes, latest_alerts, merge_rescored, merge_writes, raise_alerts
-from cardsieve.operators.scoring import score
+from cardsieve.operators.scoring import Model, score
 from cardsieve.schema import ALERT_SCHEMA, ALERT_WRITE_SCHEMA
 from cardsieve.sources.alert_store import AlertTable
 from cardsieve.sources.published import PublishedFolder
@@ -20,9 +19,9 @@ _MERGED_SCHEMA = f"{ALERT_SCHEMA}, merge_result string"
 _COMPACTED_SCHEMA = f"{ALERT_SCHEMA}, batch_id bigint, write_count bigint"
 
 
-def backfill_alerts(txns: DataFrame, forest: Forest, table: AlertTable) -> DataFrame:
+def backfill_alerts(txns: DataFrame, model: Model, table: AlertTable) -> DataFrame:
     """Upsert the alerts of stored history, as the stream would have, and give the table. The highest txn_id wins."""
-    alerts = pin(raise_alerts(score(txns, forest), "txn_id"))
+    alerts = pin(raise_alerts(score(txns, model), "txn_id"))
     merged = latest_alerts(alerts.unionByName(table.read(), allowMissingColumns=True), "txn_id")
     table.replace(merged, set_aside=alerts.where(~has_key()))
     return table.read()
@@ -34,9 +33,9 @@ def upsert_alerts(stored: DataFrame, writes: DataFrame, table: AlertTable) -> Da
     return table.folder.read("rows", _MERGED_SCHEMA)
 
 
-def rescore_alerts(stored: DataFrame, txns: DataFrame, forest: Forest, table: AlertTable) -> DataFrame:
+def rescore_alerts(stored: DataFrame, txns: DataFrame, model: Model, table: AlertTable) -> DataFrame:
     """Make ``table`` the stored alerts as a new model sees them. Gives its rows and the deleted ones."""
-    merged = pin(merge_rescored(stored, score(txns.where(has_key()), forest)))
+    merged = pin(merge_rescored(stored, score(txns.where(has_key()), model)))
     is_deleted = F.col("merge_result") == "deleted"
     table.replace(merged.where(~is_deleted), deleted=merged.where(is_deleted))
     return table.folder.read("rows", _MERGED_SCHEMA).union(table.folder.read("deleted", _MERGED_SCHEMA))

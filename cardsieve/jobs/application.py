@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.jobs.exports import publish_exports, train_from_exports
 from cardsieve.jobs.reports import Dashboard, export_feed
-from cardsieve.models.store import load_forest
+from cardsieve.models.store import load_model
 from cardsieve.operators.report import feed_of, newest_first, tag_high_risk
 from cardsieve.schema import ALERT_KEY
 from cardsieve.sources.alert_store import AlertStore, AlertTable, read_alerts
@@ -22,7 +22,7 @@ def score_topic(
     spark: SparkSession, topic: Topic, model_path: str, table: AlertStore, progress: str, every: str | None = None
 ) -> Counter:
     """Load the model and score the topic into the alert table. Gives the number of ``rows`` read and ``skipped``."""
-    totals = run_to_end(start_scorer(topic.subscribe(spark), load_forest(spark, model_path), table, progress, every))
+    totals = run_to_end(start_scorer(topic.subscribe(spark), load_model(spark, model_path), table, progress, every))
     log.info("Read %d messages; %d could not be scored", totals["rows"], totals["skipped"])
     return totals
 

@@ -16,7 +16,7 @@ from cardsieve.operators.features import (
     is_scorable,
     with_feature_array,
 )
-from cardsieve.operators.scoring import score
+from cardsieve.operators.scoring import Model, score
 from cardsieve.schema import NODE_SCHEMA
 from cardsieve.sources.published import PublishedFolder, publish_table
 
@@ -32,11 +32,11 @@ def assemble_features(
     return with_feature_array(txns, features).drop(*features)
 
 
-def score_table(txns: DataFrame, forest: Forest, output: str) -> DataFrame:
+def score_table(txns: DataFrame, model: Model, output: str) -> DataFrame:
     """Publish the scorable rows with their verdicts in place of their features, and give them as read back."""
     counts = Observation()
-    scored = publish_table(score(count_skipped(txns, counts, forest.features), forest).drop(*forest.features), output)
-    log.info("Scored with model %d: %s", forest.model_id, counts.get)
+    scored = publish_table(score(count_skipped(txns, counts, model.features), model).drop(*model.features), output)
+    log.info("Read %(rows)d transactions; %(skipped)d could not be scored", counts.get)
     return scored
 
 

@@ -6,12 +6,12 @@ from functools import reduce
 from itertools import product
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.values import is_finite
 from cardsieve.functions.verdicts import count_outcomes, precision_and_recall, prediction
-from cardsieve.models.store import as_forest
+from cardsieve.models.store import as_forest, save_classifier
 from cardsieve.models.training import Classifier, OneClassError, TrainingSet, side_by_side
 from cardsieve.operators.features import is_held_out, usable_for_training
 from cardsieve.operators.ordering import with_row_number
@@ -31,6 +31,11 @@ class Trial:
     classifier: Classifier
     measurements: dict[str, float | None]
 
+    def save(self, folder: str) -> None:
+        """Save the model with its measurements, and report them."""
+        save_classifier(self.rows.sparkSession, self.classifier, folder, **self.measurements)
+        log.info("Saved the model in %s: %s", folder, self.measurements)
+
 
 def tune_depth(txns: DataFrame, depths: tuple[int, ...] = (3, 5, 8), folds: int = 3) -> Trial:
     """Cross-validate each depth, and refit the best on all rows. Ties go to the shallower forest.
@@ -101,15 +106,14 @@ def backtest(txns: DataFrame, blocks: int = 4) -> tuple[DataFrame, dict[int, flo
 
     Gives the scored rows and each block's ROC area. A block whose past holds one class gets null scores.
     """
-    ranked = with_row_number(usable_for_training(txns).where(is_finite("txn_time")), "rank", "txn_time", "txn_id")
-    total = ranked.count()
-    borders = [-(-total * block // blocks) for block in range(blocks + 1)]
+    timed = usable_for_training(txns).where(is_finite("txn_time"))
+    pasts = _pasts(timed, blocks)
 
     def test(block: int) -> DataFrame:
-        past = borders[block]
-        rows = ranked.where(F.col("rank").between(past + 1, borders[block + 1]))
+        (past, is_past), (_, is_up_to_end) = pasts[block : block + 2]
+        rows = timed.where(is_up_to_end & ~is_past)
         try:
-            scored = TrainingSet.of(ranked.where(F.col("rank") <= past)).fit_forest().score(rows)
+            scored = TrainingSet.of(timed.where(is_past)).fit_forest().score(rows)
         except OneClassError as error:
             log.warning("Block %d is not scored: %s", block, error)
             scored = rows.withColumn("fraud_probability", F.lit(None).cast("double"))
@@ -121,5 +125,21 @@ def backtest(txns: DataFrame, blocks: int = 4) -> tuple[DataFrame, dict[int, flo
     return scored, {block: areas.get(block) for block in range(1, blocks)}
 
 
+def _pasts(txns: DataFrame, blocks: int) -> list[tuple[int, Column]]:
+    """For the start of each block and the end of the last: the number of earlier rows, and a condition for them.
+
+    Only times and ids are sorted to find the borders, so the features are never shuffled.
+    """
+    ranked = with_row_number(pin(txns.select("txn_time", "txn_id")), "rank", "txn_time", "txn_id")
+    total = ranked.count()
+    sizes = [-(-total * block // blocks) for block in range(blocks + 1)]
+    earlier = {}
+    for rank, time, txn_id in ranked.where((F.col("rank") - 1).isin(sizes)).collect():
+        border = F.struct(F.lit(time).alias("txn_time"), F.lit(txn_id).cast("bigint").alias("txn_id"))
+        # The plain bound lets the scan skip later row groups. Parquet puts -0.0 below 0.0, and adding 0.0 avoids it.
+        earlier[rank - 1] = (F.col("txn_time") <= time + 0.0) & (F.struct("txn_time", "txn_id") < border)
+    return [(size, earlier.get(size, F.lit(True))) for size in sizes]
+
+
 def _split(txns: DataFrame) -> DataFrame:
     return usable_for_training(txns).withColumn("held_out", is_held_out(["txn_id"]))

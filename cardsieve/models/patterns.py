@@ -33,7 +33,9 @@ def cluster_frauds(txns: DataFrame, patterns: int = 4, restarts: int = 3) -> Pat
     vectors = frauds.withColumn("features", feature_vector())
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=patterns, seed=seed, initSteps=patterns, maxIter=300, predictionCol="cluster").fit(vectors)
+        # Spark ML's block solver fails if there are fewer different rows than patterns.
+        k_means = KMeans(k=patterns, seed=seed, initSteps=patterns, maxIter=300, solver="row", predictionCol="cluster")
+        return k_means.fit(vectors)
 
     if frauds.isEmpty():
         assigned = frauds.withColumn("cluster", F.lit(0))

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.models.forest import Forest, all_forests, current_forest, nodes_of
-from cardsieve.schema import FEATURES, TABLE_SCHEMAS
+from cardsieve.schema import FEATURES
 from cardsieve.sources.files import Files
-from cardsieve.sources.tables import load_table, small_table, table_path
+from cardsieve.sources.tables import load_table, table_path
 
 
 @dataclass(frozen=True)
@@ -20,7 +20,8 @@ class ModelRegistry:
     data_dir: str
 
     def next_model_id(self) -> int:
-        return (self._models().agg(F.max("model_id")).first()[0] or 0) + 1
+        newest = self._models().agg(F.max("model_id")).first()[0] if self._has("forest_models") else None
+        return (newest or 0) + 1
 
     def takeovers(self, first_micros: int, last_micros: int) -> list[tuple[int, int]]:
         """(saved_at in microseconds, model_id) of the models in charge at some moment of a period, oldest first."""
@@ -50,7 +51,8 @@ class ModelRegistry:
         """
         if list(forest.features) != FEATURES:
             raise ValueError("Only forests on v1..v28 can be registered")
-        stored = all_forests(self._nodes().where(F.col("model_id") >= forest.model_id))
+        not_older = F.col("model_id") >= forest.model_id
+        stored = all_forests(self._nodes().where(not_older)) if self._has("forest_nodes") else []
         if forest.model_id < self.next_model_id() or stored not in ([], [forest]):
             raise ValueError(f"Model {forest.model_id} is not newer than the registered ones")
         if not stored:
@@ -67,13 +69,11 @@ class ModelRegistry:
         rows.write.parquet(table_path(self.data_dir, name), mode="append")
 
     def _models(self) -> DataFrame:
-        return self._table("forest_models")
+        return load_table(self.spark, self.data_dir, "forest_models")
 
     def _nodes(self) -> DataFrame:
-        return self._table("forest_nodes")
+        return load_table(self.spark, self.data_dir, "forest_nodes")
 
-    def _table(self, name: str) -> DataFrame:
-        """Before its first model, a registry has no tables yet."""
-        if Files(self.spark, self.data_dir).exists(table_path(self.data_dir, name)):
-            return load_table(self.spark, self.data_dir, name)
-        return small_table(self.spark, [], TABLE_SCHEMAS[name])
+    def _has(self, name: str) -> bool:
+        """The tables come with the first model. Only adding one may find them missing; for scoring that is an error."""
+        return Files(self.spark, self.data_dir).exists(table_path(self.data_dir, name))

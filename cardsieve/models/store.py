@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.models.forest import Forest, current_forest
 from cardsieve.models.training import Classifier
-from cardsieve.operators.scoring import score
+from cardsieve.operators.scoring import Model, score
 from cardsieve.schema import FEATURES, NODE_SCHEMA, TXN_COLUMNS, WIRE_FIELDS
 from cardsieve.sources.files import Files
 from cardsieve.sources.published import PublishedFolder
@@ -66,6 +66,12 @@ def load_forest(spark: SparkSession, path: str) -> Forest:
     return current_forest(spark.read.schema(NODE_SCHEMA).parquet(path))
 
 
+def load_model(spark: SparkSession, path: str) -> Model:
+    """Whatever model is at the path, ready for scoring. A forest comes as nodes, which score faster."""
+    is_boosted = PublishedFolder(spark, path).exists() and describe_model(spark, path)["kind"] == "boosted"
+    return load_classifier(spark, path) if is_boosted else load_forest(spark, path)
+
+
 def describe_model(spark: SparkSession, folder: str) -> dict:
     """The ``kind``, ``features`` and ``measurements`` of the saved model."""
     return _description_at(spark, PublishedFolder(spark, folder).latest().path)

@@ -49,13 +49,23 @@ class Classifier:
 
     def score(self, txns: DataFrame, name: str = "fraud_probability") -> DataFrame:
         """The scorable rows with their fraud probability."""
-        vectors = txns.where(is_scorable(self.features)).withColumn("_vector", feature_vector(self.features))
-        return self.model.transform(vectors).select(*txns.columns, class_probability("_probability").alias(name))
+        return self._with_probability(txns.where(is_scorable(self.features)), feature_vector(self.features), name)
+
+    def score_or_null(self, txns: DataFrame, name: str = "fraud_probability") -> DataFrame:
+        """Like ``score``, but rows that can't be scored stay, with a null."""
+        scorable = is_scorable(self.features)
+        placeholder = array_to_vector(F.array_repeat(F.lit(0.0), len(self.features)))
+        vector = F.when(scorable, feature_vector(self.features)).otherwise(placeholder)
+        return self._with_probability(txns, vector, name).withColumn(name, F.when(scorable, F.col(name)))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share in the impurity that the trees' splits removed during the fit."""
         return dict(zip(self.features, self.model.featureImportances.toArray().tolist()))
 
+    def _with_probability(self, txns: DataFrame, vector: Column, name: str) -> DataFrame:
+        scored = self.model.transform(txns.withColumn("_vector", vector))
+        return scored.select(*txns.columns, class_probability("_probability").alias(name))
+
 
 @dataclass(frozen=True)
 class TrainingSet:

@@ -170,11 +170,17 @@ def best_savings(scored: DataFrame, review_costs: Sequence[float] = REVIEW_COSTS
         F.col("caught_so_far").alias("caught"),
         F.col("money_so_far").alias("caught_amount"),
     )
-    return (
+    costs = [float(cost) for cost in review_costs]
+    paying = (
         with_running_totals(levels, list(totals), [F.desc("fraud_probability")])
-        .withColumn("review_cost", F.explode(F.lit([float(cost) for cost in review_costs])))
+        .withColumn("review_cost", F.explode(F.lit(costs)))
+        .where(choice["net_saving"] > 0)
         .groupBy("review_cost")
-        .agg(F.max(F.when(choice["net_saving"] > 0, choice)).alias("best"))
+        .agg(F.max(choice).alias("best"))
+    )
+    return (
+        small_table(scored.sparkSession, zip(costs), "review_cost double")
+        .join(paying, "review_cost", "left")
         .select("review_cost", "best.*")
         .fillna(0, ["net_saving", "reviewed", "caught", "caught_amount"])
     )

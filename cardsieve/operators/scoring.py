@@ -1,28 +1,34 @@
-"""Scoring transactions with saved forests. Every step is row by row, so tables and streams share this code."""
+"""Scoring transactions with saved models. Every step is row by row, so tables and streams share this code."""
 
 from collections.abc import Sequence
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.verdicts import prediction
 from cardsieve.models import voting
 from cardsieve.models.forest import Forest
+from cardsieve.models.training import Classifier
 from cardsieve.operators.features import is_scorable
 from cardsieve.operators.projection import with_costly_columns
 
+# A forest as nodes, or any ensemble that only Spark ML can evaluate, such as boosted trees.
+Model = Forest | Classifier
 
-def score(txns: DataFrame, forest: Forest) -> DataFrame:
-    """The scorable rows with ``fraud_votes``, ``fraud_probability`` and ``prediction``."""
-    voted = with_costly_columns(txns.where(is_scorable(forest.features)), fraud_votes=voting.votes(forest))
-    return _with_verdict(voted, forest)
 
+def score(txns: DataFrame, model: Model) -> DataFrame:
+    """The scorable rows with ``fraud_probability`` and ``prediction``, and from a ``Forest`` also ``fraud_votes``."""
+    if isinstance(model, Classifier):
+        return _with_prediction(model.score(txns))
+    return _with_votes(txns.where(is_scorable(model.features)), voting.votes(model), len(model.trees))
 
-def score_or_null(txns: DataFrame, forest: Forest) -> DataFrame:
+
+def score_or_null(txns: DataFrame, model: Model) -> DataFrame:
     """Like ``score``, but rows that can't be scored stay, with nulls."""
-    votes = F.when(is_scorable(forest.features), voting.votes(forest))
-    return _with_verdict(with_costly_columns(txns, fraud_votes=votes), forest)
+    if isinstance(model, Classifier):
+        return _with_prediction(model.score_or_null(txns))
+    return _with_votes(txns, F.when(is_scorable(model.features), voting.votes(model)), len(model.trees))
 
 
 def with_probabilities(txns: DataFrame, forests: Sequence[Forest]) -> DataFrame:
@@ -43,6 +49,10 @@ def with_leaves(txns: DataFrame, forest: Forest) -> DataFrame:
     return with_costly_columns(txns, leaves=voting.reached_leaves(forest))
 
 
-def _with_verdict(voted: DataFrame, forest: Forest) -> DataFrame:
-    scored = voted.withColumn("fraud_probability", F.col("fraud_votes") / len(forest.trees))
+def _with_votes(txns: DataFrame, votes: Column, trees: int) -> DataFrame:
+    voted = with_costly_columns(txns, fraud_votes=votes)
+    return _with_prediction(voted.withColumn("fraud_probability", F.col("fraud_votes") / trees))
+
+
+def _with_prediction(scored: DataFrame) -> DataFrame:
     return scored.withColumn("prediction", prediction())

@@ -10,7 +10,6 @@ from cardsieve.models.logistic import fit_logistic
 from cardsieve.models.patterns import cluster_frauds
 from cardsieve.models.rule_tree import grow_tree
 from cardsieve.models.registry import ModelRegistry
-from cardsieve.models.store import save_classifier
 from cardsieve.operators.features import is_held_out
 from cardsieve.plans import inputs
 from cardsieve.schema import MESSAGE_POSITION
@@ -84,7 +83,5 @@ def message_novelty_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _keep(spark: SparkSession, trial: experiments.Trial) -> DataFrame:
-    folder = result_folder(spark, "model")
-    save_classifier(spark, trial.classifier, folder, **trial.measurements)
-    log.info("Saved the model in %s: %s", folder, trial.measurements)
+    trial.save(result_folder(spark, "model"))
     return trial.rows

@@ -86,8 +86,10 @@ class FolderTopic:
 
     @classmethod
     def for_replay(cls, rows: DataFrame, path: str, batches: int) -> "FolderTopic":
-        """A topic that plays these rows in at least so many micro-batches, if there are enough of them."""
-        return cls.with_batch_size(rows.sparkSession, path, max(1, math.ceil(rows.count() / batches)))
+        """A topic that plays these rows in about so many micro-batches, or in more if these would be too large."""
+        spark = rows.sparkSession
+        largest = BATCH_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism
+        return cls.with_batch_size(spark, path, min(math.ceil(rows.count() / batches) or 1, largest))
 
     def publish(self, messages: DataFrame) -> None:
         """Append the payloads, in the order of ``messages``. Each writing task opens a shard of its own."""

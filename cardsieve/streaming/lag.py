@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.functions.verdicts import has_key, is_alert
-from cardsieve.models.forest import Forest
 from cardsieve.operators.alerts import raise_alerts
 from cardsieve.operators.messages import decode_messages
-from cardsieve.operators.scoring import score_or_null
+from cardsieve.operators.scoring import Model, score_or_null
 from cardsieve.schema import ALERT_COLUMNS, ARRIVAL, MESSAGE_SCHEMA
 from cardsieve.sources.alert_store import AlertStore
 from cardsieve.sources.published import PublishedFolder
@@ -34,7 +33,7 @@ _SCHEMA = (
 def start_monitored_scorer(
     spark: SparkSession,
     topic: FolderTopic,
-    forest: Forest,
+    model: Model,
     table: AlertStore,
     output: str,
     progress: str,
@@ -86,7 +85,7 @@ def start_monitored_scorer(
         )
         readings.add_batch(batch_id, readings=reading)
 
-    scored = score_or_null(decode_messages(topic.subscribe(spark)), forest)
+    scored = score_or_null(decode_messages(topic.subscribe(spark)), model)
     return start_batches(scored.select(*ARRIVAL, *ALERT_COLUMNS), measure, progress, every)
 
 

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.functions.values import utc_date
-from cardsieve.models.forest import Forest
 from cardsieve.operators.alerts import raise_alerts
 from cardsieve.operators.keys import salt
 from cardsieve.operators.messages import decode_messages
-from cardsieve.operators.scoring import score_or_null
+from cardsieve.operators.scoring import Model, score_or_null
 from cardsieve.schema import ALERT_SCHEMA, MESSAGE_POSITION, MESSAGE_SCHEMA, TXN_COLUMNS, TXN_SCHEMA
 from cardsieve.streaming.running import start
 
@@ -25,14 +24,14 @@ def start_parquet(
 
 
 def start_archive(
-    messages: DataFrame, forest: Forest, output: str, progress: str, every: str | None = None
+    messages: DataFrame, model: Model, output: str, progress: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep every message: scored ones in ``area=archive``, the others with their bytes in ``area=quarantine``.
 
     Both areas have a folder per ``sent_date``. As parts of one sink they share one pass and one commit.
     """
     unscored = F.col("fraud_probability").isNull()
-    records = score_or_null(decode_messages(messages), forest).select(
+    records = score_or_null(decode_messages(messages), model).select(
         *MESSAGE_POSITION,
         "sent_at",
         F.when(unscored, F.col("payload")).alias("payload"),

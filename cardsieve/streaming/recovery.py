@@ -3,7 +3,7 @@
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from cardsieve.models.forest import Forest
+from cardsieve.operators.scoring import Model
 from cardsieve.sources.alert_store import AlertTable
 from cardsieve.sources.scratch import scratch_folder
 from cardsieve.sources.topics import FolderTopic
@@ -28,7 +28,7 @@ class CrashingAlertTable(AlertTable):
             raise InterruptedError(f"Planned stop after writing batch {batch_id}")
 
 
-def restart_drill(messages: DataFrame, forest: Forest, table: AlertTable) -> None:
+def restart_drill(messages: DataFrame, model: Model, table: AlertTable) -> None:
     """Score stored messages into ``table`` in about four batches, with a crash and a restart in between.
 
     The scorer is stopped when its second batch is written but not confirmed, and the third waits unread. The rest
@@ -43,9 +43,9 @@ def restart_drill(messages: DataFrame, forest: Forest, table: AlertTable) -> Non
             topic.deliver(spark, files[:early])
             crashing = CrashingAlertTable(spark, table.folder.root, last_batch=int(early > topic.files_per_batch))
             try:
-                run_to_end(start_scorer(topic.subscribe(spark), forest, crashing, progress))
+                run_to_end(start_scorer(topic.subscribe(spark), model, crashing, progress))
             except StreamingQueryException:
                 if not crashing.crashed:
                     raise
             topic.deliver(spark, files[early:])
-        run_to_end(start_scorer(topic.subscribe(spark), forest, table, progress))
+        run_to_end(start_scorer(topic.subscribe(spark), model, table, progress))

@@ -4,8 +4,6 @@ A message is judged by the model that was the newest when it was sent. So its sc
 at once, late, or again in a replay.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,8 +18,6 @@ from cardsieve.schema import MESSAGE_POSITION
 from cardsieve.sources.published import PublishedFolder
 from cardsieve.streaming.running import start
 
-log = logging.getLogger(__name__)
-
 _SCHEMA = "shard_id bigint, msg_offset bigint, model_id bigint, fraud_probability double, prediction double"
 
 
@@ -29,7 +25,6 @@ def start_rollover(
     messages: DataFrame, registry: ModelRegistry, output: str, progress: str, every: str | None = None
 ) -> StreamingQuery:
     """Store each scorable message's score with its ``model_id``. Every micro-batch looks at the registry anew."""
-    log.info("Starting with models up to %d", registry.current().model_id)
     folder = PublishedFolder(messages.sparkSession, output)
     folder.claim(progress)
 

@@ -7,13 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardsieve.models.forest import Forest
 from cardsieve.models.registry import ModelRegistry
 from cardsieve.operators.alerts import PREVIEW_ROWS, raise_alerts
 from cardsieve.operators.features import count_skipped
 from cardsieve.operators.keys import greatest_per_key
 from cardsieve.operators.messages import decode_messages
-from cardsieve.operators.scoring import score
+from cardsieve.operators.scoring import Model, score
 from cardsieve.schema import ALERT_COLUMNS, ALERT_KEY, ALERT_SCHEMA, ARRIVAL, MESSAGE_POSITION, TXN_COLUMNS
 from cardsieve.sources.alert_store import AlertStore, AlertTable
 from cardsieve.sources.scratch import cached
@@ -22,17 +21,17 @@ from cardsieve.streaming.running import start, start_batches
 log = logging.getLogger(__name__)
 
 
-def score_messages(messages: DataFrame, forest: Forest) -> DataFrame:
+def score_messages(messages: DataFrame, model: Model) -> DataFrame:
     """The decoded, scored messages. Those that can't be scored are dropped and counted in the stream's progress."""
-    return score(count_skipped(decode_messages(messages), "messages", forest.features), forest)
+    return score(count_skipped(decode_messages(messages), "messages", model.features), model)
 
 
 def start_scorer(
-    messages: DataFrame, forest: Forest, table: AlertStore, progress: str, every: str | None = None
+    messages: DataFrame, model: Model, table: AlertStore, progress: str, every: str | None = None
 ) -> StreamingQuery:
     """Upsert the alerts of a message stream. The last one sent holds a key, however late it arrives."""
     table.claim(progress)
-    alerts = raise_alerts(score_messages(messages, forest), *ARRIVAL)
+    alerts = raise_alerts(score_messages(messages, model), *ARRIVAL)
     return start_batches(alerts, partial(store_alerts, table=table), progress, every)
 
 

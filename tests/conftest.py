@@ -17,6 +17,9 @@ def spark(tmp_path_factory):
             # A failed task gets a second attempt, as on a cluster.
             "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
+            # Thousands of queries in one session would fill the JVM with their compiled code and their plans.
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.shuffle.partitions": "8",
             # Small inputs must stay spread over several partitions, or the tests would miss errors at their borders.
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -81,6 +81,7 @@ def test_replayed_history_is_read_in_bounded_batches(spark, run, tmp_path):
         ("rescore --alerts {alerts} --txns {txns} --model {model} --output {tmp}", "deleted"),
         ("compact-log --writes {writes} --output {tmp}", "keys: "),
         ("audit --topic-folder {topic} --output {tmp}", "malformed"),
+        ("trial --vary weights --txns {txns} --model {tmp}", "fraud_recall"),
         ("retrain --txns {txns} --registry {tmp}/registry --model {tmp}", "current model: 1"),
     ],
     ids=lambda text: text.split()[0],

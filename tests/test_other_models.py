@@ -108,7 +108,7 @@ def test_novelty_is_the_mahalanobis_distance(spark, filled_dir):
     honest = sql_frame(filled_dir, f"FROM card_txns WHERE clazz = 0 AND {FINITE}")[FEATURES]
     live = sql_frame(filled_dir, f"FROM {DECODED} WHERE {FINITE} ORDER BY shard_id, msg_offset")
     offsets = ((live[FEATURES] - honest.mean()) / honest.std()).values
-    expected = np.sqrt((offsets * np.linalg.solve(np.corrcoef(honest.T), offsets.T).T).sum(axis=1))
+    expected = np.sqrt((offsets @ np.linalg.inv(np.corrcoef(honest.T)) * offsets).sum(axis=1))
     rated = as_frame(modelling.message_novelty_scores(spark, filled_dir), "shard_id", "msg_offset")
     assert rated.drop(columns="novelty").equals(live[["shard_id", "msg_offset", "clazz"]])
     np.testing.assert_allclose(rated.novelty, expected, rtol=1e-8)

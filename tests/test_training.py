@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -16,15 +17,15 @@ from cardsieve.jobs.history import retrain_forest
 from cardsieve.models import experiments, forest
 from cardsieve.models.forest import Node
 from cardsieve.models.registry import ModelRegistry
-from cardsieve.models.store import as_forest, describe_model, load_classifier, load_forest, save_classifier
+from cardsieve.models.store import as_forest, describe_model, load_classifier, load_forest, load_model, save_classifier
 from cardsieve.models.training import OneClassError, TrainingSet
 from cardsieve.operators.features import choose_features, is_held_out
-from cardsieve.operators.scoring import score
+from cardsieve.operators.scoring import score, score_or_null
 from cardsieve.plans import exports, features, inputs, modelling, steps
 from cardsieve.plans.inputs_sql import LABELLED, PARSED_LINES, SCORABLE
 from cardsieve.schema import FEATURES, TXN_COLUMNS, WIRE_FIELDS
 from tests.comparing import as_frame, pairwise_auc, sql_frame
-from tests.made_up import HEADER, INF, NAN, add_file, csv_line, forest_of, frame, step_nodes, txn, walk
+from tests.made_up import HEADER, INF, NAN, add_file, csv_line, forest_of, frame, odd_tables, step_nodes, txn, walk
 
 USABLE = f"FROM {LABELLED} WHERE {SCORABLE} ORDER BY txn_id"
 
@@ -161,6 +162,11 @@ def test_a_registered_forest_becomes_the_current_one(spark, tmp_path):
         registry.register(forest_of(step_nodes(3)))
 
 
+def test_a_missing_registry_does_not_pass_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(AnalysisException):
+        ModelRegistry(spark, f"{tmp_path}/mistyped").forests()
+
+
 def test_a_registration_that_broke_off_can_be_repeated(spark, tmp_path):
     add_file(tmp_path, "forest_nodes", step_nodes(1))
     registry = ModelRegistry(spark, str(tmp_path))
@@ -203,9 +209,23 @@ def test_a_deep_forest_cut_short_is_the_shallow_forest(spark, sample_dir):
         assert rules(deep.cut_at(depth, model_id=1)) == rules(as_forest(spark, training.fit_forest(depth)))
 
 
-def test_depth_tuning(spark, filled_dir):
-    results = as_frame(modelling.forest_depth_tuning(spark, filled_dir), "max_depth", "fold_no")
-    usable = sql_frame(filled_dir, USABLE)
+@pytest.fixture
+def odd_dir_in_three_folds(tmp_path):
+    """The ids of the awkward transactions all fall in one fold, so here they are numbered through."""
+    add_file(tmp_path, "card_txns", [(txn_id // 3, *values) for txn_id, *values in odd_tables()["card_txns"]])
+    return str(tmp_path)
+
+
+def test_depth_tuning_refuses_ids_that_all_fall_in_one_fold(spark, odd_dir):
+    with pytest.raises(OneClassError):
+        modelling.forest_depth_tuning(spark, odd_dir)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir_in_three_folds"])
+def test_depth_tuning(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    results = as_frame(modelling.forest_depth_tuning(spark, folder), "max_depth", "fold_no")
+    usable = sql_frame(folder, USABLE)
     folds = usable.groupby(usable.txn_id % 3).clazz.agg(["count", "sum"]).reset_index().values.tolist()
     expected = [[depth, *fold] for depth in (3, 5, 8) for fold in folds]
     assert results[["max_depth", "fold_no", "test_txns", "test_frauds"]].values.tolist() == expected
@@ -259,6 +279,10 @@ def test_boosted_trees_can_be_saved_and_loaded(spark, tmp_path):
     with pytest.raises(ValueError, match="not a forest"):
         load_forest(spark, str(tmp_path))
 
+    fresh = frame(spark, "card_txns", [(at, *txn(v1=value)) for at, value in enumerate([-INF, 1.0, None, NAN])])
+    for apply, verdicts in [(score, [0, 1]), (score_or_null, [0, 1, None, None])]:
+        assert [row.prediction for row in sorted(apply(fresh, load_model(spark, str(tmp_path))).collect())] == verdicts
+
 
 def test_the_backtest_scores_each_quarter_from_its_past(spark, filled_dir):
     rows = as_frame(modelling.forest_time_backtest(spark, filled_dir), "txn_id")
