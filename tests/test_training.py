@@ -24,8 +24,9 @@ from cardsieve.operators.scoring import score, score_or_null
 from cardsieve.plans import exports, features, inputs, modelling, steps
 from cardsieve.plans.inputs_sql import LABELLED, PARSED_LINES, SCORABLE
 from cardsieve.schema import FEATURES, TXN_COLUMNS, WIRE_FIELDS
+from tests import made_up
 from tests.comparing import as_frame, pairwise_auc, sql_frame
-from tests.made_up import HEADER, INF, NAN, add_file, csv_line, forest_of, frame, odd_tables, step_nodes, txn, walk
+from tests.made_up import HEADER, INF, NAN, add_file, csv_line, forest_of, frame, step_nodes, txn, walk
 
 USABLE = f"FROM {LABELLED} WHERE {SCORABLE} ORDER BY txn_id"
 
@@ -212,8 +213,9 @@ def test_a_deep_forest_cut_short_is_the_shallow_forest(spark, sample_dir):
 @pytest.fixture
 def odd_dir_in_three_folds(tmp_path):
     """The ids of the awkward transactions all fall in one fold, so here they are numbered through."""
-    add_file(tmp_path, "card_txns", [(txn_id // 3, *values) for txn_id, *values in odd_tables()["card_txns"]])
-    return str(tmp_path)
+    tables = made_up.odd_tables()
+    tables["card_txns"] = [(txn_id // 3, *values) for txn_id, *values in tables["card_txns"]]
+    return made_up.write_tables(tmp_path, tables)
 
 
 def test_depth_tuning_refuses_ids_that_all_fall_in_one_fold(spark, odd_dir):
