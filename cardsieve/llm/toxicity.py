@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from cardsieve.llm.frames import Store, text_or_empty, workspace
 from cardsieve.llm.ngrams import ngram_hashes, tallies, text_groups
 
-ORDERS = (3, 4, 5)
+ORDERS = (3, 4, 5, 6, 7)
 FEATURE_BITS = 22
 THRESHOLD = 0.5
 _EXAMPLES_PER_TASK = 20_000
@@ -42,7 +42,7 @@ def train_toxicity_model(
     labels: DataFrame,
     max_examples: int = 500_000,
     max_features: int = 2**14,
-    min_chi_squared: float = 20.0,
+    min_evidence: float = 15.0,
     smoothing: float = 1.0,
     penalty: float = 1.0,
     id_column: str = "doc_id",
@@ -51,7 +51,7 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Fit on the whole texts of at most ``max_examples`` labelled ids, chosen by hash. That bounds their broadcast.
 
-    The model keeps the ``max_features`` n-grams that depend most on the label, if they reach ``min_chi_squared``.
+    Of the n-grams whose G-test against the label reaches ``min_evidence``, the model keeps the best ``max_features``.
     ``smoothing`` is added to the naive Bayes counts, and ``penalty`` weighs the squared coefficients against the
     summed loss. Labels other than 0 and 1, and null ids, are ignored. An id with both labels is toxic, and repeated
     documents count each time. Without both classes or any telling n-gram, every text gets the smoothed share of toxic
@@ -65,7 +65,7 @@ def train_toxicity_model(
         sizes = dict(examples.groupBy("label").count().collect())
         clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
         if clean and toxic:
-            telling = _telling_ngrams(examples, clean, toxic, max_features, min_chi_squared).sort_by("gram")
+            telling = _telling_ngrams(examples, clean, toxic, max_features, min_evidence).sort_by("gram")
             if len(telling):
                 features, in_clean, in_toxic = (column.to_numpy() for column in telling.columns)
                 toxic_shares = (in_toxic + smoothing) / (toxic + 2 * smoothing)
@@ -108,7 +108,7 @@ def _sample(verdicts: DataFrame, size: int, store: Store) -> DataFrame:
     return store(verdicts.where(draw < (2 * size + 100) / total).orderBy(draw, "id").limit(size))
 
 
-def _telling_ngrams(examples: DataFrame, clean: int, toxic: int, limit: int, min_chi_squared: float) -> pa.Table:
+def _telling_ngrams(examples: DataFrame, clean: int, toxic: int, limit: int, min_evidence: float) -> pa.Table:
     """The chosen features, each with the numbers of clean and of toxic examples that have it."""
 
     def count_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,9 +122,12 @@ def _telling_ngrams(examples: DataFrame, clean: int, toxic: int, limit: int, min
         F.sum(F.col("n") * (1 - F.col("label"))).alias("clean"), F.sum(F.col("n") * F.col("label")).alias("toxic")
     )
     share = (F.col("clean") + F.col("toxic")) / (clean + toxic)
-    gap = F.col("toxic") / toxic - F.col("clean") / clean
-    chi_squared = F.try_divide(gap * gap, share * (1 - share) * (1 / clean + 1 / toxic))
-    return counts.where(chi_squared >= min_chi_squared).orderBy(chi_squared.desc(), "gram").limit(limit).toArrow()
+    evidence = F.lit(0.0)
+    for having, size in ((F.col("clean"), clean), (F.col("toxic"), toxic)):
+        for seen, expected in ((having, size * share), (size - having, size * (1 - share))):
+            evidence += F.coalesce(2 * seen * F.log(F.try_divide(seen, expected)), F.lit(0.0))
+    telling = counts.withColumn("evidence", evidence).where(F.col("evidence") >= min_evidence)
+    return telling.orderBy(F.desc("evidence"), "gram").limit(limit).drop("evidence").toArrow()
 
 
 def _scaled_vectors(examples: DataFrame, features: np.ndarray, ratios: np.ndarray) -> DataFrame:
