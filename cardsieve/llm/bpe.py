@@ -14,6 +14,7 @@ import base64
 import functools
 import heapq
 import itertools
+import json
 import uuid
 import zlib
 from collections import defaultdict
@@ -75,7 +76,7 @@ def encode_texts(
     There are no special tokens. Null and empty texts have no ids. Rows are never matched by id, so null ids and
     repeated rows come out as they went in. No rows give no rows. A kept column ``token_ids`` is replaced.
     """
-    spark = docs.sparkSession
+    spark, pattern = docs.sparkSession, vocabulary.pattern
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranks = spark.sparkContext.broadcast(dict(vocabulary.ranks))
     texts = docs.select(F.struct(*keep).alias("row"), text_or_empty(text_column).alias("text"))
@@ -85,7 +86,10 @@ def encode_texts(
     def with_row(columns: str) -> StructType:
         return StructType.fromDDL(columns).add("row", row_type)
 
-    split = functools.partial(_split_blocks, pattern=vocabulary.pattern, buckets=buckets, block_bytes=block_bytes)
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, block in enumerate(_blocks(batches, block_bytes)):
+            yield _split_block(block, TaskContext.get().partitionId() << 32 | number, pattern, buckets)
+
     blocks = _bucketed_by_block(texts.mapInArrow(split, with_row(_BLOCK_COLUMNS)), buckets)
     words = blocks.where("bucket IS NOT NULL").drop("row", "positions").repartitionById(buckets, "bucket")
     ids = words.mapInArrow(lambda batches: _merge_words(batches, ranks.value), "block long, slots binary, ids binary")
@@ -97,21 +101,19 @@ def encode_texts(
 
 def decoded_bytes(token_ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that the ids stand for; null if the list is null or holds a null or unknown id."""
-    known, token_bytes = pa.array(vocabulary.ranks.values(), pa.int32()), pa.array(vocabulary.ranks.keys(), pa.binary())
+    return joined_bytes(token_ids, {rank: token for token, rank in vocabulary.ranks.items()})
+
+
+def joined_bytes(token_ids: Column, table: Mapping[int, bytes]) -> Column:
+    """Join each id with its bytes, which are never empty, and string them together. Runs in the JVM."""
+    entries = [base64.b64encode(table[at]).decode() if at in table else None for at in range(max(table) + 1)]
+    by_id = F.from_json(F.lit(json.dumps(entries)), "array<binary>").cast("array<string>")
 
-    @F.arrow_udf("binary")
-    def decode(lists: pa.Array) -> pa.Array:
-        lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-        borders = [0, *(np.flatnonzero(np.diff(lengths.cumsum() >> 20)) + 1), len(lists)]
-        decoded = []
-        for start, end in itertools.pairwise(borders):
-            part = lists[start:end]
-            pieces = token_bytes.take(pc.index_in(part.flatten(), known))
-            offsets = pa.array(np.append(0, lengths[start:end].cumsum()), pa.int32())
-            decoded.append(pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=part.is_null()), b""))
-        return pa.concat_arrays(decoded)
+    def if_all_known(pieces: Column) -> Column:
+        return F.when(F.array_contains(pieces, "").isNotNull(), F.array_join(pieces, ""))
 
-    return decode(token_ids)
+    matches = F.transform(token_ids, lambda token_id: F.get(by_id, token_id))
+    return F.transform(F.array(matches), if_all_known)[0].cast("binary")
 
 
 def merge_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -136,35 +138,35 @@ def merge_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
 
 
-def _split_blocks(
-    batches: Iterable[pa.RecordBatch], pattern: str, buckets: int, block_bytes: int
-) -> Iterator[pa.RecordBatch]:
-    """Per block, a row of ``positions`` for each document, and a row of ``slots`` and ``words`` for each bucket."""
-    find_words = regex.compile(pattern).findall
-    for number, texts in enumerate(_blocks(batches, block_bytes)):
-        seen = defaultdict(itertools.count().__next__)
-        documents = [np.fromiter(map(seen.__getitem__, find_words(text.as_py())), np.int32) for text in texts["text"]]
-        # Frequent words get the small slots, which pack into one byte.
-        by_frequency = np.argsort(-np.bincount(np.concatenate(documents)), kind="stable")
-        slot_of = np.argsort(by_frequency)
-        words = np.array([word.encode() for word in seen], object)[by_frequency]
-
-        homes = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % buckets
-        by_home = np.argsort(homes, kind="stable")
-        used, firsts = np.unique(homes[by_home], return_index=True)
-        bundles = np.split(by_home, firsts)[1:]
-        bundled_words = [zstandard.compress(_SEPARATOR.join(words[slots])) for slots in bundles]
-
-        no_documents, no_bundles = [None] * len(documents), [None] * len(bundles)
-        columns = {
-            "block": np.full(len(documents) + len(bundles), TaskContext.get().partitionId() << 32 | number),
+def _split_block(texts: pa.Table, block: int, pattern: str, buckets: int) -> pa.RecordBatch:
+    """A row of ``positions`` for each document, and a row of ``slots`` and ``words`` for each bucket."""
+    find_words, seen = regex.compile(pattern).findall, defaultdict(itertools.count().__next__)
+    documents = [np.fromiter(map(seen.__getitem__, find_words(text.as_py())), np.int32) for text in texts["text"]]
+    uses = np.zeros(len(seen), np.int64)
+    for document in documents:
+        np.add.at(uses, document, 1)
+    # Frequent words get the small slots, which pack into one byte.
+    by_frequency = np.argsort(-uses, kind="stable")
+    slot_of = np.argsort(by_frequency)
+    words = np.array([word.encode() for word in seen], object)[by_frequency]
+
+    homes = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % buckets
+    by_home = np.argsort(homes, kind="stable")
+    used, firsts = np.unique(homes[by_home], return_index=True)
+    bundles = np.split(by_home, firsts)[1:]
+    bundled_words = [zstandard.compress(_SEPARATOR.join(words[slots])) for slots in bundles]
+
+    no_documents, no_bundles = [None] * len(documents), [None] * len(bundles)
+    return pa.record_batch(
+        {
+            "block": np.full(len(documents) + len(bundles), block),
             "positions": pa.array([pack(slot_of[document]) for document in documents] + no_bundles, pa.binary()),
             "bucket": pa.array(no_documents + used.tolist(), pa.int32()),
             "slots": pa.array(no_documents + [pack(np.diff(slots, prepend=0)) for slots in bundles], pa.binary()),
             "words": pa.array(no_documents + bundled_words, pa.binary()),
             "row": pa.concat_arrays([*texts["row"].chunks, pa.nulls(len(bundles), texts["row"].type)]),
         }
-        yield pa.record_batch(columns)
+    )
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Table]:
@@ -216,5 +218,9 @@ def _reassemble(documents: pa.Table, bundles: pa.Table) -> pa.Table:
         tokens.append(numbers[len(slots[-1]) :])
     words = pa.ListArray.from_arrays(np.append(0, np.concatenate(lengths).cumsum()), np.concatenate(tokens))
     by_slot = words.take(np.argsort(np.concatenate(slots)))
-    ids = [by_slot.take(unpack(positions.as_py())).flatten().to_numpy() for positions in documents["positions"]]
-    return pa.table({"ids": pa.array(ids, pa.list_(pa.int32())), "row": documents["row"]})
+    ids, offsets = bytearray(), [0]
+    for positions in documents["positions"]:
+        own = by_slot.take(unpack(positions.as_py())).flatten().to_numpy()
+        ids += own.tobytes()
+        offsets.append(offsets[-1] + len(own))
+    return pa.table({"ids": pa.ListArray.from_arrays(offsets, np.frombuffer(ids, np.int32)), "row": documents["row"]})

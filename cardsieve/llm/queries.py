@@ -4,14 +4,12 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 (page_id, url, html) and ``embeddings`` (vec_id, embedding) as ``<name>.parquet``.
 """
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.llm.bpe import Vocabulary, decoded_bytes, encode_texts, load_vocabulary
+from cardsieve.llm.bpe import Vocabulary, decoded_bytes, encode_texts, joined_bytes, load_vocabulary
 from cardsieve.llm.frames import text_or_empty
 from cardsieve.llm.html_extraction import extract_main_text
 from cardsieve.llm.language_id import identify_languages, train_language_filters
@@ -135,15 +133,11 @@ def mixture_levels() -> list[Level]:
 
 def with_digests(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``n_tokens`` and the SHA-256 of the ids, as little-endian 32-bit integers, and of the decoded bytes."""
-
-    @F.arrow_udf("string")
-    def ids_sha256(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
-
+    id_bytes = {rank: rank.to_bytes(4, "little") for rank in vocabulary.ranks.values()}
     return encoded.withColumns(
         {
             "n_tokens": F.size("token_ids").cast("long"),
-            "ids_sha256": ids_sha256("token_ids"),
+            "ids_sha256": F.sha2(joined_bytes(F.col("token_ids"), id_bytes), 256),
             "decoded_sha256": F.sha2(decoded_bytes(F.col("token_ids"), vocabulary), 256),
         }
     )
