@@ -79,7 +79,9 @@ def _stretches(lines: DataFrame, store: Store) -> DataFrame:
     gaps = F.col("position") - F.row_number().over(Window.partitionBy("document").orderBy("position"))
     stretch = Window.partitionBy("document", "gaps")
     start = F.min("position").over(stretch)
-    return lines.join(ids, "digest").withColumn("gaps", gaps).select(
+    # A repeated row has brought its lines more than once.
+    identified = lines.join(ids, "digest").drop("digest").distinct()
+    return identified.withColumn("gaps", gaps).select(
         "document",
         "position",
         "line_id",
