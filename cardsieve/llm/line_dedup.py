@@ -57,7 +57,8 @@ def delete_repeated_runs(
         ends = matched.withColumns({"end": run_end("elsewhere"), "copy_end": run_end("earlier")})
         findings = lasting_table(_findings(ends), "repeated-lines")
 
-    carried = docs.select(F.struct("*").alias("row"), document).join(findings, "document", "left")
+    # Only the narrow findings are held in memory, and the texts stream past them without being sorted.
+    carried = docs.select(F.struct("*").alias("row"), document).join(findings.hint("shuffle_hash"), "document", "left")
     return _rewritten(carried, text_column)
 
 
