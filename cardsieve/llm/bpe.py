@@ -19,7 +19,7 @@ import uuid
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardsieve.llm.frames import text_or_empty, unwrapped
-from cardsieve.llm.varints import pack, unpack
+from cardsieve.llm.varints import pack, pack_each, unpack
 from cardsieve.sources.scratch import result_folder
 
 # The split pattern that goes with the public 50k rank files: contractions, letters, digits, symbols, white space.
@@ -42,14 +42,19 @@ BLOCK_BYTES = 16 * 2**20
 REMEMBERED_WORDS = 2**19
 # Never part of UTF-8.
 _SEPARATOR = b"\xff"
+# The bytes with which no white space starts in UTF-8.
+_NEVER_SPACE = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _BLOCK_COLUMNS = "block long, positions binary, bucket int, slots binary, words binary"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The tokens' bytes with their ranks, which are also their ids, and the pattern that finds the words."""
+    """The tokens' bytes with their ranks, which are also their ids, and the pattern that finds the words.
 
-    ranks: Mapping[bytes, int]
+    In the pattern, a space must start a new word unless white space follows it.
+    """
+
+    ranks: Mapping[bytes, int] = field(repr=False)
     pattern: str = SPLIT_PATTERN
 
     def __post_init__(self) -> None:
@@ -138,29 +143,54 @@ def merge_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
 
 
-def _split_block(texts: pa.Table, block: int, pattern: str, buckets: int) -> pa.RecordBatch:
-    """A row of ``positions`` for each document, and a row of ``slots`` and ``words`` for each bucket."""
+def split_words(texts: pa.Array, pattern: str) -> tuple[np.ndarray, pa.Array]:
+    """The distinct words of the texts by slot, and for each text the packed slots of its words, in order.
+
+    The texts are cut before each space that surely starts a word, and only the distinct pieces meet the pattern.
+    """
+    texts = texts.cast(pa.large_string())
+    borders = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
+    content = texts.buffers()[2].slice(borders[0], borders[-1] - borders[0])
+    raw, borders = np.frombuffer(content, np.uint8), borders - borders[0]
+    is_cut = np.zeros(len(raw) + 1, bool)
+    is_cut[:-2] = (raw[:-1] == ord(" ")) & _NEVER_SPACE[raw[1:]]
+    is_cut[borders - 1] = False
+    is_cut[borders] = True
+    cuts = np.flatnonzero(is_cut)
+    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content).dictionary_encode()
+
     find_words, seen = regex.compile(pattern).findall, defaultdict(itertools.count().__next__)
-    documents = [np.fromiter(map(seen.__getitem__, find_words(text.as_py())), np.int32) for text in texts["text"]]
-    uses = np.zeros(len(seen), np.int64)
-    for document in documents:
-        np.add.at(uses, document, 1)
+    found, ends = [], [0]
+    for piece in pieces.dictionary.to_numpy(zero_copy_only=False):
+        found += map(seen.__getitem__, find_words(piece))
+        ends.append(len(found))
+    found = np.array(found, np.int64)
     # Frequent words get the small slots, which pack into one byte.
+    uses = np.bincount(found, np.bincount(pieces.indices).repeat(np.diff(ends)))
     by_frequency = np.argsort(-uses, kind="stable")
-    slot_of = np.argsort(by_frequency)
     words = np.array([word.encode() for word in seen], object)[by_frequency]
 
+    def strung(parts: pa.Array, offsets: Sequence[int]) -> pa.Array:
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, parts), b"")
+
+    by_piece = strung(pack_each(np.argsort(by_frequency)[found]), ends)
+    return words, strung(by_piece.take(pieces.indices), np.searchsorted(cuts, borders))
+
+
+def _split_block(texts: pa.Table, block: int, pattern: str, buckets: int) -> pa.RecordBatch:
+    """A row of ``positions`` for each document, and a row of ``slots`` and ``words`` for each bucket."""
+    words, positions = split_words(texts["text"].combine_chunks(), pattern)
     homes = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % buckets
     by_home = np.argsort(homes, kind="stable")
     used, firsts = np.unique(homes[by_home], return_index=True)
     bundles = np.split(by_home, firsts)[1:]
     bundled_words = [zstandard.compress(_SEPARATOR.join(words[slots])) for slots in bundles]
 
-    no_documents, no_bundles = [None] * len(documents), [None] * len(bundles)
+    no_documents, no_bundles = [None] * len(texts), [None] * len(bundles)
     return pa.record_batch(
         {
-            "block": np.full(len(documents) + len(bundles), block),
-            "positions": pa.array([pack(slot_of[document]) for document in documents] + no_bundles, pa.binary()),
+            "block": np.full(len(texts) + len(bundles), block),
+            "positions": pa.concat_arrays([positions, pa.nulls(len(bundles), pa.binary())]),
             "bucket": pa.array(no_documents + used.tolist(), pa.int32()),
             "slots": pa.array(no_documents + [pack(np.diff(slots, prepend=0)) for slots in bundles], pa.binary()),
             "words": pa.array(no_documents + bundled_words, pa.binary()),

@@ -1,6 +1,7 @@
 """Arrays of non-negative integers as bytes: seven bits to a byte, lowest first, the top bit set while more follow."""
 
 import numpy as np
+import pyarrow as pa
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -10,6 +11,13 @@ def pack(numbers: np.ndarray) -> bytes:
     return digits[(rests > 0) | (shifts == 0)].tobytes()
 
 
+def pack_each(numbers: np.ndarray) -> pa.Array:
+    """Each number's bytes as a value of its own."""
+    packed = pa.py_buffer(pack(numbers))
+    offsets = np.append(0, np.flatnonzero(np.frombuffer(packed, np.uint8) < 128) + 1).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(numbers), [None, pa.py_buffer(offsets), packed])
+
+
 def unpack(packed: bytes) -> np.ndarray:
     digits = np.frombuffer(packed, np.uint8)
     lasts = np.flatnonzero(digits < 128)

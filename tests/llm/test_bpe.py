@@ -4,13 +4,14 @@ import hashlib
 import struct
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
-from hypothesis import given, strategies
+from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
-from cardsieve.llm.bpe import Vocabulary, decoded_bytes, encode_texts, merge_word
+from cardsieve.llm.bpe import Vocabulary, decoded_bytes, encode_texts, merge_word, split_words
 from cardsieve.llm.queries import default_vocabulary, token_digests
 from cardsieve.llm.varints import pack, unpack
 from tests.llm.corpus import ODD_DOCS, bag, cluttered, doc, frame, sample
@@ -61,12 +62,22 @@ def test_unknown_ids_decode_to_null(spark):
     assert [row[0] for row in decoded] == [b"hi", b"", None, None, None]
 
 
+@settings(deadline=None)
 @given(strategies.text("abe t'l\n\x1c\x85é東1!", max_size=60))
 def test_words_merge_as_in_the_library(vocabulary, encode, text):
     words = regex.findall(vocabulary.pattern, text)
     assert [token for word in words for token in merge_word(word.encode(), vocabulary.ranks)] == encode(text)
 
 
+@settings(deadline=None)
+@given(strategies.lists(strategies.text("as'  \n\x1c\x85\xa0\u1680\u2003\u3000—é1!", max_size=20), min_size=1))
+def test_splitting_distinct_pieces_finds_the_words_of_the_whole_texts(vocabulary, texts):
+    words, positions = split_words(pa.array(["passed over ", *texts])[1:], vocabulary.pattern)
+    found = [[word.decode() for word in words[unpack(packed)]] for packed in positions.to_pylist()]
+    assert found == [regex.findall(vocabulary.pattern, text) for text in texts]
+
+
+@settings(deadline=None)
 @given(strategies.lists(strategies.integers(0, 2**62)))
 def test_packed_numbers_come_back(numbers):
     assert unpack(pack(np.array(numbers, np.int64))).tolist() == numbers
