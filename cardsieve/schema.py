@@ -1,5 +1,8 @@
 """Column names, table schemas and the cut-offs that all jobs share."""
 
+# Feature columns start with this letter in CSV files and in tables. Time and amount are not features.
+CSV_FEATURE_PREFIX = "V"
+TABLE_FEATURE_PREFIX = "v"
 FEATURES = [f"v{number}" for number in range(1, 29)]
 
 # The 31 values of a transaction, as tables name them and as CSV files and messages name them.
@@ -25,6 +28,15 @@ HOUR = 3600
 DAY = 86400
 
 
+def column_name(field: str) -> str:
+    """What tables call a field of CSV files and messages. A feature only changes the case of its first letter."""
+    return dict(zip(WIRE_FIELDS, TXN_COLUMNS)).get(field, field[0].lower() + field[1:])
+
+
+def field_name(column: str) -> str:
+    return dict(zip(TXN_COLUMNS, WIRE_FIELDS)).get(column, column[0].upper() + column[1:])
+
+
 def doubles(names: list[str]) -> str:
     """The DDL schema in which all the named columns are doubles."""
     return ", ".join(f"{name} double" for name in names)

@@ -48,9 +48,12 @@ def tuned(spark: SparkSession, defaults: Mapping[str, str] = TUNING) -> SparkSes
 @contextmanager
 def changed_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     """Change a setting during a ``with`` block. A stream that is started in the block keeps it."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

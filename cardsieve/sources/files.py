@@ -4,12 +4,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_RENAMING_SCHEMES = ("file", "hdfs", "viewfs")
+
 
 class Files:
     """The Hadoop file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._jvm = spark._jvm
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self._path = self._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -34,11 +36,7 @@ class Files:
 
     def create(self, path: str, text: str = "") -> None:
         """Write a new file; an existing one is an error."""
-        stream = self._system.create(self._path(path), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        _write(self._system.create(self._path(path), False), text)
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
@@ -47,9 +45,21 @@ class Files:
         finally:
             stream.close()
 
-    def move(self, source: str, target: str, modified_ms: int) -> None:
-        """Move a file so that it arrives with this modification time."""
-        self._system.setTimes(self._path(source), modified_ms, -1)
+    def replace(self, path: str, text: str) -> None:
+        """Give a small file a new text in one step, so that a reader gets either the old text or the new one."""
+        target, scheme = self._system.makeQualified(self._path(path)), self._system.getUri().getScheme()
+        # A checksum file could not change in the same step.
+        system = self._system.getRawFileSystem() if scheme == "file" else self._system
+        # An object store shows an object only when it is complete. A file system needs a rename for that.
+        draft = self._path(target.getParent(), f".{uuid.uuid4().hex}") if scheme in _RENAMING_SCHEMES else target
+        _write(system.create(draft, True), text)
+        if draft is not target and not system.rename(draft, target):
+            hadoop = self._jvm.org.apache.hadoop.fs
+            options = self._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileContext.getFileContext(target.toUri(), system.getConf()).rename(draft, target, options)
+
+    def move(self, source: str, target: str) -> None:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 
@@ -74,3 +84,10 @@ class OwnFolder:
 
     def __exit__(self, *_error) -> None:
         self.remove()
+
+
+def _write(stream, text: str) -> None:
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()

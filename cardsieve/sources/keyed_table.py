@@ -1,5 +1,7 @@
 """Upserts on Parquet: a micro-batch is appended as it is, and keys are resolved when the table is read."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ MAX_UNCOMPACTED_BATCHES = 2048
 LARGE_SNAPSHOT_BYTES = 16 * 2**20
 MAX_BROADCAST_WRITES = 2_000_000
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 class KeyedTable:
     """One row per key: the last snapshot, overlaid with the micro-batches written since. Keys are never null.
@@ -22,7 +26,7 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: list[str]):
-        self.folder = PublishedFolder(spark, path)
+        self.folder = PublishedFolder(spark, path, pointer=False)
         self.key = key
         self._stored_schema = f"precedence array<bigint>, {schema}"
 
@@ -49,9 +53,12 @@ class KeyedTable:
         """Fold the batches into a new snapshot. Readers get the same rows before, during and after."""
         self.folder.replace(rows=self._resolved())
 
-    def read(self) -> DataFrame:
-        """The table as of now; later writes don't change the returned rows."""
-        return self._resolved().drop("precedence")
+    def read(self, narrow: Narrowing | None = None) -> DataFrame:
+        """The table as of now; later writes don't change the returned rows.
+
+        ``narrow`` filters the writes before their keys are resolved. If it drops a key's winner, it must drop the rest.
+        """
+        return self._resolved(narrow).drop("precedence")
 
     def _is_worth_compacting(self) -> bool:
         """A large table is not rewritten for a few small batches, only once they are a fifth of it or very many."""
@@ -67,9 +74,11 @@ class KeyedTable:
             batches.append(commit)
         return [], batches
 
-    def _resolved(self) -> DataFrame:
+    def _resolved(self, narrow: Narrowing | None = None) -> DataFrame:
         snapshot, batches = self._live_commits()
         stored, written = (self.folder.read("rows", self._stored_schema, commits) for commits in (snapshot, batches))
+        if narrow:
+            stored, written = narrow(stored), narrow(written)
         if not batches:
             return stored
         if self.folder.size(snapshot) < LARGE_SNAPSHOT_BYTES or written.count() > MAX_BROADCAST_WRITES:

@@ -2,10 +2,13 @@
 
 Each write goes to a new subfolder and counts only once an empty file of the same name exists under ``_commits``.
 Nothing is overwritten in place, so a failed or repeated write leaves the earlier output readable, also on object
-stores. A folder has one writer at a time.
+stores. ``latest.json`` names the newest snapshot, for readers without this library. A folder has one writer at a time.
 """
 
+import json
+import time
 import uuid
+from collections import deque
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -16,8 +19,10 @@ from pyspark.sql.types import StructType
 from cardsieve.sources.files import Files, OwnFolder
 from cardsieve.sources.tables import small_table
 
-# How many of its own snapshots a long-running writer keeps for readers that are still on an older one.
-KEPT_SNAPSHOTS = 20
+POINTER = "latest.json"
+# How long a writer keeps a snapshot of its own after replacing it, for readers that are still on it.
+KEEP_SETTING = "spark.cardsieve.keepReplacedSeconds"
+KEEP_SECONDS = 3600
 
 
 class ForeignProgressError(ValueError):
@@ -34,13 +39,18 @@ class Commit:
 
 
 class PublishedFolder:
-    """A folder of commits, each holding one or more named tables."""
+    """A folder of commits, each holding one or more named tables.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Turn ``pointer`` off where micro-batches follow a snapshot, which alone would then mislead a reader.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, pointer: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = Files(spark, root)
-        self._own_snapshots: list[OwnFolder] = []
+        self._pointer = pointer
+        self._own_snapshot: OwnFolder | None = None
+        self._replaced: deque[tuple[float, OwnFolder]] = deque()
 
     def commits(self) -> Iterator[Commit]:
         """The finished writes, newest first."""
@@ -81,9 +91,7 @@ class PublishedFolder:
         # At most a hundred markers share a folder, so finding the newest stays quick after millions of batches.
         self._files.create(f"{self.root}/_commits/{number // 10_000:06d}/{number // 100:08d}/{folder.name}")
         if batch_id is None:
-            self._own_snapshots.append(folder)
-            if len(self._own_snapshots) > KEPT_SNAPSHOTS:
-                self._own_snapshots.pop(0).remove()
+            self._switch_to(folder, number)
 
     def replace(self, **tables: DataFrame) -> None:
         """Publish Parquet tables together, in place of whatever was published before."""
@@ -125,6 +133,17 @@ class PublishedFolder:
             beside_progress.create(f"{progress}/_stream/{min(streams)}")
         self._files.create(f"{self.root}/_stream/{min(streams)}")
 
+    def _switch_to(self, snapshot: OwnFolder, number: int) -> None:
+        if self._pointer:
+            self._files.replace(f"{self.root}/{POINTER}", json.dumps({"edition": number + 1, "folder": snapshot.name}))
+        now = time.monotonic()
+        if self._own_snapshot:
+            self._replaced.append((now, self._own_snapshot))
+        self._own_snapshot = snapshot
+        keep_seconds = float(self.spark.conf.get(KEEP_SETTING, str(KEEP_SECONDS)))
+        while self._replaced and now - self._replaced[0][0] >= keep_seconds:
+            self._replaced.popleft()[1].remove()
+
     def _markers(self, folder: str) -> Iterator[str]:
         for name in reversed(self._files.names(folder)):
             yield from self._markers(f"{folder}/{name}") if name.isdigit() else [name]
@@ -135,6 +154,12 @@ class PublishedFolder:
                 rows.write.parquet(f"{path}/{name}")
 
 
+def look_up(spark: SparkSession, address: str) -> tuple[int, str]:
+    """The number and the folder of the edition that an address leads to now, found as any other reader finds it."""
+    pointer = json.loads(Files(spark, address).read_text(f"{address}/{POINTER}"))
+    return pointer["edition"], f"{address}/{pointer['folder']}"
+
+
 def publish_table(rows: DataFrame, output: str) -> DataFrame:
     """Publish a single table, in place of an earlier one, and give it as read back."""
     folder = PublishedFolder(rows.sparkSession, output)

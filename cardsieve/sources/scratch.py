@@ -44,6 +44,12 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """Compute the rows once into a new Parquet table, and read them from there. For wide rows that beats ``pin``."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors during a ``with`` block. What a lost executor held is computed again."""
