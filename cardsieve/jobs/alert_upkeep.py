@@ -42,7 +42,10 @@ def rescore_alerts(stored: DataFrame, txns: DataFrame, model: Model, table: Aler
 
 
 class AlertLog:
-    """A Parquet table to which whole batches of alerts are appended in order, and its compacted form."""
+    """A Parquet table to which files of alert writes are appended, in any order, and its compacted form.
+
+    Each compaction records the files that it has folded in, in the same commit. All other files are still to be read.
+    """
 
     def __init__(self, spark: SparkSession, log_path: str, compacted_path: str):
         self.spark = spark
@@ -50,22 +53,23 @@ class AlertLog:
         self.folder = PublishedFolder(spark, compacted_path)
 
     def current(self) -> DataFrame:
-        """The last write of each key, from the compacted form and the batches that came after it."""
-        return compact_writes(self._writes())
+        """The last write of each key, from the compacted form and the files that came after it."""
+        return compact_writes(self._writes_and_files()[0])
 
     def compact(self) -> DataFrame:
-        """Fold the new batches into the compacted form and give that. The log itself is left as it is."""
-        writes = self._writes()
-        self.folder.replace(rows=compact_writes(writes), set_aside=writes.where(~has_key()))
+        """Fold the new files into the compacted form and give that. The log itself is left as it is."""
+        writes, files = self._writes_and_files()
+        self.folder.replace(rows=compact_writes(writes), set_aside=writes.where(~has_key()), files=files)
         return self.folder.read("rows", _COMPACTED_SCHEMA)
 
-    def _writes(self) -> DataFrame:
-        appended = self.spark.read.schema(ALERT_WRITE_SCHEMA).parquet(self.log_path)
+    def _writes_and_files(self) -> tuple[DataFrame, DataFrame]:
+        appended, path = self.spark.read.schema(ALERT_WRITE_SCHEMA).parquet(self.log_path), F.col("_metadata.file_path")
+        files = appended.select(path).distinct()
         if not self.folder.exists():
-            return appended
+            return appended, files
         latest = [self.folder.latest()]
         winners, keyless = (self.folder.read(name, _COMPACTED_SCHEMA, latest) for name in ("rows", "set_aside"))
-        compacted = winners.union(keyless)
-        last_batch = compacted.agg(F.max("batch_id")).first()[0]
-        newer = appended if last_batch is None else appended.where(F.col("batch_id") > last_batch)
-        return compacted.unionByName(newer, allowMissingColumns=True)
+        folded = self.folder.read("files", "file_path string", latest)
+        # These are some of the names that Spark has just listed. As a filter, they keep the other files closed.
+        fresh = appended.where(path.isin([row.file_path for row in files.subtract(folded).collect()]))
+        return winners.union(keyless).unionByName(fresh, allowMissingColumns=True), files.union(folded).distinct()

@@ -1,4 +1,4 @@
-"""The inputs that the ready-made queries start from. Opening one also applies ``session.TUNING``."""
+"""The inputs that the ready-made queries start from."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,7 +11,6 @@ from cardsieve.models.registry import ModelRegistry
 from cardsieve.operators.messages import decode_messages
 from cardsieve.operators.report import feed_of
 from cardsieve.operators.scoring import score
-from cardsieve.session import tuned
 from cardsieve.sources.alert_store import AlertTable
 from cardsieve.sources.csv_exports import restore_exports
 from cardsieve.sources.scratch import result_folder, scratch_folder
@@ -21,23 +20,23 @@ from cardsieve.streaming.scorer import score_messages
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _table(spark, data_dir, "card_txns")
+    return load_table(spark, data_dir, "card_txns")
 
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _table(spark, data_dir, "csv_lines")
+    return load_table(spark, data_dir, "csv_lines")
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _table(spark, data_dir, "txn_messages")
+    return load_table(spark, data_dir, "txn_messages")
 
 
 def stored_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _table(spark, data_dir, "stored_alerts")
+    return load_table(spark, data_dir, "stored_alerts")
 
 
 def alert_writes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _table(spark, data_dir, "alert_writes")
+    return load_table(spark, data_dir, "alert_writes")
 
 
 def current_model(spark: SparkSession, data_dir: str) -> Forest:
@@ -78,7 +77,7 @@ def topic(data_dir: str) -> FolderTopic:
 
 
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topic(data_dir).subscribe(tuned(spark))
+    return topic(data_dir).subscribe(spark)
 
 
 def scored_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +90,3 @@ def csv_files(spark: SparkSession, data_dir: str) -> Iterator[str]:
     with scratch_folder(spark, "exports") as folder:
         restore_exports(csv_lines(spark, data_dir), f"{folder}/csv")
         yield f"{folder}/csv"
-
-
-def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return load_table(tuned(spark), data_dir, name)

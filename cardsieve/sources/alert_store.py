@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardsieve.functions.verdicts import has_key
-from cardsieve.operators.alerts import latest_alerts
-from cardsieve.schema import ALERT_COLUMNS, ALERT_FIELDS, ALERT_KEY, ALERT_SCHEMA
+from cardsieve.operators.keys import greatest_per_key
+from cardsieve.schema import ALERT_COLUMNS, ALERT_FIELDS, ALERT_KEY, ALERT_SCHEMA, ALERT_VALUES
 from cardsieve.sources.keyed_table import KeyedTable
 from cardsieve.sources.published import PublishedFolder
 from cardsieve.sources.scratch import pin
@@ -39,9 +40,10 @@ class Connector:
     source_format: str
     options: Mapping[str, str]
 
-    def append(self, alerts: DataFrame) -> None:
-        records = alerts.select(*ALERT_COLUMNS).toDF(*ALERT_FIELDS)
-        records.write.format(self.source_format).options(**self.options).mode("append").save()
+    def append(self, alerts: DataFrame, write_micros: Column) -> None:
+        records = alerts.select(*ALERT_COLUMNS, write_micros.cast("bigint")).toDF(*ALERT_FIELDS, "write_micros")
+        options = {"writetime": "write_micros", **self.options}
+        records.write.format(self.source_format).options(**options).mode("append").save()
 
     def read(self, spark: SparkSession) -> DataFrame:
         records = spark.read.format(self.source_format).options(**self.options).load()
@@ -52,8 +54,9 @@ class Connector:
 class DatabaseAlertTable:
     """Alerts in a database where appending a row overwrites its primary key (time, amount).
 
-    The database keeps the last write, so precedence decides only within a micro-batch. It would refuse alerts
-    without a key; they go to the folder ``keyless``.
+    The first number of the precedence, which for the scorer is the send time, becomes the row's write time. The
+    database keeps the highest, so a late message can't overwrite one that was sent after it. Between batches it
+    breaks ties by its own rule. It would refuse alerts without a key; they go to the folder ``keyless``.
     """
 
     connector: Connector
@@ -63,7 +66,8 @@ class DatabaseAlertTable:
         self.keyless.claim(progress)
 
     def write_batch(self, alerts: DataFrame, batch_id: int, precedence: Column) -> None:
-        self.connector.append(latest_alerts(alerts.withColumn("precedence", precedence), "precedence"))
+        keyed = alerts.where(has_key()).withColumn("precedence", precedence)
+        self.connector.append(greatest_per_key(keyed, ALERT_KEY, ["precedence", *ALERT_VALUES]), F.col("precedence")[0])
         self.keyless.add_batch(batch_id, set_aside=alerts.where(~has_key()))
 
 

@@ -20,8 +20,12 @@ from cardsieve.sources.published import PublishedFolder
 from cardsieve.streaming.running import start
 
 # Every state partition writes files in every micro-batch. A few thousand periods don't need a cluster's worth.
+STATE_PARTITIONS_SETTING = "spark.cardsieve.summaryStatePartitions"
 STATE_PARTITIONS = 4
 
+# The rows in which times beyond any 64-bit window start are counted.
+TOO_EARLY, TOO_LATE = -(2**63), 2**63 - 1
+
 
 def hourly_quality(scored: DataFrame) -> DataFrame:
     """Traffic, hits and misses per hour of transaction time."""
@@ -40,12 +44,14 @@ def hourly_quality(scored: DataFrame) -> DataFrame:
 def sliding_alert_rate(scored: DataFrame, step: int = 10 * MINUTE, steps_per_window: int = 6) -> DataFrame:
     """The flagged share and the money at risk in windows of transaction time that start every ``step`` seconds.
 
-    A time too large for a 64-bit window start counts as infinite and is left out, so that it can't fail the stream.
+    A finite time too large for a 64-bit window start is set aside: it counts once, under ``TOO_EARLY`` or ``TOO_LATE``.
     """
     starts = F.array(*((period_no(step) - back) * step for back in range(steps_per_window)))
+    fits = F.abs("txn_time") < 2.0**63 - 2 * step * steps_per_window
+    aside = F.array(F.when(F.col("txn_time") < 0, TOO_EARLY).otherwise(TOO_LATE))
     return (
-        scored.where(F.abs("txn_time") < 2.0**63 - 2 * step * steps_per_window)
-        .withColumn("window_start", F.explode(starts))
+        scored.where(is_finite("txn_time"))
+        .withColumn("window_start", F.explode(F.when(fits, starts).otherwise(aside)))
         .groupBy("window_start")
         .agg(
             F.count("*").alias("scored"),
@@ -85,7 +91,8 @@ def start_summary(summary: DataFrame, output: str, progress: str, every: str | N
         else:
             table.upsert(changed, batch_id)
 
-    with changed_setting(summary.sparkSession, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
+    partitions = summary.sparkSession.conf.get(STATE_PARTITIONS_SETTING, str(STATE_PARTITIONS))
+    with changed_setting(summary.sparkSession, "spark.sql.shuffle.partitions", partitions):
         return start(summary.writeStream.outputMode("update").foreachBatch(store), progress, every)
 
 

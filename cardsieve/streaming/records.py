@@ -12,13 +12,18 @@ from cardsieve.operators.keys import salt
 from cardsieve.operators.messages import decode_messages
 from cardsieve.operators.scoring import Model, score_or_null
 from cardsieve.schema import ALERT_SCHEMA, MESSAGE_POSITION, MESSAGE_SCHEMA, TXN_COLUMNS, TXN_SCHEMA
+from cardsieve.sources.published import PublishedFolder
 from cardsieve.streaming.running import start
 
 
 def start_parquet(
     rows: DataFrame, output: str, progress: str, every: str | None = None, folders: Sequence[str] = ()
 ) -> StreamingQuery:
-    """Append a stream to a Parquet table, partitioned by the ``folders`` columns."""
+    """Append a stream to a Parquet table, partitioned by the ``folders`` columns.
+
+    The sink skips batch numbers that it has seen, so a table is refused to any progress but its own.
+    """
+    PublishedFolder(rows.sparkSession, output).claim(progress)
     writer = rows.writeStream.format("parquet").option("path", output)
     return start(writer.partitionBy(*folders) if folders else writer, progress, every)
 

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from cardsieve.jobs.alert_upkeep import AlertLog, backfill_alerts, rescore_alerts, upsert_alerts
+from cardsieve.plans import steps
 from cardsieve.schema import MESSAGE_SCHEMA
 from cardsieve.session import tuned
 from cardsieve.sources import keyed_table, published
@@ -38,7 +39,7 @@ def test_a_write_is_invisible_until_it_is_complete(spark, tmp_path):
     assert reader.read("rows").count() == 3
 
 
-def test_a_writer_removes_only_its_own_old_snapshots(spark, tmp_path):
+def test_a_writer_removes_only_its_own_snapshots_and_only_by_age(spark, tmp_path, setting):
     def publish(folder):
         with folder.commit() as path:
             return path
@@ -46,9 +47,13 @@ def test_a_writer_removes_only_its_own_old_snapshots(spark, tmp_path):
     of_an_earlier_run = publish(PublishedFolder(spark, str(tmp_path)))
     folder = PublishedFolder(spark, str(tmp_path))
     own = [publish(folder) for _ in range(105)]
-    assert folder.latest().path == own[-1]
+    assert folder.latest().path == own[-1] and all(map(os.path.exists, own))
+    assert published.look_up(spark, str(tmp_path)) == (106, own[-1])
+
+    setting(published.KEEP_SETTING, "0")
+    own.append(publish(folder))
     assert os.path.exists(of_an_earlier_run)
-    assert list(filter(os.path.exists, own)) == own[-published.KEPT_SNAPSHOTS :]
+    assert list(filter(os.path.exists, own)) == own[-1:]
 
 
 @pytest.mark.parametrize("broadcast_writes", [0, 100])
@@ -115,6 +120,17 @@ def test_a_log_reads_the_same_however_often_it_is_compacted(spark, tmp_path):
     assert log.folder.read("set_aside").count() == 1
 
 
+def test_a_late_batch_and_the_rest_of_a_batch_survive_compaction(spark, tmp_path):
+    path = add_file(tmp_path, "alert_writes", [(5, 1.0, 1.0, 0.9, 1.0, 1.0)])
+    log = AlertLog(spark, path, f"{tmp_path}/compacted")
+    log.compact()
+    add_file(tmp_path, "alert_writes", [(3, 2.0, 2.0, 0.6, 1.0, 0.0), (3, 1.0, 1.0, 1.0, 1.0, 1.0)])
+    add_file(tmp_path, "alert_writes", [(5, 3.0, 3.0, 0.7, 1.0, None)])
+    expected = [(1.0, 1.0, 0.9, 1.0, 1.0, 5, 2), (2.0, 2.0, 0.6, 1.0, 0.0, 3, 1), (3.0, 3.0, 0.7, 1.0, None, 5, 1)]
+    for read in (log.current, log.compact, log.compact, log.current):
+        assert sorted(read().collect()) == expected
+
+
 def test_a_missing_or_foreign_table_is_an_error(spark, tmp_path):
     spark.range(1).write.parquet(f"{tmp_path}/foreign")
     (tmp_path / "empty").mkdir()
@@ -129,6 +145,7 @@ def test_a_database_gets_one_write_per_key_and_none_without_a_key(spark, tmp_pat
     writes = [(1, 1.0, 2.0, 0.9, 1.0, 1.0), (2, 1.0, 2.0, 0.6, 1.0, None), (3, None, 2.0, 0.7, 1.0, 0.0)]
     table.write_batch(frame(spark, "alert_writes", writes), 0, F.array("batch_id"))
     assert spark.read.parquet(f"{tmp_path}/database").columns[0] == "time"
+    assert spark.read.parquet(f"{tmp_path}/database").first().write_micros == 2
     assert stand_in.read(spark).collect() == [writes[1][1:]]
     assert table.keyless.read("set_aside").collect() == [writes[2]]
 
@@ -188,3 +205,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_tuning_respects_the_choice_of_the_session(spark, setting):
     setting("spark.sql.codegen.maxFields", "77")
     assert tuned(spark).conf.get("spark.sql.codegen.maxFields") == "77"
+
+
+def test_a_query_leaves_the_settings_of_its_session_alone(spark, odd_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    steps.alert_count(session, odd_dir).collect()
+    assert session.conf.getAll == before
