@@ -11,18 +11,16 @@ from pyspark.sql import functions as F
 from cardsieve.functions.verdicts import is_labelled
 from cardsieve.sources.published import PublishedFolder
 
-SCORE_BANDS = 1000
 
-
-def fit_calibration(scored: DataFrame, bands: int = SCORE_BANDS) -> IsotonicRegressionModel:
+def fit_calibration(scored: DataFrame) -> IsotonicRegressionModel:
     """Learn from labelled rows that the forest was not trained on.
 
-    Spark ML ends this fit in a single task, so the rows are first added up into equal bands of the score.
+    Rows are added up by their exact score. Spark ML pools ranges of scores in parallel, and then only their pools.
     """
     rates = (
         scored.where(is_labelled())
-        .groupBy(F.floor(F.col("fraud_probability") * bands))
-        .agg(F.avg("fraud_probability").alias("score"), F.avg("clazz").alias("rate"), F.count("*").alias("txns"))
+        .groupBy(F.col("fraud_probability").alias("score"))
+        .agg(F.avg("clazz").alias("rate"), F.count("*").alias("txns"))
     )
     model = IsotonicRegression(featuresCol="score", labelCol="rate", weightCol="txns").fit(rates)
     if not len(model.boundaries):

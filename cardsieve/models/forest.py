@@ -70,15 +70,24 @@ class Forest:
 
 def all_forests(nodes: DataFrame, features: Sequence[str] = FEATURES) -> list[Forest]:
     """Every forest of a node table, oldest first."""
-    return _assemble(_newest_nodes(nodes), features)
+    in_order = nodes.select(*Node._fields).orderBy("model_id", "tree_no", "node_no")
+    rows = in_order.limit(MAX_LOADED_NODES + 1).collect()
+    if len(rows) > MAX_LOADED_NODES:
+        raise ValueError(f"More than {MAX_LOADED_NODES:,} tree nodes; load fewer or smaller models at a time")
+    models: dict[int, dict[int, Tree]] = {}
+    for node in map(Node._make, rows):
+        models.setdefault(node.model_id, {}).setdefault(node.tree_no, {})[node.node_no] = node
+    return [Forest(model_id, list(trees.values()), tuple(features)) for model_id, trees in models.items()]
 
 
-def current_forest(nodes: DataFrame, features: Sequence[str] = FEATURES) -> Forest:
-    """The forest with the highest ``model_id``, however many older ones the table holds."""
-    newest = _newest_nodes(nodes)
-    if not newest:
+def current_forest(nodes: DataFrame, loaded: Forest | None = None) -> Forest:
+    """The forest with the highest ``model_id``. No other is read, and none if that is the one ``loaded`` before."""
+    newest = nodes.select("model_id").orderBy(F.desc("model_id")).first()
+    if newest is None:
         raise ValueError("The node table holds no model")
-    return _assemble([node for node in newest if node.model_id == newest[0].model_id], features)[0]
+    if loaded and loaded.model_id == newest.model_id:
+        return loaded
+    return all_forests(nodes.where(F.col("model_id") == newest.model_id))[0]
 
 
 def nodes_of(spark: SparkSession, forest: Forest) -> DataFrame:
@@ -86,21 +95,6 @@ def nodes_of(spark: SparkSession, forest: Forest) -> DataFrame:
     return small_table(spark, forest.nodes, NODE_SCHEMA)
 
 
-def _newest_nodes(nodes: DataFrame) -> list[Node]:
-    """One node more than may be loaded, so that ``_assemble`` notices a forest that is too large."""
-    newest = nodes.select(*Node._fields).orderBy(F.desc("model_id")).limit(MAX_LOADED_NODES + 1)
-    return [Node(*row) for row in newest.collect()]
-
-
-def _assemble(nodes: list[Node], features: Sequence[str]) -> list[Forest]:
-    if len(nodes) > MAX_LOADED_NODES:
-        raise ValueError(f"More than {MAX_LOADED_NODES:,} tree nodes; load fewer or smaller models at a time")
-    models: dict[int, dict[int, Tree]] = {}
-    for node in sorted(nodes):
-        models.setdefault(node.model_id, {}).setdefault(node.tree_no, {})[node.node_no] = node
-    return [Forest(model_id, list(trees.values()), tuple(features)) for model_id, trees in models.items()]
-
-
 def _paths(tree: Tree, path: list[Node]) -> Iterator[list[Node]]:
     node = path[-1]
     if node.is_leaf:

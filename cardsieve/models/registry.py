@@ -26,16 +26,16 @@ class ModelRegistry:
     def takeovers(self, first_micros: int, last_micros: int) -> list[tuple[int, int]]:
         """(saved_at in microseconds, model_id) of the models in charge at some moment of a period, oldest first."""
         saves = self._models().groupBy(F.unix_micros("saved_at").alias("since")).agg(F.max("model_id"))
-        known = sorted(tuple(row) for row in saves.where(F.col("since") <= last_micros).collect())
-        replaced = sum(since <= first_micros for since, _ in known[1:])
-        return known[replaced:]
+        at_first = saves.where(F.col("since") <= first_micros).orderBy(F.desc("since")).limit(1)
+        later = saves.where(F.col("since").between(first_micros + 1, last_micros))
+        return sorted(map(tuple, at_first.union(later).collect()))
 
     def forests(self, model_ids: Collection[int] | None = None) -> list[Forest]:
         nodes = self._nodes()
         return all_forests(nodes if model_ids is None else nodes.where(F.col("model_id").isin(list(model_ids))))
 
-    def current(self) -> Forest:
-        return current_forest(self._nodes())
+    def current(self, loaded: Forest | None = None) -> Forest:
+        return current_forest(self._nodes(), loaded)
 
     def copy_to(self, data_dir: str) -> "ModelRegistry":
         """A new registry with the same models, in which promotions can be tried out."""

@@ -1,8 +1,8 @@
 """Saved models.
 
 A model folder is a ``PublishedFolder``, so saving replaces the earlier model only once the new one is complete.
-A save holds the Spark ML model, ``model.json`` with its feature list and measurements, and for a forest also the
-node table that the scoring jobs read.
+A save holds a standard ``PipelineModel`` in ``spark_ml``, ``model.json`` with its feature list and measurements, and
+for a forest also the node table that the scoring jobs read.
 """
 
 import json
@@ -14,10 +14,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.models.forest import Forest, current_forest
+from cardsieve.models.forest import Forest, all_forests, current_forest
 from cardsieve.models.training import Classifier
 from cardsieve.operators.scoring import Model, score
-from cardsieve.schema import FEATURES, NODE_SCHEMA, TXN_COLUMNS, WIRE_FIELDS
+from cardsieve.schema import FEATURES, NODE_SCHEMA, column_name
 from cardsieve.sources.files import Files
 from cardsieve.sources.published import PublishedFolder
 from cardsieve.sources.scratch import scratch_folder
@@ -37,10 +37,10 @@ def save_classifier(
     """Save a model. With ``check_on``, publish it only if the saved files score these rows as the model does."""
     kind = next(kind for kind, model_class in _MODEL_CLASSES.items() if isinstance(classifier.model, model_class))
     with PublishedFolder(spark, folder).commit() as path:
-        classifier.model.save(f"{path}/spark_ml")
+        classifier.as_pipeline().save(f"{path}/spark_ml")
         _describe(spark, path, kind=kind, features=classifier.features, measurements=measurements)
         if kind == "forest":
-            _nodes_at(spark, f"{path}/spark_ml", model_id).write.parquet(f"{path}/nodes")
+            _nodes_at(spark, _last_stage(spark, f"{path}/spark_ml"), model_id).write.parquet(f"{path}/nodes")
         if check_on is not None:
             _check_saved_scores(classifier, path, check_on)
 
@@ -61,8 +61,8 @@ def load_forest(spark: SparkSession, path: str) -> Forest:
     folder = PublishedFolder(spark, path)
     if folder.exists():
         return _forest_at(spark, folder.latest().path)
-    if stage_folders := Files(spark, path).names(f"{path}/stages"):
-        return _forest_of_stages(spark, path, stage_folders)
+    if Files(spark, path).exists(f"{path}/stages"):
+        return _forest_of_stages(spark, path)
     return current_forest(spark.read.schema(NODE_SCHEMA).parquet(path))
 
 
@@ -81,7 +81,7 @@ def as_forest(spark: SparkSession, classifier: Classifier, model_id: int = 1) ->
     """A newly fitted forest as nodes. Spark ML shows their class shares only in its saved form."""
     with scratch_folder(spark, "forest") as folder:
         classifier.model.save(f"{folder}/spark_ml")
-        return current_forest(_nodes_at(spark, f"{folder}/spark_ml", model_id), classifier.features)
+        return all_forests(_nodes_at(spark, f"{folder}/spark_ml", model_id), classifier.features)[0]
 
 
 def _nodes_at(spark: SparkSession, path: str, model_id: int) -> DataFrame:
@@ -112,23 +112,29 @@ def _classifier_at(spark: SparkSession, path: str) -> Classifier:
     description = _description_at(spark, path)
     if description["kind"] not in _MODEL_CLASSES:
         raise ValueError(f"The model in {path} is a node table only; use load_forest")
-    return Classifier(_MODEL_CLASSES[description["kind"]].load(f"{path}/spark_ml"), description["features"])
+    model = _MODEL_CLASSES[description["kind"]].load(_last_stage(spark, f"{path}/spark_ml"))
+    return Classifier.of(model, description["features"])
 
 
 def _forest_at(spark: SparkSession, path: str) -> Forest:
     description = _description_at(spark, path)
     if description["kind"] == "boosted":
         raise ValueError(f"The model in {path} is not a forest; use load_classifier")
-    return current_forest(spark.read.schema(NODE_SCHEMA).parquet(f"{path}/nodes"), description["features"])
+    return all_forests(spark.read.schema(NODE_SCHEMA).parquet(f"{path}/nodes"), description["features"])[-1]
 
 
-def _forest_of_stages(spark: SparkSession, path: str, stage_folders: list[str]) -> Forest:
+def _last_stage(spark: SparkSession, path: str) -> str:
+    """The folder of the ensemble in a saved model, which is the model's own if it has no stages."""
+    stages = Files(spark, path).names(f"{path}/stages")
+    return f"{path}/stages/{stages[-1]}" if stages else path
+
+
+def _forest_of_stages(spark: SparkSession, path: str) -> Forest:
     """Take over a model that was trained with plain Spark ML, on columns named as in the CSV files or the tables."""
     match PipelineModel.load(path).stages:
         case [VectorAssembler() as assembler, RandomForestClassificationModel(numClasses=2)]:
-            column_of = dict(zip(WIRE_FIELDS, TXN_COLUMNS))
-            features = [column_of.get(name, name) for name in assembler.getInputCols()]
-            return current_forest(_nodes_at(spark, f"{path}/stages/{stage_folders[-1]}", 1), features)
+            features = [column_name(name) for name in assembler.getInputCols()]
+            return all_forests(_nodes_at(spark, _last_stage(spark, path), 1), features)[0]
     raise ValueError(f"The model in {path} is not a VectorAssembler followed by a two-class random forest")
 
 

@@ -6,20 +6,21 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.verdicts import class_probability, count_labels, is_fraud
 from cardsieve.operators.features import SEED, feature_vector, is_scorable, usable_for_training
-from cardsieve.schema import FEATURES
-from cardsieve.sources.scratch import pin
+from cardsieve.schema import FEATURES, field_name
 
 # The settings of the fraud forest.
 TREE_COUNT = 20
@@ -29,8 +30,11 @@ BIN_COUNT = 32
 # Spark ML refuses infinities. A tree only compares, so a huge finite value takes the same branches.
 _INFINITY_STAND_IN = 1e300
 
-_SMALL_TRAINING_ROWS = 1_000_000
-_ROWS_PER_TASK = 10_000
+# With n tasks, each has n times this many rows, up to the maximum.
+_ROWS_PER_TASK_STEP = 2_000
+_MAX_ROWS_PER_TASK = 1_000_000
+
+Ensemble = RandomForestClassificationModel | GBTClassificationModel
 
 
 class OneClassError(ValueError):
@@ -44,9 +48,22 @@ class OneClassError(ValueError):
 class Classifier:
     """A fitted ensemble and the columns it reads, in order."""
 
-    model: RandomForestClassificationModel | GBTClassificationModel
+    model: Ensemble
     features: list[str]
 
+    @classmethod
+    def of(cls, model: Ensemble, features: Sequence[str]) -> "Classifier":
+        # A copy lacks the training summary, which holds the session and can't always be sent to the executors.
+        own = model.copy().setFeaturesCol("_vector").setProbabilityCol("_probability")
+        return cls(own.setRawPredictionCol("").setPredictionCol(""), list(features))
+
+    def as_pipeline(self) -> PipelineModel:
+        """A standard Spark ML model for columns named as in CSV files. It skips rows with a null or NaN feature."""
+        fields = [field_name(name) for name in self.features]
+        assembler = VectorAssembler(inputCols=fields, outputCol="features", handleInvalid="skip")
+        model = self.model.copy().setFeaturesCol("features").setProbabilityCol("probability")
+        return PipelineModel([assembler, model.setRawPredictionCol("rawPrediction").setPredictionCol("prediction")])
+
     def score(self, txns: DataFrame, name: str = "fraud_probability") -> DataFrame:
         """The scorable rows with their fraud probability."""
         return self._with_probability(txns.where(is_scorable(self.features)), feature_vector(self.features), name)
@@ -78,20 +95,20 @@ class TrainingSet:
 
     @classmethod
     def of(cls, txns: DataFrame, features: Sequence[str] = FEATURES) -> "TrainingSet":
-        """Take all labelled, scorable rows; raises ``OneClassError`` if a class is missing."""
+        """Take all labelled, scorable rows; raises ``OneClassError`` if a class is missing.
+
+        Spark ML draws its samples by partition and position. Both follow from the rows' values here, so the same rows
+        give the same model from any files and on any cluster.
+        """
         rows = usable_for_training(txns, features)
         frauds, honest = rows.agg(*count_labels()).first()
         if not frauds or not honest:
             raise OneClassError(frauds, honest)
         # Declaring the two classes saves Spark ML a pass to look for them.
         label = F.col("clazz").alias("clazz", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-        rows = rows.select(*features, label)
-        if frauds + honest <= _SMALL_TRAINING_ROWS:
-            # A small table is often one file. Spreading it uses all cores, and the fixed order repeats the fit.
-            cores = txns.sparkSession.sparkContext.defaultParallelism
-            tasks = min(cores, math.ceil((frauds + honest) / _ROWS_PER_TASK))
-            rows = pin(rows.repartition(tasks).sortWithinPartitions(F.xxhash64(*rows.columns)))
-        return cls(rows.select(_finite_vector(features).alias("_vector"), "clazz"), list(features), frauds, honest)
+        hashed = rows.select(_finite_values(features).alias("values"), label).withColumn("hash", F.xxhash64("*"))
+        placed = hashed.repartition(task_count(frauds + honest), "hash").sortWithinPartitions("hash")
+        return cls(placed.select(array_to_vector("values").alias("_vector"), "clazz"), list(features), frauds, honest)
 
     def balanced_weight(self) -> Column:
         """The row weight that gives both classes the same total, and all rows together their number."""
@@ -107,14 +124,18 @@ class TrainingSet:
         return self._fit(forest, self.examples)
 
     def fit_boosted(self, max_depth: int = MAX_DEPTH, seed: int = SEED) -> Classifier:
+        """Frauds are few, so each tree sees only some rows and features, and no leaf may rest on a handful."""
         boosting = GBTClassifier(maxIter=TREE_COUNT, maxDepth=max_depth, maxBins=BIN_COUNT, seed=seed)
+        boosting.setParams(subsamplingRate=0.8, featureSubsetStrategy="onethird", minInstancesPerNode=5)
         return self._fit(boosting, self.examples)
 
     def _fit(self, estimator: RandomForestClassifier | GBTClassifier, examples: DataFrame) -> Classifier:
-        model = estimator.setFeaturesCol("_vector").setLabelCol("clazz").fit(examples)
-        model.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
-        # A copy lacks the training summary, which holds the session and can't always be sent to the executors.
-        return Classifier(model.copy(), self.features)
+        return Classifier.of(estimator.setFeaturesCol("_vector").setLabelCol("clazz").fit(examples), self.features)
+
+
+def task_count(rows: int) -> int:
+    """It depends on the rows alone, and rises quickly at first so that a small table still uses several cores."""
+    return math.ceil(max(math.sqrt(rows / _ROWS_PER_TASK_STEP), rows / _MAX_ROWS_PER_TASK))
 
 
 def side_by_side(spark: SparkSession, fit: Callable, cases: Iterable, at_once: int = 4) -> list:
@@ -124,6 +145,6 @@ def side_by_side(spark: SparkSession, fit: Callable, cases: Iterable, at_once: i
         return [future.result() for future in running]
 
 
-def _finite_vector(features: Sequence[str]) -> Column:
+def _finite_values(features: Sequence[str]) -> Column:
     bounded = (f"greatest(least(double(`{name}`), {_INFINITY_STAND_IN}), -{_INFINITY_STAND_IN})" for name in features)
-    return array_to_vector(F.expr(f"array({', '.join(bounded)})"))
+    return F.expr(f"array({', '.join(bounded)})")

@@ -40,9 +40,11 @@ def start_registry_scorer(
 ) -> StreamingQuery:
     """Like ``start_scorer``, but each micro-batch takes the registry's current model and stores its id."""
     table.claim(progress)
+    forest = None
 
     def score_batch(txns: DataFrame, batch_id: int) -> None:
-        forest = registry.current()
+        nonlocal forest
+        forest = registry.current(loaded=forest)
         origin = {"batch_no": F.lit(batch_id).cast("bigint"), "model_id": F.lit(forest.model_id).cast("bigint")}
         with cached(raise_alerts(score(txns, forest), *ARRIVAL)) as alerts:
             store_alerts(alerts.withColumns(origin), batch_id, table)
