@@ -24,9 +24,13 @@ def votes(forest: Forest) -> Column:
 
 
 def probabilities(forests: Sequence[Forest]) -> dict[int, Column]:
-    """Each forest's fraud probability by its ``model_id``, for use in one projection."""
-    count_votes = _compiled_votes if _can_compile(forests) else _walked_votes
-    return {forest.model_id: count_votes(forest) / len(forest.trees) for forest in forests}
+    """Each forest's fraud probability by its ``model_id``, for use in one projection. All that fit are compiled."""
+    compiled, columns = [], {}
+    for forest in forests:
+        if fits := _can_compile([*compiled, forest]):
+            compiled.append(forest)
+        columns[forest.model_id] = (_compiled_votes if fits else _walked_votes)(forest) / len(forest.trees)
+    return columns
 
 
 def reached_leaves(forest: Forest) -> Column:

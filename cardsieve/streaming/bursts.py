@@ -22,12 +22,12 @@ def start_bursts(
     scored: DataFrame, output: str, progress: str, every: str | None = None, max_gap: float = MAX_GAP
 ) -> StreamingQuery:
     """Keep the incidents in ``output`` up to date. A pause of more than ``max_gap`` seconds ends an incident."""
-    spark = scored.sparkSession
-    table = _incident_table(spark, output)
+    table = _incident_table(scored.sparkSession, output)
     table.claim(progress)
 
     def update(flagged: DataFrame, batch_id: int) -> None:
-        table.upsert(changed_bursts(read_bursts(spark, output), flagged, max_gap), batch_id)
+        known = table.read(lambda writes: within_reach(writes, flagged, max_gap)).where(F.col("alerts").isNotNull())
+        table.upsert(changed_bursts(known, flagged, max_gap), batch_id)
 
     flagged = scored.where(is_flagged() & has_key()).select("amount", "txn_time", "fraud_probability")
     return start_batches(flagged, update, progress, every)
@@ -37,6 +37,18 @@ def read_bursts(spark: SparkSession, output: str) -> DataFrame:
     return _incident_table(spark, output).read().where(F.col("alerts").isNotNull())
 
 
+def within_reach(writes: DataFrame, flagged: DataFrame, max_gap: float = MAX_GAP) -> DataFrame:
+    """The writes of incidents that have a flagged amount and are near enough to its times to be changed by them.
+
+    An incident only grows until a write of nulls marks it as absorbed. Those are kept, so none comes back to life.
+    """
+    spans = flagged.groupBy(F.col("amount").alias("flagged_amount")).agg(
+        F.min("txn_time").alias("earliest"), F.max("txn_time").alias("latest")
+    )
+    pause = F.greatest(F.col("first_time") - F.col("latest"), F.col("earliest") - F.col("last_time"))
+    return writes.join(spans, (F.col("amount") == F.col("flagged_amount")) & (pause <= max_gap), "left_semi")
+
+
 def changed_bursts(known: DataFrame, flagged: DataFrame, max_gap: float = MAX_GAP) -> DataFrame:
     """The incidents that new flagged rows change. One that was absorbed by another comes back with null values.
 
@@ -50,7 +62,7 @@ def changed_bursts(known: DataFrame, flagged: DataFrame, max_gap: float = MAX_GA
         F.count("*").alias("alerts"),
         F.max("fraud_probability").alias("max_probability"),
     )
-    pieces = known.join(fresh, "amount", "left_semi").unionByName(fresh, allowMissingColumns=True)
+    pieces = known.unionByName(fresh, allowMissingColumns=True)
 
     in_time = Window.partitionBy("amount").orderBy("first_time", "slot")
     pause = F.col("first_time") - F.max("last_time").over(in_time.rowsBetween(Window.unboundedPreceding, -1))

@@ -4,21 +4,23 @@ A message is judged by the model that was the newest when it was sent. So its sc
 at once, late, or again in a replay.
 """
 
+from functools import reduce
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardsieve.functions.verdicts import prediction
-from cardsieve.models import voting
 from cardsieve.models.registry import ModelRegistry
 from cardsieve.operators.features import is_scorable
 from cardsieve.operators.messages import decode_messages
-from cardsieve.operators.projection import with_costly_columns
+from cardsieve.operators.scoring import score
 from cardsieve.schema import MESSAGE_POSITION
 from cardsieve.sources.published import PublishedFolder
-from cardsieve.streaming.running import start
+from cardsieve.streaming.running import start_batches
 
 _SCHEMA = "shard_id bigint, msg_offset bigint, model_id bigint, fraud_probability double, prediction double"
+_VERDICT = ["fraud_probability", "prediction"]
 
 
 def start_rollover(
@@ -31,7 +33,7 @@ def start_rollover(
     def write(batch: DataFrame, batch_id: int) -> None:
         folder.add_batch(batch_id, scores=score_as_of_sending(batch, registry))
 
-    return start(messages.writeStream.foreachBatch(write), progress, every)
+    return start_batches(messages, write, progress, every)
 
 
 def read_scores(spark: SparkSession, output: str) -> DataFrame:
@@ -41,19 +43,22 @@ def read_scores(spark: SparkSession, output: str) -> DataFrame:
 def score_as_of_sending(messages: DataFrame, registry: ModelRegistry) -> DataFrame:
     """Score a table of messages. Those sent before any model was saved get nulls.
 
-    Only the models in charge during the messages' period are loaded, and each row goes through one of them.
+    The messages are routed by their send time before they are decoded, so each goes through exactly one forest.
     """
     sent = F.unix_micros("sent_at")
-    first, last = messages.agg(F.min(sent), F.max(sent)).first()
-    takeovers = [] if first is None else registry.takeovers(first, last)
-
-    model_id, probability = F.lit(None).cast("bigint"), F.lit(None).cast("double")
-    for since, newer_id in takeovers:
-        model_id = F.when(sent >= since, newer_id).otherwise(model_id)
-    forests = registry.forests([newer_id for _, newer_id in takeovers])
-    for forest_id, its_probability in voting.probabilities(forests).items():
-        probability = F.when(F.col("model_id") == forest_id, its_probability).otherwise(probability)
-
-    assigned = decode_messages(messages).where(is_scorable()).withColumn("model_id", model_id)
-    scored = with_costly_columns(assigned, fraud_probability=probability)
-    return scored.select(*MESSAGE_POSITION, "model_id", "fraud_probability", prediction().alias("prediction"))
+    first, last = (bound or 0 for bound in messages.agg(F.min(sent), F.max(sent)).first())
+    takeovers = registry.takeovers(first, last)
+    forests = {forest.model_id: forest for forest in registry.forests([model_id for _, model_id in takeovers])}
+
+    def score_period(since: int, until: int, model_id: int | None) -> DataFrame:
+        txns = decode_messages(messages.where((sent >= since) & (sent < until)))
+        if model_id is None:
+            scored = txns.where(is_scorable()).withColumns(dict.fromkeys(_VERDICT, F.lit(None).cast("double")))
+        else:
+            scored = score(txns, forests[model_id])
+        return scored.select(*MESSAGE_POSITION, F.lit(model_id).cast("bigint").alias("model_id"), *_VERDICT)
+
+    if not takeovers or takeovers[0][0] > first:
+        takeovers.insert(0, (first, None))
+    periods = pairwise([*takeovers, (last + 1, None)])
+    return reduce(DataFrame.union, (score_period(since, until, model_id) for (since, model_id), (until, _) in periods))
