@@ -22,12 +22,14 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet table as a stream of its present and future files, oldest first.
+def stream_table(
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None, nested: bool = False
+) -> DataFrame:
+    """A Parquet table as a stream of its present and future files, oldest first; if ``nested``, from any subfolder.
 
     Unless a number of files is given, a micro-batch takes as many bytes as keep the cluster busy for a short while.
     """
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema).options(maxFileAge="36500d", recursiveFileLookup=nested)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

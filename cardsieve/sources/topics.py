@@ -5,21 +5,26 @@ Both are read as (shard_id, msg_offset, sent_at, payload), and both publish the
 
 import math
 import time
-from collections.abc import Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsieve.operators.ordering import with_row_number
 from cardsieve.schema import MESSAGE_SCHEMA
 from cardsieve.sources.files import Files
+from cardsieve.sources.scratch import scratch_folder
 from cardsieve.sources.tables import stream_table
 
 BATCH_MESSAGES_PER_CORE = 1_000_000
 MIN_FILE_MESSAGES = 2_000
 MAX_FILE_MESSAGES = 1_000_000
+_TASK_BITS = 21
 
 
 @dataclass(frozen=True)
@@ -92,10 +97,8 @@ class FolderTopic:
         return cls.with_batch_size(spark, path, min(math.ceil(rows.count() / batches) or 1, largest))
 
     def publish(self, messages: DataFrame) -> None:
-        """Append the payloads, in the order of ``messages``. Each writing task opens a shard of its own."""
-        spark = messages.sparkSession
-        last_shard = self.read(spark).agg(F.max("shard_id")).first()[0] if self._has_files(spark) else None
-        first_shard = 0 if last_shard is None else last_shard + 1
+        """Append the payloads. Each writing task opens a shard of its own, numbered by the clock and the task."""
+        first_shard = time.time_ns() // 1_000_000 << _TASK_BITS
         records = messages.select(
             (F.spark_partition_id().cast("bigint") + first_shard).alias("shard_id"),
             F.monotonically_increasing_id().bitwiseAND(2**33 - 1).alias("msg_offset"),
@@ -105,36 +108,41 @@ class FolderTopic:
         self.append(records)
 
     def append(self, records: DataFrame) -> None:
-        """Append whole topic records, in their order."""
-        with self.staged(records) as files:
-            self.deliver(records.sparkSession, files)
-
-    @contextmanager
-    def staged(self, records: DataFrame) -> Iterator[list[str]]:
-        """Write the records where subscribers don't look yet, and give the files in the records' order."""
+        """Append whole topic records. Executors write them into a hidden subfolder, and one rename shows them all."""
         files = Files(records.sparkSession, self.path)
         with files.new_folder(self.path, "_staged") as folder:
             records.write.option("maxRecordsPerFile", self.file_messages).parquet(f"{folder}/files")
-            names = [name for name in files.names(f"{folder}/files") if name.startswith("part-")]
-            yield [f"{folder}/files/{name}" for name in sorted(names, key=_task_and_file_number)]
+            files.move(f"{folder}/files", f"{self.path}/{time.time_ns()}-{uuid.uuid4().hex}")
 
-    def deliver(self, spark: SparkSession, staged: Sequence[str]) -> None:
-        """Show staged files to subscribers. They take files by modification time, so each gets a later one."""
-        files = Files(spark, self.path)
-        stamp = 0
-        for path in staged:
-            stamp = max(stamp + 1, time.time_ns() // 1_000_000)
-            files.move(path, f"{self.path}/{stamp}-{path.rpartition('/')[2]}", stamp)
+    @contextmanager
+    def batches(self, rows: DataFrame, *order: str) -> Iterator[list[Callable[[], DataFrame]]]:
+        """Cut the rows, sorted by ``order``, into this topic's micro-batches, and give a function to read each.
+
+        Subscribers take the oldest files first, but the files of one write in any order. So a batch has one partition
+        for each file of a micro-batch. Appended one after the other, the batches arrive as they were cut.
+        """
+        if not self.files_per_batch:
+            raise ValueError("Only a topic with a batch size can keep an order")
+        spark, size = rows.sparkSession, self.files_per_batch * self.file_messages
+        numbered = with_row_number(rows, "_no", *order)
+
+        def read(path: str) -> DataFrame:
+            file_no = F.expr(f"int((_no - 1) % {size} div {self.file_messages})")
+            batch = spark.read.schema(numbered.schema).parquet(path).repartitionById(self.files_per_batch, file_no)
+            return batch.sortWithinPartitions("_no").drop("_no")
+
+        with scratch_folder(spark, "batches") as folder:
+            cut = numbered.withColumn("batch", F.expr(f"(_no - 1) div {size}"))
+            cut.write.parquet(f"{folder}/cut", partitionBy="batch")
+            count = sum(name.startswith("batch=") for name in Files(spark, folder).names(f"{folder}/cut"))
+            yield [partial(read, f"{folder}/cut/batch={number}") for number in range(count)] or [lambda: rows]
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        return stream_table(spark, self.path, MESSAGE_SCHEMA, self.files_per_batch)
+        return stream_table(spark, self.path, MESSAGE_SCHEMA, self.files_per_batch, nested=True)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages delivered so far, as a table."""
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
-
-    def _has_files(self, spark: SparkSession) -> bool:
-        return any(Files(spark, self.path).names(self.path))
+        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
 
 Topic = KafkaTopic | FolderTopic
@@ -146,9 +154,3 @@ def topic_at(address: str) -> Topic:
     if parts.scheme == "kafka":
         return KafkaTopic(parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)))
     return FolderTopic.at(address)
-
-
-def _task_and_file_number(name: str) -> tuple[int, int]:
-    """Spark names files ``part-<task>-<job>-c<file>``; as text, c1000 would sort before c999."""
-    pieces = name.partition(".")[0].split("-")
-    return int(pieces[1]), int(pieces[-1].removeprefix("c"))

@@ -14,7 +14,7 @@ from cardsieve.functions.verdicts import has_key, is_alert
 from cardsieve.operators.alerts import raise_alerts
 from cardsieve.operators.messages import decode_messages
 from cardsieve.operators.scoring import Model, score_or_null
-from cardsieve.schema import ALERT_COLUMNS, ARRIVAL, MESSAGE_SCHEMA
+from cardsieve.schema import ALERT_COLUMNS, ARRIVAL
 from cardsieve.sources.alert_store import AlertStore
 from cardsieve.sources.published import PublishedFolder
 from cardsieve.sources.scratch import pin
@@ -26,7 +26,7 @@ from cardsieve.streaming.scorer import store_alerts
 _SCHEMA = (
     "batch_no bigint, shard_id bigint, messages bigint, skipped bigint, stored_alerts bigint, consumed bigint, "
     "backlog bigint, batch_seconds double, messages_per_second double, avg_alert_delay double, "
-    "max_alert_delay double, max_alert_wait double"
+    "max_alert_delay double"
 )
 
 
@@ -38,18 +38,18 @@ def start_monitored_scorer(
     output: str,
     progress: str,
     every: str | None = None,
+    recount_seconds: float = 30,
 ) -> StreamingQuery:
     """Score the topic into ``table``, and add a reading for every shard to ``output`` after each micro-batch.
 
-    ``consumed`` and ``backlog`` count the shard's messages read so far and still waiting. An alert's delay runs
-    from its ``sent_at`` until it is stored, in seconds. Its wait leaves out the time before the scorer started,
-    which makes it the figure to watch during a replay of old messages.
+    ``consumed`` and ``backlog`` count the shard's messages read so far and still waiting. The topic is listed for
+    new arrivals once in ``recount_seconds``; in between the backlog only shrinks. An alert's delay runs from the
+    moment its file was written to the topic until it is stored, in seconds, however old its ``sent_at`` is.
     """
     readings = PublishedFolder(spark, output)
     readings.claim(progress)
     table.claim(progress)
-    arrivals = _Arrivals(spark, topic)
-    started = time.time()
+    backlog = _Backlog(spark, topic, recount_seconds)
 
     def measure(batch: DataFrame, batch_id: int) -> None:
         began = time.time()
@@ -57,7 +57,7 @@ def start_monitored_scorer(
         stored = time.time()
 
         is_stored = is_alert() & has_key()
-        delay = F.when(is_stored, stored - F.col("sent_at").cast("double"))
+        delay = F.when(is_stored, stored - F.col("arrived_ms") / 1000)
         shards = batch.groupBy("shard_id").agg(
             F.count("*").alias("messages"),
             F.count_if(F.col("prediction").isNull()).alias("skipped"),
@@ -65,45 +65,52 @@ def start_monitored_scorer(
             F.avg(delay).alias("avg_alert_delay"),
             F.max(delay).alias("max_alert_delay"),
         )
-        longest_wait = F.least("max_alert_delay", F.lit(stored - started))
         last_reading = readings.read("readings", _SCHEMA, islice(readings.commits(), 1))
         reading = (
-            arrivals.by_shard()
-            .join(last_reading.select("shard_id", "consumed"), "shard_id", "left")
-            .join(shards, "shard_id", "left")
-            .fillna(0, ["consumed", "messages", "skipped", "stored_alerts"])
-            .withColumn("consumed", F.col("consumed") + F.col("messages"))
+            backlog.after(batch)
+            .join(last_reading.select("shard_id", "consumed"), "shard_id", "full")
+            .join(shards, "shard_id", "full")
+            .fillna(0, ["backlog", "consumed", "messages", "skipped", "stored_alerts"])
             .withColumns(
                 {
                     "batch_no": F.lit(batch_id).cast("bigint"),
-                    "backlog": F.col("arrived") - F.col("consumed"),
+                    "consumed": F.col("consumed") + F.col("messages"),
                     "batch_seconds": F.lit(stored - began),
                     "messages_per_second": F.col("messages") / (stored - began),
-                    "max_alert_wait": F.when(F.col("stored_alerts") > 0, longest_wait),
                 }
             )
         )
         readings.add_batch(batch_id, readings=reading)
 
-    scored = score_or_null(decode_messages(topic.subscribe(spark)), model)
-    return start_batches(scored.select(*ARRIVAL, *ALERT_COLUMNS), measure, progress, every)
+    scored = score_or_null(decode_messages(_with_arrival(topic.subscribe(spark))), model)
+    return start_batches(scored.select(*ARRIVAL, *ALERT_COLUMNS, "file", "arrived_ms"), measure, progress, every)
 
 
 def read_lag(spark: SparkSession, output: str) -> DataFrame:
     return PublishedFolder(spark, output).read_batches("readings", _SCHEMA)
 
 
-class _Arrivals:
-    """Counts the messages delivered to a topic, reading each file only once."""
+def _with_arrival(messages: DataFrame) -> DataFrame:
+    arrival = F.unix_millis("_metadata.file_modification_time")
+    return messages.select("*", F.xxhash64("_metadata.file_path").alias("file"), arrival.alias("arrived_ms"))
 
-    def __init__(self, spark: SparkSession, topic: FolderTopic):
-        self._spark, self._topic = spark, topic
-        self._counted: set[str] = set()
-        self._totals = small_table(spark, [], "shard_id bigint, arrived bigint")
 
-    def by_shard(self) -> DataFrame:
-        if files := set(self._topic.read(self._spark).inputFiles()) - self._counted:
-            fresh = self._spark.read.schema(MESSAGE_SCHEMA).parquet(*files).select("shard_id", F.lit(1))
-            self._totals = pin(self._totals.union(fresh).groupBy("shard_id").agg(F.sum("arrived").alias("arrived")))
-            self._counted |= files
-        return self._totals
+class _Backlog:
+    """The messages still waiting, as a table of counts per file. Only unread files are ever in it."""
+
+    def __init__(self, spark: SparkSession, topic: FolderTopic, recount_seconds: float):
+        self._spark, self._topic, self._recount_seconds = spark, topic, recount_seconds
+        self._due = time.monotonic()
+        self._waiting = small_table(spark, [], "shard_id bigint, count bigint")
+
+    def after(self, batch: DataFrame) -> DataFrame:
+        """Per shard, what this batch leaves. Files are read oldest first, so none before its newest is waiting."""
+        newest = batch.agg(F.max("arrived_ms")).first()[0]
+        if newest is not None:
+            if time.monotonic() >= self._due:
+                messages = _with_arrival(self._topic.read(self._spark))
+                self._waiting = messages.groupBy("file", "arrived_ms", "shard_id").count()
+                self._due = time.monotonic() + self._recount_seconds
+            later = self._waiting.where(F.col("arrived_ms") >= newest)
+            self._waiting = pin(later.join(batch.select("file").distinct(), "file", "left_anti"))
+        return self._waiting.groupBy("shard_id").agg(F.sum("count").alias("backlog"))

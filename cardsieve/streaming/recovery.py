@@ -2,8 +2,10 @@
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardsieve.operators.scoring import Model
+from cardsieve.schema import MESSAGE_POSITION
 from cardsieve.sources.alert_store import AlertTable
 from cardsieve.sources.scratch import scratch_folder
 from cardsieve.sources.topics import FolderTopic
@@ -38,14 +40,14 @@ def restart_drill(messages: DataFrame, model: Model, table: AlertTable) -> None:
     with scratch_folder(spark, "restart-drill") as folder:
         topic = FolderTopic.for_replay(messages, f"{folder}/topic", _DRILL_BATCHES)
         progress = f"{folder}/progress"
-        with topic.staged(messages) as files:
-            early = min((_DRILL_BATCHES - 1) * topic.files_per_batch, len(files) - 1)
-            topic.deliver(spark, files[:early])
-            crashing = CrashingAlertTable(spark, table.folder.root, last_batch=int(early > topic.files_per_batch))
-            try:
-                run_to_end(start_scorer(topic.subscribe(spark), model, crashing, progress))
-            except StreamingQueryException:
-                if not crashing.crashed:
-                    raise
-            topic.deliver(spark, files[early:])
+        is_late = F.pmod(F.xxhash64(*MESSAGE_POSITION), F.lit(_DRILL_BATCHES)) == 0
+        topic.append(messages.where(~is_late))
+        early_files = len(topic.read(spark).inputFiles())
+        crashing = CrashingAlertTable(spark, table.folder.root, int(early_files > 2 * topic.files_per_batch))
+        try:
+            run_to_end(start_scorer(topic.subscribe(spark), model, crashing, progress))
+        except StreamingQueryException:
+            if not crashing.crashed:
+                raise
+        topic.append(messages.where(is_late))
         run_to_end(start_scorer(topic.subscribe(spark), model, table, progress))

@@ -12,13 +12,17 @@ from cardsieve.streaming.running import start
 
 
 def replay_history(txns: DataFrame, topic: FolderTopic) -> None:
-    """Publish the transactions in one parallel write. Subscribers get them by ``txn_id``, at the topic's batch size."""
-    topic.publish(encode_messages(txns.orderBy("txn_id")))
+    """Publish the transactions, a parallel write to a batch. Subscribers get them by ``txn_id``, in those batches."""
+    with topic.batches(txns.select("txn_id", *TXN_COLUMNS), "txn_id") as batches:
+        for batch in batches:
+            topic.publish(encode_messages(batch()))
 
 
 def replay_messages(messages: DataFrame, topic: FolderTopic) -> None:
     """Like ``replay_history`` for stored topic records, which stay unchanged and play in the order they were sent."""
-    topic.append(messages.orderBy(*ARRIVAL))
+    with topic.batches(messages, *ARRIVAL) as batches:
+        for batch in batches:
+            topic.append(batch())
 
 
 def start_recorder(messages: DataFrame, output: str, progress: str, every: str | None = None) -> StreamingQuery:

@@ -132,7 +132,10 @@ def test_retried_tasks_lose_and_double_nothing(spark, odd_dir, tmp_path):
         topic = FolderTopic(f"{tmp_path}/{name}", file_messages=50)
         topic.publish(encode_messages(txns))
         numbered = ordering.with_row_number(txns.select("txn_id"), "row_no", "txn_id")
-        tables = topic.read(spark).drop("sent_at"), numbered, fit_logistic(txns, features=["v4"])
+        messages = topic.read(spark).drop("sent_at")
+        first_shard = messages.agg(F.min("shard_id")).first()[0]
+        by_task = messages.withColumn("shard_id", F.col("shard_id") - first_shard)
+        tables = by_task, numbered, fit_logistic(txns, features=["v4"])
         return [table.collect() for table in tables]
 
     history = inputs.history(spark, odd_dir)
