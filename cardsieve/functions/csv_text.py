@@ -4,10 +4,14 @@ Commas outside double quotes separate fields, and a field's enclosing quotes are
 or a decimal number. That is stricter than Spark's CSV reader, which would load ``12d``, ``0x1p3`` or ``Inf``.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from cardsieve.schema import TXN_SCHEMA, WIRE_FIELDS
+from cardsieve.schema import CSV_FEATURE_PREFIX, TXN_SCHEMA, WIRE_FIELDS
 
 # What ``field_kind`` counts through: each type can hold the values of the ones before it.
 FIELD_KINDS = ["empty", "integer", "double", "string"]
@@ -21,26 +25,29 @@ def _whole(pattern: str) -> str:
     return rf"\A{pattern}\z"
 
 
-def _line_of(value: str) -> str:
-    field = _maybe_quoted(value)
-    return _whole(f"(?:{field},){{{len(WIRE_FIELDS) - 1}}}+{field}")
+def _line_of(value: str, header: Sequence[str]) -> str:
+    return _whole(",".join(_maybe_quoted(value) if is_measure(name) else _FIELD for name in header))
 
 
 _INTEGER = r" *+[+-]?+\d++ *+"
 _DOUBLE = r"(?: *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+|NaN)"
-_GOOD_LINE = _line_of(f"{_DOUBLE}?+")
-# How nearly all good lines are spelled. It matches in half the time.
-_USUAL_LINE = _line_of(r"-?+\d++\.?+\d*+")
-_HEADER_LINE = _whole(",".join(map(_maybe_quoted, WIRE_FIELDS)))
-_COMMA_AND_FIELD = r',((?:[^,"]++|"[^"]*+"?+)*+)'
+# How nearly all numbers are spelled. It matches in half the time.
+_USUAL = r"-?+\d++\.?+\d*+"
+_FIELD = r'(?:[^,"]++|"[^"]*+"?+)*+'
+_COMMA_AND_FIELD = f",({_FIELD})"
+
+
+def is_measure(name: str) -> bool:
+    """Whether a column must hold numbers: the time, the amount, the label or a feature. Others may hold any text."""
+    return name in WIRE_FIELDS or name.startswith(CSV_FEATURE_PREFIX)
 
 
 def is_blank(line: Column) -> Column:
     return F.trim(line) == ""
 
 
-def is_header(line: Column) -> Column:
-    return line.rlike(_HEADER_LINE)
+def is_header(line: Column, header: Sequence[str] = WIRE_FIELDS) -> Column:
+    return line.rlike(_whole(",".join(_maybe_quoted(re.escape(name)) for name in header)))
 
 
 def split_fields(line: Column) -> Column:
@@ -67,13 +74,13 @@ def line_shape(line: Column) -> Column:
     return F.regexp_replace(line, r'(?<![^,"])-?+\d++(\.?+)\d*+', "0$1")
 
 
-def line_status(line: Column) -> Column:
+def line_status(line: Column, header: Sequence[str] = WIRE_FIELDS) -> Column:
     """``good``, ``blank``, ``header``, or why the line can't be read: ``field_count`` or ``bad_value``."""
     return (
-        F.when(line.rlike(_USUAL_LINE) | line.rlike(_GOOD_LINE), "good")
+        F.when(line.rlike(_line_of(_USUAL, header)) | line.rlike(_line_of(f"{_DOUBLE}?+", header)), "good")
         .when(is_blank(line), "blank")
-        .when(is_header(line), "header")
-        .when(F.size(split_fields(line)) != len(WIRE_FIELDS), "field_count")
+        .when(is_header(line, header), "header")
+        .when(F.size(split_fields(line)) != len(header), "field_count")
         .otherwise("bad_value")
     )
 
@@ -81,3 +88,8 @@ def line_status(line: Column) -> Column:
 def line_values(line: Column) -> Column:
     """The transaction in a good line, as a struct."""
     return F.from_csv(line, TXN_SCHEMA)
+
+
+def fields_type(names: Sequence[str]) -> StructType:
+    """The struct that holds the fields of a good line under their own names."""
+    return StructType([StructField(name, DoubleType() if is_measure(name) else StringType()) for name in names])

@@ -5,8 +5,11 @@ after the object, keeps an earlier value when a repeated member is unreadable, a
 broken syntax. Those few messages are parsed a second time, in a form that makes the parser strict.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from cardsieve.schema import TXN_COLUMNS, TXN_SCHEMA, WIRE_FIELDS, doubles
 
@@ -34,6 +37,22 @@ def transaction_json() -> Column:
     return F.to_json(F.expr(f"named_struct({members})"), {"ignoreNullFields": "false"})
 
 
+def fields_json(fields: Column, types: StructType) -> Column:
+    """A struct of doubles and texts as JSON text, under its own names. A text that spells a number is sent as one."""
+
+    def finite(number: Column) -> Column:
+        return F.when(F.abs(number) < math.inf, number)
+
+    def member(field: StructField) -> Column:
+        value = fields[field.name]
+        if isinstance(field.dataType, DoubleType):
+            return finite(value)
+        whole, number = value.try_cast("bigint"), value.try_cast("double")
+        return F.coalesce(*(one.cast("variant") for one in (whole, finite(number), F.when(number.isNull(), value))))
+
+    return F.to_json(F.struct(*(member(field).alias(field.name) for field in types)), {"ignoreNullFields": "false"})
+
+
 def payload_bytes(text: Column) -> Column:
     return text.cast("binary")
 

@@ -7,18 +7,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.functions.verdicts import is_labelled, prediction
+from cardsieve.functions.json_payload import fields_json, payload_bytes
+from cardsieve.functions.verdicts import is_labelled
 from cardsieve.models.store import load_forest, save_classifier
 from cardsieve.models.training import TrainingSet
 from cardsieve.operators.csv_lines import is_bad_line, is_good_line, parse_lines
 from cardsieve.operators.features import is_held_out, is_scorable, usable_for_training
-from cardsieve.operators.messages import encode_messages
 from cardsieve.operators.ranking_quality import AUC_PLACES, exact_auc
 from cardsieve.operators.scoring import score
 from cardsieve.schema import TXN_COLUMNS
-from cardsieve.sources.csv_exports import read_exports, with_line_ids
+from cardsieve.sources.csv_exports import feature_columns, field_columns, read_exports, with_line_ids
 from cardsieve.sources.published import PublishedFolder
-from cardsieve.sources.scratch import pin
+from cardsieve.sources.scratch import pin, result_folder, scratch_folder, written
 from cardsieve.sources.text_files import read_lines
 from cardsieve.sources.topics import Topic
 
@@ -27,9 +27,19 @@ log = logging.getLogger(__name__)
 LINE_ID = ["file_id", "line_no"]
 
 
+@dataclass(frozen=True)
+class ParsedExports:
+    """The stored result of ``read_exports``, its feature columns, and how many lines training can't use."""
+
+    lines: DataFrame
+    features: list[str]
+    bad_lines: int
+    skipped_rows: int
+
+
 @dataclass(frozen=True)
 class TrainingReport:
-    """``scored`` has every usable line with ``held_out`` and the saved model's verdict."""
+    """``scored`` has every usable line with ``held_out`` and the saved model's verdict; it is computed only if used."""
 
     scored: DataFrame
     auc: float | None
@@ -71,32 +81,62 @@ def ingest_exports(spark: SparkSession, csv_dir: str, output: str) -> DataFrame:
     return ingest_lines(with_line_ids(pin(read_lines(spark, csv_dir))), output, [*LINE_ID, "file_path"])
 
 
-def train_from_exports(spark: SparkSession, csv_dir: str, model_dir: str) -> TrainingReport:
-    """Fit the forest on 70% of the usable lines, save it, and measure the saved model on the other 30%."""
-    counts = Observation()
-    lines = read_exports(spark, csv_dir).observe(
+def parse_exports(spark: SparkSession, csv_dir: str, folder: str) -> ParsedExports:
+    """Read the files by their headers, once, into a Parquet table in ``folder``. The lines' text is left behind."""
+    lines, counts = read_exports(spark, csv_dir).drop("line_text"), Observation()
+    features = feature_columns(lines)
+    is_usable = (is_labelled() & is_scorable(features)).eqNullSafe(True)
+    counted = lines.select("*", *field_columns(lines, [*features, "clazz"])).observe(
         counts,
         F.count_if(is_bad_line()).alias("bad_lines"),
-        F.count_if(is_good_line() & ~(is_labelled() & is_scorable()).eqNullSafe(True)).alias("skipped_rows"),
+        F.count_if(is_good_line() & ~is_usable).alias("skipped_rows"),
     )
-    numbered = with_line_ids(pin(lines.drop("line_text", "status", "txn_time", "amount")))
-    rows = usable_for_training(numbered).withColumn("held_out", is_held_out(LINE_ID))
-    log.info("Left out %(bad_lines)d bad lines and %(skipped_rows)d rows without a label or a feature", counts.get)
+    return ParsedExports(written(counted.select(*lines.columns), f"{folder}/lines"), features, **counts.get)
 
-    save_classifier(spark, TrainingSet.of(rows.where("NOT held_out")).fit_forest(), model_dir)
-    scored = pin(score(rows, load_forest(spark, model_dir)).select(*LINE_ID, "clazz", "held_out", "fraud_probability"))
+
+def train_from_exports(spark: SparkSession, csv_dir: str, model_dir: str) -> TrainingReport:
+    """Fit the forest on 70% of the usable lines, save it, and measure the saved model on the other 30%.
+
+    The features are the columns whose names start with a capital V.
+    """
+    return train_on(parse_exports(spark, csv_dir, result_folder(spark, "exports")), model_dir)
+
+
+def train_on(exports: ParsedExports, model_dir: str) -> TrainingReport:
+    spark, features = exports.lines.sparkSession, exports.features
+    txns = with_line_ids(exports.lines).select(*LINE_ID, *field_columns(exports.lines, [*features, "clazz"]))
+    rows = usable_for_training(txns, features).withColumn("held_out", is_held_out(LINE_ID))
+    log.info("Left out %d bad lines and %d rows without a label or a feature", exports.bad_lines, exports.skipped_rows)
+
+    save_classifier(spark, TrainingSet.of(rows.where("NOT held_out"), features).fit_forest(), model_dir)
+    scored = score(rows, load_forest(spark, model_dir))
     area = exact_auc(scored.where("held_out"))
     auc = None if area is None else round(area, AUC_PLACES)
     log.info("Saved the model in %s; held-out AUC: %s", model_dir, auc)
-    return TrainingReport(scored.withColumn("prediction", prediction()), auc, **counts.get)
+    verdicts = scored.select(*LINE_ID, "clazz", "held_out", "fraud_probability", "prediction")
+    return TrainingReport(verdicts, auc, exports.bad_lines, exports.skipped_rows)
 
 
 def publish_exports(spark: SparkSession, csv_dir: str, topic: Topic) -> PublishReport:
-    """Publish each good line as one JSON message. All of them are delivered when this returns."""
+    """Publish each good line as one JSON message, under its header's names. All are delivered when this returns."""
+    return _publish_lines(read_exports(spark, csv_dir), topic)
+
+
+def train_and_publish(spark: SparkSession, csv_dir: str, model_dir: str, topic: Topic) -> float | None:
+    """Both jobs on one reading of the files. Gives the held-out AUC."""
+    with scratch_folder(spark, "exports") as folder:
+        exports = parse_exports(spark, csv_dir, folder)
+        auc = train_on(exports, model_dir).auc
+        _publish_lines(exports.lines, topic)
+    return auc
+
+
+def _publish_lines(lines: DataFrame, topic: Topic) -> PublishReport:
     counts = Observation()
-    lines = read_exports(spark, csv_dir).observe(
+    counted = lines.observe(
         counts, F.count_if(is_good_line()).alias("messages"), F.count_if(is_bad_line()).alias("bad_lines")
     )
-    topic.publish(encode_messages(lines.where(is_good_line())))
+    payload = payload_bytes(fields_json(F.col("fields"), lines.schema["fields"].dataType))
+    topic.publish(counted.where(is_good_line()).select(payload.alias("payload")))
     log.info("Published %(messages)d messages; left out %(bad_lines)d bad lines", counts.get)
     return PublishReport(**counts.get)

@@ -9,27 +9,22 @@ from cardsieve.models.forest import Forest
 from cardsieve.models.registry import ModelRegistry
 from cardsieve.models.store import load_forest, save_classifier
 from cardsieve.models.training import TrainingSet
-from cardsieve.operators.features import (
-    TABLE_FEATURE_PREFIX,
-    choose_features,
-    count_skipped,
-    is_scorable,
-    with_feature_array,
-)
+from cardsieve.operators.features import choose_features, count_skipped, with_feature_array
 from cardsieve.operators.scoring import Model, score
-from cardsieve.schema import NODE_SCHEMA
+from cardsieve.schema import NODE_SCHEMA, TABLE_FEATURE_PREFIX
 from cardsieve.sources.published import PublishedFolder, publish_table
 
 log = logging.getLogger(__name__)
 
 
 def assemble_features(
-    txns: DataFrame, prefix: str = TABLE_FEATURE_PREFIX, names: Sequence[str] | None = None
+    txns: DataFrame, output: str, prefix: str = TABLE_FEATURE_PREFIX, names: Sequence[str] | None = None
 ) -> DataFrame:
-    """Pack the features, chosen by prefix or by name, into one array, and report the rows that have to be skipped."""
-    features = choose_features(txns, prefix, names)
-    log.info("Skipping %d rows with a null or NaN feature", txns.where(~is_scorable(features)).count())
-    return with_feature_array(txns, features).drop(*features)
+    """Publish the scorable rows with their features, chosen by prefix or name, in one array, and read them back."""
+    features, counts = choose_features(txns, prefix, names), Observation()
+    packed = publish_table(with_feature_array(count_skipped(txns, counts, features), features).drop(*features), output)
+    log.info("Read %(rows)d transactions; %(skipped)d have a null or NaN feature", counts.get)
+    return packed
 
 
 def score_table(txns: DataFrame, model: Model, output: str) -> DataFrame:

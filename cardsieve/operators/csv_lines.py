@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions import csv_text
 from cardsieve.functions.values import name_at
-from cardsieve.operators.features import CSV_FEATURE_PREFIX
 from cardsieve.operators.projection import with_costly_columns
+from cardsieve.schema import CSV_FEATURE_PREFIX
 
 
 def is_good_line() -> Column:

@@ -8,11 +8,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.values import is_number
 from cardsieve.functions.verdicts import is_labelled
-from cardsieve.schema import FEATURES
-
-# Feature columns start with this letter in CSV files and in tables. Time and amount are not features.
-CSV_FEATURE_PREFIX = "V"
-TABLE_FEATURE_PREFIX = "v"
+from cardsieve.schema import FEATURES, TABLE_FEATURE_PREFIX
 
 TRAIN_SHARE = 0.7
 SEED = 1

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.json_payload import payload_text
 from cardsieve.jobs.application import detect_fraud
-from cardsieve.jobs.exports import ingest_lines, publish_exports, train_from_exports
-from cardsieve.operators.csv_lines import infer_columns
+from cardsieve.jobs.exports import ingest_lines, parse_exports, publish_exports, train_from_exports
+from cardsieve.operators.csv_lines import infer_columns, is_good_line
 from cardsieve.operators.messages import decode_messages
 from cardsieve.plans import inputs
 from cardsieve.schema import TXN_COLUMNS
+from cardsieve.sources.csv_exports import field_columns
 from cardsieve.sources.scratch import result_folder
 from cardsieve.sources.topics import FolderTopic
 
@@ -19,6 +20,13 @@ def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_lines(inputs.csv_lines(spark, data_dir), result_folder(spark, "ingest")).drop("line_text")
 
 
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions of the CSV files, each read by its own header, as training and publishing read them."""
+    with inputs.csv_files(spark, data_dir) as csv_dir:
+        lines = parse_exports(spark, csv_dir, result_folder(spark, "exports")).lines
+    return lines.where(is_good_line()).select(*field_columns(lines, TXN_COLUMNS))
+
+
 def csv_schema_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's column types and feature columns, to spot exports that would break training."""
     return infer_columns(inputs.csv_lines(spark, data_dir))

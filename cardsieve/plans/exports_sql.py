@@ -1,9 +1,11 @@
 """The results of the CSV queries, stated in DuckDB SQL."""
 
-from cardsieve.plans.inputs_sql import CSV_DATA_LINES, CSV_FIELDS, CSV_NUMBER, PARSED_LINES
+from cardsieve.plans.inputs_sql import CSV_DATA_LINES, CSV_FIELDS, CSV_NUMBER, PARSED_LINES, TXN
 
 CSV_INGEST = f"SELECT * FROM {PARSED_LINES}"
 
+CSV_SCAN = f"SELECT {TXN} FROM {PARSED_LINES} WHERE status = 'good'"
+
 CSV_SCHEMA_INFER = f"""
 WITH header AS (
     SELECT file_id, generate_subscripts(fields, 1)::INTEGER AS column_no, unnest(fields) AS column_name

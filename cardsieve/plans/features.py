@@ -9,11 +9,13 @@ from cardsieve.operators import feature_statistics
 from cardsieve.operators.features import is_held_out
 from cardsieve.plans import inputs
 from cardsieve.schema import FEATURES
+from cardsieve.sources.scratch import result_folder
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature array and label of every transaction that the model can use."""
-    return assemble_features(inputs.history(spark, data_dir)).select("txn_id", "features", "clazz")
+    packed = assemble_features(inputs.history(spark, data_dir), result_folder(spark, "features"))
+    return packed.select("txn_id", "features", "clazz")
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,62 @@
-"""CSV exports of transactions: files with the header Time, V1..V28, Amount, Class."""
+"""CSV exports of transactions. Each file names its columns in a header, usually Time, V1..V28, Amount, Class."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import csv
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardsieve.operators.csv_lines import parse_lines
-from cardsieve.schema import TXN_COLUMNS, WIRE_FIELDS
+from cardsieve.functions import csv_text
+from cardsieve.operators.csv_lines import is_good_line
+from cardsieve.operators.features import choose_features
+from cardsieve.operators.projection import with_costly_columns
+from cardsieve.schema import CSV_FEATURE_PREFIX, TXN_COLUMNS, WIRE_FIELDS, column_name, field_name
 from cardsieve.sources.text_files import number_lines, read_lines
 
 PIECE_LINES = 50_000
+# Each different header adds a parser to the plan.
+MAX_LAYOUTS = 64
 
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the files with its ``status`` and, if that is ``good``, its 31 values. One pass, no shuffle."""
-    return parse_lines(read_lines(spark, path))
+    """Every line of the files with its ``status`` and, if that is ``good``, its values in the struct ``fields``.
+
+    Each file is read by its own header. The struct has the columns of all files, null where a file lacks one, in one
+    order whatever theirs: Time, the features by number, Amount, Class, and then the others. Lines are not shuffled.
+    """
+    lines, text = read_lines(spark, path), F.col("line_text")
+    *others, (commonest, _) = _layouts(read_lines(spark, path, first_splits=True)) or [(WIRE_FIELDS, [])]
+    names = sorted({*commonest, *(name for header, _ in others for name in header)}, key=_field_order)
+    if len({name.lower() for name in names}) < len(names):
+        raise ValueError(f"Some of the columns {names} differ only in case")
+
+    def by_layout(column_for) -> Column:
+        chosen = column_for(commonest)
+        for header, files in others:
+            chosen = F.when(F.xxhash64("file_path").isin(files), column_for(header)).otherwise(chosen)
+        return chosen
+
+    def values(header: Sequence[str]) -> Column:
+        def reordered(own: Column) -> Column:
+            return F.struct(*(own[name] if name in header else F.lit(None) for name in names))
+
+        parsed = F.array(F.from_csv(text, csv_text.fields_type(header).toDDL(), {"escape": '"'}))
+        return F.transform(parsed, reordered)[0].cast(csv_text.fields_type(names))
+
+    checked = with_costly_columns(lines, status=by_layout(lambda header: csv_text.line_status(text, header)))
+    return with_costly_columns(checked, fields=F.when(is_good_line(), by_layout(values)))
+
+
+def feature_columns(lines: DataFrame) -> list[str]:
+    """The features of ``read_exports``, as tables name them."""
+    return [column_name(name) for name in choose_features(lines.select("fields.*"), CSV_FEATURE_PREFIX)]
+
+
+def field_columns(lines: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """Fields of ``read_exports`` under their names in tables; null where no file has them."""
+    present = lines.schema["fields"].dataType.names
+    fields = (F.col("fields")[name] if name in present else F.lit(None) for name in map(field_name, columns))
+    return [field.cast("double").alias(column) for field, column in zip(fields, columns)]
 
 
 def with_line_ids(lines: DataFrame) -> DataFrame:
@@ -57,3 +101,25 @@ def scan_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     """
     rows = spark.read.csv(path, header=True, schema=schema, inferSchema=schema is None, enforceSchema=False)
     return rows.select(*(F.col(field).try_cast("double") for field in WIRE_FIELDS)).toDF(*TXN_COLUMNS)
+
+
+def _layouts(lines: DataFrame) -> list[tuple[Sequence[str], list[int]]]:
+    """Each header with a hash of the paths that have it, the commonest last."""
+    starts = lines.where(~csv_text.is_blank(F.col("line_text")))
+    firsts = starts.groupBy(F.xxhash64("file_path").alias("file")).agg(F.min_by("line_text", "_position").alias("text"))
+    # One number per file, which is less than the listing that Spark already holds.
+    spellings = firsts.groupBy("text").agg(F.collect_list("file")).orderBy("text").head(MAX_LAYOUTS + 1)
+    layouts: dict[tuple[str, ...], list[int]] = {}
+    for text, files in spellings:
+        header = tuple(next(csv.reader([text])))
+        if len(set(header)) < len(header) or not any(map(csv_text.is_measure, header)):
+            raise ValueError(f"A file starts with {text[:200]!r}, which is no header of transactions")
+        layouts.setdefault(header, []).extend(files)
+    if len(spellings) > MAX_LAYOUTS:
+        raise ValueError(f"The files have more than {MAX_LAYOUTS} different headers")
+    return sorted(layouts.items(), key=lambda layout: len(layout[1]))
+
+
+def _field_order(name: str) -> tuple[int, int, str]:
+    group = {"Time": 0, "Amount": 2, "Class": 3}.get(name, 1 if name.startswith(CSV_FEATURE_PREFIX) else 4)
+    return group, len(name), name

@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 from cardsieve.operators.ordering import number_blocks
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_text`` and ``file_path`` of each line, the folder's partition columns, and what ``number_lines`` needs."""
+def read_lines(spark: SparkSession, path: str, first_splits: bool = False) -> DataFrame:
+    """``line_text`` and ``file_path`` of each line, the folder's partition columns, and what ``number_lines`` needs.
+
+    With ``first_splits``, only the part of each file that its first task would read.
+    """
     return (
         spark.read.text(path, lineSep="\n")
+        .where("_metadata.file_block_start = 0" if first_splits else "true")
         .withColumns(
             {
                 "line_text": F.rtrim("value", F.lit("\r")),

@@ -4,12 +4,15 @@ import json
 import math
 from pathlib import Path
 
-from cardsieve.jobs.exports import PublishReport, ingest_lines, publish_exports
+import pytest
+
+from cardsieve.jobs.exports import PublishReport, ingest_lines, publish_exports, train_and_publish
+from cardsieve.models.store import load_forest
 from cardsieve.operators.csv_lines import infer_columns, parse_lines
 from cardsieve.plans import exports
 from cardsieve.plans.inputs_sql import FINITE_TXN, PARSED_LINES
 from cardsieve.schema import TXN_COLUMNS, WIRE_FIELDS
-from cardsieve.sources.csv_exports import read_exports, restore_exports, scan_csv, with_line_ids
+from cardsieve.sources.csv_exports import feature_columns, read_exports, restore_exports, scan_csv, with_line_ids
 from cardsieve.sources.published import PublishedFolder
 from cardsieve.sources.scratch import pin
 from cardsieve.sources.topics import FolderTopic
@@ -88,7 +91,7 @@ def test_restored_exports_keep_their_line_numbers(spark, tmp_path, setting):
     pieces = list(Path(tmp_path).rglob("part-*"))
     assert len(pieces) == 8 and all(piece.read_text().startswith(f"{HEADER}\n") for piece in pieces)
     lines = with_line_ids(pin(read_exports(spark, f"{tmp_path}/csv"))).where("status = 'good'")
-    assert sorted(lines.select("file_id", "line_no", "v1").collect()) == [(*line, line[1]) for line in ids]
+    assert sorted(lines.select("file_id", "line_no", "fields.V1").collect()) == [(*line, line[1]) for line in ids]
 
 
 def test_a_file_that_several_tasks_read_is_numbered_through(spark, tmp_path, setting):
@@ -98,7 +101,7 @@ def test_a_file_that_several_tasks_read_is_numbered_through(spark, tmp_path, set
     (tmp_path / "unix.csv").write_text("\n".join(texts) + "\n")
     lines = with_line_ids(pin(read_exports(spark, str(tmp_path)))).collect()
     assert len({(line.file_id, line.line_no) for line in lines}) == len(lines) == 2 * len(texts)
-    assert all(line.status == "header" if line.line_no == 1 else line.v1 == line.line_no for line in lines)
+    assert all(line.status == "header" if line.line_no == 1 else line.fields.V1 == line.line_no for line in lines)
 
 
 def test_scan_finds_columns_by_their_header(spark, tmp_path):
@@ -119,6 +122,40 @@ def test_publishing_counts_bad_lines_and_sends_the_rest(spark, tmp_path):
     assert sent == [rows[0], rows[1], txn(v1=None, clazz=None)]
 
 
+def test_a_reordered_header_gives_the_same_messages_and_the_same_model(spark, tmp_path):
+    rows = [txn(amount=999.5 * (at % 2), v1=at % 7, v2=at % 5, clazz=at % 2) for at in range(60)]
+    outcomes = []
+    for name, order in {"usual": range(31), "amount_second": [0, 29, *range(1, 29), 30]}.items():
+        (tmp_path / name).mkdir()
+        texts = (csv_line([row[at] for at in order]) for row in [WIRE_FIELDS, *rows])
+        (tmp_path / name / "export.csv").write_text("\n".join(texts))
+        topic, model_dir = FolderTopic(f"{tmp_path}/{name}-topic"), f"{tmp_path}/{name}-model"
+        assert train_and_publish(spark, f"{tmp_path}/{name}", model_dir, topic) < 0.8
+        outcomes.append((sorted(row.payload for row in topic.read(spark).collect()), load_forest(spark, model_dir)))
+    assert outcomes[0] == outcomes[1]
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv/a.csv").write_text('"V10",Note,V2,Time\n1,"paid, late",2,3\n4,17,NaN,6\nV10,Note,V2,Time\nx,y,7,8')
+    (tmp_path / "csv/b.csv").write_text("\nAmount,V2\n9.5,10\n1,2,3")
+    topic = FolderTopic(f"{tmp_path}/topic")
+    assert publish_exports(spark, f"{tmp_path}/csv", topic) == PublishReport(messages=3, bad_lines=2)
+    assert sorted(row.payload.decode() for row in topic.read(spark).collect()) == [
+        '{"Time":3.0,"V2":2.0,"V10":1.0,"Amount":null,"Note":"paid, late"}',
+        '{"Time":6.0,"V2":null,"V10":4.0,"Amount":null,"Note":17}',
+        '{"Time":null,"V2":10.0,"V10":null,"Amount":9.5,"Note":null}',
+    ]
+    assert feature_columns(read_exports(spark, f"{tmp_path}/csv")) == ["v2", "v10"]
+
+
+@pytest.mark.parametrize("first_line", [csv_line(txn()), "V1,V1,Class", "V1,v1,Class"], ids=["none", "twice", "case"])
+def test_a_file_without_a_usable_header_is_refused(spark, tmp_path, first_line):
+    (tmp_path / "export.csv").write_text(first_line)
+    with pytest.raises(ValueError, match="no header|only in case"):
+        read_exports(spark, str(tmp_path))
+
+
 def test_every_good_line_comes_back_from_the_topic(spark, data_dir):
     messages = as_tuples(exports.publish_transactions(spark, data_dir).toArrow())
     for text, *values in messages:
