@@ -5,12 +5,13 @@ from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.jobs.exports import publish_exports, train_from_exports
+from cardsieve.jobs.exports import train_and_publish
 from cardsieve.jobs.reports import Dashboard, export_feed
 from cardsieve.models.store import load_model
 from cardsieve.operators.report import feed_of, newest_first, tag_high_risk
 from cardsieve.schema import ALERT_KEY
 from cardsieve.sources.alert_store import AlertStore, AlertTable, read_alerts
+from cardsieve.sources.files import Files
 from cardsieve.sources.topics import FolderTopic, Topic
 from cardsieve.streaming.running import run_to_end
 from cardsieve.streaming.scorer import start_scorer
@@ -39,15 +40,22 @@ def build_dashboard(spark: SparkSession, alerts_path: str, output: str) -> Dashb
     return dashboard
 
 
+def publish_edition(spark: SparkSession, alerts_path: str, address: str) -> None:
+    """Publish the feed and the dashboard of an alert table together. ``latest.json`` at the address leads to them."""
+    Dashboard(spark, address, with_feed=True).publish(read_alerts(spark, alerts_path))
+
+
 def detect_fraud(spark: SparkSession, csv_dir: str, work_dir: str) -> DataFrame:
     """Train on the exports, publish them, score them as a stream, and give the flagged transactions, newest first.
 
-    The model, the topic, the stream's progress and the alert table are kept in ``work_dir``.
+    The model, the topic, the stream's progress and the alert table are kept in ``work_dir``. A folder in which
+    messages were published before is refused, because they would be published twice.
     """
     model_dir = f"{work_dir}/model"
     topic, table = FolderTopic(f"{work_dir}/topic"), AlertTable(spark, f"{work_dir}/alerts")
-    train_from_exports(spark, csv_dir, model_dir)
-    publish_exports(spark, csv_dir, topic)
+    if Files(spark, work_dir).exists(topic.path) and topic.read(spark).inputFiles():
+        raise FileExistsError(f"{work_dir} already holds a published topic; use a new folder, or go on with 'score'")
+    train_and_publish(spark, csv_dir, model_dir, topic)
     score_topic(spark, topic, model_dir, table, f"{work_dir}/progress")
     flagged = tag_high_risk(newest_first(feed_of(table.read()), "row_no"))
     return flagged.select("row_no", *ALERT_KEY, "fraud_probability", "high_risk", "clazz")

@@ -1,5 +1,7 @@
 """Publishing the alert table for people and their tools: the JSON feed and the dashboard."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,14 @@ from cardsieve.sources.published import PublishedFolder
 from cardsieve.sources.scratch import cached, pin
 from cardsieve.sources.text_files import number_lines, read_lines
 
+PAGE_ROWS = 1_000_000
+_TABLE_SCHEMA = "txn_time double, amount double, fraud_probability double, high_risk boolean"
+
 
 def export_feed(alerts: DataFrame, output: str, by: str = "prediction") -> str:
     """Publish the feed as JSON lines, oldest first through the files in name order. Gives the folder of the files."""
-    records = report.oldest_first(report.feed_of(alerts, by)).select(*ALERT_COLUMNS).toDF(*ALERT_FIELDS)
     with PublishedFolder(alerts.sparkSession, output).commit() as path:
-        records.write.json(f"{path}/feed", ignoreNullFields=False)
+        _write_records(report.oldest_first(report.feed_of(alerts, by)), f"{path}/feed")
     return f"{path}/feed"
 
 
@@ -27,30 +31,53 @@ def read_feed(spark: SparkSession, output: str) -> DataFrame:
 
 
 class Dashboard:
-    """Three Parquet views that are published together, so that they always show one state of the alerts.
+    """Three Parquet views, and if wanted the JSON feed, published together so that they show one state of the alerts.
 
-    The series and the table are sorted through their files in name order.
+    The series, the feed and the table are sorted through their files in path order. The table has a subfolder per page.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, with_feed: bool = False):
         self.folder = PublishedFolder(spark, path)
+        self.with_feed = with_feed
 
-    def publish(self, alerts: DataFrame) -> None:
-        """Publish the views of alerts that don't change meanwhile, as ``read_alerts`` gives them."""
-        with cached(report.feed_of(alerts).select(*ALERT_KEY, "fraud_probability")) as feed:
-            self.folder.replace(
-                statistics=report.feed_statistics(feed),
-                series=report.probability_points(feed),
-                table=report.risk_table(feed),
-            )
+    def publish(self, alerts: DataFrame, rounded: bool = True) -> None:
+        """Publish the views of alerts that don't change meanwhile, as ``read_alerts`` gives them.
+
+        The alerts are shuffled once, into ranges of time. The table takes the same ranges backwards.
+        """
+        columns = ALERT_COLUMNS if self.with_feed else [*ALERT_KEY, "fraud_probability"]
+        with cached(report.feed_of(alerts).select(*columns)) as feed, self.folder.commit() as path:
+            statistics = report.feed_statistics(feed)
+            (report.rounded_statistics(statistics) if rounded else statistics).write.parquet(f"{path}/statistics")
+            pages = max(math.ceil(feed.count() / PAGE_ROWS), 1)
+            with cached(feed.repartitionByRange(pages, *ALERT_KEY).sortWithinPartitions(*ALERT_KEY)) as ranges:
+                ranges.select("txn_time", "fraud_probability").write.parquet(f"{path}/series")
+                if self.with_feed:
+                    _write_records(ranges, f"{path}/feed")
+                page = F.format_string("%06d", pages - F.spark_partition_id()).alias("page")
+                paged = ranges.select(*ALERT_KEY, "fraud_probability", page)
+                backwards = paged.sortWithinPartitions("page", *map(F.desc, ALERT_KEY))
+                table = report.round_probability(report.tag_high_risk(backwards))
+                table.write.parquet(f"{path}/table", partitionBy="page")
 
     def series(self) -> DataFrame:
         return self.folder.read("series")
 
     def table(self) -> DataFrame:
-        return self.folder.read("table")
+        return self.folder.read("table", _TABLE_SCHEMA).drop("page")
+
+    def statistics(self) -> DataFrame:
+        return self.folder.read("statistics")
+
+
+def summarise_edition(spark: SparkSession, folder: str) -> DataFrame:
+    """One row from the files of an edition with a feed: how many records each holds, and the statistics."""
+    feed, series = spark.read.text(f"{folder}/feed"), spark.read.parquet(f"{folder}/series")
+    table = spark.read.schema(_TABLE_SCHEMA).parquet(f"{folder}/table")
+    views = {"feed_rows": feed, "series_rows": series, "table_rows": table, "high_risk_count": table.where("high_risk")}
+    counts = (rows.agg(F.count("*")).scalar().alias(name) for name, rows in views.items())
+    return spark.read.parquet(f"{folder}/statistics").select(*counts, "*")
+
 
-    def statistics(self, rounded: bool = True) -> DataFrame:
-        """The headline statistics, as displayed or as stored."""
-        statistics = self.folder.read("statistics")
-        return report.rounded_statistics(statistics) if rounded else statistics
+def _write_records(feed: DataFrame, path: str) -> None:
+    feed.select(*ALERT_COLUMNS).toDF(*ALERT_FIELDS).write.json(path, ignoreNullFields=False)

@@ -1,13 +1,15 @@
 """Queries that report on the alert table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardsieve.functions.verdicts import is_flagged
-from cardsieve.jobs.application import build_dashboard, export_alert_table
-from cardsieve.jobs.reports import read_feed
+from cardsieve.jobs.alert_upkeep import upsert_alerts
+from cardsieve.jobs.application import build_dashboard, export_alert_table, publish_edition
+from cardsieve.jobs.reports import read_feed, summarise_edition
 from cardsieve.operators import report
 from cardsieve.plans import inputs
-from cardsieve.sources.published import publish_table
+from cardsieve.sources.published import look_up, publish_table
 from cardsieve.sources.scratch import result_folder
 from cardsieve.sources.tables import table_path
 
@@ -24,6 +26,18 @@ def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_dashboard(spark, table_path(data_dir, "stored_alerts"), result_folder(spark, "dashboard")).statistics()
 
 
+def dashboard_fixed_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two editions at one address, before and after the pending writes; what a reader of each finds at the end."""
+    address, table = result_folder(spark, "editions"), inputs.new_alert_table(spark)
+    upsert_alerts(inputs.stored_alerts(spark, data_dir), inputs.alert_writes(spark, data_dir), table)
+    found = []
+    for alerts_path in (table_path(data_dir, "stored_alerts"), table.folder.root):
+        publish_edition(spark, alerts_path, address)
+        found.append(look_up(spark, address))
+    first, second = (summarise_edition(spark, path).select(F.lit(no).alias("edition_no"), "*") for no, path in found)
+    return first.union(second)
+
+
 def probability_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart of fraud probability over time, one point per predicted alert."""
     return report.probability_points(inputs.feed(spark, data_dir), "point_no")

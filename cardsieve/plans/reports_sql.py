@@ -1,5 +1,6 @@
 """The results of the report queries, stated in DuckDB SQL."""
 
+from cardsieve.plans.alerts_sql import ALERT_UPSERT
 from cardsieve.plans.inputs_sql import (
     ALERT,
     CAUGHT,
@@ -23,6 +24,17 @@ SELECT alert_count, round(avg_probability, 2) AS avg_probability, round(avg_amou
 FROM (SELECT {STATISTICS} FROM {FEED})
 """
 
+DASHBOARD_FIXED_ADDRESS = f"""
+SELECT edition_no, alert_count AS feed_rows, alert_count AS series_rows, alert_count AS table_rows, high_risk_count,
+       alert_count, round(avg_probability, 2) AS avg_probability, round(avg_amount, 2) AS avg_amount,
+       round(max_amount, 2) AS max_amount, latest_time
+FROM (
+    SELECT 1 AS edition_no, {count_where("fraud_probability > 0.8")} AS high_risk_count, {STATISTICS} FROM {FEED}
+    UNION ALL
+    SELECT 2, {count_where("fraud_probability > 0.8")}, {STATISTICS} FROM ({ALERT_UPSERT}) WHERE prediction = 1
+)
+"""
+
 PROBABILITY_SERIES = f"""
 SELECT row_number() OVER (ORDER BY txn_time, amount) AS point_no, txn_time, fraud_probability FROM {FEED}
 """

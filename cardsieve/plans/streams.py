@@ -46,7 +46,7 @@ def score_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last statistics that the dashboard published while the pending writes streamed into the alert table."""
-    return _run_dashboard(spark, data_dir).statistics(rounded=False)
+    return _run_dashboard(spark, data_dir).statistics()
 
 
 def live_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +137,7 @@ def _run_dashboard(spark: SparkSession, data_dir: str) -> Dashboard:
     writes = stream_table(spark, table_path(data_dir, "alert_writes"), ALERT_WRITE_SCHEMA)
     run_once(spark, lambda progress: start_live_dashboard(writes, table, dashboard, progress, every=None))
     if not dashboard.folder.exists():
-        dashboard.publish(table.read())
+        dashboard.publish(table.read(), rounded=False)
     return dashboard
 
 

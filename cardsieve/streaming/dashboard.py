@@ -27,7 +27,7 @@ def start_live_dashboard(
     def refresh(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
             table.write_batch(batch, batch_id, F.array("batch_id"))
-            dashboard.publish(table.read())
+            dashboard.publish(table.read(), rounded=False)
 
     return start_batches(writes, refresh, progress, every)
 

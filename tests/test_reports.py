@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,20 +10,20 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cardsieve.functions.values import fixed_decimals
-from cardsieve.jobs.application import build_dashboard, export_alert_table
+from cardsieve.jobs.application import build_dashboard, export_alert_table, publish_edition
 from cardsieve.jobs.reports import Dashboard, export_feed, read_feed
 from cardsieve.operators import report
 from cardsieve.plans import reports, reports_sql, steps
 from cardsieve.plans.inputs_sql import ALERT, FEED
 from cardsieve.sources.tables import small_table, table_path
 from tests.comparing import as_tuples, assert_matches_sql, run_sql
-from tests.made_up import NAN, frame
+from tests.made_up import NAN, add_file, frame
 
 OLDEST_FIRST = f"SELECT {ALERT} FROM {FEED} ORDER BY txn_time, amount"
 
 
 def files_in_name_order(folder):
-    files = sorted(Path(folder).glob("part-*"))
+    files = sorted(Path(folder).rglob("part-*"))
     assert len(files) > 1
     return files
 
@@ -36,10 +37,11 @@ def test_the_feed_runs_in_order_through_its_files_with_all_five_members(spark, o
     assert sorted(row.record for row in steps.alert_json_export(spark, odd_dir).collect()) == sorted(lines)
 
 
-def test_the_dashboard_table_is_the_exact_reverse_of_the_series(spark, odd_dir, tmp_path):
+def test_the_dashboard_table_is_the_exact_reverse_of_the_series(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("cardsieve.jobs.reports.PAGE_ROWS", 5)
     views = build_dashboard(spark, table_path(odd_dir, "stored_alerts"), str(tmp_path)).folder.latest().path
     series, table = (
-        [row for file in files_in_name_order(f"{views}/{name}") for row in as_tuples(pq.read_table(file))]
+        [row for file in files_in_name_order(f"{views}/{name}") for row in as_tuples(pq.ParquetFile(file).read())]
         for name in ("series", "table")
     )
     feed = as_tuples(run_sql(odd_dir, OLDEST_FIRST))
@@ -47,6 +49,26 @@ def test_the_dashboard_table_is_the_exact_reverse_of_the_series(spark, odd_dir,
     assert table[::-1] == [(time, amount, int(1000 * p + 0.5) / 1000, p > 0.8) for time, amount, p, *_ in feed]
 
 
+def test_a_reader_without_the_library_finds_a_whole_edition_at_the_address(spark, tmp_path):
+    def read():
+        folder = tmp_path / "address" / json.loads((tmp_path / "address/latest.json").read_text())["folder"]
+        feed = [json.loads(line) for file in folder.glob("feed/part-*") for line in file.read_text().splitlines()]
+        sizes = {len(feed), len(pq.read_table(folder / "series")), len(pq.read_table(folder / "table"))}
+        return sizes, as_tuples(pq.read_table(folder / "statistics"))
+
+    path = add_file(tmp_path, "stored_alerts", [(1.0, 78.90149, 0.76956, 1.0, 1.0)])
+    publish_edition(spark, path, f"{tmp_path}/address")
+    first = {1}, [(1, 0.77, 78.9, 78.9, 1.0)]
+    assert read() == first
+
+    add_file(tmp_path, "stored_alerts", [(2.0, 1.1, 0.9, 1.0, None)])
+    with patch("cardsieve.jobs.reports._write_records", side_effect=OSError), pytest.raises(OSError):
+        publish_edition(spark, path, f"{tmp_path}/address")
+    assert read() == first
+    publish_edition(spark, path, f"{tmp_path}/address")
+    assert read() == ({2}, [(2, 0.83, 40.0, 78.9, 2.0)])
+
+
 def test_an_export_replaces_the_earlier_one(spark, tmp_path):
     false_alarm, missed_fraud = (1.0, 1.0, 0.9, 1.0, 0.0), (2.0, 2.0, 0.1, 0.0, 1.0)
     for by, shown in [("prediction", false_alarm), ("clazz", missed_fraud)]:

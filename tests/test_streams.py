@@ -2,15 +2,18 @@
 
 import logging
 import math
+import random
 import time
 from collections import Counter
 from datetime import timedelta
+from functools import partial
 from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardsieve.jobs.reports import Dashboard
+from cardsieve.models import voting
 from cardsieve.models.registry import ModelRegistry
 from cardsieve.plans import inputs, streams, streams_sql
 from cardsieve.plans.inputs_sql import ALERT, DECODED, FINITE_TXN, IS_ALERT, KEYED, SCORED_MESSAGES, TXN
@@ -24,7 +27,7 @@ from cardsieve.streaming.dashboard import follow_alerts, start_live_dashboard
 from cardsieve.streaming.running import run_to_end
 from cardsieve.streaming.scorer import score_messages, start_scorer
 from tests.comparing import as_frame, as_tuples, assert_matches_sql, assert_same_rows, run_sql, sql_frame
-from tests.made_up import NAN, START, add_file, forest_of, message, step_nodes, txn
+from tests.made_up import NAN, START, add_file, forest_of, frame, message, random_nodes, step_nodes, txn, walk
 
 # Under this forest v1=0 scores 0.125, v1=1 scores 0.625 and v1=2 scores 0.875.
 FOREST = forest_of(step_nodes())
@@ -99,6 +102,38 @@ def test_progress_and_table_must_belong_together(spark, rig, tmp_path):
             start_scorer(rig.messages(), FOREST, AlertTable(spark, output), progress)
 
 
+def test_the_archive_and_the_notifications_refuse_foreign_progress(rig, tmp_path):
+    rig.send(message(0, v1=1))
+    for name, start in [
+        ("archive", partial(records.start_archive, rig.messages(), FOREST)),
+        ("notifications", partial(records.start_notifications, rig.scored())),
+    ]:
+        run_to_end(start(f"{tmp_path}/{name}", f"{tmp_path}/{name}-progress"))
+        with pytest.raises(ForeignProgressError):
+            start(f"{tmp_path}/{name}", f"{tmp_path}/fresh")
+
+
+def test_only_incidents_of_the_same_amount_and_a_near_time_are_looked_up(spark):
+    near = [(5.0, 0.0, 400.0), (5.0, 1600.0, 1700.0), (5.0, 0.0, None)]
+    far = [(5.0, 0.0, 399.0), (5.0, 1601.0, 1700.0), (6.0, 900.0, 1100.0)]
+    writes = tables.small_table(spark, near + far, "amount double, first_time double, last_time double")
+    flagged = tables.small_table(spark, [(5.0, 1000.0)], "amount double, txn_time double")
+    assert_same_rows(bursts.within_reach(writes, flagged).collect(), near)
+
+
+def test_with_six_large_models_each_message_goes_through_one_compiled_forest(spark, tmp_path):
+    forests = [forest_of(random_nodes(random.Random(no), no, trees=40, depth=5)) for no in range(6)]
+    assert sum(len(forest.nodes) for forest in forests) > voting.MAX_COMPILED_NODES
+    add_file(tmp_path, "forest_nodes", [node for forest in forests for node in forest.nodes])
+    add_file(tmp_path, "forest_models", [(no, START + timedelta(seconds=no), 40, 5) for no in range(6)])
+    messages = frame(spark, "txn_messages", [message(no, second=no) for no in range(6)])
+
+    scored = rollover.score_as_of_sending(messages, ModelRegistry(spark, str(tmp_path)))
+    assert "EvalPython" not in scored._jdf.queryExecution().optimizedPlan().toString()
+    expected = [(no, no, walk(forest, [0.0] * 28)) for no, forest in enumerate(forests)]
+    assert sorted(row[1:4] for row in scored.collect()) == expected
+
+
 def test_a_summary_counts_nothing_twice_after_a_crash(spark, rig, crash_after_storing):
     def run():
         run_to_end(monitors.start_summary(monitors.hourly_quality(rig.scored()), rig.output, rig.progress))
@@ -189,7 +224,7 @@ def test_the_live_dashboard_recovers_and_takes_back_overwritten_alerts(spark, ri
     def run():
         writes = tables.stream_table(spark, f"{tmp_path}/alert_writes.parquet", ALERT_WRITE_SCHEMA)
         run_to_end(start_live_dashboard(writes, table, dashboard, rig.progress, every=None))
-        return dashboard.statistics(rounded=False).collect()
+        return dashboard.statistics().collect()
 
     add_file(tmp_path, "alert_writes", [(5, 1.0, 10.0, 0.75, 1.0, 1.0), (5, 9.0, 90.0, 1.0, 1.0, None)])
     with crash_after_storing():
@@ -219,11 +254,11 @@ def test_a_dashboard_follows_the_table_of_a_scorer_and_rests_while_it_is_unchang
     assert dashboard.statistics().collect() == [(2, 0.63, 2.0, 3.0, 100.0)]
 
 
-def test_an_absurd_time_does_not_fail_the_moving_hour(spark, rig):
+def test_the_moving_hour_counts_absurd_times_apart(spark, rig):
     rig.send(message(0, txn_time=1e300), message(1, txn_time=-1e19), message(2, txn_time=-0.5))
     run_to_end(monitors.start_summary(monitors.sliding_alert_rate(rig.scored()), rig.output, rig.progress))
-    starts = sorted(row.window_start for row in monitors.read_summary(spark, rig.output).collect())
-    assert starts == list(range(-3600, 0, 600))
+    counts = {row.window_start: row.scored for row in monitors.read_summary(spark, rig.output).collect()}
+    assert counts == dict.fromkeys([monitors.TOO_EARLY, *range(-3600, 0, 600), monitors.TOO_LATE], 1)
 
 
 @pytest.mark.parametrize(
@@ -256,7 +291,7 @@ def test_lag_readings_account_for_every_message(spark, odd_dir):
     assert (readings.skipped.sum(), readings.stored_alerts.sum()) == (sent.sum() - len(scored), scored.is_stored.sum())
 
 
-def test_lag_is_measured_from_sending_to_storing_and_survives_a_crash(spark, rig, tmp_path, crash_after_storing):
+def test_lag_is_measured_from_arrival_to_storing_and_survives_a_crash(spark, rig, tmp_path, crash_after_storing):
     def run():
         topic, table = FolderTopic(rig.topic.path, files_per_batch=1), AlertTable(spark, f"{tmp_path}/alerts")
         run_to_end(lag.start_monitored_scorer(spark, topic, FOREST, table, rig.output, rig.progress))
@@ -278,6 +313,13 @@ def test_lag_is_measured_from_sending_to_storing_and_survives_a_crash(spark, rig
     assert [row.max_alert_delay for row in readings[1:]] == [None] * 3
 
 
+def test_an_old_message_that_arrives_now_has_a_delay_of_seconds(spark, rig, tmp_path):
+    began, table = time.time(), AlertTable(spark, f"{tmp_path}/alerts")
+    rig.topic.append(frame(spark, "txn_messages", [message(0, v1=1)]))
+    run_to_end(lag.start_monitored_scorer(spark, rig.topic, FOREST, table, rig.output, rig.progress))
+    assert 0 < lag.read_lag(spark, rig.output).first().max_alert_delay < time.time() - began
+
+
 def test_a_failing_stream_raises_its_error(rig):
     rig.send(message(0))
     with pytest.raises(StreamingQueryException, match="DIVIDE_BY_ZERO"):
