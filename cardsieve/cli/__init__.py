@@ -16,6 +16,7 @@ COMMANDS = [
     streams.score,
     batch.export_feed,
     batch.dashboard,
+    batch.edition,
     streams.follow,
     streams.live_dashboard,
     batch.ingest,
@@ -28,6 +29,7 @@ COMMANDS = [
     batch.replay,
     batch.trial,
     batch.retrain,
+    batch.export_models,
     streams.learn,
     streams.score_latest,
     streams.score_as_sent,

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsieve.jobs import alert_upkeep, application, exports, history
 from cardsieve.jobs.quarantine import audit_messages
 from cardsieve.models.experiments import balance_classes, challenge_with_boosting, tune_depth
+from cardsieve.models.portable import export_forests
 from cardsieve.models.registry import ModelRegistry
 from cardsieve.models.store import load_model
 from cardsieve.plans.catalog import all_queries
 from cardsieve.sources.alert_store import AlertTable, read_alerts
 from cardsieve.sources.published import PublishedFolder
+from cardsieve.sources.scratch import scratch_folder
 from cardsieve.sources.topics import FolderTopic, topic_at
 from cardsieve.streaming.replay import replay_history
 
@@ -25,7 +27,8 @@ def detect(spark: SparkSession, csv: str, work: str, save: str | None = None) ->
 
 def train(spark: SparkSession, csv: str, model: str) -> None:
     """Train the forest on CSV exports, save it and report its held-out AUC."""
-    report = exports.train_from_exports(spark, csv, model)
+    with scratch_folder(spark, "exports") as folder:
+        report = exports.train_on(exports.parse_exports(spark, csv, folder), model)
     print(f"held-out AUC: {report.auc}; bad lines: {report.bad_lines}; skipped rows: {report.skipped_rows}")
 
 
@@ -45,6 +48,11 @@ def dashboard(spark: SparkSession, alerts: str, output: str) -> None:
     application.build_dashboard(spark, alerts, output).statistics().show()
 
 
+def edition(spark: SparkSession, alerts: str, output: str) -> None:
+    """Publish the feed and the dashboard together; latest.json in the output folder always leads to the newest."""
+    application.publish_edition(spark, alerts, output)
+
+
 def ingest(spark: SparkSession, csv: str, output: str) -> None:
     """Load CSV exports into a typed table, and quarantine the lines that can't be read."""
     exports.ingest_exports(spark, csv, output).groupBy("status").count().show()
@@ -106,6 +114,11 @@ def trial(spark: SparkSession, vary: str, txns: str, model: str) -> None:
     print(json.dumps(outcome.measurements))
 
 
+def export_models(spark: SparkSession, registry: str, output: str) -> None:
+    """Export every registered forest as a standard Spark ML PipelineModel, and print where each lies."""
+    print(json.dumps(export_forests(spark, ModelRegistry(spark, registry).forests(), output)))
+
+
 def locate(spark: SparkSession, output: str) -> None:
     """Print the folder that holds the files last published in an output folder."""
     print(PublishedFolder(spark, output).latest().path)

@@ -64,9 +64,9 @@ def learn(
 
 
 def follow(spark: SparkSession, alerts: str, output: str, seconds: float = REFRESH_SECONDS) -> None:
-    """Keep the dashboard current while a scorer writes the alert table. Runs until interrupted."""
+    """Keep the feed and the dashboard current while a scorer writes the alert table. Runs until interrupted."""
     with suppress(KeyboardInterrupt):
-        follow_alerts(alerts, Dashboard(spark, output), Event(), seconds)
+        follow_alerts(alerts, Dashboard(spark, output, with_feed=True), Event(), seconds)
 
 
 def live_dashboard(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.values import name_at
 from cardsieve.functions.verdicts import is_flagged, is_fraud
 from cardsieve.models.forest import Forest, Node, nodes_of
-from cardsieve.operators.features import usable_for_training
+from cardsieve.operators.features import is_scorable, usable_for_training
 from cardsieve.operators.matrices import Blocks
 from cardsieve.operators.scoring import score, with_leaves
 from cardsieve.sources.tables import small_table
@@ -91,8 +91,7 @@ def shuffle_errors(txns: DataFrame, forest: Forest) -> DataFrame:
     """
     features = list(forest.features)
     rows = usable_for_training(txns, features)
-    splits = [node for node in forest.nodes if not node.is_leaf]
-    cuts = [np.unique([node.threshold for node in splits if node.feature_index == at]) for at in range(len(features))]
+    cuts = _thresholds(forest)
     width = max(map(len, cuts)) + 1
 
     def intervals(block: np.ndarray) -> np.ndarray:
@@ -127,6 +126,46 @@ def shuffle_errors(txns: DataFrame, forest: Forest) -> DataFrame:
     return small_table(txns.sparkSession, records, "feature string, base_error double, error_increase double")
 
 
+def partial_dependence(txns: DataFrame, forest: Forest) -> DataFrame:
+    """Per feature and range between its thresholds, the mean probability if every row had its value in that range.
+
+    A row would then reach any leaf whose conditions on the other features it meets, if the leaf allows the range.
+    So one pass counts those rows per leaf and feature, and no row is ever scored once per range.
+    """
+    cuts = _thresholds(forest)
+    width, conditions = max(map(len, cuts)) + 1, _leaf_conditions(forest, cuts)
+    all_votes = np.array([path[-1].fraud_share for path in forest.paths]) / len(forest.trees)
+
+    def sums(block: np.ndarray) -> np.ndarray:
+        """For each feature and range, its own rows and the summed probability of all rows."""
+        own = [np.searchsorted(edges, block[:, at]) for at, edges in enumerate(cuts)]
+        unmet = [(~allowed).take(ranges, axis=1) for ranges, (_, allowed, _) in zip(own, conditions)]
+        unmet_by_leaf = np.zeros((len(all_votes), len(block)), np.uint8)
+        for (leaves, _, _), failed in zip(conditions, unmet):
+            unmet_by_leaf[leaves] += failed
+        reached = all_votes * (unmet_by_leaf == 0).sum(axis=1)
+        totals = np.zeros((len(cuts), 2, width))
+        for at, (leaves, allowed, votes) in enumerate(conditions):
+            within_reach = (unmet_by_leaf[leaves] == unmet[at]).sum(axis=1)
+            totals[at, 0] = np.bincount(own[at], minlength=width)
+            totals[at, 1, : allowed.shape[1]] = np.delete(reached, leaves).sum() + (votes * within_reach) @ allowed
+        return totals
+
+    records = []
+    totals = Blocks.of(txns.where(is_scorable(forest.features)), forest.features).sum(sums)
+    for name, edges, (sizes, probabilities) in zip(forest.features, cuts, totals.tolist()):
+        for at, bounds in enumerate(pairwise([None, *edges.tolist(), None])):
+            mean = probabilities[at] / sum(sizes) if any(sizes) else None
+            records.append((name, at + 1, *bounds, round(sizes[at]), mean))
+    schema = "feature string, range_no int, lower_bound double, upper_bound double, txns bigint, avg_probability double"
+    return small_table(txns.sparkSession, records, schema)
+
+
+def _thresholds(forest: Forest) -> list[np.ndarray]:
+    splits, places = [node for node in forest.nodes if not node.is_leaf], range(len(forest.features))
+    return [np.unique([node.threshold for node in splits if node.feature_index == at]) for at in places]
+
+
 def _leaf_conditions(forest: Forest, cuts: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Per feature: the leaves whose paths test it, the intervals each of them allows, and their votes."""
     lowest = np.zeros((len(cuts), len(forest.paths), 1))

@@ -88,7 +88,10 @@ def loss_cube(scored: DataFrame) -> DataFrame:
         sum_where(is_fraud(), "amount").alias("fraud_amount"),
         sum_where(is_outcome("missed"), "amount").alias("missed_amount"),
     )
-    cube = cells.cube("hour_of_day", "amount_band").agg(*(F.sum(name).alias(name) for name in cells.columns[2:]))
+    sides, totals = cells.columns[:2], [F.sum(name).alias(name) for name in cells.columns[2:]]
+    # Spark's cube of no rows would lack the overall row.
+    zeros = scored.sparkSession.range(1, numPartitions=1).select(*map(F.lit, [None, None, *[0] * len(totals)]))
+    cube = cells.cube(*sides).agg(*totals).union(zeros).groupBy(*sides).agg(*totals)
     return cube.fillna({"hour_of_day": -1, "amount_band": "all"})
 
 

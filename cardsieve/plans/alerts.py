@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsieve.functions.verdicts import is_flagged
 from cardsieve.jobs.alert_upkeep import AlertLog, backfill_alerts, rescore_alerts, upsert_alerts
 from cardsieve.operators.alerts import alert_versions, estimate_key_growth, feed_changes, preview_batches
 from cardsieve.operators.investigation import fraud_coverage, key_collisions, reconcile_alerts, traffic_context
 from cardsieve.operators.scoring import score
+from cardsieve.operators.similar_cases import similar_cases
 from cardsieve.plans import inputs
 from cardsieve.sources.published import publish_table
 from cardsieve.sources.scratch import result_folder
@@ -71,6 +73,13 @@ def topic_alert_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_alerts(scored, inputs.stored_alerts(spark, data_dir))
 
 
+def alert_similar_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each flagged message, the five most similar labelled transactions of history."""
+    messages = inputs.decoded_messages(spark, data_dir)
+    flagged = score(messages, inputs.current_model(spark, data_dir)).where(is_flagged())
+    return similar_cases(flagged, inputs.history(spark, data_dir))
+
+
 def alert_traffic_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every predicted alert with the transactions behind its key and within a minute of it."""
     return traffic_context(inputs.feed(spark, data_dir), inputs.history(spark, data_dir))

@@ -2,19 +2,22 @@
 
 from collections.abc import Callable
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.values import is_finite, period_no
-from cardsieve.functions.verdicts import has_key, is_labelled
+from cardsieve.functions.verdicts import class_probability, has_key, is_labelled
 from cardsieve.jobs.history import score_table
 from cardsieve.models import explain
+from cardsieve.models.gaps import GAP_SCORES, score_with_gaps
+from cardsieve.models.portable import export_forests
 from cardsieve.models.registry import ModelRegistry
 from cardsieve.models.store import save_nodes
 from cardsieve.operators import ranking_quality, verdict_quality
 from cardsieve.operators.scoring import score_with_each
 from cardsieve.plans import inputs
-from cardsieve.schema import DAY
+from cardsieve.schema import ALERT_KEY, DAY, MESSAGE_POSITION, WIRE_FIELDS
 from cardsieve.sources.scratch import pin, result_folder
 from cardsieve.sources.tables import small_table
 
@@ -97,6 +100,28 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.shuffle_errors(inputs.history(spark, data_dir), inputs.current_model(spark, data_dir))
 
 
+def feature_partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the current model's mean probability responds to each range of each feature."""
+    return explain.partial_dependence(inputs.history(spark, data_dir), inputs.current_model(spark, data_dir))
+
+
+def score_incomplete_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that the scorer skips for missing features, with an expected score and its possible range."""
+    scored = score_with_gaps(inputs.decoded_messages(spark, data_dir), inputs.current_model(spark, data_dir))
+    return scored.select(*MESSAGE_POSITION, *ALERT_KEY, "clazz", "missing_features", *GAP_SCORES)
+
+
+def forest_portable_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every saved forest as a standard Spark ML model; history as scored by plain Spark from those files."""
+    paths = export_forests(spark, ModelRegistry(spark, data_dir).forests(), result_folder(spark, "portable"))
+    txns = inputs.history(spark, data_dir).toDF("txn_id", *WIRE_FIELDS)
+    scored = small_table(spark, [], "model_id bigint, txn_id bigint, fraud_probability double, prediction double")
+    for model_id, path in paths.items():
+        verdicts = PipelineModel.load(path).transform(txns)
+        scored = scored.union(verdicts.select(F.lit(model_id), "txn_id", class_probability(), "prediction"))
+    return scored
+
+
 def forest_node_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current forest's nodes recounted on history; the forest with the new shares is saved as the next model."""
     forest = inputs.current_model(spark, data_dir)

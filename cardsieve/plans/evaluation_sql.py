@@ -144,7 +144,7 @@ WITH placed AS (
 SELECT coalesce(clock, -1) AS hour_of_day, coalesce(band, 'all') AS amount_band, count(*) AS txns,
        {FRAUDS} AS frauds, {MISSED} AS missed, {money_where("clazz = 1")} AS fraud_amount,
        {money_where("prediction = 0 AND clazz = 1")} AS missed_amount
-FROM placed GROUP BY CUBE (clock, band) HAVING count(*) > 0
+FROM placed GROUP BY CUBE (clock, band)
 """
 
 MODEL_COMPARISON = f"""

@@ -53,6 +53,9 @@ def test_the_stages_one_command_at_a_time(spark, run, tmp_path):
     score = "score --topic {tmp}/topic --model {tmp}/model --alerts {tmp}/alerts --progress {tmp}/progress --catch-up"
     assert (run(score), run(score)) == ("messages: 40; skipped: 0", "messages: 0; skipped: 0")
 
+    with pytest.raises(FileExistsError, match="already holds"):
+        run("detect --csv {tmp}/march.csv --work {tmp}")
+
     files = sorted(Path(run("export-feed --alerts {tmp}/alerts --output {tmp}/feed")).glob("part-*"))
     feed = [json.loads(line) for file in files for line in file.read_text().splitlines()]
     assert [record["time"] for record in feed] == list(range(1, 40, 2))
@@ -81,10 +84,12 @@ def test_replayed_history_is_read_in_bounded_batches(spark, run, tmp_path):
         ("rescore --alerts {alerts} --txns {txns} --model {model} --output {tmp}", "deleted"),
         ("compact-log --writes {writes} --output {tmp}", "keys: "),
         ("audit --topic-folder {topic} --output {tmp}", "malformed"),
+        ("edition --alerts {alerts} --output {tmp}", ""),
+        ("export-models --registry {data} --output {tmp}", "model-9"),
         ("trial --vary weights --txns {txns} --model {tmp}", "fraud_recall"),
         ("retrain --txns {txns} --registry {tmp}/registry --model {tmp}", "current model: 1"),
     ],
-    ids=lambda text: text.split()[0],
+    ids=lambda text: text.partition(" ")[0],
 )
 def test_batch_commands_publish_their_output(spark, run, tmp_path, line, printed):
     assert printed in run(line)

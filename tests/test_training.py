@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -21,11 +21,13 @@ from cardsieve.models.store import as_forest, describe_model, load_classifier, l
 from cardsieve.models.training import OneClassError, TrainingSet
 from cardsieve.operators.features import choose_features, is_held_out
 from cardsieve.operators.scoring import score, score_or_null
-from cardsieve.plans import exports, features, inputs, modelling, steps
-from cardsieve.plans.inputs_sql import LABELLED, PARSED_LINES, SCORABLE
+from cardsieve.plans import evaluation, exports, features, inputs, modelling, steps
+from cardsieve.plans.inputs_sql import ALL_MODELS, LABELLED, PARSED_LINES, SCORABLE
+from cardsieve.plans.inputs_sql import scored as scored_sql
 from cardsieve.schema import FEATURES, TXN_COLUMNS, WIRE_FIELDS
+from cardsieve.sources.published import look_up
 from tests import made_up
-from tests.comparing import as_frame, pairwise_auc, sql_frame
+from tests.comparing import as_frame, assert_matches_sql, assert_same_rows, pairwise_auc, sql_frame
 from tests.made_up import HEADER, INF, NAN, add_file, csv_line, forest_of, frame, step_nodes, txn, walk
 
 USABLE = f"FROM {LABELLED} WHERE {SCORABLE} ORDER BY txn_id"
@@ -102,6 +104,32 @@ def test_a_fit_repeats_and_survives_saving(spark, odd_dir):
     assert reloaded.fraud_probability.equals(fitted.fraud_probability)
 
 
+def test_a_fit_over_several_tasks_gives_the_same_nodes_from_one_file_as_from_five(spark, sample_dir, tmp_path, setting):
+    one_file = inputs.history(spark, sample_dir)
+    one_file.repartition(5).write.parquet(f"{tmp_path}/five")
+    forests = []
+    for txns, shuffle_partitions in [(one_file, "2"), (spark.read.parquet(f"{tmp_path}/five"), "11")]:
+        setting("spark.sql.shuffle.partitions", shuffle_partitions)
+        training = TrainingSet.of(txns)
+        assert training.examples.select(F.spark_partition_id()).distinct().count() > 1
+        forests.append(as_forest(spark, training.fit_forest()))
+    assert forests[0] == forests[1]
+
+
+def test_plain_spark_ml_loads_a_saved_model_and_scores_the_same(spark, odd_dir, tmp_path):
+    txns = inputs.history(spark, odd_dir)
+    save_classifier(spark, TrainingSet.of(txns).fit_forest(), str(tmp_path))
+    plain = PipelineModel.load(f"{look_up(spark, str(tmp_path))[1]}/spark_ml").transform(txns.toDF("id", *WIRE_FIELDS))
+    own = score(txns, load_forest(spark, str(tmp_path))).select("txn_id", "fraud_probability", "prediction")
+    assert_same_rows(plain.select("id", class_probability(), "prediction").collect(), own.collect())
+
+
+def test_exported_node_tables_score_the_same_in_plain_spark_ml(spark, data_dir):
+    by_model = scored_sql("card_txns", models=ALL_MODELS)
+    statement = f"SELECT model_id, txn_id, fraud_probability, prediction FROM {by_model}"
+    assert_matches_sql(evaluation.forest_portable_export(spark, data_dir), data_dir, statement)
+
+
 def test_a_forest_learns_from_the_features_that_tell_and_ranks_unseen_rows(spark, odd_dir):
     importances = dict(steps.forest_train(spark, odd_dir).collect())
     assert list(importances) == FEATURES and sum(importances.values()) == pytest.approx(1)
@@ -147,7 +175,8 @@ def test_the_probability_of_an_unknown_class_is_null(spark):
 def test_only_a_bounded_number_of_nodes_is_loaded(spark, monkeypatch):
     monkeypatch.setattr(forest, "MAX_LOADED_NODES", 7)
     nodes = frame(spark, "forest_nodes", [*step_nodes(1), *step_nodes(2)])
-    assert forest.current_forest(nodes) == forest_of(step_nodes(2))
+    newest = forest.current_forest(nodes, loaded=forest_of(step_nodes(1)))
+    assert newest == forest_of(step_nodes(2)) and forest.current_forest(nodes, loaded=newest) is newest
     with pytest.raises(ValueError, match="More than 7"):
         forest.all_forests(nodes)
 
