@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from cardsieve.sources.scratch import result_folder, scratch_folder
+from cardsieve.sources.scratch import result_folder, scratch_folder, written
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -24,12 +24,12 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
     """
     numbers = itertools.count()
     with scratch_folder(spark, purpose) as folder:
-        yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
+        yield lambda rows: written(rows, f"{folder}/{next(numbers)}")
 
 
 def lasting_table(rows: DataFrame, purpose: str) -> DataFrame:
     """The rows as a table in the shared folder that stays, for a result that still reads it."""
-    return _written(rows, f"{result_folder(rows.sparkSession, purpose)}/rows")
+    return written(rows, f"{result_folder(rows.sparkSession, purpose)}/rows")
 
 
 def literal_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
@@ -87,8 +87,3 @@ def with_total_before(rows: DataFrame, amount: str, group: str, order: str, lane
     starts = lanes.select(group, "_lane", earlier(Window.partitionBy(group).orderBy("_lane")).alias("before"))
     before = F.col("before") + earlier(Window.partitionBy(group, "_lane").orderBy(order))
     return laned.join(starts, [group, "_lane"]).withColumn("before", before).drop("_lane")
-
-
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

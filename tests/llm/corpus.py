@@ -76,4 +76,5 @@ def bag(rows) -> Counter:
 
 
 def assert_native(rows):
-    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", rows._jdf.queryExecution().executedPlan().toString())
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)

@@ -41,8 +41,9 @@ CASES = {
     "headline above the text": (f"<div><h1>Title</h1></div><div><p>{A}<p>Yes.<p>{B}</div><div>Imprint</div>", TEXT),
     "page in a form": (f"<form><nav>{LINKS}</nav><div>{STORY}</div></form>", TEXT),
     "furniture inside the article": (
-        f"<article><header><h1>Title</h1></header><p>{A}</p><div class='ad-slot'>{CHAT}</div><p>Yes.</p><ul>{LINKS}</ul>"
-        f"<p hidden>{CHAT}</p><p>{B}</p><article>{CHAT}</article></article><article><h2>More</h2>{CHAT}</article>",
+        f"<article><header><h1>Title</h1></header><p>{A}</p><div class='ad-slot'>{CHAT}</div><p>Yes.</p>"
+        f"<ul>{LINKS}</ul><p hidden>{CHAT}</p><p>{B}</p><article>{CHAT}</article></article>"
+        f"<article><h2>More</h2>{CHAT}</article>",
         TEXT,
     ),
     "lists, quotes and tables": (
@@ -50,7 +51,7 @@ CASES = {
         f"{A} one two Said 1 2",
     ),
     "references and spaces": (
-        "<article><p> caf&eacute;&#x20AC; &amp;lt;\n\t<b>bo</b>ld&nbsp;<!-- no -->end <script>'</p>'</script></article>",
+        "<article><p> caf&eacute;&#x20AC; &amp;lt;\n\t<b>bo</b>ld&nbsp;<!-- no -->end <script>'</p>'</script>",
         "café€ &lt; bold end",
     ),
     "broken markup": (f"</div><![bogus]><article><h1>Title</h2><p><b>{A}<p>Yes.</i></span><p>{B}", TEXT),

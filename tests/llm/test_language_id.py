@@ -55,7 +55,7 @@ def test_ngrams_are_counted_alike_however_the_work_is_cut(monkeypatch):
     monkeypatch.setattr(ngrams, "_COUNTS_AT_ONCE", 20)
     texts, folded = ["Abab,  ABAB!", "", "b", "abab ab"], [" abab abab ", " ", " b ", " abab ab "]
     parts = list(ngrams.ngram_hashes(texts, (2, 4), str.isalpha))
-    grams = [(no, text[at : at + n]) for no, text in enumerate(folded) for n in (2, 4) for at in range(len(text) - n + 1)]
+    grams = [(no, own[at : at + n]) for no, own in enumerate(folded) for n in (2, 4) for at in range(len(own) - n + 1)]
     assert Counter(np.concatenate([owners for owners, _ in parts]).tolist()) == Counter(no for no, _ in grams)
     counts = Counter()
     for batch in ngrams.tallies(hashes for _, hashes in parts):

@@ -16,7 +16,8 @@ from tests.llm.corpus import ODD_DOCS, assert_clutter_survives, assert_native, b
 def assert_even_and_gapless(rows, shards):
     counts = Counter(row.shard for row in rows)
     assert set(counts) == set(range(shards)) and max(counts.values()) - min(counts.values()) <= 1
-    assert sorted((row.shard, row.slot) for row in rows) == [(n, slot) for n in range(shards) for slot in range(counts[n])]
+    places = [(shard, slot) for shard in range(shards) for slot in range(counts[shard])]
+    assert sorted((row.shard, row.slot) for row in rows) == places
 
 
 def test_the_sample_is_spread_evenly(spark, sample_dir):

@@ -41,7 +41,8 @@ def test_ties_and_odd_rows_rank_as_by_brute_force(spark, largest):
     corpus += odd + [(-6, [largest] * 4)] * 300
     queries = corpus[:40] + corpus[900:910]
     tables = (cluttered(frame(spark, rows, VECTORS)) for rows in (queries, corpus))
-    assert bag(top_k_search(*tables, 5, segment_rows=500, group_rows=20).collect()) == bag(all_pairs(queries, corpus, 5))
+    found = top_k_search(*tables, 5, segment_rows=500, group_rows=20)
+    assert bag(found.collect()) == bag(all_pairs(queries, corpus, 5))
 
 
 def test_few_candidates_give_few_rows(spark):
