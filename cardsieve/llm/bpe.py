@@ -14,7 +14,6 @@ import base64
 import functools
 import heapq
 import itertools
-import json
 import uuid
 import zlib
 from collections import defaultdict
@@ -37,6 +36,7 @@ from cardsieve.sources.scratch import result_folder
 
 # The split pattern that goes with the public 50k rank files: contractions, letters, digits, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+FORMS = {"token_ids": "array<int>", "packed_ids": "binary", "decoded": "binary"}
 BLOCK_BYTES = 16 * 2**20
 # A task remembers this many words. If its buckets hold more, it merges rare ones again rather than outgrow its memory.
 REMEMBERED_WORDS = 2**19
@@ -51,7 +51,8 @@ _BLOCK_COLUMNS = "block long, positions binary, bucket int, slots binary, words
 class Vocabulary:
     """The tokens' bytes with their ranks, which are also their ids, and the pattern that finds the words.
 
-    In the pattern, a space must start a new word unless white space follows it.
+    In the pattern, a space must start a new word unless white space follows it. Letters and digits are those of the
+    Unicode version of the installed ``regex`` package.
     """
 
     ranks: Mapping[bytes, int] = field(repr=False)
@@ -61,6 +62,9 @@ class Vocabulary:
         if any(bytes([value]) not in self.ranks for value in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for every byte")
 
+    def token_table(self) -> pa.RecordBatch:
+        return pa.record_batch({"id": pa.array(self.ranks.values(), pa.int32()), "bytes": list(self.ranks)})
+
 
 def load_vocabulary(path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
     """Read a rank file, in which each line has a token in Base64 and its rank. Executors don't need the file."""
@@ -73,15 +77,19 @@ def encode_texts(
     docs: DataFrame,
     vocabulary: Vocabulary,
     keep: Sequence[str] = ("doc_id",),
+    forms: Sequence[str] = ("token_ids",),
     text_column: str = "text",
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """The columns ``keep`` (one at least) of every row, and the ``token_ids`` of its whole text.
+    """The columns ``keep`` (one at least) of every row, and its whole text's tokens in each of the ``forms``.
+
+    Those are ``token_ids``; ``packed_ids``, the same as little-endian 32-bit integers, as trainers read them; and
+    ``decoded``, which is ``decoded_bytes`` of the ids without a second trip to Python.
 
     There are no special tokens. Null and empty texts have no ids. Rows are never matched by id, so null ids and
-    repeated rows come out as they went in. No rows give no rows. A kept column ``token_ids`` is replaced.
+    repeated rows come out as they went in. No rows give no rows. A kept column named like a form is replaced.
     """
-    spark, pattern = docs.sparkSession, vocabulary.pattern
+    spark, pattern, tokens = docs.sparkSession, vocabulary.pattern, vocabulary.token_table()
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranks = spark.sparkContext.broadcast(dict(vocabulary.ranks))
     texts = docs.select(F.struct(*keep).alias("row"), text_or_empty(text_column).alias("text"))
@@ -95,30 +103,31 @@ def encode_texts(
         for number, block in enumerate(_blocks(batches, block_bytes)):
             yield _split_block(block, TaskContext.get().partitionId() << 32 | number, pattern, buckets)
 
+    def finish(documents: pa.Table, bundles: pa.Table) -> pa.Table:
+        lists = _reassemble(documents["positions"], bundles)
+        columns = {"token_ids": lists, "packed_ids": _packed(lists), "row": documents["row"]}
+        if "decoded" in forms:
+            columns["decoded"] = _decode(lists, tokens)
+        return pa.table(columns).select([*forms, "row"])
+
     blocks = _bucketed_by_block(texts.mapInArrow(split, with_row(_BLOCK_COLUMNS)), buckets)
     words = blocks.where("bucket IS NOT NULL").drop("row", "positions").repartitionById(buckets, "bucket")
     ids = words.mapInArrow(lambda batches: _merge_words(batches, ranks.value), "block long, slots binary, ids binary")
     positions = blocks.where("bucket IS NULL").select("block", "row", "positions")
     joined = positions.groupBy("block").cogroup(ids.groupBy("block"))
-    encoded = joined.applyInArrow(_reassemble, with_row("ids array<int>"))
-    return unwrapped(encoded, token_ids=F.col("ids"))
+    encoded = joined.applyInArrow(finish, with_row(", ".join(f"{form} {FORMS[form]}" for form in forms)))
+    return unwrapped(encoded, **{form: F.col(form) for form in forms})
 
 
 def decoded_bytes(token_ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that the ids stand for; null if the list is null or holds a null or unknown id."""
-    return joined_bytes(token_ids, {rank: token for token, rank in vocabulary.ranks.items()})
-
-
-def joined_bytes(token_ids: Column, table: Mapping[int, bytes]) -> Column:
-    """Join each id with its bytes, which are never empty, and string them together. Runs in the JVM."""
-    entries = [base64.b64encode(table[at]).decode() if at in table else None for at in range(max(table) + 1)]
-    by_id = F.from_json(F.lit(json.dumps(entries)), "array<binary>").cast("array<string>")
+    tokens = vocabulary.token_table()
 
-    def if_all_known(pieces: Column) -> Column:
-        return F.when(F.array_contains(pieces, "").isNotNull(), F.array_join(pieces, ""))
+    @F.arrow_udf("binary")
+    def decode(lists: pa.Array) -> pa.Array:
+        return _decode(lists, tokens)
 
-    matches = F.transform(token_ids, lambda token_id: F.get(by_id, token_id))
-    return F.transform(F.array(matches), if_all_known)[0].cast("binary")
+    return decode(token_ids)
 
 
 def merge_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -239,7 +248,7 @@ def _merge_words(batches: Iterable[pa.RecordBatch], ranks: Mapping[bytes, int])
         yield batch.select(["block", "slots"]).append_column("ids", pa.array(bundles, pa.binary()))
 
 
-def _reassemble(documents: pa.Table, bundles: pa.Table) -> pa.Table:
+def _reassemble(documents: pa.ChunkedArray, bundles: pa.Table) -> pa.ListArray:
     slots, lengths, tokens = ([np.empty(0, np.int32)] for _ in range(3))
     for packed_slots, packed_ids in zip(bundles["slots"], bundles["ids"]):
         slots.append(unpack(packed_slots.as_py()).cumsum())
@@ -249,8 +258,26 @@ def _reassemble(documents: pa.Table, bundles: pa.Table) -> pa.Table:
     words = pa.ListArray.from_arrays(np.append(0, np.concatenate(lengths).cumsum()), np.concatenate(tokens))
     by_slot = words.take(np.argsort(np.concatenate(slots)))
     ids, offsets = bytearray(), [0]
-    for positions in documents["positions"]:
+    for positions in documents:
         own = by_slot.take(unpack(positions.as_py())).flatten().to_numpy()
         ids += own.tobytes()
         offsets.append(offsets[-1] + len(own))
-    return pa.table({"ids": pa.ListArray.from_arrays(offsets, np.frombuffer(ids, np.int32)), "row": documents["row"]})
+    return pa.ListArray.from_arrays(offsets, np.frombuffer(ids, np.int32))
+
+
+def _packed(lists: pa.ListArray) -> pa.Array:
+    offsets, ids = 4 * lists.offsets.to_numpy(), lists.values.to_numpy().astype("<i4", copy=False)
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+
+
+def _decode(lists: pa.ListArray, tokens: pa.RecordBatch) -> pa.Array:
+    """A hash join of the ids with the token table, about a million at a time."""
+    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+    borders = [0, *(np.flatnonzero(np.diff(lengths.cumsum() >> 20)) + 1), len(lists)]
+    decoded = []
+    for start, end in itertools.pairwise(borders):
+        part = lists[start:end]
+        pieces = tokens["bytes"].take(pc.index_in(part.flatten(), tokens["id"]))
+        offsets = pa.array(np.append(0, lengths[start:end].cumsum()), pa.int32())
+        decoded.append(pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=part.is_null()), b""))
+    return pa.concat_arrays(decoded)

@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.llm.bpe import Vocabulary, decoded_bytes, encode_texts, joined_bytes, load_vocabulary
+from cardsieve.llm.bpe import Vocabulary, encode_texts, load_vocabulary
 from cardsieve.llm.frames import text_or_empty
 from cardsieve.llm.html_extraction import extract_main_text
 from cardsieve.llm.language_id import identify_languages, train_language_filters
@@ -53,9 +53,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the bytes they decode to."""
-    vocabulary = default_vocabulary()
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), vocabulary)
-    return with_digests(encoded, vocabulary).drop("token_ids")
+    docs = read_table(spark, data_dir, "documents")
+    return with_digests(encode_texts(docs, default_vocabulary(), forms=("packed_ids", "decoded")))
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,16 +130,14 @@ def mixture_levels() -> list[Level]:
     return [Level(_domain(), DOMAIN_WEIGHTS), Level("lang", LANGUAGE_WEIGHTS, OTHER_LANGUAGE_WEIGHT), Level("source")]
 
 
-def with_digests(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``n_tokens`` and the SHA-256 of the ids, as little-endian 32-bit integers, and of the decoded bytes."""
-    id_bytes = {rank: rank.to_bytes(4, "little") for rank in vocabulary.ranks.values()}
-    return encoded.withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "ids_sha256": F.sha2(joined_bytes(F.col("token_ids"), id_bytes), 256),
-            "decoded_sha256": F.sha2(decoded_bytes(F.col("token_ids"), vocabulary), 256),
-        }
-    )
+def with_digests(encoded: DataFrame) -> DataFrame:
+    """Put ``n_tokens`` and two SHA-256 digests in the place of ``packed_ids`` and ``decoded``."""
+    digests = {
+        "n_tokens": F.expr("length(packed_ids) div 4"),
+        "ids_sha256": F.sha2("packed_ids", 256),
+        "decoded_sha256": F.sha2("decoded", 256),
+    }
+    return encoded.withColumns(digests).drop("packed_ids", "decoded")
 
 
 def _domain() -> Column:
