@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.llm import queries
-from cardsieve.llm.bpe import encode_texts
+from cardsieve.llm.bpe import FORMS, encode_texts
 from cardsieve.llm.frames import WORD, unwrapped, workspace
 from cardsieve.llm.line_dedup import delete_repeated_runs
 from cardsieve.llm.mixing import mix_to_weights
@@ -45,10 +45,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids and their digests, and as ``round_trip`` whether they decode to its text (null: empty)."""
-    vocabulary = queries.default_vocabulary()
     signed = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
-    encoded = encode_texts(signed, vocabulary, keep=("doc_id", "lang", "source", "text_sha256"))
-    digested = queries.with_digests(encoded, vocabulary)
+    keep = ("doc_id", "lang", "source", "text_sha256")
+    digested = queries.with_digests(encode_texts(signed, queries.default_vocabulary(), keep, tuple(FORMS)))
     return digested.withColumn("round_trip", F.col("decoded_sha256") == F.col("text_sha256")).drop("text_sha256")
 
 
