@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.llm.frames import WORD, Store, lasting_table, unwrapped, word_count, workspace
 from cardsieve.llm.suffix_array import common_prefixes, repeat_lengths, sort_suffixes
+from cardsieve.operators.projection import with_costly_columns
 
 
 def delete_repeated_runs(
@@ -120,8 +121,9 @@ def _findings(ends: DataFrame) -> DataFrame:
 
 def _rewritten(carried: DataFrame, text_column: str) -> DataFrame:
     text = F.col("row")[text_column].cast("string")
-    split = carried.withColumn("lines", F.when(F.size("runs") > 0, F.split(text, "\n")))
-    numbered = split.withColumn("numbers", _worded(F.col("lines")))
+    lines = F.when(F.size("runs") > 0, F.split(text, "\n"))
+    # As ordinary columns, these could be inlined into the lambdas below, and the text be split once for each line.
+    numbered = with_costly_columns(carried, lines=lines, numbers=_worded(lines))
 
     def run_lines(run: Column) -> Column:
         first, last = F.get("numbers", run["position"]), F.get("numbers", run["end"] - 1)

@@ -66,5 +66,12 @@ def test_extra_columns_pass_through_the_cleaning_stages(outputs):
     assert_clutter_survives(outputs["source_mixing"])
 
 
+def test_a_document_of_very_many_repeated_lines_is_cleaned_in_linear_time(spark):
+    own = [f"line {number}" for number in range(30_000)]
+    docs = frame(spark, [doc(1, "Home\nContact"), doc(2, "\nHome\nContact\n".join(own))])
+    cleaned = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert sorted(cleaned.collect()) == [doc(1, "Home\nContact"), doc(2, "\n".join(own))]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [])).collect() == []
