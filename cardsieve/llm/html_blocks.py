@@ -23,7 +23,7 @@ _BOXES = _PROSE | _FURNITURE | frozenset(
 # The open elements that a start tag ends, besides a paragraph.
 _TERMS, _CELLS = {"dd", "dt"}, {"td", "th"}
 _ENDS = {"li": {"li"}, "dd": _TERMS, "dt": _TERMS, "td": _CELLS, "th": _CELLS, "tr": {"tr", *_CELLS}}
-# Words in a class, id or role that name what stands around an article, and those that name the article.
+# Words in a class, id or role that name what stands around an article.
 _FURNITURE_NAME = re.compile(
     r"\b(ads?|adsbygoogle|adslot|advert\w*|alert|aside|banner|breadcrumbs?|byline|comment(s|list|box)?|complementary"
     r"|consent|contentinfo|cookie\w*|copyright|dialog|discussion|disqus|foot|\w*footer|gdpr|header|login|masthead"
@@ -31,6 +31,12 @@ _FURNITURE_NAME = re.compile(
     r"|promo\w*|recommended|related|repl(y|ies)|respond|search|shar(e|ing)|side|sidebar|signup|social|sponsor\w*"
     r"|subscribe|tags|teaser|toolbar|topbar|trending|widgets?)\b"
 )
+# Captions that announce such a part where the markup doesn't.
+_FURNITURE_CAPTION = re.compile(
+    r"(\d+ )?((reader )?comments?|leave a (comment|reply)|advertisement|sponsored|share this"
+    r"|related (articles|links|posts|stories))( \(\d+\))?:?",
+    re.IGNORECASE,
+)
 _STORY_NAME = re.compile(r"\b(article|content|entry|main|post|story)\b")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -49,6 +55,8 @@ class _Element:
     unread: bool = False
     is_link: bool = False
     # What the element holds.
+    first_block: int = 0
+    captioned: bool = False
     chars: int = 0
     paragraphs: int = 0
     has_headline: bool = False
@@ -92,6 +100,9 @@ class _PageReader(HTMLParser):
         parent, given = self.top, {name: value or "" for name, value in attrs}
         element = _Element(tag, parent, parent.box, parent.depth + 1, unread=parent.unread or tag in _UNREAD)
         if given:
+            if tag in _HEADINGS:
+                # A heading's id repeats its words and says nothing about its part in the page.
+                given.pop("id", None)
             labels = " ".join(given.get(name, "") for name in ("class", "id", "role", "itemprop"))
             element.names = " ".join(_NAME_WORD.findall(labels)).lower()
             hidden = "hidden" in given or given.get("aria-hidden") == "true"
@@ -105,6 +116,7 @@ class _PageReader(HTMLParser):
             element.is_link |= tag == "label" or bool(_FURNITURE_NAME.search(element.names))
         element.has_headline, element.has_article = tag == "h1", tag == "article"
         element.has_main = element.in_main = tag == "main" or given.get("role") == "main"
+        element.first_block = len(self.blocks)
         self.top = element
         self.elements.append(element)
         self.open_tags[tag] += 1
@@ -179,7 +191,11 @@ def describe_blocks(html: str) -> list[tuple]:
 
 
 def _mark_furniture(elements: list[_Element], blocks: list[_Block]) -> None:
-    for block in blocks:
+    for number, block in enumerate(blocks):
+        if _FURNITURE_CAPTION.fullmatch(block.text) and block.box.tag not in _CELLS:
+            block.box.captioned = True
+            if block.box.parent and block.box.parent.first_block == number:
+                block.box.parent.captioned = True
         block.box.chars += block.chars
         block.box.paragraphs += block.chars >= _PARAGRAPH_CHARS
     for element in reversed(elements[1:]):
@@ -199,6 +215,8 @@ def _mark_furniture(elements: list[_Element], blocks: list[_Block]) -> None:
 def _is_furniture(element: _Element, page: _Element) -> bool:
     """Whether tag or name declare a menu, an advert or the like, and the element doesn't in fact wrap the story."""
     marks = {match[0] for match in _FURNITURE_NAME.finditer(element.names)} | ({element.tag} & _FURNITURE)
+    if element.captioned:
+        marks.add("caption")
     outer = element.parent.article
     if element.tag == "article" and outer and outer.has_headline and not element.has_headline:
         # An article inside an article is a comment on it.
@@ -208,7 +226,7 @@ def _is_furniture(element: _Element, page: _Element) -> bool:
     if element.has_headline:
         heads_story = marks == {"header"} and (element.article or element.in_main or _STORY_NAME.search(element.names))
         return not (heads_story or element.has_article or element.paragraphs >= 2)
-    is_layout = marks <= {"form", "side", "sidebar"} and element.chars > 0.8 * page.chars
+    is_layout = marks <= {"caption", "form", "side", "sidebar"} and element.chars > 0.8 * page.chars
     holds_story = element.has_article or element.paragraphs >= 3 and not (page.has_article or page.has_headline)
     return not (is_layout and holds_story)
 

@@ -11,15 +11,17 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from cardsieve.llm.frames import text_or_empty, unwrapped
+from cardsieve.llm.frames import text_or_empty, unwrapped, workspace
 from cardsieve.llm.html_blocks import FEATURES, describe_blocks
 from cardsieve.llm.min_cut import source_side
 
-# Log-odds of content per feature. They are priors on how pages are built, not fitted to any site.
+# Log-odds of content per feature: priors on how pages are built, for crawls without known main texts to learn from.
 FEATURE_WEIGHTS = {
     "length": 1.8,
     "link_share": -4.0,
@@ -69,19 +71,42 @@ def extract_main_text(pages: DataFrame, costs: CutCosts = CutCosts(), html_colum
     return unwrapped(_labelled(pages, costs, html_column), text=F.array_join(content, " "))
 
 
-def _labelled(pages: DataFrame, costs: CutCosts, html_column: str) -> DataFrame:
+def fit_block_classifier(
+    pages: DataFrame, penalty: float = 0.001, html_column: str = "html", text_column: str = "text"
+) -> CutCosts:
+    """Costs learned by logistic regression from all pages whose main text is known. Blocks found in it are content."""
+    known = pages.where(F.col(text_column).isNotNull())
+    read = known.select(F.col(text_column).alias("main_text"), _blocks(html_column).alias("blocks"))
+
+    def example(block: Column) -> Column:
+        label = F.col("main_text").contains(block["text"]).cast("double")
+        return F.struct(label.alias("label"), F.array(*(block[name] for name in FEATURES)).alias("features"))
+
+    examples = read.select(F.inline(F.transform("blocks", example))).withColumn("features", array_to_vector("features"))
+    with workspace(pages.sparkSession, "html-blocks") as store:
+        examples = store(examples)
+        if examples.select("label").distinct().count() < 2:
+            raise ValueError("Learning needs both content and boilerplate blocks")
+        fitted = LogisticRegression(regParam=penalty).fit(examples)
+    return CutCosts(dict(zip(FEATURES, fitted.coefficients.toArray().tolist())), fitted.intercept)
+
+
+def _blocks(html_column: str) -> Column:
     @F.arrow_udf(from_arrow_type(_BLOCKS))
     def read_blocks(htmls: pa.Array) -> pa.Array:
         return pa.concat_arrays([pa.array([describe_blocks(html.as_py())], _BLOCKS) for html in htmls])
 
+    # Unless told otherwise, the optimiser would read a page again for each use of its blocks.
+    return read_blocks.asNondeterministic()(text_or_empty(html_column))
+
+
+def _labelled(pages: DataFrame, costs: CutCosts, html_column: str) -> DataFrame:
     @F.arrow_udf("array<boolean>")
     def cut(graphs: pa.Array) -> pa.Array:
         tables = (graph.values.flatten().to_numpy().reshape(-1, 4) for graph in graphs)
         return pa.array([_cut_page(table.tolist()) for table in tables], pa.list_(pa.bool_()))
 
-    # Unless told otherwise, the optimiser would read a page again for each use of its blocks.
-    blocks = read_blocks.asNondeterministic()(text_or_empty(html_column))
-    read = pages.select(F.struct("*").alias("row"), blocks.alias("blocks"))
+    read = pages.select(F.struct("*").alias("row"), _blocks(html_column).alias("blocks"))
     labelled = read.select("row", "blocks.text", cut(F.transform("blocks", costs.capacities)).alias("is_content"))
     return labelled.select("row", F.arrays_zip("text", "is_content").alias("blocks"))
 

@@ -8,7 +8,7 @@ import re
 import pyarrow as pa
 import pytest
 
-from cardsieve.llm.html_extraction import CutCosts, extract_main_text, label_blocks
+from cardsieve.llm.html_extraction import CutCosts, extract_main_text, fit_block_classifier, label_blocks
 from cardsieve.llm.min_cut import source_side
 from cardsieve.llm.queries import main_texts
 from tests.llm.corpus import assert_clutter_survives, bag, cluttered, frame, prose, sample
@@ -36,6 +36,11 @@ CASES = {
         f"<div><a href=u>Bo</a><p>{CHAT}</div></div></div><div>All rights reserved</div>",
         TEXT,
     ),
+    "captions instead of names": (
+        f"<article>{STORY}<div><div>Advertisement</div>{CHAT}</div><h2 id=related-work>Work</h2><p>{C}"
+        f"<section><h3>2 Comments</h3><p>{CHAT}<p>{CHAT}</section></article>",
+        f"{TEXT} Work {C}",
+    ),
     "table layout": (f"<table><tr><td>{LINKS}<td>{A}<br><br>{B}<tr><td>Contact</table>", f"{A} {B}"),
     "boxes as paragraphs": (f"<ul>{LINKS}</ul><div><div>{A} {C}</div><div>{B}</div></div>", f"{A} {C} {B}"),
     "headline above the text": (f"<div><h1>Title</h1></div><div><p>{A}<p>Yes.<p>{B}</div><div>Imprint</div>", TEXT),
@@ -92,6 +97,16 @@ def test_the_sample_pages_give_their_articles(spark, sample_dir):
     assert bag(main_texts(spark, sample_dir).collect()) == bag(expected)
 
 
+def test_a_classifier_learned_from_these_layouts_reads_the_sample_pages(spark, sample_dir):
+    schema = pa.schema({"html": pa.string(), "text": pa.string()})
+    lessons = [case for name, case in CASES.items() if not name.startswith("very")]
+    costs = fit_block_classifier(frame(spark, lessons, schema))
+    found = extract_main_text(spark.read.parquet(f"{sample_dir}/pages.parquet"), costs).select("page_id", "text")
+    assert bag(found.collect()) == bag(main_texts(spark, sample_dir).select("page_id", "text").collect())
+    with pytest.raises(ValueError, match="both content and boilerplate"):
+        fit_block_classifier(frame(spark, [], schema))
+
+
 def test_neighbours_outvote_a_weak_verdict(spark):
     pages = frame(spark, [(1, "", f"<article><p>{A}<p><a href=x>The report</a><p>{B}</article>")], PAGES)
     for costs, link_stays in [(CutCosts(), True), (CutCosts(adjacency=0, siblings=0), False)]:
