@@ -105,8 +105,11 @@ def scan_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
 
 def _layouts(lines: DataFrame) -> list[tuple[Sequence[str], list[int]]]:
     """Each header with a hash of the paths that have it, the commonest last."""
-    starts = lines.where(~csv_text.is_blank(F.col("line_text")))
-    firsts = starts.groupBy(F.xxhash64("file_path").alias("file")).agg(F.min_by("line_text", "_position").alias("text"))
+    line = F.col("line_text")
+    # A line without a capital is no header, and its start is enough to say so.
+    short = F.when(line.rlike("[A-Z]"), line).otherwise(F.left(line, F.lit(20))).alias("text")
+    starts = lines.where(~csv_text.is_blank(line)).select(F.xxhash64("file_path").alias("file"), short, "_position")
+    firsts = starts.groupBy("file").agg(F.min_by("text", "_position").alias("text"))
     # One number per file, which is less than the listing that Spark already holds.
     spellings = firsts.groupBy("text").agg(F.collect_list("file")).orderBy("text").head(MAX_LAYOUTS + 1)
     layouts: dict[tuple[str, ...], list[int]] = {}
