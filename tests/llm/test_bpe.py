@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from cardsieve.llm.bpe import Vocabulary, decoded_bytes, encode_texts, merge_word, split_words
 from cardsieve.llm.queries import default_vocabulary, token_digests
 from cardsieve.llm.varints import pack, unpack
-from tests.llm.corpus import ODD_DOCS, bag, cluttered, doc, frame, sample
+from tests.llm.corpus import ODD_DOCS, bag, cluttered, doc, frame, prose, sample
+from tests.test_scaling import with_dying_tasks
 
 BYTES = {bytes([value]): value for value in range(256)}
 
@@ -50,6 +51,12 @@ def test_odd_rows_are_encoded_and_come_back(spark, setting, vocabulary, encode,
     )
 
 
+def test_retried_tasks_change_no_ids(spark, vocabulary, encode):
+    docs = [doc(number, prose(number, 50)) for number in range(30)]
+    encoded = encode_texts(with_dying_tasks(frame(spark, docs)), vocabulary, block_bytes=500)
+    assert sorted(encoded.collect()) == [(doc_id, encode(text)) for doc_id, text, *_ in docs]
+
+
 def test_no_documents_give_no_rows_and_only_words_and_ids_are_shuffled(spark, vocabulary):
     encoded = encode_texts(frame(spark, []), vocabulary)
     assert encoded._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
