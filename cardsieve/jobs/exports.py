@@ -18,7 +18,7 @@ from cardsieve.operators.scoring import score
 from cardsieve.schema import TXN_COLUMNS
 from cardsieve.sources.csv_exports import feature_columns, field_columns, read_exports, with_line_ids
 from cardsieve.sources.published import PublishedFolder
-from cardsieve.sources.scratch import pin, result_folder, scratch_folder, written
+from cardsieve.sources.scratch import pin, scratch_folder, session_folder, written
 from cardsieve.sources.text_files import read_lines
 from cardsieve.sources.topics import Topic
 
@@ -99,7 +99,7 @@ def train_from_exports(spark: SparkSession, csv_dir: str, model_dir: str) -> Tra
 
     The features are the columns whose names start with a capital V.
     """
-    return train_on(parse_exports(spark, csv_dir, result_folder(spark, "exports")), model_dir)
+    return train_on(parse_exports(spark, csv_dir, session_folder(spark, "exports")), model_dir)
 
 
 def train_on(exports: ParsedExports, model_dir: str) -> TrainingReport:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.values import is_finite
 from cardsieve.functions.verdicts import is_labelled
 from cardsieve.schema import FEATURES, MESSAGE_POSITION
-from cardsieve.sources.scratch import result_folder, written
+from cardsieve.sources.scratch import session_folder, written
 
 CASES_PER_CELL = 500
 # The centres are fitted on at most MAX_CELLS * SAMPLE_PER_CELL cases.
@@ -28,7 +28,7 @@ _FOUND = "shard_id bigint, msg_offset bigint, txn_id bigint, case_clazz double,
 
 def similar_cases(messages: DataFrame, history: DataFrame, count: int = 5) -> DataFrame:
     """Per message, ``count`` cases by ``case_no`` and Euclidean ``distance``. Only finite features take part."""
-    folder = result_folder(history.sparkSession, "cases")
+    folder = session_folder(history.sparkSession, "cases")
     finite, point = is_finite(*FEATURES), F.array(*FEATURES).alias("point")
     cases = history.where(is_labelled() & finite).select("txn_id", F.col("clazz").alias("case_clazz"), point)
     centres = _centres(cases)

@@ -79,6 +79,9 @@ class OwnFolder:
     def remove(self) -> None:
         self._files._system.delete(self._files._path(self.path), True)
 
+    def remove_at_exit(self) -> None:
+        self._files._system.deleteOnExit(self._files._path(self.path))
+
     def __enter__(self) -> str:
         return self.path
 

@@ -38,6 +38,13 @@ def result_folder(spark: SparkSession, purpose: str) -> str:
     return scratch_folder(spark, purpose).path
 
 
+def session_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder in the shared space for working tables that a returned DataFrame reads. It goes when Spark ends."""
+    folder = scratch_folder(spark, purpose)
+    folder.remove_at_exit()
+    return folder.path
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them, with their partitions and order, in the shared space."""
     shared_root(rows.sparkSession)
