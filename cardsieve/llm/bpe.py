@@ -32,7 +32,7 @@ from pyspark.sql.types import StructType
 
 from cardsieve.llm.frames import text_or_empty, unwrapped
 from cardsieve.llm.varints import pack, pack_each, unpack
-from cardsieve.sources.scratch import result_folder
+from cardsieve.sources.scratch import session_folder
 
 # The split pattern that goes with the public 50k rank files: contractions, letters, digits, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -227,7 +227,7 @@ def _bucketed_by_block(rows: DataFrame, buckets: int) -> DataFrame:
     """Write the blocks to the shared folder, which also fixes their numbers and slots for every later retry."""
     spark, name = rows.sparkSession, f"bpe_blocks_{uuid.uuid4().hex}"
     buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-    path = f"{result_folder(spark, 'bpe')}/blocks"
+    path = f"{session_folder(spark, 'bpe')}/blocks"
     rows.write.bucketBy(buckets, "block").saveAsTable(name, format="parquet", path=path, compression="zstd")
     try:
         return spark.table(name)

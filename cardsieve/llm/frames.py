@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from cardsieve.sources.scratch import result_folder, scratch_folder, written
+from cardsieve.sources.scratch import scratch_folder, session_folder, written
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -28,8 +28,8 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
 
 
 def lasting_table(rows: DataFrame, purpose: str) -> DataFrame:
-    """The rows as a table in the shared folder that stays, for a result that still reads it."""
-    return written(rows, f"{result_folder(rows.sparkSession, purpose)}/rows")
+    """The rows as a table in the shared folder that stays until Spark ends, for a result that still reads it."""
+    return written(rows, f"{session_folder(rows.sparkSession, purpose)}/rows")
 
 
 def literal_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
