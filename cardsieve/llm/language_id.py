@@ -30,7 +30,7 @@ class FilterShape:
 
     def cells(self, hashes: np.ndarray) -> Iterator[np.ndarray]:
         """For each probe, the cell of every n-gram, by double hashing."""
-        stride = hashes >> 40 | 1
+        stride = hashes >> 12 | 1
         for _ in range(self.probes):
             yield hashes & (2**self.cell_bits - 1)
             hashes = hashes + stride
@@ -48,14 +48,15 @@ class LanguageFilters:
     def coverage(self, texts: Sequence[str]) -> np.ndarray:
         """For each text and language, the estimated share of the text's n-grams that the language really has."""
         bits_of = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
-        hits, totals = np.zeros((len(texts), len(self.masks), 8)), np.zeros(len(texts))
+        # How many of each text's n-grams have each mask, and one more row for those that belong to no text.
+        tally = np.zeros((len(self.masks), 256 * (len(texts) + 1)))
         for owners, hashes in ngram_hashes(texts, self.shape.orders, str.isalpha):
             found = np.bitwise_and.reduce([self.masks.take(cells, axis=1) for cells in self.shape.cells(hashes)])
-            totals += np.bincount(owners, minlength=len(texts))
-            for plane, masks in enumerate(found):
-                per_mask = np.bincount(owners * 256 + masks, minlength=256 * len(texts))
-                hits[:, plane] += per_mask.reshape(-1, 256) @ bits_of
-        shares = hits.reshape(len(texts), -1)[:, : len(self.languages)] / np.maximum(totals, 1)[:, None]
+            for counts, masks in zip(tally, found):
+                counts += np.bincount(owners * 256 + masks, minlength=len(counts))
+        tally = tally.reshape(len(self.masks), len(texts) + 1, 256)[:, :-1].swapaxes(0, 1)
+        shares = tally @ bits_of / np.maximum(tally.sum(axis=2, keepdims=True), 1)
+        shares = shares.reshape(len(texts), -1)[:, : len(self.languages)]
         return (shares - self.false_positive_rates) / np.maximum(1 - self.false_positive_rates, 1e-9)
 
 
@@ -78,7 +79,11 @@ def train_language_filters(
         for batch in batches:
             for language in pc.unique(batch["language"]):
                 groups = text_groups(batch["text"].filter(pc.equal(batch["language"], language)))
-                hashes = (found for group in groups for _, found in ngram_hashes(group, shape.orders, str.isalpha))
+                hashes = (
+                    found[owners < len(group)]
+                    for group in groups
+                    for owners, found in ngram_hashes(group, shape.orders, str.isalpha)
+                )
                 for counts in tallies(hashes):
                     yield counts.append_column("language", pa.repeat(language, len(counts)))
 

@@ -6,12 +6,14 @@ frequency, is not diluted by length, so a few insults in a long text still count
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
@@ -20,11 +22,13 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from cardsieve.llm.frames import Store, text_or_empty, workspace
-from cardsieve.llm.ngrams import ngram_hashes, tallies, text_groups
+from cardsieve.llm.ngrams import ngram_hashes, text_groups
+from cardsieve.llm.varints import pack, unpack
 
 ORDERS = (3, 4, 5, 6, 7)
 FEATURE_BITS = 22
 THRESHOLD = 0.5
+_COUNT_SLICES = 256
 _EXAMPLES_PER_TASK = 20_000
 
 
@@ -110,26 +114,45 @@ def _sample(verdicts: DataFrame, size: int, store: Store) -> DataFrame:
 
 def _telling_ngrams(examples: DataFrame, clean: int, toxic: int, limit: int, min_evidence: float) -> pa.Table:
     """The chosen features, each with the numbers of clean and of toxic examples that have it."""
-
-    def count_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for label in pc.unique(batch["label"]):
-                groups = text_groups(batch["text"].filter(pc.equal(batch["label"], label)))
-                for counts in tallies(_present(group)[1] for group in groups):
-                    yield counts.append_column("label", pa.repeat(label, len(counts)))
-
-    counts = examples.mapInArrow(count_texts, "gram long, n long, label double").groupBy("gram").agg(
-        F.sum(F.col("n") * (1 - F.col("label"))).alias("clean"), F.sum(F.col("n") * F.col("label")).alias("toxic")
-    )
     share = (F.col("clean") + F.col("toxic")) / (clean + toxic)
     evidence = F.lit(0.0)
     for having, size in ((F.col("clean"), clean), (F.col("toxic"), toxic)):
         for seen, expected in ((having, size * share), (size - having, size * (1 - share))):
             evidence += F.coalesce(2 * seen * F.log(F.try_divide(seen, expected)), F.lit(0.0))
-    telling = counts.withColumn("evidence", evidence).where(F.col("evidence") >= min_evidence)
+    telling = _text_counts(examples).withColumn("evidence", evidence).where(F.col("evidence") >= min_evidence)
     return telling.orderBy(F.desc("evidence"), "gram").limit(limit).drop("evidence").toArrow()
 
 
+def _text_counts(examples: DataFrame) -> DataFrame:
+    """For each hashed n-gram, the ``clean`` and the ``toxic`` examples that have it.
+
+    A task meets a good part of all hashes, so its counts travel as compressed slices of one array instead of as rows.
+    """
+    width = 2**FEATURE_BITS // _COUNT_SLICES
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, 2**FEATURE_BITS), np.int32)
+        for batch in batches:
+            for label, own in enumerate(counts):
+                for group in text_groups(batch["text"].filter(pc.equal(batch["label"], label))):
+                    np.add.at(own, _present(group)[1], np.int32(1))
+        if counts.any():
+            slices = [zstandard.compress(pack(part.ravel())) for part in np.hsplit(counts, _COUNT_SLICES)]
+            yield pa.record_batch({"first": width * np.arange(_COUNT_SLICES), "counts": slices})
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(int)
+        for batch in batches:
+            for first, counts in zip(*batch.to_pydict().values()):
+                totals[first] += unpack(zstandard.decompress(counts)).reshape(2, width)
+        for first, (clean, toxic) in totals.items():
+            met = np.flatnonzero(clean + toxic)
+            yield pa.record_batch({"gram": first + met, "clean": clean[met], "toxic": toxic[met]})
+
+    by_slice = examples.mapInArrow(count, "first long, counts binary").repartition("first")
+    return by_slice.mapInArrow(add_up, "gram long, clean long, toxic long")
+
+
 def _scaled_vectors(examples: DataFrame, features: np.ndarray, ratios: np.ndarray) -> DataFrame:
     vector_type = to_arrow_type(VectorUDT.sqlType())
 
@@ -149,24 +172,28 @@ def _scaled_vectors(examples: DataFrame, features: np.ndarray, ratios: np.ndarra
 
 def _column_table(features: np.ndarray) -> np.ndarray:
     """For each hashed n-gram its place among the features, or -1."""
-    columns = np.full(2**FEATURE_BITS, -1, np.int32)
+    columns = np.full(2**FEATURE_BITS, -1, np.min_scalar_type(-1 - len(features)))
     columns[features] = np.arange(len(features))
     return columns
 
 
 def _present(texts: Sequence[str], columns: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text's number and a hashed n-gram, in order; with ``columns``, of its place there."""
-    parts = []
+    parts, pair_type = [], np.min_scalar_type((len(texts) + 1) << FEATURE_BITS)
     for owners, hashes in ngram_hashes(texts, ORDERS, lambda character: not character.isspace()):
         found = hashes & (2**FEATURE_BITS - 1)
         if columns is not None:
-            found = columns[found]
-            owners, found = owners[found >= 0], found[found >= 0]
-        parts.append(_distinct(owners.astype(np.int64) << FEATURE_BITS | found))
-    pairs = parts[0] if len(parts) == 1 else _distinct(np.concatenate(parts))
-    return pairs >> FEATURE_BITS, (pairs & (2**FEATURE_BITS - 1)).astype(np.int32)
+            found = columns.take(found)
+            hits = np.flatnonzero(found >= 0)
+            owners, found = owners[hits], found[hits]
+        parts.append(owners.astype(pair_type) << FEATURE_BITS | found.astype(pair_type))
+        if len(parts) > 64:
+            parts = [_distinct(np.concatenate(parts))]
+    pairs = _distinct(np.concatenate(parts))
+    pairs = pairs[: np.searchsorted(pairs, len(texts) << FEATURE_BITS)]
+    return (pairs >> FEATURE_BITS).astype(np.int32), (pairs & (2**FEATURE_BITS - 1)).astype(np.int32)
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
-    return values[np.diff(values, prepend=-1) > 0]
+    return np.concatenate([values[:1], values[1:].compress(values[1:] != values[:-1])])

@@ -52,9 +52,10 @@ def test_without_lessons_every_text_is_undetermined(spark):
 
 def test_ngrams_are_counted_alike_however_the_work_is_cut(monkeypatch):
     monkeypatch.setattr(ngrams, "CHARACTERS_AT_ONCE", 7)
-    monkeypatch.setattr(ngrams, "_COUNTS_AT_ONCE", 20)
+    monkeypatch.setattr(ngrams, "_COUNTS_AT_ONCE", 8)
     texts, folded = ["Abab,  ABAB!", "", "b", "abab ab"], [" abab abab ", " ", " b ", " abab ab "]
-    parts = list(ngrams.ngram_hashes(texts, (2, 4), str.isalpha))
+    found = ngrams.ngram_hashes(texts, (2, 4), str.isalpha)
+    parts = [(owners[owners < len(texts)], hashes[owners < len(texts)]) for owners, hashes in found]
     grams = [(no, own[at : at + n]) for no, own in enumerate(folded) for n in (2, 4) for at in range(len(own) - n + 1)]
     assert Counter(np.concatenate([owners for owners, _ in parts]).tolist()) == Counter(no for no, _ in grams)
     counts = Counter()
