@@ -52,16 +52,20 @@ class _Element:
     box: "_Element | None" = None
     depth: int = 0
     names: str = ""
+    css_class: str = ""
     unread: bool = False
     is_link: bool = False
     # What the element holds.
     first_block: int = 0
     captioned: bool = False
+    blocks: int = 0
+    link_blocks: int = 0
     chars: int = 0
     paragraphs: int = 0
     has_headline: bool = False
     has_article: bool = False
     has_main: bool = False
+    has_story_name: bool = False
     # Where it stands.
     article: "_Element | None" = None
     in_main: bool = False
@@ -79,6 +83,10 @@ class _Block:
     def chars(self) -> float:
         return len(self.text) * (1 - self.link_share)
 
+    @property
+    def ends_sentence(self) -> bool:
+        return self.text[-1] in ".!?…。"
+
 
 class _PageReader(HTMLParser):
     """Tracks the open elements, forgiving missing and stray end tags, and cuts the text at the borders of boxes."""
@@ -105,6 +113,8 @@ class _PageReader(HTMLParser):
                 given.pop("id", None)
             labels = " ".join(given.get(name, "") for name in ("class", "id", "role", "itemprop"))
             element.names = " ".join(_NAME_WORD.findall(labels)).lower()
+            element.css_class = given.get("class", "")
+            element.has_story_name = bool(_STORY_NAME.search(element.names))
             hidden = "hidden" in given or given.get("aria-hidden") == "true"
             hidden = hidden or _HIDDEN_STYLE.search(given.get("style", ""))
             element.unread |= bool(hidden) and tag not in ("html", "body")
@@ -179,7 +189,7 @@ def describe_blocks(html: str) -> list[tuple]:
             min(math.log2(1 + len(block.text) / 20) / 4, 1.0),
             block.link_share,
             box.tag in _PROSE,
-            block.text[-1] in ".!?…。",
+            block.ends_sentence,
             box.tag == "h1",
             in_story,
             bool(articles) and not in_story,
@@ -196,20 +206,26 @@ def _mark_furniture(elements: list[_Element], blocks: list[_Block]) -> None:
             block.box.captioned = True
             if block.box.parent and block.box.parent.first_block == number:
                 block.box.parent.captioned = True
+        block.box.blocks += 1
+        block.box.link_blocks += block.link_share > 0.5
         block.box.chars += block.chars
         block.box.paragraphs += block.chars >= _PARAGRAPH_CHARS
     for element in reversed(elements[1:]):
         parent = element.parent
+        parent.blocks += element.blocks
+        parent.link_blocks += element.link_blocks
         parent.chars += element.chars
         parent.paragraphs += element.paragraphs
         parent.has_headline |= element.has_headline
         parent.has_article |= element.has_article
         parent.has_main |= element.has_main
+        parent.has_story_name |= element.has_story_name
+    page = elements[0]
     for element in elements[1:]:
         parent = element.parent
         element.in_main |= parent.in_main
         element.article = parent.article or (element if element.tag == "article" else None)
-        element.in_furniture = parent.in_furniture or _is_furniture(element, elements[0])
+        element.in_furniture = parent.in_furniture or _is_furniture(element, page) or _is_card(element, page, blocks)
 
 
 def _is_furniture(element: _Element, page: _Element) -> bool:
@@ -231,6 +247,21 @@ def _is_furniture(element: _Element, page: _Element) -> bool:
     return not (is_layout and holds_story)
 
 
+def _is_card(element: _Element, page: _Element, blocks: list[_Block]) -> bool:
+    """Whether a small box is built like a teaser, a comment or a sidebar, whatever it is called."""
+    if element.tag not in ("div", "section") or element.blocks < 2 or 2 * element.chars >= page.chars:
+        return False
+    if element.has_headline or element.has_article or element.has_main or element.has_story_name:
+        return False
+    if element.link_blocks >= 3 and 2 * element.link_blocks > element.blocks:
+        return element.paragraphs <= (0 if element.article else 1)
+    opening = blocks[element.first_block]
+    is_label = len(opening.text) < 40 and opening.box.tag not in _PROSE | _CELLS and not opening.ends_sentence
+    is_link = opening.link_share > 0.5 and opening.box.tag != "p"
+    # An article has labelled notes and linked headings of its own.
+    return element.blocks <= 4 and (is_label and is_link if element.article else is_label or is_link)
+
+
 def _articles(blocks: list[_Block]) -> set[_Element]:
     """The article elements that carry a headline or else most of the text, unless they are mere teasers."""
     chars = Counter()
@@ -263,6 +294,7 @@ def _densest_containers(elements: list[_Element], blocks: list[_Block]) -> set[_
         return set()
     while best.tag in _PROSE | {"dl", "ol", "ul"}:
         best = best.parent
-    is_part = best.names or best.tag == "section" or not any(block.box.parent is best for block in blocks)
-    alike = (best.parent, best.tag, best.names)
-    return {other for other in elements if (other.parent, other.tag, other.names) == alike} if is_part else {best}
+    if not (best.css_class or best.tag == "section" or best.blocks == 1):
+        return {best}
+    alike = (best.parent, best.tag, best.css_class)
+    return {other for other in elements if (other.parent, other.tag, other.css_class) == alike}

@@ -41,6 +41,12 @@ CASES = {
         f"<section><h3>2 Comments</h3><p>{CHAT}<p>{CHAT}</section></article>",
         f"{TEXT} Work {C}",
     ),
+    "meaningless names and more comments than story": (
+        f"<div class=c1><div class=c2>{STORY}</div><div class=c3>{f'<div><b>Ann</b><p>{CHAT}</div>' * 9}</div>"
+        f"<div class=c4><h3>About</h3><p>{C}</p><ul>{LINKS}</ul></div></div>",
+        TEXT,
+    ),
+    "a labelled note": (f"<article>{STORY}<div><div>Note</div><p>{C}</div></article>", f"{TEXT} Note {C}"),
     "table layout": (f"<table><tr><td>{LINKS}<td>{A}<br><br>{B}<tr><td>Contact</table>", f"{A} {B}"),
     "boxes as paragraphs": (f"<ul>{LINKS}</ul><div><div>{A} {C}</div><div>{B}</div></div>", f"{A} {C} {B}"),
     "headline above the text": (f"<div><h1>Title</h1></div><div><p>{A}<p>Yes.<p>{B}</div><div>Imprint</div>", TEXT),
