@@ -72,6 +72,11 @@ def with_group_values(rows: DataFrame, key: str, *aggregates: Column) -> DataFra
     return rows.join(groups, key)
 
 
+def root_bits(rows: DataFrame) -> int:
+    """The bits of the square root of the row count. With that many lanes, each holds about as many rows."""
+    return rows.count().bit_length() // 2 or 1
+
+
 def with_total_before(rows: DataFrame, amount: str, group: str, order: str, lane_bits: int) -> DataFrame:
     """Add ``before``: the sum of ``amount`` over the group's rows that have a smaller ``order``.
 

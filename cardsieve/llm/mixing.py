@@ -13,10 +13,15 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.llm.frames import lasting_table, text_or_empty, unwrapped, with_total_before, word_count, workspace
-
-# Draws are 64-bit hashes, so this cuts a leaf into 4,096 lanes.
-_LANE_BITS = 52
+from cardsieve.llm.frames import (
+    lasting_table,
+    root_bits,
+    text_or_empty,
+    unwrapped,
+    with_total_before,
+    word_count,
+    workspace,
+)
 
 
 @dataclass(frozen=True)
@@ -83,7 +88,7 @@ def mix_to_weights(
         )
         last_epoch = sizes.join(epochs.where("rest > 0"), "path").withColumn("draw", draw("whole_epochs"))
         draws = last_epoch.groupBy("path", "rest", "draw").agg(F.sum("tokens").alias("tokens"))
-        in_order = with_total_before(draws, "tokens", "path", "draw", _LANE_BITS)
+        in_order = with_total_before(draws, "tokens", "path", "draw", lane_bits=64 - root_bits(sizes))
         prefixes = in_order.where("2 * before + tokens <= 2 * rest")
         cutoffs = prefixes.groupBy("path").agg(F.max("draw").alias("last_draw"))
         plan = lasting_table(epochs.join(cutoffs, "path", "left"), "mixture")
