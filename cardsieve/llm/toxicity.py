@@ -56,6 +56,7 @@ def train_toxicity_model(
     """Fit on the whole texts of at most ``max_examples`` labelled ids, chosen by hash. That bounds their broadcast.
 
     Of the n-grams whose G-test against the label reaches ``min_evidence``, the model keeps the best ``max_features``.
+    With so few examples that this is hardly possible, half the evidence of a perfect feature is enough.
     ``smoothing`` is added to the naive Bayes counts, and ``penalty`` weighs the squared coefficients against the
     summed loss. Labels other than 0 and 1, and null ids, are ignored. An id with both labels is toxic, and repeated
     documents count each time. Without both classes or any telling n-gram, every text gets the smoothed share of toxic
@@ -119,7 +120,8 @@ def _telling_ngrams(examples: DataFrame, clean: int, toxic: int, limit: int, min
     for having, size in ((F.col("clean"), clean), (F.col("toxic"), toxic)):
         for seen, expected in ((having, size * share), (size - having, size * (1 - share))):
             evidence += F.coalesce(2 * seen * F.log(F.try_divide(seen, expected)), F.lit(0.0))
-    telling = _text_counts(examples).withColumn("evidence", evidence).where(F.col("evidence") >= min_evidence)
+    needed = min(min_evidence, sum(size * math.log((clean + toxic) / size) for size in (clean, toxic)))
+    telling = _text_counts(examples).withColumn("evidence", evidence).where(F.col("evidence") >= needed)
     return telling.orderBy(F.desc("evidence"), "gram").limit(limit).drop("evidence").toArrow()
 
 

@@ -43,6 +43,13 @@ def test_an_insult_counts_anywhere_in_a_text_and_odd_rows_are_scored(spark):
     assert score_toxicity(frame(spark, []), model).isEmpty()
 
 
+def test_a_handful_of_examples_is_enough_to_learn_from(spark):
+    lessons = frame(spark, [doc(n, f"{prose(n, 6)} {INSULT * (n % 2)}") for n in range(8)])
+    model = train_toxicity_model(lessons, frame(spark, [(n, n % 2) for n in range(8)], LABELS))
+    scored = score_toxicity(frame(spark, [doc(0, "good day"), doc(1, f"you {INSULT}")]), model)
+    assert sorted(scored.select("doc_id", "predicted").collect()) == [(0, 0), (1, 1)]
+
+
 @pytest.mark.parametrize("labelled, share", [(0, 1 / 3), (30, 1 / 13)])
 def test_without_both_classes_the_bounded_sample_sets_one_score(spark, labelled, share):
     docs = frame(spark, [doc(n, prose(n, 5)) for n in range(30)])
