@@ -71,7 +71,9 @@ def drop_near_duplicates(
     )
     grouped = _grouped(docs, document, text_column, shingle_words, max_distance)
     staying = grouped.groupBy("root").agg(F.min("document").alias("document"))
-    distinct = docs.select(F.struct("*").alias("row"), document.alias("document")).dropDuplicates(["document"])
+    # With the key in exactly the stored type, the join needs no cast, and the texts no second shuffle.
+    key = document.cast(staying.schema["document"].dataType).alias("document")
+    distinct = docs.select(F.struct("*").alias("row"), key).dropDuplicates(["document"])
     return distinct.join(staying, "document", "left_semi").select("row.*")
 
 
