@@ -2,6 +2,7 @@
 
 Input is one row per symbol: ``sequence`` (any value that sorts), ``offset`` from 0, ``remaining`` (the length of the
 suffix that starts there) and ``symbol`` (0 or more). A suffix is earlier than another if its (sequence, offset) is.
+Windows over the array work in lanes, so that none sees much more than the square root of the number of suffixes.
 """
 
 from functools import reduce
@@ -9,10 +10,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.llm.frames import Store, with_total_before
+from cardsieve.llm.frames import Store, root_bits, with_total_before
 
-# No window over the suffix array sees more than 2 ** LANE_BITS consecutive ranks.
-LANE_BITS = 16
 _END = -1
 
 
@@ -23,7 +22,9 @@ def sort_suffixes(symbols: DataFrame, store: Store) -> DataFrame:
     the suffix parted from the one before it in the array, so their common prefix is at least that and below twice that.
     Each round sorts only the suffixes that are still tied, and a sequence without any takes no further part.
     """
-    ranked = _break_ties(symbols.withColumns({"rank": F.lit(0), "split": F.lit(0), "ahead": F.col("symbol")}), 0)
+    lane_bits = root_bits(symbols)
+    all_tied = symbols.withColumns({"rank": F.lit(0), "split": F.lit(0), "ahead": F.col("symbol")})
+    ranked = _break_ties(all_tied, 0, lane_bits)
     columns, settled, depth = ranked.columns, [], 1
     whole = Window.partitionBy("sequence")
     while True:
@@ -34,7 +35,7 @@ def sort_suffixes(symbols: DataFrame, store: Store) -> DataFrame:
         if step.where("tied").isEmpty():
             return reduce(DataFrame.union, settled)
         waiting = step.where("open AND NOT tied").select(columns)
-        ranked = _break_ties(step.where("tied"), depth).select(columns).union(waiting)
+        ranked = _break_ties(step.where("tied"), depth, lane_bits).select(columns).union(waiting)
         depth *= 2
 
 
@@ -77,9 +78,8 @@ def repeat_lengths(prefixes: DataFrame, depth: int) -> DataFrame:
     """
     depths = F.explode(F.sequence(F.lit(1), F.least("remaining", F.lit(depth))))
     members = prefixes.select("rank", "lcp", F.struct("sequence", "offset").alias("place"), depths.alias("depth"))
-    members = members.withColumns(
-        {"lane": F.shiftright("rank", LANE_BITS), "opening": F.when(F.col("lcp") < F.col("depth"), F.col("rank"))}
-    )
+    opening = F.when(F.col("lcp") < F.col("depth"), F.col("rank"))
+    members = members.withColumns({"lane": F.shiftright("rank", root_bits(prefixes)), "opening": opening})
     earlier_lanes = Window.partitionBy("depth").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
     lanes = members.groupBy("depth", "lane").agg(F.max("opening").alias("opening"))
     inherited = lanes.select("depth", "lane", F.max("opening").over(earlier_lanes).alias("inherited"))
@@ -99,9 +99,9 @@ def repeat_lengths(prefixes: DataFrame, depth: int) -> DataFrame:
     )
 
 
-def _break_ties(tied: DataFrame, depth: int) -> DataFrame:
+def _break_ties(tied: DataFrame, depth: int, lane_bits: int) -> DataFrame:
     """Order the suffixes of each rank by ``ahead``. Only distinct pairs are sorted, so copies cost one row."""
     pairs = tied.groupBy("rank", "ahead").agg(F.count("*").alias("size"))
-    placed = tied.drop("size").join(with_total_before(pairs, "size", "rank", "ahead", LANE_BITS), ["rank", "ahead"])
+    placed = tied.drop("size").join(with_total_before(pairs, "size", "rank", "ahead", lane_bits), ["rank", "ahead"])
     split = F.when(F.col("before") > 0, depth).otherwise(F.col("split"))
     return placed.withColumns({"rank": F.col("rank") + F.col("before"), "split": split}).drop("ahead", "before")

@@ -52,8 +52,7 @@ def brute_force(texts, min_lines, min_words) -> list[tuple]:
     return results
 
 
-def test_suffixes_and_their_common_prefixes_are_those_of_a_sort(spark, monkeypatch):
-    monkeypatch.setattr(suffix_array, "LANE_BITS", 3)
+def test_suffixes_and_their_common_prefixes_are_those_of_a_sort(spark):
     draw = random.Random(1)
     sequences = [tuple(draw.choices([0, 0, 0, 7, 2**40], k=draw.randint(1, 14))) for _ in range(40)] + [(0,) * 15] * 2
     suffixes = sorted((own[at:], no, at) for no, own in enumerate(sequences) for at in range(len(own)))
