@@ -10,6 +10,7 @@
 Decoding joins the ids with the table of token bytes. That table has a fixed size, so it is sent to the ids.
 """
 
+import array
 import base64
 import functools
 import heapq
@@ -102,6 +103,8 @@ def encode_texts(
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in enumerate(_blocks(batches, block_bytes)):
             yield _split_block(block, TaskContext.get().partitionId() << 32 | number, pattern, buckets)
+        # Workers outlive their tasks, and would hold on to the memory of their largest block.
+        pa.default_memory_pool().release_unused()
 
     def finish(documents: pa.Table, bundles: pa.Table) -> pa.Table:
         lists = _reassemble(documents["positions"], bundles)
@@ -157,6 +160,29 @@ def split_words(texts: pa.Array, pattern: str) -> tuple[np.ndarray, pa.Array]:
 
     The texts are cut before each space that surely starts a word, and only the distinct pieces meet the pattern.
     """
+    pieces, first_pieces = _cut_into_pieces(texts)
+    find_words, seen = regex.compile(pattern).findall, defaultdict(itertools.count().__next__)
+    found, ends = array.array("i"), array.array("i", [0])
+    for start in range(0, len(pieces.dictionary), 4096):
+        for piece in pieces.dictionary[start : start + 4096].to_numpy(zero_copy_only=False):
+            found.extend([seen[word.encode()] for word in find_words(piece)])
+            ends.append(len(found))
+    found, ends = np.asarray(found), np.asarray(ends)
+    # Frequent words get the small slots, which pack into one byte.
+    uses = np.bincount(found, np.bincount(pieces.indices).repeat(np.diff(ends)))
+    by_frequency = np.argsort(-uses, kind="stable")
+    words = np.fromiter(seen, object)[by_frequency]
+    seen.clear()
+
+    def strung(parts: pa.Array, offsets: Sequence[int]) -> pa.Array:
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, parts), b"")
+
+    by_piece = strung(pack_each(np.argsort(by_frequency)[found]), ends)
+    return words, strung(by_piece.take(pieces.indices), first_pieces)
+
+
+def _cut_into_pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The pieces of all texts in order, and the offsets at which each text's pieces begin."""
     texts = texts.cast(pa.large_string())
     borders = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
     content = texts.buffers()[2].slice(borders[0], borders[-1] - borders[0])
@@ -167,23 +193,8 @@ def split_words(texts: pa.Array, pattern: str) -> tuple[np.ndarray, pa.Array]:
     is_cut[borders] = True
     cuts = np.flatnonzero(is_cut)
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content).dictionary_encode()
-
-    find_words, seen = regex.compile(pattern).findall, defaultdict(itertools.count().__next__)
-    found, ends = [], [0]
-    for piece in pieces.dictionary.to_numpy(zero_copy_only=False):
-        found += map(seen.__getitem__, find_words(piece))
-        ends.append(len(found))
-    found = np.array(found, np.int64)
-    # Frequent words get the small slots, which pack into one byte.
-    uses = np.bincount(found, np.bincount(pieces.indices).repeat(np.diff(ends)))
-    by_frequency = np.argsort(-uses, kind="stable")
-    words = np.array([word.encode() for word in seen], object)[by_frequency]
-
-    def strung(parts: pa.Array, offsets: Sequence[int]) -> pa.Array:
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, parts), b"")
-
-    by_piece = strung(pack_each(np.argsort(by_frequency)[found]), ends)
-    return words, strung(by_piece.take(pieces.indices), np.searchsorted(cuts, borders))
+    pa.default_memory_pool().release_unused()
+    return pieces, np.searchsorted(cuts, borders)
 
 
 def _split_block(texts: pa.Table, block: int, pattern: str, buckets: int) -> pa.RecordBatch:
