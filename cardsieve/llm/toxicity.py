@@ -14,14 +14,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from cardsieve.llm.frames import Store, text_or_empty, workspace
+from cardsieve.llm.logistic import BLOCK_FIELDS, BLOCK_SCHEMA, fit_logistic, packed_block
 from cardsieve.llm.ngrams import ngram_hashes, text_groups
 from cardsieve.llm.varints import pack, unpack
 
@@ -45,7 +42,6 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 500_000,
-    max_features: int = 2**14,
     min_evidence: float = 15.0,
     smoothing: float = 1.0,
     penalty: float = 1.0,
@@ -55,31 +51,31 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Fit on the whole texts of at most ``max_examples`` labelled ids, chosen by hash. That bounds their broadcast.
 
-    Of the n-grams whose G-test against the label reaches ``min_evidence``, the model keeps the best ``max_features``.
+    The model keeps every n-gram whose G-test against the label reaches ``min_evidence``; the hash space bounds them.
     With so few examples that this is hardly possible, half the evidence of a perfect feature is enough.
     ``smoothing`` is added to the naive Bayes counts, and ``penalty`` weighs the squared coefficients against the
-    summed loss. Labels other than 0 and 1, and null ids, are ignored. An id with both labels is toxic, and repeated
-    documents count each time. Without both classes or any telling n-gram, every text gets the smoothed share of toxic
-    examples, which is a third if there are no examples.
+    summed loss. Labels other than 0 and 1, and null ids, are ignored. An id with both labels is toxic. Copies are no new
+    evidence, so each distinct text and label is one example. Without both classes or any telling n-gram, every text
+    gets the smoothed share of toxic examples, which is a third if there are no examples.
     """
     marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).try_cast("double").alias("label"))
     verdicts = marks.dropna().where(F.col("label").isin(0, 1)).groupBy("id").agg(F.max("label").alias("label"))
     texts = docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"))
     with workspace(docs.sparkSession, "toxicity") as store:
-        examples = texts.join(F.broadcast(_sample(store(verdicts), max_examples, store)), "id").select("label", "text")
+        labelled = texts.join(F.broadcast(_sample(store(verdicts), max_examples, store)), "id")
+        examples = store(labelled.select("label", "text").distinct())
         sizes = dict(examples.groupBy("label").count().collect())
         clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
         if clean and toxic:
-            telling = _telling_ngrams(examples, clean, toxic, max_features, min_evidence).sort_by("gram")
+            telling = _telling_ngrams(examples, clean, toxic, min_evidence).sort_by("gram")
             if len(telling):
                 features, in_clean, in_toxic = (column.to_numpy() for column in telling.columns)
                 toxic_shares = (in_toxic + smoothing) / (toxic + 2 * smoothing)
                 ratios = np.log(toxic_shares * (clean + 2 * smoothing) / (in_clean + smoothing))
-                vectors = store(_scaled_vectors(examples, features, ratios))
-                # Standardising the features would undo their scaling.
-                learner = LogisticRegression(regParam=penalty / (clean + toxic), standardization=False, maxIter=60)
-                fitted = learner.fit(vectors.coalesce(math.ceil((clean + toxic) / _EXAMPLES_PER_TASK)))
-                return ToxicityModel(features, fitted.coefficients.toArray() * ratios, fitted.intercept)
+                tasks = math.ceil((clean + toxic) / _EXAMPLES_PER_TASK)
+                blocks = store(_feature_blocks(examples, features)).coalesce(tasks)
+                weights, bias = fit_logistic(blocks, ratios, penalty, math.log(toxic / clean), max_steps=60)
+                return ToxicityModel(features, weights, bias)
     return ToxicityModel(np.empty(0, np.int64), np.empty(0), math.log((toxic + 1) / (clean + 2)))
 
 
@@ -113,7 +109,7 @@ def _sample(verdicts: DataFrame, size: int, store: Store) -> DataFrame:
     return store(verdicts.where(draw < (2 * size + 100) / total).orderBy(draw, "id").limit(size))
 
 
-def _telling_ngrams(examples: DataFrame, clean: int, toxic: int, limit: int, min_evidence: float) -> pa.Table:
+def _telling_ngrams(examples: DataFrame, clean: int, toxic: int, min_evidence: float) -> pa.Table:
     """The chosen features, each with the numbers of clean and of toxic examples that have it."""
     share = (F.col("clean") + F.col("toxic")) / (clean + toxic)
     evidence = F.lit(0.0)
@@ -121,8 +117,7 @@ def _telling_ngrams(examples: DataFrame, clean: int, toxic: int, limit: int, min
         for seen, expected in ((having, size * share), (size - having, size * (1 - share))):
             evidence += F.coalesce(2 * seen * F.log(F.try_divide(seen, expected)), F.lit(0.0))
     needed = min(min_evidence, sum(size * math.log((clean + toxic) / size) for size in (clean, toxic)))
-    telling = _text_counts(examples).withColumn("evidence", evidence).where(F.col("evidence") >= needed)
-    return telling.orderBy(F.desc("evidence"), "gram").limit(limit).drop("evidence").toArrow()
+    return _text_counts(examples).where(evidence >= needed).toArrow()
 
 
 def _text_counts(examples: DataFrame) -> DataFrame:
@@ -155,21 +150,17 @@ def _text_counts(examples: DataFrame) -> DataFrame:
     return by_slice.mapInArrow(add_up, "gram long, clean long, toxic long")
 
 
-def _scaled_vectors(examples: DataFrame, features: np.ndarray, ratios: np.ndarray) -> DataFrame:
-    vector_type = to_arrow_type(VectorUDT.sqlType())
-
-    def vectorise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _feature_blocks(examples: DataFrame, features: np.ndarray) -> DataFrame:
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = _column_table(features)
         for batch in batches:
-            done = 0
+            labels, done = batch["label"].to_numpy(), 0
             for group in text_groups(batch["text"]):
-                owners, found = _present(group, columns)
-                rows = np.split(found, np.searchsorted(owners, np.arange(1, len(group))))
-                vectors = pa.array([(0, len(features), row, ratios[row]) for row in rows], vector_type)
-                yield pa.record_batch({"label": batch["label"].slice(done, len(group)), "features": vectors})
+                block = packed_block(labels[done : done + len(group)], *_present(group, columns))
+                yield pa.record_batch({name: [part] for name, part in zip(BLOCK_FIELDS, block)})
                 done += len(group)
 
-    return examples.mapInArrow(vectorise, StructType().add("label", "double").add("features", VectorUDT()))
+    return examples.mapInArrow(encode, BLOCK_SCHEMA)
 
 
 def _column_table(features: np.ndarray) -> np.ndarray:

@@ -4,12 +4,13 @@ import math
 import zlib
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from cardsieve.llm.queries import toxicity_scores
 from cardsieve.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.comparing import pairwise_auc
-from tests.llm.corpus import ODD_DOCS, assert_clutter_survives, bag, cluttered, doc, frame, prose, sample
+from tests.llm.corpus import ODD_DOCS, assert_clutter_survives, bag, cluttered, doc, frame, prose, sample, table
 
 LABELS = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
 INSULT = "zorkwaffle"
@@ -29,6 +30,39 @@ def test_held_out_documents_are_told_apart(spark, sample_dir):
     assert pairwise_auc([truth[row.doc_id] for row in unseen], [row.score for row in unseen]) > 0.95
 
 
+def test_a_long_text_copied_to_a_third_of_the_labels_does_not_hide_the_insults(spark, sample_dir, tmp_path):
+    folder = sample_dir.replace("sf0.01", "sf0.1")
+    docs = sample(folder, "documents")
+    truth = {doc_id: toxic for doc_id, _, toxic in sample(folder, "labels")}
+    long_text = min((text for doc_id, text, *_ in docs if truth.get(doc_id) == 0 and len(text) >= 10_000), key=len)
+    copies = [doc(10**9 + n, long_text) for n in range(len(truth) // 2)]
+    pq.write_table(table(docs + copies), tmp_path / "documents.parquet")
+    pq.write_table(table([*truth.items(), *((row[0], 0) for row in copies)], LABELS), tmp_path / "labels.parquet")
+
+    unseen = toxicity_scores(spark, str(tmp_path)).where("held_out").collect()
+    outcomes = bag((truth[row.doc_id], row.predicted) for row in unseen if row.doc_id in truth)
+    assert outcomes[1, 1] > 4 * outcomes[1, 0] and outcomes[0, 0] > 50 * outcomes[0, 1]
+
+
+def test_copies_of_an_example_do_not_change_the_model(spark):
+    lessons = [doc(n, f"{prose(n, 6)} {INSULT * (n % 2)}") for n in range(20)]
+    copies = [doc(n, lessons[n % 2][1]) for n in range(20, 60)] + lessons[2:4] * 10
+    labels = frame(spark, [(n, n % 2) for n in range(60)], LABELS)
+    plain, copied = (train_toxicity_model(frame(spark, docs), labels) for docs in (lessons, lessons + copies))
+    assert copied.features.tolist() == plain.features.tolist()
+    assert [copied.bias, *copied.weights] == pytest.approx([plain.bias, *plain.weights], abs=1e-6)
+
+
+def test_many_stronger_ngrams_do_not_push_out_a_telling_one(spark):
+    # It shares no letter, and so no n-gram, with the insult.
+    passage = prose("passage", 1_200, letters="bcdghijmnpqstuvxy")
+    lessons = [doc(n, f"{n} {passage if n < 40 else INSULT if n < 60 else ''}") for n in range(120)]
+    labels = [(n, int(n < 60)) for n in range(120)]
+    model = train_toxicity_model(frame(spark, lessons), frame(spark, labels, LABELS))
+    scored = score_toxicity(frame(spark, [doc(0, "7"), doc(1, f"7 {INSULT}")]), model)
+    assert sorted(scored.select("doc_id", "predicted").collect()) == [(0, 0), (1, 1)]
+
+
 def test_an_insult_counts_anywhere_in_a_text_and_odd_rows_are_scored(spark):
     lessons = [doc(n, f"{prose(n, 20)} {INSULT * (n % 3 == 0)} {prose(-n, 5)}") for n in range(60)]
     labels = [(n, int(n % 3 == 0)) for n in range(60)] + [(0, 0), (1, None), (2, 7), (None, 1), (-1, 0), (-9, 0)]
