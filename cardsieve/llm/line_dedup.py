@@ -7,17 +7,24 @@ the distinct stretches enter the suffix array, and the texts are shuffled once,
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.llm.frames import WORD, Store, lasting_table, unwrapped, word_count, workspace
+from cardsieve.llm.frames import WORD, lasting_table, unwrapped, word_count, workspace
 from cardsieve.llm.suffix_array import common_prefixes, repeat_lengths, sort_suffixes
 from cardsieve.operators.projection import with_costly_columns
 
 
 def delete_repeated_runs(
-    docs: DataFrame, min_lines: int = 2, min_words: int = 50, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    min_lines: int = 2,
+    min_words: int = 50,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    boilerplate_words: int = 20,
 ) -> DataFrame:
     """Every document without the runs of lines that already stand under a smaller id, or higher up in itself.
 
-    A run counts if it has ``min_lines`` lines or ``min_words`` words, so a short line may recur by chance. Lines end
+    A run counts if it has ``min_lines`` lines, ``min_words`` words or a line of boilerplate. That is a recurring line
+    whose occurrences in the corpus have ``boilerplate_words`` words together: by default ten words twice, two words ten
+    times or one word twenty times. Only a line that is both short and rare is taken to recur by chance. Lines end
     at ``\\n`` and must be equal to the byte, which is judged by a 128-bit digest. Lines without a word are passed over
     and always stay. Two columns are added or replaced, with lines numbered from 0: ``removed_lines``, and
     ``repeated_runs``, the (first_line, last_line) of each maximal run that stands anywhere else, first copies included.
@@ -31,12 +38,13 @@ def delete_repeated_runs(
     text = F.col(text_column).cast("string")
     document = F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("version")).alias("document")
 
-    def counts(lines: Column, words: Column) -> Column:
-        return (lines >= min_lines) | (words >= min_words)
+    def counts(lines: Column, weight: Column) -> Column:
+        return (lines >= min_lines) | (weight >= min_words)
 
     with workspace(docs.sparkSession, "line-dedup") as store:
-        stretched = _stretches(store(_lines(docs.select(document, text.alias("text")))), store)
-        lines = store(stretched.where(counts(F.col("offset") + F.col("remaining"), F.col("stretch_words"))))
+        all_lines = store(_lines(docs.select(document, text.alias("text"))))
+        stretched = _stretches(all_lines, store(_recurring(all_lines, min_words, boilerplate_words)))
+        lines = store(stretched.where(counts(F.col("offset") + F.col("remaining"), F.col("stretch_weight"))))
         suffixes = sort_suffixes(store(_distinct_stretches(lines)), store)
         repeats = repeat_lengths(store(common_prefixes(suffixes, store)), min_lines).select(
             "sequence.document",
@@ -46,14 +54,14 @@ def delete_repeated_runs(
             "earlier",
         )
         in_order = Window.partitionBy("document").orderBy("position")
-        next_words = F.collect_list("words").over(in_order.rowsBetween(0, min_lines - 1))
-        matched = lines.join(repeats, ["document", "start", "offset"], "left").withColumn("next_words", next_words)
+        weights = F.collect_list("weight").over(in_order.rowsBetween(0, min_lines - 1))
+        matched = lines.join(repeats, ["document", "start", "offset"], "left").withColumn("next_weights", weights)
 
         def run_end(match: str) -> Column:
             # Where the suffix array has no figure, the whole rest of the stretch is a copy.
             length = F.coalesce(match, "remaining")
-            words = F.aggregate(F.slice("next_words", 1, length), F.lit(0).cast("long"), lambda total, n: total + n)
-            return F.when(counts(length, words), F.col("position") + length)
+            weight = F.aggregate(F.slice("next_weights", 1, length), F.lit(0).cast("long"), lambda total, n: total + n)
+            return F.when(counts(length, weight), F.col("position") + length)
 
         ends = matched.withColumns({"end": run_end("elsewhere"), "copy_end": run_end("earlier")})
         findings = lasting_table(_findings(ends), "repeated-lines")
@@ -74,24 +82,31 @@ def _lines(texts: DataFrame) -> DataFrame:
     return lines.withColumns({"digest": F.unhex(F.md5("line")), "words": word_count(F.col("line"))}).drop("line")
 
 
-def _stretches(lines: DataFrame, store: Store) -> DataFrame:
-    """The lines that recur, with an id for their content and their place in a stretch of such lines."""
-    recurring = lines.groupBy("digest").count().where("count > 1")
-    ids = store(recurring.select("digest", F.monotonically_increasing_id().alias("line_id")))
+def _recurring(lines: DataFrame, min_words: int, boilerplate_words: int) -> DataFrame:
+    """An id and a weight for each content that recurs. The weight is its words; boilerplate weighs a whole run's."""
+    # A repeated row is no further occurrence.
+    counted = lines.groupBy("digest", "words").agg(F.count_distinct("document", "position").alias("count"))
+    weight = F.when(F.col("count") * F.col("words") >= boilerplate_words, min_words).otherwise(F.col("words"))
+    line_id = F.monotonically_increasing_id()
+    return counted.where("count > 1").select("digest", line_id.alias("line_id"), weight.alias("weight"))
+
+
+def _stretches(lines: DataFrame, recurring: DataFrame) -> DataFrame:
+    """The lines that recur, with the id and weight of their content and their place in a stretch of such lines."""
     gaps = F.col("position") - F.row_number().over(Window.partitionBy("document").orderBy("position"))
     stretch = Window.partitionBy("document", "gaps")
     start = F.min("position").over(stretch)
     # A repeated row has brought its lines more than once.
-    identified = lines.join(ids, "digest").drop("digest").distinct()
+    identified = lines.join(recurring, "digest").drop("digest", "words").distinct()
     return identified.withColumn("gaps", gaps).select(
         "document",
         "position",
         "line_id",
-        "words",
+        "weight",
         start.alias("start"),
         (F.col("position") - start).alias("offset"),
         (F.max("position").over(stretch) - F.col("position") + 1).alias("remaining"),
-        F.sum("words").over(stretch).alias("stretch_words"),
+        F.sum("weight").over(stretch).alias("stretch_weight"),
     )
 
 

@@ -5,6 +5,7 @@ from collections import defaultdict
 from os.path import commonprefix
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from cardsieve.llm import suffix_array
@@ -25,7 +26,7 @@ from tests.llm.corpus import (
 )
 
 
-def brute_force(texts, min_lines, min_words) -> list[tuple]:
+def brute_force(texts, min_lines, min_words, boilerplate_words) -> list[tuple]:
     """For texts in their order: what is left of each, its removed lines and its maximal repeated runs."""
     split = [(text or "").split("\n") for text in texts]
     numbers = [[no for no, line in enumerate(lines) if words_of(line)] for lines in split]
@@ -34,6 +35,7 @@ def brute_force(texts, min_lines, min_words) -> list[tuple]:
     for owner, lines in enumerate(worded):
         for at, line in enumerate(lines):
             places[line].append((owner, at))
+    boilerplate = {line for line, found in places.items() if len(found) * len(words_of(line)) >= boilerplate_words}
 
     results = []
     for owner, lines in enumerate(worded):
@@ -42,7 +44,7 @@ def brute_force(texts, min_lines, min_words) -> list[tuple]:
             longest = 0
             for other, start in set(places[line]) - {(owner, at)}:
                 run = commonprefix([lines[at:], worded[other][start:]])
-                if len(run) >= min_lines or len(words_of(" ".join(run))) >= min_words:
+                if len(run) >= min_lines or len(words_of(" ".join(run))) >= min_words or boilerplate & set(run):
                     longest = max(longest, len(run))
                     removed.update(own[at : at + len(run)] if (other, start) < (owner, at) else [])
             if longest and (not runs or own[at + longest - 1] > runs[-1][1]):
@@ -77,24 +79,39 @@ def test_the_sample_loses_the_lines_that_brute_force_finds(spark, sample_dir):
     cleaned = deduplicated_lines(spark, sample_dir)
     assert_native(cleaned)
     texts = [text for _, text, *_ in sorted(sample(sample_dir, "documents"))]
-    assert [row[1:] for row in sorted(cleaned.collect())] == brute_force(texts, min_lines=2, min_words=50)
+    expected = brute_force(texts, min_lines=2, min_words=50, boilerplate_words=20)
+    assert [row[1:] for row in sorted(cleaned.collect())] == expected
 
 
-def test_overlapping_runs_and_odd_rows(spark):
+def test_single_lines_of_boilerplate_go_and_chance_repeats_stay(spark):
+    boilerplate = ["Advertisement"] * 20 + ["Read more"] * 10 + [prose("notice", 10)] * 2
+    lines = boilerplate + ["Yes."] * 19 + ["Thank you."] * 9 + [prose("saying", 9)] * 2
+    docs = [doc(n, f"above {n}\n{line}\nbelow {n}") for n, line in enumerate(lines)]
+    docs += docs[-1:] * 10
+    expected = []
+    for n, text, *_ in docs:
+        runs = [(1, 1)] if lines[n] in boilerplate else []
+        expected.append((n, f"above {n}\nbelow {n}", [1], runs) if lines[n] in boilerplate[:n] else (n, text, [], runs))
+    assert sorted(delete_repeated_runs(frame(spark, docs).select("doc_id", "text")).collect()) == expected
+
+
+@pytest.mark.parametrize("boilerplate_words", [10**9, 100], ids=["no boilerplate", "some boilerplate"])
+def test_overlapping_runs_and_odd_rows(spark, boilerplate_words):
+    rule = {"min_lines": 3, "min_words": 8, "boilerplate_words": boilerplate_words}
     draw = random.Random(2)
     pool = ["hot"] * 4 + ["a b", "c", "d e f g", "", " ", "hot\r", prose(1, 9)]
     docs = [doc(n, "\n".join(draw.choices([*pool, f"only {n}"], k=draw.randint(1, 12)))) for n in range(80)]
     docs += [*ODD_DOCS, doc(-20, "again\n" * 15), doc(None, "x\ny\nz"), doc(3, "x\ny\nz"), doc(3, "w\nx\ny\nz")]
     docs.append(doc(90, ODD_DOCS[6][1]))
     versioned = cluttered(frame(spark, docs)).withColumns({"version": F.xxhash64("text"), "original": F.col("text")})
-    rows = delete_repeated_runs(versioned, min_lines=3, min_words=8).collect()
+    rows = delete_repeated_runs(versioned, **rule).collect()
     assert bag((row.doc_id, row.original) for row in rows) == bag(row[:2] for row in docs)
 
     def order(row):
         return row.doc_id is not None, row.doc_id or 0, row.version
 
     originals = dict(sorted((order(row), row.original) for row in rows))
-    expected = dict(zip(originals, brute_force(list(originals.values()), min_lines=3, min_words=8)))
+    expected = dict(zip(originals, brute_force(list(originals.values()), **rule)))
     assert [(row.text, row.removed_lines, row.repeated_runs) for row in rows] == [expected[order(row)] for row in rows]
     assert {row.text for row in rows if row.doc_id in (-20, 90)} == {"again\n", ""}
     assert_clutter_survives(rows, "removed_lines")
