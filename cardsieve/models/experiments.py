@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.values import is_finite
-from cardsieve.functions.verdicts import count_outcomes, precision_and_recall, prediction
+from cardsieve.functions.verdicts import count_labels, count_outcomes, precision_and_recall, prediction
 from cardsieve.models.store import as_forest, save_classifier
 from cardsieve.models.training import Classifier, OneClassError, TrainingSet, side_by_side
 from cardsieve.operators.features import is_held_out, usable_for_training
@@ -44,10 +44,16 @@ def tune_depth(txns: DataFrame, depths: tuple[int, ...] = (3, 5, 8), folds: int
     """
     spark = txns.sparkSession
     rows = usable_for_training(txns).withColumn("fold", F.pmod("txn_id", F.lit(folds)))
+    sizes = rows.groupBy("fold").agg(*count_labels()).collect()
+
+    def counts_without(*left_out: int | None) -> list[int]:
+        return [sum(size[label] for size in sizes if size.fold not in left_out) for label in ("frauds", "honest")]
 
     def test(fold: int) -> DataFrame:
         in_fold = F.col("fold") == fold
-        deepest = as_forest(spark, TrainingSet.of(rows.where(~in_fold)).fit_forest(max(depths)))
+        # A row without an id is in no fold, so only the refit sees it.
+        training = TrainingSet.of(rows.where(~in_fold), counts=counts_without(fold, None))
+        deepest = as_forest(spark, training.fit_forest(max(depths)))
         scored = score_with_each(rows.where(in_fold), [deepest.cut_at(depth, model_id=depth) for depth in depths])
         return scored.select(F.col("model_id").alias("depth"), "fold", "clazz", "fraud_probability")
 
@@ -65,7 +71,8 @@ def tune_depth(txns: DataFrame, depths: tuple[int, ...] = (3, 5, 8), folds: int
         [(depth, fold, *result, mean_auc(depth), depth == chosen) for (depth, fold), result in results.items()],
         "max_depth int, fold_no int, test_txns bigint, test_frauds bigint, auc double, mean_auc double, chosen boolean",
     )
-    return Trial(table, TrainingSet.of(rows).fit_forest(chosen), {"max_depth": chosen, "mean_auc": mean_auc(chosen)})
+    refitted = TrainingSet.of(rows, counts=counts_without()).fit_forest(chosen)
+    return Trial(table, refitted, {"max_depth": chosen, "mean_auc": mean_auc(chosen)})
 
 
 def balance_classes(txns: DataFrame) -> Trial:

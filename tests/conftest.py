@@ -40,6 +40,23 @@ def setting(spark):
         yield lambda name, value: changes.enter_context(changed_setting(spark, name, value))
 
 
+@pytest.fixture
+def counting_reads(spark):
+    """A function that gives the same rows, and a counter that rises whenever one of them is computed."""
+
+    def counting(rows):
+        reads = spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                reads.add(batch.num_rows)
+                yield batch
+
+        return rows.mapInArrow(count, rows.schema), reads
+
+    return counting
+
+
 @pytest.fixture
 def crash_after_storing(monkeypatch):
     """A block in which a stream must die at the worst moment: its batch is stored, but not yet confirmed."""

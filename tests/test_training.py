@@ -18,7 +18,7 @@ from cardsieve.models import experiments, forest
 from cardsieve.models.forest import Node
 from cardsieve.models.registry import ModelRegistry
 from cardsieve.models.store import as_forest, describe_model, load_classifier, load_forest, load_model, save_classifier
-from cardsieve.models.training import OneClassError, TrainingSet
+from cardsieve.models.training import OneClassError, TrainingSet, side_by_side
 from cardsieve.operators.features import choose_features, is_held_out
 from cardsieve.operators.scoring import score, score_or_null
 from cardsieve.plans import evaluation, exports, features, inputs, modelling, steps
@@ -265,6 +265,29 @@ def test_depth_tuning(spark, request, tables):
     assert (results.chosen == (results.max_depth == results.max_depth[results.mean_auc.idxmax()])).all()
 
 
+def test_depth_tuning_reads_history_once_to_count_and_once_for_each_fit_and_test(spark, counting_reads):
+    txns, reads = counting_reads(separable_txns(spark, [0, 1] * 15))
+    experiments.tune_depth(txns)
+    assert reads.value == 30 * (1 + 4 + 3)
+
+
+def test_large_fits_take_turns_and_let_their_rows_go(spark, monkeypatch):
+    fit, events = RandomForestClassifier.fit, []
+
+    def watched_fit(estimator, examples):
+        events.append("start")
+        model = fit(estimator, examples)
+        events.append("end")
+        return model
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", watched_fit)
+    monkeypatch.setattr("cardsieve.models.training.LARGE_FIT_ROWS_PER_CORE", 0)
+    training = TrainingSet.of(separable_txns(spark, [0, 1] * 10))
+    side_by_side(spark, training.fit_forest, [1, 2])
+    assert events == ["start", "end"] * 2
+    assert not training.examples.storageLevel.useDisk
+
+
 def test_class_weights_catch_more_frauds(spark, sample_dir):
     rows = as_frame(modelling.forest_class_weighted(spark, sample_dir), "txn_id")
     assert rows.txn_id.equals(sql_frame(sample_dir, USABLE).txn_id)
