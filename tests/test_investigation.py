@@ -3,7 +3,9 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import GroupedData
 
 from cardsieve.operators import similar_cases
 from cardsieve.plans import alerts, evaluation, inputs
@@ -66,6 +68,57 @@ def test_similar_cases_are_nearly_always_the_nearest(spark, filled_dir, monkeypa
     assert np.mean(np.array(ratios) <= 1) >= 0.9 and max(ratios) <= 2
 
 
+def distance_ratios(spark, asked, known):
+    """For the first 500 points asked about, each case's distance as a multiple of the true fifth-nearest one's."""
+
+    def table(points, **columns):
+        return spark.createDataFrame(pa.table({**columns, **dict(zip(FEATURES, points.T))}))
+
+    messages = table(asked, shard_id=np.zeros(len(asked), int), msg_offset=np.arange(len(asked)))
+    history = table(known, txn_id=np.arange(len(known)), clazz=np.zeros(len(known)))
+    found = as_frame(similar_cases.similar_cases(messages, history), "msg_offset", "case_no")
+    assert list(found.case_no) == [1, 2, 3, 4, 5] * len(asked)
+    distances = (np.linalg.norm(known - point, axis=1) for point in asked[:500])
+    return np.array([own[ids] / np.sort(own)[4] for own, ids in zip(distances, found.txn_id.values.reshape(-1, 5))])
+
+
+def test_messages_in_clear_clusters_visit_few_cells(spark, monkeypatch):
+    cogroup, visits = GroupedData.cogroup, []
+
+    def counting_cogroup(messages, cases):
+        visits.extend(tile["count"] for tile in messages.count().collect())
+        return cogroup(messages, cases)
+
+    monkeypatch.setattr(GroupedData, "cogroup", counting_cogroup)
+    monkeypatch.setattr(similar_cases, "CASES_PER_CELL", 10)
+    monkeypatch.setattr(similar_cases, "FIRST_CASES", 20)
+    monkeypatch.setattr(similar_cases, "SAMPLED_MESSAGES", 50)
+    # Made-up features around 100 centres.
+    random = np.random.default_rng(1)
+    points = 10 * random.normal(size=(100, 28))[np.arange(6000) % 100] + random.normal(size=(6000, 28))
+    ratios = distance_ratios(spark, points[:2000], points[2000:])
+    assert np.mean(ratios <= 1) >= 0.9 and ratios.max() <= 2
+    assert sum(visits) < 25 * 2000
+
+
+def test_the_search_widens_where_neighbours_lie_in_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(similar_cases, "CASES_PER_CELL", 10)
+    monkeypatch.setattr(similar_cases, "FIRST_CASES", 1)
+    # Made-up features, spread evenly in three directions.
+    points = np.random.default_rng(1).random((3000, 28)) * (np.arange(28) < 3)
+    ratios = distance_ratios(spark, points[:1500], points[1500:])
+    assert np.mean(ratios <= 1) >= 0.98 and ratios.max() <= 2
+
+
+def test_no_case_is_twice_too_far_even_if_the_sample_asks_for_one_cell(spark, monkeypatch):
+    monkeypatch.setattr(similar_cases, "CASES_PER_CELL", 20)
+    monkeypatch.setattr(similar_cases, "FIRST_CASES", 1)
+    monkeypatch.setattr(similar_cases, "RECALL", 0.0)
+    # Made-up features on a line, where many points lie at the border of a cell.
+    points = np.random.default_rng(1).random((3000, 28)) * (np.arange(28) < 1)
+    assert 1 < distance_ratios(spark, points[:1500], points[1500:]).max() <= 2
+
+
 def test_empty_tables(spark, empty_dir):
     assert alerts.alert_similar_cases(spark, empty_dir).isEmpty()
     assert evaluation.score_incomplete_messages(spark, empty_dir).isEmpty()
