@@ -45,6 +45,17 @@ def test_only_a_better_challenger_takes_over_and_a_crash_does_not_lose_it(spark,
     assert registry.next_model_id() == 3
 
 
+def test_a_challenger_reads_history_once_to_count_and_once_to_fit(spark, tmp_path, counting_reads):
+    registry = ModelRegistry(spark, f"{tmp_path}/registry")
+    registry.register(forest_of(step_nodes(1)))
+    history, reads = counting_reads(frame(spark, "card_txns", [(at, *txn(v3=float(at))) for at in range(10)]))
+    trainer = Trainer(history, registry, PublishedFolder(spark, f"{tmp_path}/state"), PromotionRules(new_frauds=50))
+    add_file(tmp_path, "txn_messages", new_kind_of_fraud(range(100)))
+    run_to_end(trainer.start(inputs.topic(str(tmp_path)).subscribe(spark), f"{tmp_path}/trainer"))
+    assert trainer.journal().first().promoted
+    assert reads.value == 2 * 10
+
+
 def test_the_scorer_follows_the_registry_without_a_restart(spark, tmp_path):
     registry, table = ModelRegistry(spark, str(tmp_path)), AlertTable(spark, f"{tmp_path}/alerts")
     registry.register(forest_of(step_nodes(1, [0.625] * 3)))
