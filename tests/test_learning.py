@@ -4,11 +4,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardsieve.models.registry import ModelRegistry
+from cardsieve.operators.messages import decode_messages
 from cardsieve.plans import inputs, streams
 from cardsieve.plans.inputs_sql import DECODED, SCORABLE
 from cardsieve.sources.alert_store import AlertTable
 from cardsieve.sources.published import PublishedFolder
-from cardsieve.streaming.retraining import PromotionRules, Trainer
+from cardsieve.streaming.retraining import PromotionRules, Trainer, rehearse_learning
 from cardsieve.streaming.running import run_to_end
 from cardsieve.streaming.scorer import start_registry_scorer
 from tests.comparing import sql_frame
@@ -56,6 +57,29 @@ def test_a_challenger_reads_history_once_to_count_and_once_to_fit(spark, tmp_pat
     assert reads.value == 2 * 10
 
 
+def test_a_rehearsal_parses_each_message_once_and_counts_history_once(spark, tmp_path, counting_reads, monkeypatch):
+    parses = []
+
+    def counted_decode(messages):
+        decoded, counter = counting_reads(decode_messages(messages))
+        parses.append(counter)
+        return decoded
+
+    for module in ("scorer", "retraining"):
+        monkeypatch.setattr(f"cardsieve.streaming.{module}.decode_messages", counted_decode)
+    registry = ModelRegistry(spark, f"{tmp_path}/registry")
+    registry.register(forest_of(step_nodes(1)))
+    usable = [(at, *txn(v3=float(at))) for at in range(10)]
+    history, reads = counting_reads(frame(spark, "card_txns", [*usable, (10, *txn(v3=None)), (11, *txn(clazz=None))]))
+    trainer = Trainer(history, registry, PublishedFolder(spark, f"{tmp_path}/state"), PromotionRules(new_frauds=1))
+    messages = frame(spark, "txn_messages", new_kind_of_fraud(range(200)))
+
+    first, second = sorted(rehearse_learning(messages, trainer, AlertTable(spark, f"{tmp_path}/alerts")).collect())
+    assert first.train_txns + first.test_txns == 10 + first.labelled
+    assert second.train_txns + second.test_txns == 210
+    assert (sum(counter.value for counter in parses), reads.value) == (200, 12 * (1 + 2))
+
+
 def test_the_scorer_follows_the_registry_without_a_restart(spark, tmp_path):
     registry, table = ModelRegistry(spark, str(tmp_path)), AlertTable(spark, f"{tmp_path}/alerts")
     registry.register(forest_of(step_nodes(1, [0.625] * 3)))

@@ -271,6 +271,13 @@ def test_depth_tuning_reads_history_once_to_count_and_once_for_each_fit_and_test
     assert reads.value == 30 * (1 + 4 + 3)
 
 
+def test_only_huge_and_infinite_features_are_bounded_for_a_fit(spark):
+    rows = [(np.inf, 1.5, 0.0), (2.5, -np.inf, 1.0), (-1e305, 1e305, 0.0), (1e300, -3.5, 1.0)]
+    training = TrainingSet.of(spark.createDataFrame(rows, "v1 double, v2 double, clazz double"), ["v1", "v2"])
+    vectors = sorted(list(vector) for vector, _ in training.examples.collect())
+    assert vectors == [[-1e300, 1e300], [2.5, -1e300], [1e300, -3.5], [1e300, 1.5]]
+
+
 def test_large_fits_take_turns_and_let_their_rows_go(spark, monkeypatch):
     fit, events = RandomForestClassifier.fit, []
 
