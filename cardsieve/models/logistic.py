@@ -66,7 +66,9 @@ def _minimise(slope_at: Callable[[np.ndarray], _Slope], weights: np.ndarray, max
             continue
         weights, loss = weights + step, slope.loss
         step = -np.linalg.solve(slope.hessian, slope.gradient)
-        if np.abs(step).max() < _FINAL_STEP and abs(step @ slope.gradient) < _LOSS_NOISE:
+        # The intercept's step is judged at the rows' centre. At zero, a feature far from zero magnifies its rounding.
+        centred = np.append(slope.hessian[0] @ step / slope.hessian[0, 0], step[1:])
+        if np.abs(centred).max() < _FINAL_STEP and abs(step @ slope.gradient) < _LOSS_NOISE:
             return weights + step
     raise NotConvergedError(f"The logistic regression did not converge in {max_passes} passes")
 
